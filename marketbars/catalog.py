@@ -1,0 +1,53 @@
+"""All jobs by name: the public functions of the modules in `marketbars.plans`."""
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from marketbars.plans import (
+    daily_series,
+    dashboard,
+    forests,
+    histories,
+    linear,
+    listings,
+    market,
+    messages,
+    prices,
+    quality,
+    streams,
+    trends,
+)
+
+Job = Callable[..., DataFrame]
+
+JOB_MODULES = (
+    histories,
+    daily_series,
+    listings,
+    messages,
+    streams,
+    prices,
+    quality,
+    trends,
+    dashboard,
+    market,
+    linear,
+    forests,
+)
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job."""
+    return {name: job for module in JOB_MODULES for name, job in jobs_in(module).items()}

@@ -7,12 +7,15 @@ which keep the type that was written, and converted by the functions here.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from marketbars.functions.numbers import finite
 
 QUOTED_TEXT = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _NEXT_BARE_TOKEN = rf"""\G((?:{QUOTED_TEXT}|[\s{{}}\[\],:]++)*+)([^\s"'{{}}\[\],:]++)"""
+# A failing parse is slow, so text whose first entry is plainly no JSON never gets there.
+_OBJECT_START = rf"""\A\s*+\{{\s*+(?:\}}|{QUOTED_TEXT}\s*+:\s*+(?!\w++\())"""
+_END_MARK = "_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,13 +32,23 @@ def variant_fields(*names: str) -> StructType:
 def parse_object(text: Column, schema: StructType | MapType, strict: bool = False) -> Column:
     """The JSON object that makes up the whole text, or null if the text is anything else.
 
-    Single quotes and the token NaN are allowed unless `strict` is set.
+    It is null too if a field does not fit the schema. Single quotes and the token NaN are allowed
+    unless `strict` is set.
     """
-    # The parser reaches the second element only if the text holds exactly one value.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(framed, ArrayType(schema), _STRICT if strict else {})
-    sole = F.filter(F.array(elements), lambda found: (F.size(found) == 2) & found[1].isNull())
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(F.get(sole, 0), 0))
+    # The end mark comes second in the list only if the text is exactly one value.
+    framed = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    if isinstance(schema, StructType):
+        schema = StructType([*schema, StructField(_END_MARK, StringType())])
+    frame = StructType().add("list", ArrayType(schema)).add("error", "string")
+    options = {"columnNameOfCorruptRecord": "error", **(_STRICT if strict else {})}
+    content = F.transform(
+        F.array(F.from_json(framed, frame, options)),
+        lambda found: F.when(
+            found["error"].isNull() & F.get(found["list"], 1)[_END_MARK].isNotNull(),
+            found["list"][0],
+        ),
+    )
+    return F.when(text.rlike(_OBJECT_START), content[0])
 
 
 def is_given(value: Column) -> Column:

@@ -20,7 +20,10 @@ class Level(NamedTuple):
     left_child: np.ndarray  # Its place in the next level, the right child following; -1 in a leaf.
 
 
-def grow(x: np.ndarray, y: np.ndarray, trees: int, random: np.random.Generator) -> list[Level]:
+Forest = list[Level]
+
+
+def grow(x: np.ndarray, y: np.ndarray, trees: int, random: np.random.Generator) -> Forest:
     """Grow each tree on a bootstrap sample until no node can be split, trying all features."""
     rows = len(y)
     by_feature = np.argsort(x.T, axis=1, kind="stable")
@@ -72,7 +75,7 @@ def _split(
     return level, draws > cut[node]
 
 
-def estimates(forest: list[Level], x: np.ndarray, depth: int | None = None) -> np.ndarray:
+def estimates(forest: Forest, x: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Every tree's estimate for every row of `x`, optionally with the trees cut at a depth."""
     result = np.empty((len(forest[0].tree), len(x)))
     tree, row = (index.ravel() for index in np.indices(result.shape))
@@ -85,7 +88,7 @@ def estimates(forest: list[Level], x: np.ndarray, depth: int | None = None) -> n
     return result
 
 
-def importances(forest: list[Level], features: int) -> np.ndarray:
+def importances(forest: Forest, features: int) -> np.ndarray:
     """Each feature's share of a tree's error reduction, averaged over the trees that split."""
     gains = np.zeros((len(forest[0].tree), features))
     for level in forest:

@@ -4,6 +4,8 @@ Such a message reads `{'Date': Timestamp('2024-01-02 00:00:00'), 'Close': nan, .
 keys like `('Close', 'ABC')`. One pattern picks out its entries; the text is never run as code.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ _KEY = rf"\(?({QUOTED_TEXT})(?:\s*+,\s*+{QUOTED_TEXT})*+\)?"
 _VALUE = rf"((?:{_PLAIN}|{QUOTED_TEXT}|{_bracketed(_MAX_NESTING)})++)"
 _ENTRY = rf"\G[{{,]\s*+(?:{_KEY}|[^'\":]++)\s*+:\s*+{_VALUE}"
 
+# A string literal is made of plain text and of escapes, by a valid code point or by letter.
+_HEX = "[0-9a-fA-F]"
+_CODE_POINT = rf"x{_HEX}{{2}}|(?!(?:u|U0000)[dD][^0-7])(?:u|U000{_HEX}|U0010){_HEX}{{4}}"
+_PIECE = rf"[^\\]++|\\(?:{_CODE_POINT}|.)"
+
 
 def is_dict_text(text: Column) -> Column:
     """Whether the text looks like a printed dict with text or tuple keys."""
@@ -41,7 +48,7 @@ def recover(records: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("value"))
     keys, values = (F.reverse(F.regexp_extract_all(text, F.lit(_ENTRY), part)) for part in (1, 2))
-    names = F.transform(keys, lambda key: key.substr(F.lit(2), F.length(key) - 2))
+    names = F.transform(keys, _without_quotes)
     entries = F.struct(names.alias("names"), values.alias("values"))
     written = (
         records.where(is_dict_text(text))
@@ -70,11 +77,21 @@ def _whole_number(literal: Column) -> Column:
 
 
 def _string_literal(literal: Column) -> Column:
-    r"""The text of a quoted literal, else null. Its escapes are JSON's, apart from \xNN."""
-    escaped = F.regexp_replace(literal, r"\G((?:[^\\]++|\\[^x])*+)\\x", r"$1\\u00")
-    decoded = F.from_json(F.concat(F.lit("["), escaped, F.lit("]")), "array<string>")
-    unquoted = literal.substr(F.lit(2), F.length(literal) - 2)
-    return F.when(
-        literal.rlike(rf"\A{QUOTED_TEXT}\z"),
-        F.when(literal.contains("\\"), F.get(decoded, 0)).otherwise(unquoted),
+    """The text of a quoted literal, else null."""
+    inner = _without_quotes(literal)
+    pieces = F.transform(F.regexp_extract_all(inner, F.lit(_PIECE), 0), _unescape)
+    text = F.when(inner.contains("\\"), F.array_join(pieces, "")).otherwise(inner)
+    return F.when(literal.rlike(rf"\A{QUOTED_TEXT}\z"), text)
+
+
+def _without_quotes(literal: Column) -> Column:
+    return literal.substr(F.lit(2), F.length(literal) - 2)
+
+
+def _unescape(piece: Column) -> Column:
+    code_point = F.unhex(F.lpad(F.substring(piece, 3, 8), 8, "0"))
+    return (
+        F.when(~piece.startswith("\\"), piece)
+        .when(F.length(piece) == 2, F.translate(F.substring(piece, 2, 1), "nrt", "\n\r\t"))
+        .otherwise(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), code_point), "UTF-32"))
     )

@@ -4,7 +4,6 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta, timezone
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -82,28 +81,25 @@ class InputFolder:
         self._files = 0
 
     def add(self, table: str, rows: Sequence[dict] | pa.Table) -> None:
-        """Add a file that streams will take for newer than all before it."""
+        """Add a file, all at once, that streams will take for newer than those before it."""
         self._files += 1
         file = Path(self.path, f"{table}.parquet", f"part-{self._files}.parquet")
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), file)
-        os.utime(file, (self._files, self._files))
+        hidden = file.with_name(f"_{file.name}")
+        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), hidden)
+        os.utime(hidden, (self._files, self._files))
+        hidden.rename(file)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB's SQL over the input tables in a folder."""
-    with _database().cursor() as cursor:
+    with duckdb.connect() as database:
         for table in INPUT_TABLES:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                cursor.execute(f"CREATE TEMPORARY VIEW {table} AS FROM '{files}'")
-        return pa.table(cursor.sql(statement))
-
-
-@cache
-def _database() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect()
+                database.execute(f"CREATE TEMPORARY VIEW {table} AS FROM '{files}'")
+        return pa.table(database.sql(statement))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -1,7 +1,7 @@
 """Small helpers for combining columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,3 +25,13 @@ def evaluated_once(value: Column) -> Column:
     row several times. Nothing is pushed through a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, computing a costly value once however often the body mentions it."""
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
+
+
+def index_of(names: Column, name: str) -> Column:
+    """The first index of a name in an array; without it -1, at which `get` gives null."""
+    return F.array_position(names, name).cast("int") - 1

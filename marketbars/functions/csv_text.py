@@ -30,8 +30,3 @@ def unquote(field: Column) -> Column:
     """A field without its enclosing quotes and with doubled quotes made single."""
     inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_named(fields: Column, header: Column, name: str) -> Column:
-    """The field under a header name; null if there is no such column or the line is short."""
-    return F.get(fields, F.array_position(header, name).cast("int") - 1)

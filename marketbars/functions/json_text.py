@@ -1,14 +1,15 @@
 """Exact reading of JSON text.
 
 `from_json` alone is too forgiving for validation: it ignores text after the object, takes the
-string "NaN" for a number and the number 5 for a string. Fields are therefore read as variants,
-which keep the type that was written, and converted by the functions here.
+string "NaN" for a number and the number 5 for a string. `parse_object` mends the first. Where the
+others matter, fields are read as variants, which are slower but keep the type that was written.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from marketbars.functions.columns import let
 from marketbars.functions.numbers import finite
 
 QUOTED_TEXT = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
@@ -41,14 +42,12 @@ def parse_object(text: Column, schema: StructType | MapType, strict: bool = Fals
         schema = StructType([*schema, StructField(_END_MARK, StringType())])
     frame = StructType().add("list", ArrayType(schema)).add("error", "string")
     options = {"columnNameOfCorruptRecord": "error", **(_STRICT if strict else {})}
-    content = F.transform(
-        F.array(F.from_json(framed, frame, options)),
-        lambda found: F.when(
-            found["error"].isNull() & F.get(found["list"], 1)[_END_MARK].isNotNull(),
-            found["list"][0],
-        ),
-    )
-    return F.when(text.rlike(_OBJECT_START), content[0])
+
+    def sole_value(found: Column) -> Column:
+        is_whole = found["error"].isNull() & F.get(found["list"], 1)[_END_MARK].isNotNull()
+        return F.when(is_whole, found["list"][0])
+
+    return F.when(text.rlike(_OBJECT_START), let(F.from_json(framed, frame, options), sole_value))
 
 
 def is_given(value: Column) -> Column:
@@ -62,6 +61,11 @@ def is_number(value: Column) -> Column:
     return kind.isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
+def is_text(value: Column) -> Column:
+    """Whether a variant was written as a string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
 def as_number(value: Column) -> Column:
     """A variant written as a finite number without quotes, else null."""
     return F.when(is_number(value), finite(value.try_cast("double")))
@@ -72,11 +76,6 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_text(value: Column) -> Column:
-    """A variant written as a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
 def as_written(value: Column, text: Column, name: str) -> Column:
     """The variant `value`, found under `name` in the object `text`, spelt as it is there.
 

@@ -52,16 +52,3 @@ def round_half_even(number: Column, places: int = 2) -> Column:
 def is_constant(number: Column) -> Column:
     """Aggregate: whether all values are equal. Unlike a zero variance, this is exact."""
     return F.min(number) == F.max(number)
-
-
-def r_squared(actual: Column, estimate: Column, tolerance: float = 1e-9) -> Column:
-    """Aggregate: one minus the residual over the total sum of squares, which may be negative.
-
-    A constant `actual` scores 1 if the estimates match it and 0 otherwise. Spark's `regr_r2` is
-    something else: it fits a new line first.
-    """
-    error = actual - estimate
-    matched = F.max(F.abs(error)) <= tolerance
-    return F.when(is_constant(actual), matched.cast("double")).otherwise(
-        1 - F.try_divide(F.avg(error * error), F.var_pop(actual))
-    )

@@ -24,16 +24,16 @@ class Series:
     order: str
 
     def whole(self) -> WindowSpec:
-        """A window over all rows of a series."""
-        return Window.partitionBy(*self.key)
+        """A frame of all rows of a series. Being ordered, it shares a pass with the others."""
+        return self.oldest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def oldest_first(self) -> WindowSpec:
         """A window over a series in time order."""
-        return self.whole().orderBy(self.order)
+        return Window.partitionBy(*self.key).orderBy(self.order)
 
     def newest_first(self) -> WindowSpec:
         """A window over a series against time order."""
-        return self.whole().orderBy(F.desc(self.order))
+        return Window.partitionBy(*self.key).orderBy(F.desc(self.order))
 
     def last(self, rows: int) -> WindowSpec:
         """A frame of so many rows, ending with the current one."""

@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import growth
-from marketbars.operators.bars import BY_SYMBOL, Series
+from marketbars.operators.bars import BY_SYMBOL
 
 AVERAGE_BARS = 5
 UP, DOWN = "Up", "Down"
 
 
-def previous_close(bars_back: int = 1, series: Series = BY_SYMBOL) -> Column:
+def previous_close(bars_back: int = 1) -> Column:
     """The close so many bars earlier."""
-    return F.lag("close", bars_back).over(series.oldest_first())
+    return F.lag("close", bars_back).over(BY_SYMBOL.oldest_first())
 
 
-def next_close(series: Series = BY_SYMBOL) -> Column:
+def next_close() -> Column:
     """The close of the next bar."""
-    return F.lead("close").over(series.oldest_first())
+    return F.lead("close").over(BY_SYMBOL.oldest_first())
 
 
 def moving_average(length: int = AVERAGE_BARS) -> Column:

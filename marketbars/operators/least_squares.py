@@ -88,7 +88,7 @@ def fit_and_score(bars: DataFrame, features: Sequence[str], label: str) -> DataF
     Examples are the rows with all features and a label. Without any to train on, there are no rows.
     """
     examples = bars.where(all_present(*features, label))
-    split = examples.withColumn("subset", chronological_split(F.lit(True)))
+    split = examples.withColumn("subset", chronological_split())
     moments = moments_by(split, "subset", [*features, label])
     report = []
     if TRAIN in moments:

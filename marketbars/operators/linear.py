@@ -1,61 +1,59 @@
-"""The straight-line forecast, fitted for every series at once with Spark's own aggregates.
+"""The straight-line forecast, fitted for every symbol at once with Spark's own aggregates.
 
 A *pair* is a complete bar whose neighbours both have a close. The model learns the next close
 (`target`) from the previous one (`prev_close`), so it looks two bars ahead. Its forecast for the
 bar after the newest therefore starts from the last pair's close, normally the second-newest.
 
-All steps share one partitioning by series; together they cost a single shuffle.
+All steps share one partitioning by symbol; together they cost a single shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import all_present
 from marketbars.functions.dates import next_forecast_date
-from marketbars.functions.numbers import forecast_change_pct, growth, r_squared
+from marketbars.functions.numbers import forecast_change_pct, growth
+from marketbars.functions.regression import fitted_line, line_score
 from marketbars.operators import indicators
-from marketbars.operators.bars import (
-    BY_SYMBOL,
-    MIN_HISTORY,
-    Series,
-    history_status,
-    is_complete,
-)
+from marketbars.operators.bars import BY_SYMBOL, MIN_HISTORY, history_status, is_complete
 
 TRAIN, TEST = "train", "test"
 TEST_PERCENT = 20
 
 
-def with_pairs(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+def is_pair() -> Column:
+    """Whether a bar with its `prev_close` and `target` can be learnt from."""
+    return is_complete() & all_present("prev_close", "target")
+
+
+def with_pairs(bars: DataFrame) -> DataFrame:
     """Add `prev_close`, `target` and `is_pair` to every bar."""
-    neighbours = {
-        "prev_close": indicators.previous_close(series=series),
-        "target": indicators.next_close(series),
-    }
-    return bars.withColumns(neighbours).withColumn(
-        "is_pair", is_complete() & all_present(*neighbours)
-    )
+    neighbours = {"prev_close": indicators.previous_close(), "target": indicators.next_close()}
+    return bars.withColumns(neighbours).withColumn("is_pair", is_pair())
 
 
-def chronological_split(
-    is_example: Column, series: Series = BY_SYMBOL, test_percent: int = TEST_PERCENT
-) -> Column:
-    """`test` for the newest share of a series' examples, rounded up, and `train` for the others.
+def chronological_split(test_percent: int = TEST_PERCENT) -> Column:
+    """`test` for the newest share of a symbol's rows, rounded up, and `train` for the others."""
+    place = F.row_number().over(BY_SYMBOL.oldest_first())
+    return _subset(place, F.count("*").over(BY_SYMBOL.whole()), test_percent)
 
-    Rows that are no example get null.
-    """
-    total = F.count_if(is_example).over(series.whole())
-    place = F.count_if(is_example).over(series.so_far())
-    is_training = place <= total - F.ceil(total * test_percent / 100)
-    return F.when(is_example, F.when(is_training, TRAIN).otherwise(TEST))
+
+def subset_of_pair(place: Column, total: Column) -> Column:
+    """The subset of the pair at `place` of `total`; null for other bars and in a short series."""
+    return F.when(F.col("is_pair") & (total >= MIN_HISTORY), _subset(place, total, TEST_PERCENT))
+
+
+def _subset(place: Column, total: Column, test_percent: int) -> Column:
+    return F.when(place <= total - F.ceil(total * test_percent / 100), TRAIN).otherwise(TEST)
 
 
-def with_subsets(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """Like `with_pairs`, plus each pair's `subset`, which is null in series with too few pairs."""
-    is_pair = F.col("is_pair")
-    is_enough = F.count_if(is_pair).over(series.whole()) >= MIN_HISTORY
-    subset = F.when(is_enough, chronological_split(is_pair, series))
-    return with_pairs(bars, series).withColumn("subset", subset)
+def with_subsets(bars: DataFrame) -> DataFrame:
+    """Like `with_pairs`, plus each pair's `subset`."""
+    pairs = F.count_if("is_pair")
+    subset = subset_of_pair(pairs.over(BY_SYMBOL.so_far()), pairs.over(BY_SYMBOL.whole()))
+    return with_pairs(bars).withColumn("subset", subset)
 
 
 def training_set(bars: DataFrame) -> DataFrame:
@@ -72,39 +70,36 @@ def line_at(x: Column) -> Column:
     return F.col("intercept") + F.col("slope") * x
 
 
-def with_lines(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+def with_lines(bars: DataFrame) -> DataFrame:
     """Like `with_subsets`, plus the `slope` and `intercept` fitted to the training pairs."""
-    x, y = (F.when(F.col("subset") == TRAIN, F.col(name)) for name in ("prev_close", "target"))
-    return with_subsets(bars, series).withColumns(_least_squares(x, y, series.whole()))
+    return with_subsets(bars).withColumns(fitted_line(*_points(TRAIN), BY_SYMBOL.whole()))
 
 
-def _least_squares(x: Column, y: Column, frame: WindowSpec) -> dict[str, Column]:
-    """The line through the points of a frame. With a constant `x` it is level."""
-    varies = F.min(x).over(frame) < F.max(x).over(frame)
-    slope = F.when(varies, F.regr_slope(y, x).over(frame)).when(~varies, 0.0)
-    return {"slope": slope, "intercept": F.avg(y).over(frame) - slope * F.avg(x).over(frame)}
+def _points(subset: str) -> tuple[Column, Column]:
+    is_member = F.col("subset") == subset
+    return F.when(is_member, F.col("prev_close")), F.when(is_member, F.col("target"))
 
 
-def forecast(bars: DataFrame, series: Series = BY_SYMBOL, *extra: Column) -> DataFrame:
-    """One row per series: its line, test score and forecast, and any `extra` aggregates.
+def forecast(bars: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per symbol: its line, test score and forecast, and any `extra` aggregates.
 
-    A series with too few pairs has only its `pairs`, `status`, `last_date` and `last_close`.
+    A symbol with too few pairs has only its `pairs`, `status`, `last_date` and `last_close`.
     """
-    order = F.col(series.order)
-    tested = F.when(F.col("subset") == TEST, F.col("target"))
-    fitted = (
-        with_lines(bars, series)
-        .groupBy(*series.key)
-        .agg(
-            F.count_if("is_pair").alias("pairs"),
-            F.max("slope").alias("slope"),
-            F.max("intercept").alias("intercept"),
-            F.max_by("close", F.when(F.col("is_pair"), order)).alias("input_close"),
-            r_squared(tested, line_at(F.col("prev_close"))).alias("score"),
-            F.max_by("close", order).alias("last_close"),
-            F.max_by("date", order).alias("last_date"),
-            *extra,
-        )
+    newest = (F.max_by("close", "date").alias("last_close"), F.max("date").alias("last_date"))
+    return forecast_from_subsets(with_subsets(bars), ["symbol"], "date", [*newest, *extra])
+
+
+def forecast_from_subsets(
+    bars: DataFrame, key: Sequence[str], order: str, extra: Sequence[Column]
+) -> DataFrame:
+    """Fit, score and forecast in one aggregation. `extra` gives `last_close` and `last_date`."""
+    line = fitted_line(*_points(TRAIN))
+    fitted = bars.groupBy(*key).agg(
+        F.count_if("is_pair").alias("pairs"),
+        *(value.alias(name) for name, value in line.items()),
+        F.max_by("close", F.when(F.col("subset") == TEST, F.col(order))).alias("input_close"),
+        line_score(*_points(TEST), **line).alias("score"),
+        *extra,
     )
     is_enough = F.col("pairs") >= MIN_HISTORY
     prediction = line_at(F.col("input_close"))
@@ -154,7 +149,7 @@ def ranking(bars: DataFrame, current_date: Column, count: int = 20) -> DataFrame
     change = growth(F.col("prediction"), F.col("last_close")) * 100
     shown = ("symbol", "last_close", "prediction", "change_pct", "trend")
     leaders = (
-        fitted_only(forecast(labelled, BY_SYMBOL, newest_trend))
+        fitted_only(forecast(labelled, [newest_trend]))
         .where((F.col("last_date") == current_date) & (F.col("last_close") > 0))
         .withColumns({"change_pct": change, "shortfall": -F.round(change, 6)})
         .orderBy("shortfall", "symbol")
@@ -175,7 +170,7 @@ def roll_forward(bars: DataFrame, steps: int = 10) -> DataFrame:
         lambda closes, _: F.array_append(closes, line_at(F.element_at(closes, -2))),
     )
     return (
-        fitted_only(forecast(bars, BY_SYMBOL, second_newest))
+        fitted_only(forecast(bars, [second_newest]))
         .where(all_present("second_close", "last_close"))
         .select("symbol", F.posexplode(F.slice(path, 3, steps)).alias("step", "prediction"))
         .withColumn("step", F.col("step") + 1)
@@ -204,7 +199,7 @@ def walk_forward(bars: DataFrame) -> DataFrame:
     return (
         with_pairs(bars)
         .where("is_pair")
-        .withColumns({**_least_squares(x, y, earlier), "train_pairs": F.count("*").over(earlier)})
+        .withColumns({**fitted_line(x, y, earlier), "train_pairs": F.count("*").over(earlier)})
         .where(F.col("train_pairs") >= MIN_HISTORY)
         .select("symbol", "date", "train_pairs", line_at(x).alias("prediction"), y.alias("actual"))
     )

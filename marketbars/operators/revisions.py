@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from marketbars.operators.bars import Series, finite_prices, keyed
 from marketbars.schemas import BAR_KEY, BAR_VALUES
+from marketbars.session import cut_lineage
 
 SEQS_PER_BLOCK = 2**18
 
-_BLOCK_KEY = (*BAR_KEY, "block")
-_BLOCK = Series(_BLOCK_KEY, "from_seq")
-_BAR = Series(BAR_KEY, "from_seq")
-_VERSION_COLUMNS = (*BAR_KEY, "version_no", "values", "from_seq", "to_seq", "deliveries")
+_BLOCK = Series(key=(*BAR_KEY, "block"), order="from_seq")
+_BORDER_RUNS = Series(key=(*BAR_KEY, "inner_block"), order="from_seq")
 
 
 def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFrame:
@@ -24,24 +23,27 @@ def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFra
 
     A version holds from `from_seq` until `to_seq`, which is null for the current one.
     """
-    runs = _runs(prices, seqs_per_block)
-    is_first, is_last = F.col("run_no") == 1, F.col("to_seq").isNull()
-    border_runs = _number_border_runs(runs.where(is_first | is_last))
-    across_blocks = border_runs.groupBy(*BAR_KEY, "version_no", "values").agg(
-        F.min("from_seq").alias("from_seq"),
-        F.max_by("to_seq", "from_seq").alias("to_seq"),
-        F.sum("deliveries").alias("deliveries"),
+    is_revised = F.col("is_inner") | (F.max("version_no").over(_BORDER_RUNS.whole()) > 1)
+    numbered = _number_border_runs(_runs(prices, seqs_per_block))
+    runs = cut_lineage(numbered.withColumn("is_revised", is_revised).where("is_revised"))
+    across_blocks = (
+        runs.where(~F.col("is_inner"))
+        .groupBy(*BAR_KEY, "version_no", "values")
+        .agg(
+            F.min("from_seq").alias("from_seq"),
+            F.max_by("to_seq", "from_seq").alias("to_seq"),
+            F.sum("deliveries").alias("deliveries"),
+        )
     )
-    block_starts = border_runs.where(is_first & ~F.col("ends_block"))
+    block_starts = runs.where(F.col("run_no") == 1).select(*_BLOCK.key, "version_no")
     within_blocks = (
-        runs.where(~is_first & ~is_last)
-        .join(block_starts.select(*_BLOCK_KEY, "version_no"), [*_BLOCK_KEY])
+        runs.where("is_inner")
+        .drop("version_no")
+        .join(block_starts, [*_BLOCK.key])
         .withColumn("version_no", F.col("version_no") + F.col("run_no") - 1)
     )
-    return (
-        across_blocks.unionByName(within_blocks.select(*_VERSION_COLUMNS))
-        .where((F.col("version_no") > 1) | F.col("to_seq").isNotNull())
-        .select(*BAR_KEY, "version_no", "values.*", "from_seq", "to_seq", "deliveries")
+    return across_blocks.unionByName(within_blocks.select(*across_blocks.columns)).select(
+        *BAR_KEY, "version_no", "values.*", "from_seq", "to_seq", "deliveries"
     )
 
 
@@ -69,16 +71,19 @@ def _runs(prices: DataFrame, seqs_per_block: int) -> DataFrame:
 
 
 def _number_border_runs(runs: DataFrame) -> DataFrame:
-    """Give the first and last run of every block its `version_no` and `to_seq` within the bar."""
-    in_order = _BAR.oldest_first()
+    """Give the first and last run of every block its `version_no` and `to_seq` within the bar.
+
+    The runs between them, marked `is_inner`, stay with their block and get no valid number yet.
+    """
+    is_first, in_order = F.col("run_no") == 1, _BORDER_RUNS.oldest_first()
+    is_inner = ~is_first & F.col("to_seq").isNotNull()
     is_change = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
-    versions_passed = F.when(F.col("run_no") == 1, is_change.cast("int")).otherwise(
-        F.col("run_no") - 1
+    across_borders = {
+        "versions_passed": F.when(is_first, is_change.cast("int")).otherwise(F.col("run_no") - 1),
+        "to_seq": F.coalesce("to_seq", F.lead("from_seq").over(in_order)),
+    }
+    return (
+        runs.withColumns({"is_inner": is_inner, "inner_block": F.when(is_inner, F.col("block"))})
+        .withColumns(across_borders)
+        .withColumn("version_no", F.sum("versions_passed").over(_BORDER_RUNS.so_far()))
     )
-    return runs.withColumns(
-        {
-            "versions_passed": versions_passed,
-            "ends_block": F.col("to_seq").isNull(),
-            "to_seq": F.coalesce("to_seq", F.lead("from_seq").over(in_order)),
-        }
-    ).withColumn("version_no", F.sum("versions_passed").over(_BAR.so_far()))

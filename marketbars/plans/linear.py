@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.display import money_text, score_text
 from marketbars.functions.numbers import round_half_even
-from marketbars.operators import indicators, least_squares, linear, robust, saved_models
+from marketbars.operators import downloads, indicators, least_squares, linear, robust, saved_models
 from marketbars.operators.bars import newest_date
 from marketbars.schemas import BAR_KEY, OHLCV
 from marketbars.session import output_folder
-from marketbars.sources import frames
 from marketbars.sources.inputs import Source, read_bars, read_prices, read_table
 from marketbars.sources.tables import FolderTable, KeyedTable
 
@@ -36,8 +35,7 @@ def download_forecast(spark: SparkSession, source: Source, out_dir: str | None =
     Writes `forecasts`, and saves to `models` each ticker's line from its latest usable download.
     """
     folder = output_folder(spark, out_dir)
-    bars = frames.aligned_series(read_table(spark, source, "ticker_frames"))
-    forecasts = linear.forecast(bars, frames.DOWNLOADED_SERIES)
+    forecasts = downloads.forecast(read_table(spark, source, "ticker_frames"))
     forecasts = FolderTable(f"{folder}/forecasts").replace(forecasts)
     latest = (F.max_by(name, "download_id").alias(name) for name in ("slope", "intercept"))
     _save_models(linear.fitted_only(forecasts).groupBy("symbol").agg(*latest), folder)
@@ -70,7 +68,7 @@ def chronological_split(
     spark: SparkSession, source: Source, test_percent: int = linear.TEST_PERCENT
 ) -> DataFrame:
     """Every bar as `train` or, within the newest share of its symbol's bars, as `test`."""
-    subset = linear.chronological_split(F.lit(True), test_percent=test_percent)
+    subset = linear.chronological_split(test_percent)
     return read_bars(spark, source).select(*BAR_KEY, "close", subset.alias("subset"))
 
 

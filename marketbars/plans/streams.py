@@ -14,7 +14,7 @@ from marketbars.sources.tables import FolderTable, KeyedTable, Table
 from marketbars.streaming import delivery, ingest, monitoring
 from marketbars.streaming.boards import SymbolBoard
 from marketbars.streaming.repeats import first_arrivals
-from marketbars.streaming.runner import BatchWriter, run_stream
+from marketbars.streaming.runner import BatchWriter, run_aggregation, run_stream
 
 
 def topic_stream_source(
@@ -139,7 +139,7 @@ def stream_feed_health(
     folder = output_folder(spark, out_dir)
     table = KeyedTable(f"{folder}/feed_health", key=["topic", "hour_start"])
     hours = monitoring.hourly_health(stream_table(spark, source, "topic_messages"))
-    run_stream(hours, table.upsert, folder, follow, aggregated=True)
+    run_aggregation(hours, table, folder, follow)
     return table.read(spark)
 
 
@@ -168,7 +168,7 @@ def stream_drop_repeats(
     folder = output_folder(spark, out_dir)
     table = FolderTable(f"{folder}/distinct_bars")
     unseen = first_arrivals(_arriving_bars(spark, source).select(*BAR_COLUMNS))
-    run_stream(unseen, table.append, folder, follow, aggregated=True)
+    run_aggregation(unseen, table, folder, follow)
     return table.read(spark)
 
 
@@ -177,17 +177,19 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Score each arriving bar once with its symbol's saved line, and append it to `scores`.
 
-    The models are loaded anew for each micro-batch, so a new save takes effect without a restart.
+    Bars pass through `arrivals`, which drops replays. The models are loaded anew for each
+    micro-batch, so a new save takes effect without a restart.
     """
     folder = output_folder(spark, out_dir)
     table = FolderTable(f"{folder}/scores")
 
     def score(prices: DataFrame, label: str) -> None:
-        models = saved_models.current(read_table(prices.sparkSession, source, "saved_models"))
+        models = saved_models.current(read_table(spark, source, "saved_models"))
         table.append(saved_models.score(prices, models), label)
 
     closes = _arriving_bars(spark, source).select("seq", *BAR_KEY, "close").dropna()
-    run_stream(first_arrivals(closes), score, folder, follow, aggregated=True)
+    arrivals = FolderTable(f"{folder}/arrivals")
+    run_aggregation(first_arrivals(closes), arrivals, folder, follow, then=score)
     return table.read(spark)
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from marketbars.functions.columns import any_of, evaluated_once
+from marketbars.functions.columns import any_of, evaluated_once, let
 from marketbars.functions.dates import parse_date
-from marketbars.functions.json_text import as_text, is_given, parse_object, variant_fields
+from marketbars.functions.json_text import is_given, is_text, parse_object, variant_fields
 from marketbars.functions.numbers import parse_decimal, parse_integer
 from marketbars.schemas import OHLCV
 
@@ -18,8 +18,9 @@ NOTE_KEY = "Note"
 
 DEFAULT_NOTE = "Unknown error"
 _FIRST_ERROR_STATUS = 400
-_DAY = variant_fields(*PRICE_KEYS.values(), VOLUME_KEY)
-_BODY = StructType().add(SERIES_KEY, MapType(StringType(), _DAY)).add(NOTE_KEY, "string")
+_FIELD_KEYS = (*PRICE_KEYS.values(), VOLUME_KEY)
+_DAY = StructType([StructField(key, StringType()) for key in _FIELD_KEYS])
+_PERHAPS_UNQUOTED = r'\. \w++"\s*+:\s*+[^"]|\\u00'
 
 
 def validate(responses: DataFrame) -> DataFrame:
@@ -32,17 +33,17 @@ def validate(responses: DataFrame) -> DataFrame:
     answered = F.coalesce(F.col("status") < _FIRST_ERROR_STATUS, F.lit(False))
     reason = (
         F.when(~answered, "http_error")
-        .when((F.size(days) > 0) & ~F.array_contains(days["is_bad"], True), None)
+        .when((F.size(days) > 0) & F.forall(days, F.isnotnull) & ~_has_unquoted_value(), None)
         .when(parse_object(body, StructType(), strict=True).isNull(), "not_json")
         .when(~F.array_contains(F.json_object_keys(body), SERIES_KEY), "no_series")
         .otherwise("bad_series")
     )
     document = F.col("_document")
     note = F.coalesce(document[NOTE_KEY], F.lit(DEFAULT_NOTE))
-    parsed = F.when(answered, parse_object(body, _BODY, strict=True))
+    typed_days = F.transform(_last_entries(document[SERIES_KEY]), _typed_day)
     return (
-        responses.withColumn("_document", evaluated_once(parsed))
-        .withColumn("days", evaluated_once(_typed_days(document[SERIES_KEY])))
+        responses.withColumn("_document", evaluated_once(F.when(answered, _parse(_DAY))))
+        .withColumn("days", evaluated_once(typed_days))
         .withColumn("reason", reason)
         .withColumn("note", F.when(F.col("reason") == "no_series", note))
         .drop("_document")
@@ -75,8 +76,17 @@ def to_bars(validated: DataFrame) -> DataFrame:
     return days.select("response_id", "symbol", "date", *OHLCV, "fetched_at")
 
 
-def _typed_days(series: Column) -> Column:
-    return F.transform(F.transform(_last_entries(series), _cast_day), _judge_day)
+def _parse(day: StructType) -> Column:
+    schema = StructType().add(SERIES_KEY, MapType(StringType(), day)).add(NOTE_KEY, "string")
+    return parse_object(F.col("body"), schema, strict=True)
+
+
+def _has_unquoted_value() -> Column:
+    """Whether some day's field is no string. Only a body that looks suspect is parsed again."""
+    days = F.map_values(_parse(variant_fields(*_FIELD_KEYS))[SERIES_KEY])
+    return F.col("body").rlike(_PERHAPS_UNQUOTED) & F.exists(
+        days, lambda day: any_of(is_given(day[key]) & ~is_text(day[key]) for key in _FIELD_KEYS)
+    )
 
 
 def _last_entries(series: Column) -> Column:
@@ -89,20 +99,17 @@ def _last_entries(series: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
 
-def _cast_day(entry: Column) -> Column:
+def _typed_day(entry: Column) -> Column:
+    """A day as a bar, or null. It needs a date and volume; a price may be absent, not unreadable."""
     fields = entry["value"]
-    return F.struct(
+    bar = F.struct(
         parse_date(entry["key"]).alias("date"),
-        *(parse_decimal(as_text(fields[key])).alias(name) for name, key in PRICE_KEYS.items()),
-        parse_integer(as_text(fields[VOLUME_KEY])).alias("volume"),
-        fields.alias("written"),
+        *(parse_decimal(fields[key]).alias(name) for name, key in PRICE_KEYS.items()),
+        parse_integer(fields[VOLUME_KEY]).alias("volume"),
     )
 
+    def if_sound(day: Column) -> Column:
+        lost = any_of(fields[key].isNotNull() & day[name].isNull() for name, key in PRICE_KEYS.items())
+        return F.when(day["date"].isNotNull() & day["volume"].isNotNull() & ~lost, day)
 
-def _judge_day(day: Column) -> Column:
-    """A day needs its date and volume; a price may be absent, but not unreadable."""
-    unreadable = (
-        is_given(day["written"][key]) & day[name].isNull() for name, key in PRICE_KEYS.items()
-    )
-    is_bad = day["date"].isNull() | day["volume"].isNull() | any_of(unreadable)
-    return F.struct(*(day[name].alias(name) for name in ("date", *OHLCV)), is_bad.alias("is_bad"))
+    return let(bar, if_sound)

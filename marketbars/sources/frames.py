@@ -3,44 +3,45 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.columns import index_of, let
 from marketbars.functions.numbers import finite, whole_number
-from marketbars.operators.bars import Series
-from marketbars.schemas import BAR_VALUES, STORED_NAMES
-
-DOWNLOADED_SERIES = Series(key=("download_id", "symbol"), order="row_no")
-_DOWNLOAD = Series(key=("download_id",), order="row_no")
+from marketbars.schemas import BAR_COLUMNS, BAR_VALUES, STORED_NAMES
 
 
 def flatten(frames: DataFrame) -> DataFrame:
     """One plain bar per frame row and ticker in that row. There is no shuffle."""
-    bars = _bars_of(frames.withColumn("tickers", _row_tickers()))
-    return bars.withColumn("volume", whole_number(F.col("volume")))
+    bars = per_ticker(frames).withColumn("volume", whole_number(F.col("volume")))
+    return bars.select("download_id", "row_no", *BAR_COLUMNS)
+
 
+def per_ticker(frames: DataFrame) -> DataFrame:
+    """Every row once per ticker in it, with that `symbol` and its six values as doubles."""
+    values = {
+        stored: _first_value(F.col("cells"), wire)
+        for wire, stored in STORED_NAMES.items()
+        if stored in BAR_VALUES
+    }
+    return (
+        frames.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("cells.ticker"))))
+        .withColumn("cells", _own_cells(F.col("cells")))
+        .withColumns(values)
+        .drop("cells")
+    )
 
-def aligned_series(frames: DataFrame) -> DataFrame:
-    """One bar per frame row and ticker in the whole download, with the volume as a double.
 
-    A row that lacks a ticker gives it a bar of nulls, so that the gap keeps its place in time.
-    """
-    seen = F.collect_set(_row_tickers()).over(_DOWNLOAD.whole())
-    return _bars_of(frames.withColumn("tickers", F.array_distinct(F.flatten(seen))))
+def close_cells() -> Column:
+    """The cells of a frame row that hold a close."""
+    return F.filter("cells", lambda cell: cell["field"] == "Close")
 
 
-def _row_tickers() -> Column:
-    return F.array_distinct(F.array_compact("cells.ticker"))
+def close_in(cells: Column) -> Column:
+    """The close of the row's `symbol` among the cells of some frame row."""
+    return let(_own_cells(cells), lambda own: _first_value(own, "Close"))
 
 
-def _bars_of(frames: DataFrame) -> DataFrame:
-    own_cells = F.filter("cells", lambda cell: cell["ticker"] == F.col("symbol"))
-    per_ticker = frames.withColumn("symbol", F.explode("tickers")).withColumn("cells", own_cells)
-    values = (
-        _first_value(wire).alias(stored)
-        for wire, stored in STORED_NAMES.items()
-        if stored in BAR_VALUES
-    )
-    return per_ticker.select("download_id", "row_no", "symbol", "date", *values)
+def _own_cells(cells: Column) -> Column:
+    return F.filter(cells, lambda cell: cell["ticker"] == F.col("symbol"))
 
 
-def _first_value(field: str) -> Column:
-    place = F.array_position(F.col("cells.field"), field).cast("int") - 1
-    return finite(F.get("cells", place)["value"])
+def _first_value(cells: Column, field: str) -> Column:
+    return finite(F.get(cells, index_of(cells["field"], field))["value"])

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.columns import evaluated_once
-from marketbars.functions.csv_text import field_named, first_line, split_lines
+from marketbars.functions.columns import evaluated_once, index_of
+from marketbars.functions.csv_text import first_line, split_lines
 from marketbars.functions.dates import parse_date
 from marketbars.functions.numbers import parse_decimal, parse_integer
 from marketbars.operators.bars import filter_date_range
@@ -14,7 +14,6 @@ from marketbars.schemas import PRICES, STORED_NAMES
 LINE_ORDER = ("fetched_at", "file_id", "line_no")
 
 _FILE_COLUMNS = ("file_id", "symbol", "start_date", "end_date", "fetched_at")
-_HEADER_NAMES = {stored: wire.lower() for wire, stored in STORED_NAMES.items()}
 
 
 def rejected(files: DataFrame) -> DataFrame:
@@ -27,10 +26,14 @@ def lines(files: DataFrame) -> DataFrame:
 
     `line_no` counts the header as 1. Unreadable cells are null, the date included.
     """
+    places = (
+        index_of(F.col("header"), wire.lower()).alias(name) for wire, name in STORED_NAMES.items()
+    )
     numbered = (
         _with_header(files)
         .where(F.col("reason").isNull())
-        .select(*_FILE_COLUMNS, "header", F.posexplode(split_lines(F.col("content"))))
+        .withColumn("places", evaluated_once(F.struct(*places)))
+        .select(*_FILE_COLUMNS, "places", F.posexplode(split_lines(F.col("content"))))
         .where((F.col("pos") > 0) & (F.col("col") != ""))
         .withColumn("cells", evaluated_once(F.split("col", ",")))
     )
@@ -69,4 +72,4 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _cell(name: str) -> Column:
-    return field_named(F.col("cells"), F.col("header"), _HEADER_NAMES[name])
+    return F.get("cells", F.col("places")[name])

@@ -9,7 +9,7 @@ import codecs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.columns import evaluated_once
+from marketbars.functions.columns import evaluated_once, index_of
 from marketbars.functions.dates import leading_date
 from marketbars.functions.json_text import QUOTED_TEXT, utf8_text
 from marketbars.functions.numbers import parse_decimal, parse_integer, whole_number
@@ -65,8 +65,7 @@ def recover(records: DataFrame) -> DataFrame:
 
 
 def _last_value(name: str) -> Column:
-    place = F.array_position(F.col("_entries.names"), name).cast("int") - 1
-    return F.trim(F.get("_entries.values", place))
+    return F.trim(F.get("_entries.values", index_of(F.col("_entries.names"), name)))
 
 
 def _whole_number(literal: Column) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.columns import evaluated_once
-from marketbars.functions.csv_text import field_named, quoted_fields, split_lines, unquote
+from marketbars.functions.columns import evaluated_once, index_of
+from marketbars.functions.csv_text import quoted_fields, split_lines, unquote
 
 # The symbols offered when the vendor's listing cannot be used.
 FALLBACK_SYMBOLS = ("AAPL", "MSFT")
@@ -88,4 +88,4 @@ def latest_records(listed: DataFrame) -> DataFrame:
 
 
 def _field(fields: Column, name: str) -> Column:
-    return F.nullif(unquote(field_named(fields, F.col("header"), name)), F.lit(""))
+    return F.nullif(unquote(F.get(fields, index_of(F.col("header"), name))), F.lit(""))

@@ -3,7 +3,7 @@
 The decoders take topic records, from a batch or a stream alike.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from marketbars.functions import json_text
-from marketbars.functions.columns import any_of, evaluated_once
+from marketbars.functions.columns import any_of, evaluated_once, let
 from marketbars.functions.dates import leading_date
+from marketbars.functions.numbers import finite
 from marketbars.schemas import (
     BAR_COLUMNS,
     MESSAGE_ID,
@@ -23,6 +24,10 @@ from marketbars.schemas import (
 from marketbars.sources.legacy_messages import is_dict_text
 from marketbars.sources.topics import Topic, header, make_headers
 
+# What a string field holds when Spark was given a fraction or NaN, and when given any non-string.
+_RESPELT = r'\A(?:-?\d++\.|")'
+_PERHAPS_NO_TEXT = r'\A(?:[-\d.E]++\z|true\z|false\z|["{\[])'
+
 
 def encode(bars: DataFrame, headers: Mapping[str, Column] | None = None) -> DataFrame:
     """One message per bar: strict JSON in UTF-8, keyed by symbol. Null fields are left out."""
@@ -61,9 +66,12 @@ def decode(
     A field that is absent, not finite or of the wrong type is null and leaves the others intact.
     A value that is no JSON object gives nulls throughout.
     """
-    return _parsed(records, schema).select(
-        *keep, *(_field_value(field).alias(field.name) for field in schema)
-    )
+
+    def is_respelt(found: Column) -> Column:
+        return any_of(found[name].rlike(_RESPELT) for name in _names_of(schema, StringType))
+
+    fields = (F.col("_fields")[name].alias(name) for name in schema.names)
+    return _with_fields(records, schema, is_respelt).select(*keep, *fields)
 
 
 def to_stored_names(decoded: DataFrame) -> DataFrame:
@@ -80,18 +88,24 @@ def validate(records: DataFrame, schema: StructType) -> DataFrame:
     missing = STORED_NAMES.keys() - set(schema.names)
     if missing:
         raise ValueError(f"The message schema lacks {sorted(missing)}")
-    text, fields = _text(), F.col("_fields")
-    bar = {stored: _field_value(schema[wire]) for wire, stored in STORED_NAMES.items()}
-    bar["symbol"] = F.nullif(json_text.as_text(fields["symbol"]), F.lit(""))
-    bar["date"] = leading_date(json_text.as_text(fields["Date"]))
+
+    def may_be_mistyped(found: Column) -> Column:
+        largest = F.array_max(F.array(*(F.abs(found[n]) for n in _names_of(schema, DoubleType))))
+        return (largest >= float("inf")) | found["symbol"].rlike(_PERHAPS_NO_TEXT)
+
+    text, fields, mistyped = _text(), F.col("_fields"), F.col("_fields.mistyped")
+    bar = {stored: fields[wire] for wire, stored in STORED_NAMES.items()}
+    bar["symbol"] = F.when(~F.array_contains(mistyped, "symbol"), F.nullif(bar["symbol"], F.lit("")))
+    bar["date"] = leading_date(bar["date"])
     reason = (
         F.when(F.col("value").isNull() | text.rlike(r"\A\s*+\z"), "empty")
         .when(fields.isNull(), F.when(is_dict_text(text), "legacy").otherwise("malformed"))
-        .when(any_of(_is_mistyped(field) for field in schema), "bad_type")
+        .when(F.arrays_overlap(mistyped, F.lit(_names_of(schema, DoubleType, LongType))), "bad_type")
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("date").isNull(), "bad_date")
     )
-    return _parsed(records, schema).withColumns(bar).withColumn("reason", reason).drop("_fields")
+    parsed = _with_fields(records, schema, may_be_mistyped)
+    return parsed.withColumns(bar).withColumn("reason", reason).drop("_fields")
 
 
 def accepted(validated: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
@@ -142,28 +156,54 @@ def _text() -> Column:
     return json_text.utf8_text(F.col("value"))
 
 
-def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = json_text.parse_object(_text(), json_text.variant_fields(*schema.names))
+def _with_fields(
+    records: DataFrame, schema: StructType, is_doubtful: Callable[[Column], Column]
+) -> DataFrame:
+    """Add `_fields`: the typed fields and the names of the `mistyped` ones, or null without JSON.
+
+    Most messages are settled by a parse with the schema's own types. The few that it refuses, or
+    whose result `is_doubtful`, are read again as variants.
+    """
+
+    def from_typed(found: Column) -> Column:
+        values = (
+            finite(found[field.name]) if field.dataType == DoubleType() else found[field.name]
+            for field in schema
+        )
+        is_settled = found.isNotNull() & ~is_doubtful(found).eqNullSafe(True)
+        return F.when(is_settled, _field_struct(schema, values, F.array()))
+
+    def from_variants(found: Column) -> Column:
+        values, fits = zip(*(_convert(found[field.name], field) for field in schema))
+        mistyped = (
+            F.when(json_text.is_given(found[name]) & ~fit, name)
+            for name, fit in zip(schema.names, fits)
+        )
+        return F.when(found.isNotNull(), _field_struct(schema, values, F.array(*mistyped)))
+
+    fields = F.coalesce(
+        let(json_text.parse_object(_text(), schema), from_typed),
+        let(json_text.parse_object(_text(), json_text.variant_fields(*schema.names)), from_variants),
+    )
     return records.withColumn("_fields", evaluated_once(fields))
 
 
-def _field_value(field: StructField) -> Column:
-    value = F.col("_fields")[field.name]
+def _field_struct(schema: StructType, values: Iterable[Column], mistyped: Column) -> Column:
+    named = (value.alias(name) for name, value in zip(schema.names, values))
+    return F.struct(*named, F.array_compact(mistyped.cast("array<string>")).alias("mistyped"))
+
+
+def _convert(value: Column, field: StructField) -> tuple[Column, Column]:
+    """A variant in the field's type, and whether it was written in that type."""
     match field.dataType:
         case DoubleType():
-            return json_text.as_number(value)
+            return json_text.as_number(value), json_text.is_number(value)
         case LongType():
-            return json_text.as_integer(value)
+            return json_text.as_integer(value), json_text.as_integer(value).isNotNull()
         case StringType():
-            return json_text.as_written(value, _text(), field.name)
+            return json_text.as_written(value, _text(), field.name), json_text.is_text(value)
     raise ValueError(f"A message field is a double, long or string, unlike {field.simpleString()}")
 
 
-def _is_mistyped(field: StructField) -> Column:
-    value = F.col("_fields")[field.name]
-    match field.dataType:
-        case DoubleType():
-            return json_text.is_given(value) & ~json_text.is_number(value)
-        case LongType():
-            return json_text.is_given(value) & json_text.as_integer(value).isNull()
-    return F.lit(False)
+def _names_of(schema: StructType, *kinds: type) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, kinds)]

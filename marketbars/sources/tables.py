@@ -59,6 +59,10 @@ class FolderTable:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return spark.read.parquet(*paths)
 
+    def read_commit(self, spark: SparkSession, label: str) -> DataFrame:
+        """The rows that were written under a label."""
+        return spark.read.parquet(next(self._commits(spark, label)).path).drop(_COMMIT_COLUMN)
+
     def holds(self, spark: SparkSession, label: str) -> bool:
         """Whether a write with this label has succeeded."""
         return next(self._commits(spark, label), None) is not None
@@ -115,9 +119,13 @@ class KeyedTable(FolderTable):
     precedence: Sequence[str] = ()
     max_commits: int = 16
 
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """To append to a keyed table is to upsert."""
+        self.upsert(rows, label)
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace the rows' keys, unless a write with this label has succeeded."""
-        self.append(rows, label)
+        super().append(rows, label)
         commits = self._live_commits(rows.sparkSession)
         if len(commits) > self.max_commits:
             self._merge(rows.sparkSession, commits)
@@ -129,10 +137,6 @@ class KeyedTable(FolderTable):
             return stored.drop(_COMMIT_COLUMN)
         return self._winners(stored)
 
-    def read_commit(self, spark: SparkSession, label: str) -> DataFrame:
-        """The rows that were upserted under a label."""
-        return spark.read.parquet(next(self._commits(spark, label)).path).drop(_COMMIT_COLUMN)
-
     def with_current_rows(self, rows: DataFrame) -> DataFrame:
         """The given rows together with the table's current rows of the same keys."""
         spark = rows.sparkSession

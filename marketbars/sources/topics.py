@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.columns import index_of
 from marketbars.schemas import INPUT_TABLES
 from marketbars.sources.files import stream_parquet
 
@@ -135,5 +136,4 @@ def make_headers(values: Mapping[str, Column]) -> Column:
 
 def header(name: str) -> Column:
     """The text of one of a record's headers, or null without it."""
-    place = F.array_position(F.col("headers.key"), name).cast("int") - 1
-    return F.get("headers", place)["value"].cast("string")
+    return F.get("headers", index_of(F.col("headers.key"), name))["value"].cast("string")

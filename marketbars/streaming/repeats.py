@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Run it as `aggregated`.
+    """Each distinct row once, in the micro-batch that first brings it. For `run_aggregation`.
 
     `dropDuplicates` on a stream would send every copy of a row to the same task. An aggregation
     merges the copies within each task first. Its state notes the times of the first and the latest

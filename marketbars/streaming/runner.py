@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.session import cached
+from marketbars.sources.tables import FolderTable
 
 # Takes a micro-batch and its label, which is the same whenever that batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -16,21 +16,15 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def run_stream(
-    stream: DataFrame,
-    write: BatchWriter,
-    folder: str,
-    follow: bool = False,
-    aggregated: bool = False,
-) -> None:
+def run_stream(stream: DataFrame, write: BatchWriter, folder: str, follow: bool = False) -> None:
     """Pass the stream to `write`, resuming from the checkpoint in `folder`.
 
-    Returns once the stream has caught up or, with `follow`, once it is stopped. An `aggregated`
-    stream passes on the groups that each batch changed. If nothing arrives, `write` gets an empty
-    batch, so that its tables exist.
+    Returns once the stream has caught up or, with `follow`, once it is stopped. If nothing arrives,
+    `write` gets an empty batch, so that its tables exist.
     """
     spark = stream.sparkSession
     has_written = False
@@ -38,19 +32,12 @@ def run_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal has_written
         # The query's id lasts as long as its checkpoint, so a new stream never reuses a label.
-        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        if aggregated:
-            with cached(batch):
-                # State advances only if the batch is computed, even when it needs no writing.
-                batch.count()
-                write(batch, label)
-        else:
-            write(batch, label)
+        write(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
         has_written = True
 
     writer = (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update" if aggregated else "append")
+        .outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
     with _state_defaults(spark):
@@ -63,6 +50,31 @@ def run_stream(
         write(spark.createDataFrame([], stream.schema).limit(0), "empty")
 
 
+def run_aggregation(
+    groups: DataFrame,
+    table: FolderTable,
+    folder: str,
+    follow: bool = False,
+    then: BatchWriter | None = None,
+) -> None:
+    """Store the groups that each micro-batch changes, and pass them on as stored to `then`.
+
+    Computing such a batch is what advances the stream's state. So it is computed exactly once,
+    even on a replay that has nothing left to write.
+    """
+    spark = groups.sparkSession
+
+    def write(changed: DataFrame, label: str) -> None:
+        if table.holds(spark, label):
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.append(changed, label)
+        if then:
+            then(table.read_commit(spark, label), label)
+
+    run_stream(groups, write, folder, follow)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for a query to copy as it starts."""

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.functions import csv_text, dates, display, numbers
+from marketbars.functions import csv_text, dates, display, numbers, regression
 from tests.helpers import INF, NAN
 
 
@@ -76,7 +76,7 @@ def test_function(spark, function, kind, pairs):
     assert results == [expected for _, expected in pairs]
 
 
-def test_r_squared_judges_the_estimates_as_they_are(spark):
+def test_a_score_judges_the_line_as_it_is(spark):
     rows = spark.sql(
         """
         VALUES ('offset', 1d, 2d), ('offset', 3d, 4d), ('flat, met', .1d, .1d),
@@ -84,5 +84,6 @@ def test_r_squared_judges_the_estimates_as_they_are(spark):
         AS rows(name, actual, estimate)
         """
     )
-    scores = rows.groupBy("name").agg(numbers.r_squared(F.col("actual"), F.col("estimate")))
+    score = regression.line_score(F.col("estimate"), F.col("actual"), F.lit(1), F.lit(0))
+    scores = rows.groupBy("name").agg(score)
     assert dict(scores.collect()) == {"offset": 0.0, "flat, met": 1.0, "flat, missed": 0.0}

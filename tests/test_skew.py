@@ -1,13 +1,15 @@
 """Hot keys are split over tasks, and splitting them changes no result."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.operators import revisions
+from marketbars.operators import downloads, revisions
 from marketbars.operators.skew import SALT, salt_hot_keys, salted_join
-from marketbars.plans import dashboard, dashboard_sql, quality_sql
-from marketbars.sources.inputs import read_prices
+from marketbars.plans import dashboard, dashboard_sql, linear_sql, quality_sql
+from marketbars.sources.inputs import read_prices, read_table
 from tests.helpers import NAN, assert_same, at, day, numbered, price, rows_of, run_sql, series
 
 
@@ -66,3 +68,19 @@ def test_requests_that_crowd_on_one_symbol(spark, inputs, name):
     inputs.add("stock_prices", numbered(prices))
     expected = run_sql(getattr(dashboard_sql, name.upper()), inputs.path)
     assert_same(getattr(dashboard, name)(spark, inputs.path), expected)
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 16])
+def test_download_forecasts_do_not_depend_on_block_borders(spark, inputs, rows_per_block):
+    random = np.random.default_rng(0)
+    rows = []
+    for row_no in range(-40, 200, 3):
+        tickers = [ticker for ticker, share in zip("ABC", (1, 0.9, 0.3)) if random.random() < share]
+        labels = product(("Open", "High", "Low", "Close", "Volume"), tickers)
+        cells = [{"field": f, "ticker": t, "value": random.uniform(5, 9)} for f, t in labels]
+        row = {"download_id": 1, "row_no": row_no, "date": day(row_no // 7)}
+        rows.append({**row, "cells": cells if row_no % 32 else None})
+    inputs.add("ticker_frames", rows)
+    found = downloads.forecast(read_table(spark, inputs.path, "ticker_frames"), rows_per_block)
+    expected = run_sql(linear_sql.DOWNLOAD_FORECAST, inputs.path)
+    assert_same(found.select(*expected.column_names), expected)

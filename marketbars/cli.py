@@ -9,8 +9,9 @@ from datetime import date
 from pathlib import Path
 from typing import Any, get_args, get_origin
 
-from marketbars.catalog import Job, all_jobs
+from marketbars.registry import Job, all_jobs
 from marketbars.session import build_session
+from marketbars.sources.catalog_tables import CatalogTable
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.jdbc import JdbcTable
 from marketbars.sources.tables import FolderTable, Table
@@ -24,6 +25,7 @@ _PARAMETER_HELP = {
     "table": f"the table to write: {_TABLE_HELP}",
     "topic": f"the topic to publish to: {_TOPIC_HELP}",
     "schema_file": "the message schema as a JSON file",
+    "register_as": "name of the bucketed table in Spark's catalog",
     "follow": "keep running until stopped",
 }
 
@@ -64,7 +66,7 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
             arguments[name] = resolve(arguments[name], options)
     arguments["source"] = Inputs(
         options.data_dir,
-        _table(options.from_table, options),
+        options.from_catalog or _table(options.from_table, options),
         _topic(options.from_topic, options),
         options.files_per_batch,
     )
@@ -75,6 +77,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("input").add_argument
     add("--data-dir", metavar="FOLDER", help="folder of the input tables")
     add("--from-table", metavar="TABLE", help=f"read prices from {_TABLE_HELP}")
+    add("--from-catalog", type=CatalogTable, metavar="NAME", help="read prices from a Spark table")
     add("--from-topic", metavar="TOPIC", help=f"read messages from {_TOPIC_HELP}")
     add("--files-per-batch", type=int, metavar="N", help="most files in one micro-batch")
 

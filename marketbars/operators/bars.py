@@ -14,6 +14,7 @@ from marketbars.schemas import BAR_KEY, BAR_VALUES, OHLCV, PRICES
 
 LOOKBACK_BARS = 30
 MIN_HISTORY = 10
+MAX_LISTED_SYMBOLS = 100
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,12 @@ def newest_bars(bars: DataFrame, count: int = LOOKBACK_BARS) -> DataFrame:
     return with_recency(bars).where(F.col("recency") <= count)
 
 
+def as_list_if_short(symbols: DataFrame) -> list[str] | DataFrame:
+    """A table of up to `MAX_LISTED_SYMBOLS` symbols as a list; a longer one as it is."""
+    names = [row.symbol for row in symbols.select("symbol").head(MAX_LISTED_SYMBOLS + 1)]
+    return names if len(names) <= MAX_LISTED_SYMBOLS else symbols
+
+
 def filter_symbols(rows: DataFrame, symbols: Sequence[str] | DataFrame) -> DataFrame:
     """The rows of the given symbols, compared exactly. A list is pushed down to the scan."""
     if isinstance(symbols, DataFrame):

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_constant
 from marketbars.operators import indicators
-from marketbars.operators.bars import filter_symbols
+from marketbars.operators.bars import as_list_if_short, filter_symbols
 from marketbars.operators.calendar import days_so_far
 from marketbars.operators.skew import salted_join
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
-MAX_BROADCAST_SYMBOLS = 100
 
 
 def breadth(bars: DataFrame) -> DataFrame:
     """Per date, how many symbols rose, fell or trended up, with the advance-decline line."""
-    close, before = F.col("close"), F.col("previous_close")
+    close, before = F.col("close"), F.col("prev_close")
     return (
-        bars.withColumns({"trend": indicators.trend(), "previous_close": indicators.previous_close()})
+        bars.withColumns({"trend": indicators.trend(), "prev_close": indicators.previous_close()})
         .groupBy("date")
         .agg(
             F.count("*").alias("symbols"),
@@ -76,14 +75,13 @@ def _beside_watched_returns(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     A short watchlist is pushed into the scan and its returns are broadcast, which leaves the
     market partitioned by symbol for the aggregation. A long one takes a salted join.
     """
-    names = [row.symbol for row in watchlist.select("symbol").head(MAX_BROADCAST_SYMBOLS + 1)]
-    is_short = len(names) <= MAX_BROADCAST_SYMBOLS
+    symbols = as_list_if_short(watchlist)
     market, watched = (
         indicators.returns(rows).select("date", "symbol", "daily_return")
-        for rows in (bars, filter_symbols(bars, names if is_short else watchlist))
+        for rows in (bars, filter_symbols(bars, symbols))
     )
     watched = watched.toDF("date", "watch_symbol", "watch_return")
-    if is_short:
+    if isinstance(symbols, list):
         return market.join(F.broadcast(watched), "date")
     return salted_join(market, watched, ["date"], ["symbol"])
 

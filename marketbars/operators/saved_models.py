@@ -54,7 +54,9 @@ def drift(saves: DataFrame, bars: DataFrame) -> DataFrame:
         .select("model.*", "prev_close", "target")
         .groupBy("model_id")
         .agg(
-            F.count("*").alias("pairs"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")
+            F.count("*").alias("pairs"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
         )
     )
     return saves.select("model_id", "symbol").join(errors, "model_id", "left").fillna({"pairs": 0})

@@ -11,10 +11,12 @@ FROM daily_responses
 _DAYS = rf"""
 WITH entries AS (
     SELECT response_id, symbol, fetched_at,
-           unnest(map_entries(try_cast(doc -> 'Time Series (Daily)' AS MAP(VARCHAR, JSON)))) AS entry
+           unnest(map_entries(try_cast(doc -> 'Time Series (Daily)' AS MAP(VARCHAR, JSON))))
+               AS entry
     FROM ({_DOCUMENTS}) WHERE status < 400
 ), texts AS (
-    SELECT *, entry.value ->> ['/1. open', '/2. high', '/3. low', '/4. close'] AS prices FROM entries
+    SELECT *, entry.value ->> ['/1. open', '/2. high', '/3. low', '/4. close'] AS prices
+    FROM entries
 )
 SELECT response_id, symbol, fetched_at, {valid_date("entry.key")} AS date,
        try_cast(prices[1] AS DOUBLE) AS open, try_cast(prices[2] AS DOUBLE) AS high,

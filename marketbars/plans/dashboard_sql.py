@@ -66,7 +66,8 @@ FROM (SELECT view_id, symbol, {METRICS} FROM ({_SHOWN_BARS}) GROUP BY view_id, s
 """
 
 REQUESTED_HISTORY = f"""
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY date) AS bar_no, {BAR_COLUMNS}
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY date) AS bar_no,
+       {BAR_COLUMNS}
 FROM history_requests JOIN ({BARS}) USING (symbol)
 WHERE start_date <= date AND date < end_date
 """

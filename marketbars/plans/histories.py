@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import bars, trends
-from marketbars.schemas import BAR_COLUMNS, BAR_VALUES, load_message_schema
+from marketbars.schemas import BAR_COLUMNS, BAR_VALUES, MESSAGE_ORDER, load_message_schema
 from marketbars.session import output_folder
 from marketbars.sources import frames, history_files, messages
 from marketbars.sources.history_files import LINE_ORDER
@@ -78,7 +78,7 @@ def history_to_trends(
     origin = [_origin(name) for name in LINE_ORDER]
     write = validating_writer(table.append, quarantine, load_message_schema(), origin)
     run_stream(topic.stream(spark), write, folder)
-    return trends.recent_trends(bars.latest_bars(table.read(spark), LINE_ORDER))
+    return trends.recent_trends(bars.latest_bars(table.read(spark), (*LINE_ORDER, *MESSAGE_ORDER)))
 
 
 def flatten_ticker_columns(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,8 @@ WITH files AS (
            string_split(lower(lines[1]), ',') AS header
     FROM history_files
 ), numbered AS (
-    SELECT * EXCLUDE (content, lines), generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+    SELECT * EXCLUDE (content, lines), generate_subscripts(lines, 1) AS line_no,
+           unnest(lines) AS line
     FROM files
     WHERE list_has_all(header, ['date', 'close']) AND len(list_distinct(header)) = len(header)
 )
@@ -61,7 +62,9 @@ FRAME_VALUES = f"""
 {_first_cell("Volume")} AS volume
 """
 
-ROW_TICKERS = "SELECT *, unnest(list_distinct([c.ticker FOR c IN cells])) AS symbol FROM ticker_frames"
+ROW_TICKERS = """
+SELECT *, unnest(list_distinct([c.ticker FOR c IN cells])) AS symbol FROM ticker_frames
+"""
 
 FLATTEN_TICKER_COLUMNS = f"""
 SELECT * REPLACE (if(volume = floor(volume), try_cast(volume AS BIGINT), NULL) AS volume)

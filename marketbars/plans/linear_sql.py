@@ -31,7 +31,8 @@ def _forecasts(bars: str, key: str, order: str) -> str:
                   1 - sum((intercept + slope * x - y) ** 2) / regr_syy(y, x)) AS score
         FROM examples JOIN lines USING ({key}) WHERE is_test GROUP BY {key}, slope, intercept
     ), newest AS (
-        SELECT {key}, arg_max(date, {order}) AS last_date, arg_max_null(close, {order}) AS last_close
+        SELECT {key}, arg_max(date, {order}) AS last_date,
+               arg_max_null(close, {order}) AS last_close
         FROM ({bars}) GROUP BY {key}
     )
     SELECT * REPLACE (coalesce(pairs, 0) AS pairs),
@@ -131,7 +132,8 @@ WITH RECURSIVE path AS (
     FROM ({LINEAR_FIT}) JOIN ({BARS}) USING (symbol) WHERE recency <= 2
     QUALIFY count(close) OVER (PARTITION BY symbol) = 2
     UNION ALL
-    SELECT symbol, slope, intercept, step + 2, intercept + slope * estimate FROM path WHERE step <= 8
+    SELECT symbol, slope, intercept, step + 2, intercept + slope * estimate
+    FROM path WHERE step <= 8
 )
 SELECT symbol, step, estimate AS prediction FROM path WHERE step >= 1
 """
@@ -147,7 +149,8 @@ FROM ({PAIRS}) JOIN models USING (symbol) WHERE is_test GROUP BY symbol
 LINEAR_WALK_FORWARD = f"""
 SELECT symbol, date, count(*) OVER known AS train_pairs,
        avg(y) OVER known + (x - avg(x) OVER known)
-           * if(min(x) OVER known = max(x) OVER known, 0, regr_slope(y, x) OVER known) AS prediction,
+           * if(min(x) OVER known = max(x) OVER known, 0, regr_slope(y, x) OVER known)
+           AS prediction,
        y AS actual
 FROM ({PAIRS})
 WINDOW known AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -37,9 +37,13 @@ def _literal_number(key: str) -> str:
     return finite(f"try_cast({_literal(key)} AS DOUBLE)")
 
 
-_VOLUME = "if(json_type(doc -> 'Volume') LIKE '%BIGINT', try_cast(doc ->> 'Volume' AS BIGINT), NULL)"
+_VOLUME = (
+    "if(json_type(doc -> 'Volume') LIKE '%BIGINT', try_cast(doc ->> 'Volume' AS BIGINT), NULL)"
+)
 _PRICES = ", ".join(f"{_number(key)} AS {name}" for name, key in _PRICE_KEYS.items())
-_LITERAL_PRICES = ", ".join(f"{_literal_number(key)} AS {name}" for name, key in _PRICE_KEYS.items())
+_LITERAL_PRICES = ", ".join(
+    f"{_literal_number(key)} AS {name}" for name, key in _PRICE_KEYS.items()
+)
 _MISTYPED_PRICE = " OR ".join(
     f"(json_type(doc -> '{key}') <> 'NULL' AND NOT {_is_number(key)})"
     for key in _PRICE_KEYS.values()
@@ -85,7 +89,8 @@ SELECT msg_partition, msg_offset, {_WIRE_NAMES}, volume AS "Volume" FROM ({NORMA
 """
 
 DECODE_FULL = f"""
-SELECT msg_partition, msg_offset, {_WIRE_NAMES}, adj_close AS "Adj Close", volume AS "Volume", symbol
+SELECT msg_partition, msg_offset, {_WIRE_NAMES},
+       adj_close AS "Adj Close", volume AS "Volume", symbol
 FROM ({_DECODED})
 """
 

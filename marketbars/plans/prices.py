@@ -11,6 +11,7 @@ from marketbars.operators import bars
 from marketbars.operators.bars import LOOKBACK_BARS, MIN_HISTORY
 from marketbars.schemas import BAR_COLUMNS, BAR_KEY, OHLCV
 from marketbars.session import output_folder
+from marketbars.sources.catalog_tables import CatalogTable
 from marketbars.sources.inputs import Source, read_bars, read_prices, read_table
 from marketbars.sources.tables import FolderTable, Table
 
@@ -18,17 +19,22 @@ BATCH_CUTOFFS = (date(2024, 11, 1),)
 
 
 def price_table_compact(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, register_as: str | None = None
 ) -> DataFrame:
     """Rewrite the price table with one bar per symbol and day, the newest row winning.
 
     `versions` counts a bar's distinct deliveries. Writes `bars`, and the rows without a symbol or
     date to `keyless_rows`. A rerun replaces both.
+
+    With `register_as`, the bars go to `bucketed_bars` instead and are entered in Spark's catalog
+    under that name. Jobs that read them from there do all work per symbol without a shuffle.
     """
     folder = output_folder(spark, out_dir)
     prices = read_prices(spark, source)
     FolderTable(f"{folder}/keyless_rows").replace(prices.where(~all_present(*BAR_KEY)))
     compacted = bars.latest_bars(prices, extra=[F.countDistinct("seq").alias("versions")])
+    if register_as:
+        return CatalogTable(register_as).replace(compacted, f"{folder}/bucketed_bars")
     return FolderTable(f"{folder}/bars").replace(bars.clustered(compacted))
 
 
@@ -68,7 +74,7 @@ def price_table_append_scan(
 
 def filter_symbols(spark: SparkSession, source: Source, symbols: Sequence[str] = ()) -> DataFrame:
     """All bars of the given symbols, by default those of the watchlist."""
-    chosen = symbols or read_table(spark, source, "watchlist")
+    chosen = symbols or bars.as_list_if_short(read_table(spark, source, "watchlist"))
     return bars.filter_symbols(read_bars(spark, source), chosen).select(*BAR_COLUMNS)
 
 

@@ -24,7 +24,8 @@ WITH deliveries AS (
                AS is_change
     FROM (SELECT DISTINCT * FROM ({KEYED_PRICES}))
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_change) OVER (PARTITION BY symbol, date ORDER BY seq) AS version_no
+    SELECT *,
+           count(*) FILTER (is_change) OVER (PARTITION BY symbol, date ORDER BY seq) AS version_no
     FROM deliveries
 )
 SELECT symbol, date, version_no, open, high, low, close, adj_close, volume, min(seq) AS from_seq,

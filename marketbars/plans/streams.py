@@ -9,6 +9,7 @@ from marketbars.operators import bars, saved_models, summary, trends
 from marketbars.operators.summary import DEFAULT_PERIOD
 from marketbars.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER, load_message_schema
 from marketbars.session import output_folder
+from marketbars.sources import messages
 from marketbars.sources.inputs import Source, price_topic, read_bars, read_table, stream_table
 from marketbars.sources.tables import FolderTable, KeyedTable, Table
 from marketbars.streaming import delivery, ingest, monitoring
@@ -64,6 +65,21 @@ def stream_ingest_full(
     return table.read(spark).drop("msg_time")
 
 
+def stream_ingest_mixed(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    table: Table | None = None,
+    schema_file: str | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """The full ingest for a topic that old producers still write to: it also takes dict text."""
+    folder = output_folder(spark, out_dir)
+    table = table or FolderTable(f"{folder}/prices")
+    _ingest(spark, source, table.append, folder, schema_file, follow, messages.validate_mixed)
+    return table.read(spark).drop("msg_time")
+
+
 def batch_preview(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
@@ -217,7 +233,9 @@ def _ingest(
     folder: str,
     schema_file: str | None,
     follow: bool,
+    validate: ingest.Validator = messages.validate,
 ) -> None:
     quarantine = FolderTable(f"{folder}/rejected_messages")
-    write = ingest.validating_writer(store, quarantine, load_message_schema(schema_file))
+    schema = load_message_schema(schema_file)
+    write = ingest.validating_writer(store, quarantine, schema, validate=validate)
     run_stream(price_topic(source).stream(spark), write, folder, follow)

@@ -2,7 +2,12 @@
 
 from marketbars.plans.dashboard_sql import METRICS
 from marketbars.plans.linear_sql import CURRENT_MODELS
-from marketbars.plans.messages_sql import NORMALIZE_COLUMN_CASE, PARSED_RECORDS, VALIDATED_MESSAGES
+from marketbars.plans.messages_sql import (
+    DECODE_LEGACY_MESSAGES,
+    NORMALIZE_COLUMN_CASE,
+    PARSED_RECORDS,
+    VALIDATED_MESSAGES,
+)
 from marketbars.plans.prices_sql import BAR_COLUMNS, BARS, KEYED_PRICES
 from marketbars.plans.trends_sql import HISTORY, TRENDING_BARS
 
@@ -18,6 +23,13 @@ STREAM_INGEST_FULL = f"""
 SELECT msg_partition, msg_offset, {BAR_COLUMNS} FROM ({VALIDATED_MESSAGES}) WHERE reason IS NULL
 """
 
+STREAM_INGEST_MIXED = f"""
+{STREAM_INGEST_FULL}
+UNION ALL
+SELECT * FROM ({DECODE_LEGACY_MESSAGES})
+SEMI JOIN (FROM ({VALIDATED_MESSAGES}) WHERE reason = 'legacy') USING (msg_partition, msg_offset)
+"""
+
 # This holds while the whole topic arrives as one micro-batch.
 BATCH_PREVIEW = f"{STREAM_INGEST_FULL} ORDER BY symbol, date, msg_partition, msg_offset LIMIT 5"
 
@@ -43,8 +55,8 @@ QUALIFY recency = 1
 """
 
 STREAM_FEED_HEALTH = f"""
-SELECT topic, to_timestamp(floor(epoch(msg_time) / 3600) * 3600) AS hour_start, count(*) AS messages,
-       coalesce(sum(octet_length(value)), 0)::BIGINT AS total_bytes,
+SELECT topic, to_timestamp(floor(epoch(msg_time) / 3600) * 3600) AS hour_start,
+       count(*) AS messages, coalesce(sum(octet_length(value)), 0)::BIGINT AS total_bytes,
        count(*) - count(msg_key) AS unkeyed, count(*) - count(doc) AS unreadable
 FROM ({PARSED_RECORDS}) GROUP BY 1, 2
 """

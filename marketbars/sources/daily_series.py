@@ -100,7 +100,7 @@ def _last_entries(series: Column) -> Column:
 
 
 def _typed_day(entry: Column) -> Column:
-    """A day as a bar, or null. It needs a date and volume; a price may be absent, not unreadable."""
+    """A day as a bar, or null if it lacks a date or volume, or has a price that cannot be read."""
     fields = entry["value"]
     bar = F.struct(
         parse_date(entry["key"]).alias("date"),
@@ -109,7 +109,7 @@ def _typed_day(entry: Column) -> Column:
     )
 
     def if_sound(day: Column) -> Column:
-        lost = any_of(fields[key].isNotNull() & day[name].isNull() for name, key in PRICE_KEYS.items())
-        return F.when(day["date"].isNotNull() & day["volume"].isNotNull() & ~lost, day)
+        lost = (fields[key].isNotNull() & day[name].isNull() for name, key in PRICE_KEYS.items())
+        return F.when(day["date"].isNotNull() & day["volume"].isNotNull() & ~any_of(lost), day)
 
     return let(bar, if_sound)

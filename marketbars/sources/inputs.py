@@ -9,7 +9,7 @@ from marketbars.schemas import INPUT_TABLES, MESSAGE_ORDER
 from marketbars.session import widened
 from marketbars.sources import daily_series
 from marketbars.sources.files import stream_parquet
-from marketbars.sources.tables import Table
+from marketbars.sources.tables import Readable
 from marketbars.sources.topics import FolderTopic, Topic
 
 
@@ -23,7 +23,7 @@ class Inputs:
     """
 
     folder: str | None = None
-    prices: Table | None = None
+    prices: Readable | None = None
     topic: Topic | None = None
     files_per_batch: int | None = None
 

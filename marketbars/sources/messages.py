@@ -21,7 +21,7 @@ from marketbars.schemas import (
     STORED_NAMES,
     load_message_schema,
 )
-from marketbars.sources.legacy_messages import is_dict_text
+from marketbars.sources.legacy_messages import is_dict_text, recover
 from marketbars.sources.topics import Topic, header, make_headers
 
 # What a string field holds when Spark was given a fraction or NaN, and when given any non-string.
@@ -95,12 +95,14 @@ def validate(records: DataFrame, schema: StructType) -> DataFrame:
 
     text, fields, mistyped = _text(), F.col("_fields"), F.col("_fields.mistyped")
     bar = {stored: fields[wire] for wire, stored in STORED_NAMES.items()}
-    bar["symbol"] = F.when(~F.array_contains(mistyped, "symbol"), F.nullif(bar["symbol"], F.lit("")))
+    has_symbol = ~F.array_contains(mistyped, "symbol") & (bar["symbol"] != "")
+    bar["symbol"] = F.when(has_symbol, bar["symbol"])
     bar["date"] = leading_date(bar["date"])
+    number_fields = F.lit(_names_of(schema, DoubleType, LongType))
     reason = (
         F.when(F.col("value").isNull() | text.rlike(r"\A\s*+\z"), "empty")
         .when(fields.isNull(), F.when(is_dict_text(text), "legacy").otherwise("malformed"))
-        .when(F.arrays_overlap(mistyped, F.lit(_names_of(schema, DoubleType, LongType))), "bad_type")
+        .when(F.arrays_overlap(mistyped, number_fields), "bad_type")
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("date").isNull(), "bad_date")
     )
@@ -108,6 +110,13 @@ def validate(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumns(bar).withColumn("reason", reason).drop("_fields")
 
 
+def validate_mixed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Like `validate`, but the bars of `legacy` messages are recovered instead of refused."""
+    is_legacy = F.coalesce(is_dict_text(_text()) & ~is_readable(), F.lit(False))
+    recovered = recover(records.where(is_legacy))
+    return validate(records.where(~is_legacy), schema).unionByName(recovered)
+
+
 def accepted(validated: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """The bars of the sound messages, each with its message's time and place in the topic."""
     return validated.where(F.col("reason").isNull()).select(*MESSAGE_ORDER, *BAR_COLUMNS, *extra)
@@ -181,10 +190,9 @@ def _with_fields(
         )
         return F.when(found.isNotNull(), _field_struct(schema, values, F.array(*mistyped)))
 
-    fields = F.coalesce(
-        let(json_text.parse_object(_text(), schema), from_typed),
-        let(json_text.parse_object(_text(), json_text.variant_fields(*schema.names)), from_variants),
-    )
+    typed = json_text.parse_object(_text(), schema)
+    variants = json_text.parse_object(_text(), json_text.variant_fields(*schema.names))
+    fields = F.coalesce(let(typed, from_typed), let(variants, from_variants))
     return records.withColumn("_fields", evaluated_once(fields))
 
 

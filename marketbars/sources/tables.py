@@ -20,16 +20,20 @@ _LABEL = re.compile(r"[\w-]+")
 _COMMIT_COLUMN = "_commit"
 
 
-class Table(Protocol):
-    """What jobs need of a price table, be it a folder or a database."""
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, creating the table if need be. A labelled batch is stored at most once."""
+class Readable(Protocol):
+    """What jobs need of a table that they only read."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table."""
 
 
+class Table(Readable, Protocol):
+    """What jobs need of a price table that they fill, be it a folder or a database."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, creating the table if need be. A labelled batch is stored at most once."""
+
+
 class _Commit(NamedTuple):
     number: int
     replaces_from: int
@@ -63,6 +67,10 @@ class FolderTable:
         """The rows that were written under a label."""
         return spark.read.parquet(next(self._commits(spark, label)).path).drop(_COMMIT_COLUMN)
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any write has succeeded."""
+        return next(self._commits(spark), None) is not None
+
     def holds(self, spark: SparkSession, label: str) -> bool:
         """Whether a write with this label has succeeded."""
         return next(self._commits(spark, label), None) is not None
@@ -140,7 +148,7 @@ class KeyedTable(FolderTable):
     def with_current_rows(self, rows: DataFrame) -> DataFrame:
         """The given rows together with the table's current rows of the same keys."""
         spark = rows.sparkSession
-        if not self._live_commits(spark):
+        if not self.exists(spark):
             return rows
         touched = super().read(spark).join(rows.select(*self.key).distinct(), [*self.key], "semi")
         return rows.unionByName(self._winners(touched).select(*rows.columns))

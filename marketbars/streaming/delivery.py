@@ -2,25 +2,30 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import micros, time_slot
 from marketbars.operators.bars import filter_date_range, keyed
+from marketbars.operators.requests import REQUESTS_PER_SALT
+from marketbars.operators.skew import salted_join
 from marketbars.sources.tables import FolderTable, KeyedTable
 
 ANSWER_TIME = timedelta(seconds=60)
 
 _SLOT_KEY = ["symbol", "slot"]
-_REQUEST = ("request_id", "symbol", "start_date", "end_date", "requested_at")
-_ROW = ("seq", "symbol", "date", "sent_at")
+_REQUEST = ("request_id", *_SLOT_KEY, "start_date", "end_date", "requested_at")
+_ROW = ("seq", *_SLOT_KEY, "date", "sent_at")
 
 
 def both_streams(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Requests and price rows in one stream, so that one checkpoint covers both."""
-    return requests.select(*_REQUEST).unionByName(
-        keyed(prices).select(*_ROW), allowMissingColumns=True
-    )
+    """Requests and price rows in one stream, so that one checkpoint covers both.
+
+    Time is cut into slots of `ANSWER_TIME`, and each request and row gets its `slot`.
+    """
+    events = requests.unionByName(keyed(prices), allowMissingColumns=True)
+    slot = time_slot(F.coalesce("requested_at", "sent_at"), ANSWER_TIME)
+    return events.withColumn("slot", slot).select(*dict.fromkeys(_REQUEST + _ROW))
 
 
 class DeliveryLedger:
@@ -37,40 +42,41 @@ class DeliveryLedger:
 
     def update(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of `both_streams`."""
-        spark = batch.sparkSession
-        new_requests = batch.where(F.col("request_id").isNotNull()).select(*_REQUEST)
-        new_rows = batch.where(F.col("request_id").isNull()).select(*_ROW)
-        self._requests.append(new_requests, label)
-        self._rows.append(new_rows, label)
-
-        instant = F.coalesce("requested_at", "sent_at")
-        first, last = batch.agg(F.min(_slot(instant)), F.max(_slot(instant))).first()
-        touched = _slots(batch, instant, before=1, after=0)
-        requests = _in_slots(self._requests.read(spark), "requested_at", touched, first, last)
-        answering = _slots(requests, F.col("requested_at"), before=0, after=1)
-        rows = _in_slots(self._rows.read(spark), "sent_at", answering, first, last)
-        unmatchable = new_requests.where(F.col("symbol").isNull())
-        self._outcomes.upsert(deliveries(requests.unionByName(unmatchable), rows), label)
+        requests = batch.where(F.col("request_id").isNotNull()).select(*_REQUEST)
+        rows = batch.where(F.col("request_id").isNull()).select(*_ROW)
+        self._requests.append(requests, label)
+        self._rows.append(rows, label)
+        if self._outcomes.exists(batch.sparkSession):
+            affected, rows = self._logged_near(batch)
+            requests = affected.unionByName(requests.where(F.col("symbol").isNull()))
+        self._outcomes.upsert(deliveries(requests, rows), label)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every request with the number and times of the rows that answered it."""
         return self._outcomes.read(spark)
 
+    def _logged_near(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The requests that the batch may affect, and all rows that may answer those."""
+        first, last = batch.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+        # The batch's span of time lets the scans skip all older files.
+        requests, rows = (
+            log.read(batch.sparkSession).where(F.col("slot").between(first, last))
+            for log in (self._requests, self._rows)
+        )
+        requests = requests.join(_slots_and_next(batch, -1), _SLOT_KEY, "semi")
+        return requests, rows.join(_slots_and_next(requests, +1), _SLOT_KEY, "semi")
+
 
 def deliveries(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Per request, the rows of its symbol and range that were sent within `ANSWER_TIME` of it.
 
-    A busy symbol has many requests and many rows in any minute, so the two are never paired. Time
-    is cut into slots of `ANSWER_TIME`: a request takes in the rest of its own slot and the start of
-    the next. For each date in its range, it reads off two running totals of those slots.
+    A busy symbol has many requests and many rows in any minute, so the two are never paired. A
+    request takes in the rest of its own slot and the start of the next. For each date in its
+    range, it reads off two running totals of those slots.
     """
-    sent = (
-        rows.select(*_ROW)
-        .distinct()
-        .groupBy("symbol", _slot(F.col("sent_at")).alias("slot"), "date", "sent_at")
-        .agg(F.count("*").alias("row_count"))
-    )
-    timeline = _readings(requests, sent).unionByName(
+    row_count = F.countDistinct("seq").alias("row_count")
+    sent = rows.groupBy(*_SLOT_KEY, "date", "sent_at").agg(row_count)
+    timeline = _readings(requests, rows).unionByName(
         sent.withColumn("instant", F.unix_micros("sent_at")), allowMissingColumns=True
     )
     one_date = Window.partitionBy(*_SLOT_KEY, "date")
@@ -99,37 +105,23 @@ def deliveries(requests: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _readings(requests: DataFrame, sent: DataFrame) -> DataFrame:
+def _readings(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Both ends of each request's wait, once per date in its range that their slots hold."""
     step = F.when(F.col("is_start"), 0).otherwise(1)
     ends = requests.withColumn("is_start", F.explode(F.lit([True, False]))).withColumns(
         {
-            "slot": _slot(F.col("requested_at")) + step,
+            "slot": F.col("slot") + step,
             "instant": F.unix_micros("requested_at") + step * micros(ANSWER_TIME),
         }
     )
-    dated = ends.join(sent.select(*_SLOT_KEY, "date").distinct(), _SLOT_KEY)
+    dates = rows.select(*_SLOT_KEY, "date").distinct()
+    dated = salted_join(ends, dates, _SLOT_KEY, ["request_id"], rows_per_salt=REQUESTS_PER_SALT)
     return filter_date_range(dated, F.col("start_date"), F.col("end_date")).select(
         "request_id", *_SLOT_KEY, "date", "instant", "is_start"
     )
 
 
-def _slot(instant: Column) -> Column:
-    return time_slot(instant, ANSWER_TIME)
-
-
-def _slots(rows: DataFrame, instant: Column, before: int, after: int) -> DataFrame:
-    """The distinct symbols and slots of the rows, with so many slots on either side."""
-    around = F.sequence(_slot(instant) - before, _slot(instant) + after)
-    return rows.select("symbol", F.explode(around).alias("slot")).distinct()
-
-
-def _in_slots(
-    log: DataFrame, instant: str, slots: DataFrame, first: int | None, last: int | None
-) -> DataFrame:
-    """The logged rows in the given slots. The batch's time span lets the scan skip other files."""
-    if first is None:
-        return log.limit(0)
-    start, end = (F.timestamp_micros(F.lit(n * micros(ANSWER_TIME))) for n in (first - 1, last + 2))
-    nearby = log.where(F.col(instant).between(start, end)).withColumn("slot", _slot(F.col(instant)))
-    return nearby.join(slots, _SLOT_KEY, "semi").drop("slot")
+def _slots_and_next(rows: DataFrame, direction: int) -> DataFrame:
+    """The distinct symbols and slots of the rows, and the adjoining slots on one side."""
+    slots = F.array("slot", F.col("slot") + direction)
+    return rows.select("symbol", F.explode(slots).alias("slot")).distinct()

@@ -1,7 +1,7 @@
 """Storing micro-batches of topic records as bars."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from marketbars.streaming.runner import BatchWriter
 
 PREVIEW_ROWS = 5
 
+Validator = Callable[[DataFrame, StructType], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -27,12 +29,16 @@ def narrow_writer(table: Table) -> BatchWriter:
 
 
 def validating_writer(
-    store: BatchWriter, quarantine: Table, schema: StructType, extra: Sequence[Column] = ()
+    store: BatchWriter,
+    quarantine: Table,
+    schema: StructType,
+    extra: Sequence[Column] = (),
+    validate: Validator = messages.validate,
 ) -> BatchWriter:
-    """Pass the bars of sound messages to `store`, and set all other messages aside."""
+    """Pass the bars of sound messages to `store`, with any `extra` columns; set the rest aside."""
 
     def write(records: DataFrame, label: str) -> None:
-        with cached(messages.validate(widened(records), schema)) as validated:
+        with cached(validate(widened(records), schema)) as validated:
             bars = messages.accepted(validated, extra)
             quarantine.append(messages.rejected(validated), label)
             store(bars, label)

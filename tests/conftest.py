@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 from marketbars.session import build_session
 from tests.helpers import InputFolder
 
+# Hundreds of tiny jobs finish before the optimising compiler could pay off.
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     os.environ["TZ"] = "UTC"
     time.tzset()
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
+    java_options = f"{QUICK_START} -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "marketbars tests",
         {

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from marketbars import cli
-from marketbars.catalog import all_jobs
+from marketbars.registry import all_jobs
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.jdbc import JdbcTable
 from marketbars.sources.topics import KafkaTopic

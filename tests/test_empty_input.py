@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from marketbars.catalog import all_jobs
+from marketbars.registry import all_jobs
 from marketbars.schemas import INPUT_TABLES
 
 

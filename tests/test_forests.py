@@ -71,8 +71,8 @@ def test_short_and_broken_series_get_a_status(spark):
         ("ONE_ROW", 1, "ok", 0),
         ("TEN", 6, "ok", 17),
     ]
-    outcomes = rows_of(result, "symbol", "predicted_close", "accuracy", "change_pct")
-    assert {("FLAT", 28.87, 1, 0), ("NINE", None, None, None), ("ONE_ROW", 0, 1, None)} < {*outcomes}
+    outcomes = set(rows_of(result, "symbol", "predicted_close", "accuracy", "change_pct"))
+    assert {("FLAT", 28.87, 1, 0), ("NINE", None, None, None), ("ONE_ROW", 0, 1, None)} < outcomes
 
 
 def test_a_symbols_forest_depends_on_nothing_else(spark):

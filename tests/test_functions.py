@@ -35,8 +35,8 @@ CASES = [
     (
         dates.parse_date,
         "string",
-        [("2024-02-29", date(2024, 2, 29))]
-        + [(text, None) for text in ("2023-02-29", "2024-1-5", "2024", "0000-01-01", "2024-01-05 ")],
+        [("2024-02-29", date(2024, 2, 29)), ("2024", None)]
+        + [(text, None) for text in ("2023-02-29", "2024-1-5", "0000-01-01", "2024-01-05 ")],
     ),
     (dates.leading_date, "string", [("2024-01-05T23:00-0900", date(2024, 1, 5)), ("5/1/24", None)]),
     (

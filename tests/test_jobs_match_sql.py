@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from marketbars.catalog import all_jobs
+from marketbars.registry import all_jobs
 from tests.helpers import assert_same, run_sql
 
 STATEMENTS = {

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from marketbars.plans import histories, histories_sql, prices_sql
 from marketbars.plans import messages as jobs
-from marketbars.schemas import BAR_COLUMNS, NARROW_MESSAGE, PRICES, STORED_NAMES, load_message_schema
+from marketbars.schemas import (
+    BAR_COLUMNS,
+    NARROW_MESSAGE,
+    PRICES,
+    STORED_NAMES,
+    load_message_schema,
+)
 from marketbars.sources import legacy_messages, messages
 from marketbars.sources.tables import FolderTable
 from tests.helpers import assert_same, column_of, frame, records, rows_of, run_sql

@@ -5,14 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from marketbars.catalog import all_jobs
+from marketbars.plans import prices, trends, trends_sql
+from marketbars.registry import all_jobs
 from marketbars.session import shared_folder
+from marketbars.sources.catalog_tables import CatalogTable
+from marketbars.sources.inputs import Inputs
+from tests.helpers import assert_same, run_sql
 
 
 @pytest.fixture
 def plan_of(spark, sample, capsys):
-    def explain(name: str, **parameters) -> str:
-        all_jobs()[name](spark, sample, **parameters).explain("formatted")
+    def explain(name: str, source=sample, **parameters) -> str:
+        all_jobs()[name](spark, source, **parameters).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -72,6 +76,22 @@ def test_every_join_has_a_key(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
 
 
+def test_bucketed_bars_need_no_shuffle(spark, sample, plan_of, tmp_path):
+    for _ in range(2):
+        prices.price_table_compact(spark, sample, str(tmp_path), register_as="default.clean_bars")
+    source = Inputs(prices=CatalogTable("default.clean_bars"))
+    for name in ("detect_trends", "price_summary", "linear_predict"):
+        assert steps(plan_of(name, source), "Exchange") == 0
+    assert_same(trends.detect_trends(spark, source), run_sql(trends_sql.DETECT_TRENDS, sample))
+
+
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(1).write.saveAsTable("managed")
+    with pytest.raises(ValueError, match="not external"):
+        CatalogTable("managed").replace(spark.range(2), str(tmp_path))
+    assert spark.table("managed").count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

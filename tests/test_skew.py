@@ -51,6 +51,7 @@ def test_versions_do_not_depend_on_block_borders(spark, inputs, seqs_per_block):
 def test_requests_that_crowd_on_one_symbol(spark, inputs, name):
     random = np.random.default_rng(0)
     symbols = random.choice(["HOT", "COLD", "hot", None], 2000, p=[0.9, 0.01, 0.01, 0.08])
+    ranges = random.integers(-1, (50, 5), (2000, 2)).tolist()
     asked = [
         {
             "symbol": symbol,
@@ -60,7 +61,7 @@ def test_requests_that_crowd_on_one_symbol(spark, inputs, name):
             "days_to_show": random.choice([None, -1, 9, 400]),
             "show_volume": random.choice([None, True, False]),
         }
-        for symbol, (start, length) in zip(symbols, random.integers(-1, (50, 5), (2000, 2)).tolist())
+        for symbol, (start, length) in zip(symbols, ranges)
     ]
     inputs.add("history_requests", numbered(asked, "request_id"))
     inputs.add("dashboard_requests", 2 * numbered(asked, "view_id"))

@@ -21,6 +21,7 @@ MESSAGE = '{"Date": "2024-01-04", "Close": 1.5, "symbol": "A"}'
 JOB_INPUTS = {
     "stream_ingest_narrow": (["topic_messages"], []),
     "stream_ingest_full": (["topic_messages"], []),
+    "stream_ingest_mixed": (["topic_messages"], []),
     "stream_upsert_bars": (["topic_messages"], ["stock_prices"]),
     "stream_feed_health": (["topic_messages"], []),
     "stream_price_summary": (["stock_prices"], []),

@@ -44,8 +44,9 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, tmp_path):
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = FolderTable(str(tmp_path))
     table.append(spark.range(1))
-    with pytest.raises(Exception, match="disk full"):
-        table.append(spark.range(9).where(F.assert_true(F.col("id") < 8, "disk full").isNull()), "x")
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "staged failure").isNull())
+    with pytest.raises(Exception, match="staged failure"):
+        table.append(failing, "x")
     assert table.read(spark).count() == 1
     table.append(spark.range(9), "x")
     assert table.read(spark).count() == 10
@@ -93,7 +94,8 @@ def test_from_the_topic_through_a_database_to_trends(spark, inputs, database):
     bar = '{{"Date": "2024-01-04", "Close": {}, "symbol": "A"}}'.format
     inputs.add("topic_messages", records([bar(2)], msg_time=at(9)) + records([bar(1)], start=1))
     assert streams.stream_ingest_full(spark, inputs.path, table=database).count() == 2
-    assert rows_of(trends.detect_trends(spark, Inputs(prices=database))) == [("A", day(0), 2, "Down")]
+    found = trends.detect_trends(spark, Inputs(prices=database))
+    assert rows_of(found) == [("A", day(0), 2, "Down")]
 
 
 def test_connection_settings_come_from_the_caller_and_are_never_shown():

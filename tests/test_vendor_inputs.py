@@ -160,7 +160,8 @@ def test_unusable_listings_fall_back(spark):
 
 
 def test_the_latest_listing_record_is_not_filled_from_older_ones(spark, inputs, tmp_path):
-    newer = responses("symbol,name\nA,first\nA,\"la,\"\"st\"", id_column="listing_id", fetched_at=at(5))
+    listed_twice = 'symbol,name\nA,first\nA,"la,""st"'
+    newer = responses(listed_twice, id_column="listing_id", fetched_at=at(5))
     older = responses("symbol,exchange\nA,X", "{}", id_column="listing_id", start=2)
     inputs.add("listing_responses", newer + older)
     master = listing_jobs.listing_master(spark, inputs.path, str(tmp_path))

@@ -21,6 +21,11 @@ def first_line(text: Column) -> Column:
     return split_lines(F.substring_index(text, "\n", 1))[0]
 
 
+def after_header(lines: Column) -> Column:
+    """All lines but the first."""
+    return F.slice(lines, 2, F.size(lines))
+
+
 def quoted_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes. Commas inside double quotes don't separate."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import linear
 from marketbars.operators.bars import Series
+from marketbars.session import cut_lineage
 from marketbars.sources import frames
 
 ROWS_PER_BLOCK = 2**14
@@ -21,7 +22,8 @@ _TICKER_IN_BLOCK = Series(key=(*_BLOCK.key, "symbol"), order="row_no")
 
 def forecast(rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Like `linear.forecast`, per download and ticker. A row without the ticker is a gap."""
-    bars = _with_neighbours(rows.withColumn("block", F.expr(f"row_no div {rows_per_block}")))
+    blocks = rows.withColumn("block", F.expr(f"row_no div {rows_per_block}"))
+    bars = cut_lineage(_with_neighbours(blocks))
     newest = (
         F.max(F.when(F.col("row_no") == F.col("final.row_no"), F.col("close"))).alias("last_close"),
         F.max("final.date").alias("last_date"),
@@ -47,8 +49,12 @@ def _with_neighbours(rows: DataFrame) -> DataFrame:
         "prev_close": frames.close_in(F.col("before.cells")),
         "target": frames.close_in(F.col("after.cells")),
     }
-    surrounded = rows.join(surroundings, [*_BLOCK.key]).withColumns(neighbours)
-    return frames.per_ticker(surrounded).withColumns(closes).withColumn("is_pair", linear.is_pair())
+    return (
+        frames.per_ticker(rows.join(surroundings, [*_BLOCK.key]).withColumns(neighbours))
+        .withColumns(closes)
+        .withColumn("is_pair", linear.is_pair())
+        .select(*_TICKER_IN_BLOCK.key, "row_no", "close", *closes, "is_pair", "final")
+    )
 
 
 def _with_subsets(bars: DataFrame) -> DataFrame:

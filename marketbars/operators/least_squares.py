@@ -73,6 +73,8 @@ def moments_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[str,
 
 def fit(examples: Moments, features: Sequence[str]) -> LinearModel:
     """Ordinary least squares with an intercept; of several solutions, the smallest."""
+    if not np.isfinite(examples.covariances).all():
+        raise ValueError("The examples hold values that are too large to be squared")
     between_features, with_label = examples.covariances[:-1, :-1], examples.covariances[:-1, -1]
     deviations = np.sqrt(np.diag(between_features))
     scale = np.where(deviations > 0, deviations, 1.0)

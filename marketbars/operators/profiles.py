@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import evaluated_once
-from marketbars.functions.numbers import is_constant, round_half_even
+from marketbars.functions.numbers import finite, is_constant, round_half_even
 from marketbars.functions.vectors import norm
 from marketbars.operators import indicators
 
@@ -43,5 +43,6 @@ def return_profiles(
         .withColumn("dates", dates)
         .withColumn("centred", evaluated_once(deviations))
         .withColumn("deviation", evaluated_once(norm(centred) / F.sqrt(F.size(centred))))
+        .where(finite(F.col("deviation")) > 0)
         .select("symbol", "return_days", profile.alias("profile"))
     )

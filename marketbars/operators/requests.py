@@ -16,31 +16,15 @@ from marketbars.operators.bars import (
     stored_days,
 )
 from marketbars.operators.calendar import trading_days_before
-from marketbars.operators.skew import SALT, salt_hot_keys, salted_join
+from marketbars.operators.skew import SALT, expanding_join, salted_join
 from marketbars.operators.summary import DEFAULT_PERIOD, LONGEST_PERIOD, SHORTEST_PERIOD
 from marketbars.schemas import BAR_COLUMNS, OHLC, OHLCV
 
-# One request stands for hundreds of bars, so requests are dealt out in small hands.
-REQUESTS_PER_SALT = 500
-
-
-def valid_requests(requests: DataFrame) -> DataFrame:
-    """The history requests that name a symbol and a range of at least one day."""
-    return requests.where(_is_valid())
-
 
 def serve_history(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's bars, numbered from the oldest in `bar_no`."""
-    asked, offered = salt_hot_keys(
-        valid_requests(requests).select("request_id", "symbol", "start_date", "end_date"),
-        bars.select(*BAR_COLUMNS),
-        key=["symbol"],
-        spread_by=["request_id"],
-        rows_per_salt=REQUESTS_PER_SALT,
-    )
-    served = filter_date_range(
-        asked.join(offered, ["symbol", SALT]), F.col("start_date"), F.col("end_date")
-    )
+    offered = expanding_join(requests.where(_is_valid()), bars, ["symbol"], ["request_id"])
+    served = filter_date_range(offered, F.col("start_date"), F.col("end_date"))
     # Naming the join's key lets the numbering run where the rows are, without another shuffle.
     one_request = Window.partitionBy("symbol", SALT, "request_id").orderBy("date")
     bar_no = F.row_number().over(one_request).cast("bigint")
@@ -59,7 +43,7 @@ def unserved(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .when(~is_served, "no_bars_in_range")
     )
     return (
-        salted_join(requests, dates, ["symbol"], ["request_id"], "left", REQUESTS_PER_SALT)
+        salted_join(requests, dates, ["symbol"], ["request_id"], "left")
         .select("request_id", "symbol", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -67,7 +51,7 @@ def unserved(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 def merged_ranges(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Each symbol's overlapping or touching ranges as one, with its stored and missing days."""
-    valid = valid_requests(requests)
+    valid = requests.where(_is_valid())
     borders = valid.select(F.explode(F.array("start_date", "end_date")).alias("date"))
     calendar = trading_days_before(borders, prices)
     trading_days = F.col("before_end") - F.col("before_start")
@@ -149,9 +133,10 @@ def _with_period_bars(views: DataFrame, bars: DataFrame, values: tuple[str, ...]
     """Add `shown` to the views of symbols that have bars: the period's bars, newest first."""
     newest_first = F.sort_array(F.collect_list(F.struct("date", *values)), asc=False)
     recent = newest_bars(bars, LONGEST_PERIOD).groupBy("symbol").agg(newest_first.alias("shown"))
-    joined = salted_join(views, recent, ["symbol"], ["view_id"], rows_per_salt=REQUESTS_PER_SALT)
+    joined = expanding_join(views, recent, ["symbol"], ["view_id"])
     return joined.withColumn("shown", F.slice("shown", 1, F.col("period")))
 
 
 def _is_valid() -> Column:
+    """Whether a history request names a symbol and a range of at least one day."""
     return F.col("symbol").isNotNull() & (F.col("start_date") < F.col("end_date"))

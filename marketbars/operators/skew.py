@@ -9,48 +9,37 @@ from marketbars.functions.columns import all_present
 from marketbars.session import shuffle_width
 
 SALT = "_salt"
-ROWS_PER_SALT = 20_000
-MAX_HOT_KEYS = 10_000
+MIN_ROWS_PER_SALT = 100
+_SHARES_PER_TASK = 4
 
 
 def salt_hot_keys(
-    many: DataFrame,
-    few: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_salt: int = ROWS_PER_SALT,
+    many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a `SALT` column and partition them for an even join on key and salt.
+    """Give both sides a `SALT` column, such that joining on key and salt loads all tasks evenly.
 
-    `many` may hold any number of rows per key, `few` only a bounded number. A key's rows in `many`
-    are dealt out by the hash of `spread_by`, about `rows_per_salt` to a salt, and its rows in `few`
-    are copied to each of those salts. All other keys keep a single salt and are not copied.
+    `many` may hold any number of rows per key, `few` only a bounded number. The rows of `many` are
+    thought of as a few equal shares per shuffle task. A key with more than one share is hot: it
+    gets a salt per share, its rows are dealt out by the hash of `spread_by`, and its rows in `few`
+    are copied to every salt. All other keys keep a single salt.
 
-    Only the `MAX_HOT_KEYS` largest keys are broadcast. Any other key holds less than one part in
-    `MAX_HOT_KEYS` of the rows, and joins whole without being split.
+    There are fewer hot keys than shares, whatever the size of the data. That bounds both their
+    broadcast and the number of copies.
     """
-    width = shuffle_width(many.sparkSession)
-    salts_needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * width)).cast("int")
-    hot_keys = F.broadcast(
-        many.groupBy(*key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *key)
-        .limit(MAX_HOT_KEYS)
-        .select(*key, salts_needed.alias("_salts"))
-    )
+    shares = _SHARES_PER_TASK * shuffle_width(many.sparkSession)
+    counts = many.where(all_present(*key)).groupBy(*key).count()
+    share = F.greatest(counts.agg(F.sum("count")).scalar() / shares, F.lit(MIN_ROWS_PER_SALT))
+    salts_needed = F.ceil(F.col("count") / share).cast("int").alias("_salts")
+    hot_keys = F.broadcast(counts.select(*key, salts_needed).where("_salts > 1"))
+
     salts = F.coalesce("_salts", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
-    own_salt = F.pmod(F.hash(*spread_by), F.when(all_present(*key), salts).otherwise(4 * width))
+    own_salt = F.pmod(F.hash(*spread_by), F.when(all_present(*key), salts).otherwise(shares))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted_many, salted_few = (
-        side.join(hot_keys, [*key], "left")
-        .withColumn(SALT, salt)
-        .drop("_salts")
-        .repartition(width, *key, SALT)
-        for side, salt in ((many, own_salt), (few, every_salt))
+    return (
+        many.join(hot_keys, [*key], "left").withColumn(SALT, own_salt).drop("_salts"),
+        few.join(hot_keys, [*key], "left").withColumn(SALT, every_salt).drop("_salts"),
     )
-    return salted_many, salted_few
 
 
 def salted_join(
@@ -59,10 +48,22 @@ def salted_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The same rows as `many.join(few, key, how)`, with hot keys split over many tasks."""
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied side's unmatched rows")
-    many, few = salt_hot_keys(many, few, key, spread_by, rows_per_salt)
+    many, few = salt_hot_keys(many, few, key, spread_by)
     return many.join(few, [*key, SALT], how).drop(SALT)
+
+
+def expanding_join(
+    many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A salted inner join whose output is far larger than its input, so it must use every task.
+
+    The result keeps its `SALT`, and stays partitioned by key and salt.
+    """
+    width = shuffle_width(many.sparkSession)
+    sides = salt_hot_keys(many, few, key, spread_by)
+    many, few = (side.repartition(width, *key, SALT) for side in sides)
+    return many.join(few, [*key, SALT])

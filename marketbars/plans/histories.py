@@ -1,5 +1,7 @@
 """Jobs on the history vendor's downloads: loading them, publishing them, and the whole chain."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,9 @@ def history_to_trends(
     _publish(spark, source, folder, topic)
     quarantine = FolderTable(f"{folder}/rejected_messages")
     origin = [_origin(name) for name in LINE_ORDER]
-    write = validating_writer(table.append, quarantine, load_message_schema(), origin)
+    # Every symbol that a file was downloaded for counts, whatever it looks like.
+    validate = partial(messages.validate, allow_empty_symbol=True)
+    write = validating_writer(table.append, quarantine, load_message_schema(), origin, validate)
     run_stream(topic.stream(spark), write, folder)
     return trends.recent_trends(bars.latest_bars(table.read(spark), (*LINE_ORDER, *MESSAGE_ORDER)))
 
@@ -88,12 +92,10 @@ def flatten_ticker_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 def _publish(spark: SparkSession, source: Source, folder: str, topic: Topic) -> DataFrame:
     files = read_documents(spark, source, "history_files")
-    requested = history_files.requested_bars(files)
-    report = FolderTable(f"{folder}/files_without_bars")
-    report.replace(history_files.without_bars(files, requested))
+    FolderTable(f"{folder}/files_without_bars").replace(history_files.without_bars(files))
     origin = {name: F.col(name) for name in LINE_ORDER}
     origin["fetched_at"] = F.unix_micros("fetched_at")
-    return messages.publish(requested, topic, origin)
+    return messages.publish(history_files.requested_bars(files), topic, origin)
 
 
 def _origin(name: str) -> Column:

@@ -27,7 +27,8 @@ def validate(responses: DataFrame) -> DataFrame:
     """Add each response's typed `days`, the `reason` to reject it and the vendor's `note`.
 
     The reason is null for a good response, or the first that applies of `http_error`, `not_json`,
-    `no_series` and `bad_series`. One bad day rejects the whole response.
+    `no_series` and `bad_series`. One bad day rejects the whole response. Only rejected responses
+    keep their body.
     """
     body, days = F.col("body"), F.col("days")
     answered = F.coalesce(F.col("status") < _FIRST_ERROR_STATUS, F.lit(False))
@@ -46,6 +47,7 @@ def validate(responses: DataFrame) -> DataFrame:
         .withColumn("days", evaluated_once(typed_days))
         .withColumn("reason", reason)
         .withColumn("note", F.when(F.col("reason") == "no_series", note))
+        .withColumn("body", F.when(F.col("reason").isNotNull(), body))
         .drop("_document")
     )
 

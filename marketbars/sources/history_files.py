@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import evaluated_once, index_of
-from marketbars.functions.csv_text import first_line, split_lines
+from marketbars.functions.csv_text import after_header, first_line, split_lines
 from marketbars.functions.dates import parse_date
 from marketbars.functions.numbers import parse_decimal, parse_integer
-from marketbars.operators.bars import filter_date_range
+from marketbars.operators.bars import filter_date_range, in_date_range
 from marketbars.schemas import PRICES, STORED_NAMES
 
 # Of several lines for one symbol and date, the greatest in these columns is the bar.
@@ -52,11 +52,16 @@ def requested_bars(files: DataFrame) -> DataFrame:
     return filter_date_range(lines(files), F.col("start_date"), F.col("end_date")).drop("line")
 
 
-def without_bars(files: DataFrame, bars: DataFrame) -> DataFrame:
-    """The files that none of `bars` came from: the header's fault, or `no_bars_in_range`."""
-    barren = _with_header(files).select(*_FILE_COLUMNS, "reason")
-    barren = barren.join(bars.select("file_id").distinct(), "file_id", "anti")
-    return barren.fillna({"reason": "no_bars_in_range"})
+def without_bars(files: DataFrame) -> DataFrame:
+    """The files that give no `requested_bars`: for their header, or with `no_bars_in_range`."""
+
+    def is_requested(line: Column) -> Column:
+        day = parse_date(F.get(F.split(line, ","), index_of(F.col("header"), "date")))
+        return in_date_range(day, F.col("start_date"), F.col("end_date")).eqNullSafe(True)
+
+    is_barren = ~F.exists(after_header(split_lines(F.col("content"))), is_requested)
+    reason = F.coalesce("reason", F.when(is_barren, "no_bars_in_range")).alias("reason")
+    return _with_header(files).select(*_FILE_COLUMNS, reason).where(F.col("reason").isNotNull())
 
 
 def _with_header(files: DataFrame) -> DataFrame:

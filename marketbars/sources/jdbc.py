@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from marketbars.functions.columns import any_of
 from marketbars.schemas import MESSAGE_ID
 
-_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "16"}
+# Columns by which a scan can be split, the most evenly spread first.
+_SPLIT_COLUMNS = (("seq", "bigint"), ("msg_offset", "bigint"), ("date", "date"))
 _OFFSET_RANGES = 64
 
 
@@ -17,8 +19,8 @@ _OFFSET_RANGES = 64
 class JdbcTable:
     """A database table, reached through Spark's JDBC source.
 
-    `options` are passed on unchanged: `user` and `password`, `numPartitions` to limit the
-    connections, and `partitionColumn` with its bounds to read a large table in parallel.
+    `options` are passed on unchanged, such as `user` and `password`. `numPartitions` is the number
+    of connections for reading and the most for writing.
     """
 
     url: str = field(repr=False)
@@ -37,11 +39,11 @@ class JdbcTable:
         self._write(rows)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. Filters and column choices are pushed down to the database.
+        """The table's rows, read in parallel. Filters and column choices reach the database.
 
         A task that commits and is then lost runs again, so stored messages are read once each.
         """
-        rows = self._scan(spark)
+        rows = self._scan(spark, **self._split_options(spark))
         return rows.distinct() if set(MESSAGE_ID) <= set(rows.columns) else rows
 
     def _stored_ids(self, batch: DataFrame) -> DataFrame:
@@ -59,11 +61,25 @@ class JdbcTable:
         )
         return self._scan(batch.sparkSession).where(in_batch).select(*MESSAGE_ID)
 
+    def _split_options(self, spark: SparkSession) -> dict[str, str]:
+        """Options that split a scan over one column's range, unless the caller has set them."""
+        columns = self._scan(spark).dtypes
+        name = next((name for name, kind in _SPLIT_COLUMNS if (name, kind) in columns), None)
+        if name is None or "partitionColumn" in self.options:
+            return {}
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(name)
+        bounds = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}) bounds"
+        low, high = self._scan(spark, dbtable=bounds).first()
+        if low is None:
+            return {}
+        return {"partitionColumn": name, "lowerBound": str(low), "upperBound": str(high)}
+
     def _settings(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url, "dbtable": self.name}
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("jdbc").options(**self._settings()).load()
+    def _scan(self, spark: SparkSession, **options: str) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._settings() | options).load()
 
     def _write(self, rows: DataFrame) -> None:
         rows.write.format("jdbc").options(**self._settings()).mode("append").save()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import evaluated_once, index_of
-from marketbars.functions.csv_text import quoted_fields, split_lines, unquote
+from marketbars.functions.csv_text import after_header, quoted_fields, split_lines, unquote
 
 # The symbols offered when the vendor's listing cannot be used.
 FALLBACK_SYMBOLS = ("AAPL", "MSFT")
@@ -18,7 +18,8 @@ _STATUS_OK = 200
 def validate(responses: DataFrame) -> DataFrame:
     """Add each response's `header`, its `records`, and the `reason` why it is unusable.
 
-    The reason is null, `http_error`, `no_symbol_column` or `too_many_fields`.
+    The reason is null, `http_error`, `no_symbol_column` or `too_many_fields`. Only unusable
+    responses keep their body.
     """
     filled = F.filter(split_lines(F.col("body")), lambda line: F.trim(line) != "")
     rows, header = F.col("_rows"), F.col("header")
@@ -30,7 +31,8 @@ def validate(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("_rows", evaluated_once(F.transform(filled, quoted_fields)))
         .withColumn("header", evaluated_once(F.transform(F.get(rows, 0), unquote)))
-        .withColumns({"records": F.filter(rows, lambda _, place: place > 0), "reason": reason})
+        .withColumns({"records": after_header(rows), "reason": reason})
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
         .drop("_rows")
     )
 

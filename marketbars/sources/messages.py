@@ -79,7 +79,7 @@ def to_stored_names(decoded: DataFrame) -> DataFrame:
     return decoded.withColumnsRenamed(STORED_NAMES)
 
 
-def validate(records: DataFrame, schema: StructType) -> DataFrame:
+def validate(records: DataFrame, schema: StructType, allow_empty_symbol: bool = False) -> DataFrame:
     """Add each record's bar, under stored names, and the `reason` to refuse it, if there is one.
 
     The reason is the first that applies of `empty`, `legacy` (dict text from the old producer),
@@ -95,8 +95,8 @@ def validate(records: DataFrame, schema: StructType) -> DataFrame:
 
     text, fields, mistyped = _text(), F.col("_fields"), F.col("_fields.mistyped")
     bar = {stored: fields[wire] for wire, stored in STORED_NAMES.items()}
-    has_symbol = ~F.array_contains(mistyped, "symbol") & (bar["symbol"] != "")
-    bar["symbol"] = F.when(has_symbol, bar["symbol"])
+    is_allowed = (bar["symbol"] != "") | F.lit(allow_empty_symbol)
+    bar["symbol"] = F.when(is_allowed & ~F.array_contains(mistyped, "symbol"), bar["symbol"])
     bar["date"] = leading_date(bar["date"])
     number_fields = F.lit(_names_of(schema, DoubleType, LongType))
     reason = (

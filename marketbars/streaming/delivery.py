@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.dates import micros, time_slot
 from marketbars.operators.bars import filter_date_range, keyed
-from marketbars.operators.requests import REQUESTS_PER_SALT
-from marketbars.operators.skew import salted_join
+from marketbars.operators.skew import expanding_join
 from marketbars.sources.tables import FolderTable, KeyedTable
 
 ANSWER_TIME = timedelta(seconds=60)
@@ -115,7 +114,7 @@ def _readings(requests: DataFrame, rows: DataFrame) -> DataFrame:
         }
     )
     dates = rows.select(*_SLOT_KEY, "date").distinct()
-    dated = salted_join(ends, dates, _SLOT_KEY, ["request_id"], rows_per_salt=REQUESTS_PER_SALT)
+    dated = expanding_join(ends, dates, _SLOT_KEY, ["request_id"])
     return filter_date_range(dated, F.col("start_date"), F.col("end_date")).select(
         "request_id", *_SLOT_KEY, "date", "instant", "is_start"
     )

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars.schemas import BAR_KEY, MESSAGE_ID, NARROW_MESSAGE
@@ -38,7 +39,9 @@ def validating_writer(
     """Pass the bars of sound messages to `store`, with any `extra` columns; set the rest aside."""
 
     def write(records: DataFrame, label: str) -> None:
-        with cached(validate(widened(records), schema)) as validated:
+        if_rejected = F.when(F.col("reason").isNotNull(), F.col("value"))
+        judged = validate(widened(records), schema).withColumn("value", if_rejected)
+        with cached(judged.drop("topic", "msg_key")) as validated:
             bars = messages.accepted(validated, extra)
             quarantine.append(messages.rejected(validated), label)
             store(bars, label)

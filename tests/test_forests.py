@@ -177,3 +177,9 @@ def test_later_bars_do_not_affect_a_forecast(spark, model):
 def test_a_classifier_that_saw_one_label_only_is_sure_of_it(spark):
     chances = pooled.trend_chances(bars_of(spark, series("A", range(40, 20, -1))), day(17))
     assert rows_of(chances, "p_up") == [(0.0,), (0.0,)]
+
+
+def test_absurd_prices_fail_no_forest(spark):
+    given = bars_of(spark, series("A", [1.7e308, 5e-324, 1.0] * 8), *random_walks(1, 24))
+    assert ("S0", "ok") in rows_of(forest.forecast(given).toArrow(), "symbol", "status")
+    assert len(rows_of(pooled.next_day_holdout(given, day(20), tree_count=3))) == 6

@@ -23,12 +23,12 @@ def sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(sides, how):
     many, few = sides
-    salted = salted_join(many, few, ["key"], ["id"], how, rows_per_salt=100)
+    salted = salted_join(many, few, ["key"], ["id"], how)
     assert rows_of(salted) == rows_of(many.join(few, "key", how))
 
 
 def test_only_the_hot_key_is_split_and_copied(sides):
-    many, few = salt_hot_keys(*sides, ["key"], ["id"], rows_per_salt=100)
+    many, few = salt_hot_keys(*sides, ["key"], ["id"])
     assert many.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 200
     assert rows_of(few.groupBy(F.col("key") == 0).count()) == [(False, 58), (True, 2 * 20)]
 

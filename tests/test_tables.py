@@ -83,6 +83,14 @@ def test_a_database_keeps_every_appended_row(spark, inputs, database):
     assert_same(scanned, run_sql(prices_sql.PRICE_TABLE_SCAN, inputs.path))
 
 
+@pytest.mark.parametrize("column", ["id AS seq", "date_from_unix_date(nullif(id, 7)) AS date"])
+def test_a_database_is_read_in_parallel(spark, database, column):
+    rows = spark.range(100).selectExpr(column)
+    database.append(rows)
+    assert database.read(spark).rdd.getNumPartitions() == 16
+    assert rows_of(database.read(spark)) == rows_of(rows)
+
+
 def test_a_half_stored_batch_is_completed_not_doubled(spark, database):
     batch = spark.range(200).selectExpr("id % 100 AS msg_partition", "id DIV 100 AS msg_offset")
     database.append(batch.where("(msg_partition + msg_offset) % 3 = 0"), "batch-0")

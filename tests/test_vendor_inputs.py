@@ -206,3 +206,11 @@ def test_a_row_without_the_ticker_is_a_gap_in_its_download(spark, inputs, tmp_pa
     assert column_of(forecasts, "pairs", "download_id") == [10, 10, 9]
     models = KeyedTable(f"{tmp_path}/models", ["symbol"]).read(spark)
     assert rows_of(models) == [("A", pytest.approx(1.0), pytest.approx(5.0))]
+
+
+def test_any_file_symbol_reaches_the_trends(spark, inputs):
+    common = {"start_date": day(0), "end_date": day(1), "content": "Date,Close\n2024-01-04,1"}
+    symbols = ["", "123", 'a"\nb']
+    files = ({**common, "symbol": symbol, "fetched_at": at()} for symbol in symbols)
+    inputs.add("history_files", numbered(files, "file_id"))
+    assert column_of(histories.history_to_trends(spark, inputs.path), "symbol", "symbol") == symbols

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.columns import all_present
 from marketbars.functions.numbers import finite
-from marketbars.schemas import BAR_KEY, BAR_VALUES, OHLCV, PRICES
+from marketbars.schemas import BAR_KEY, BAR_VALUES, MESSAGE_ORDER, OHLCV, PRICES
 
 LOOKBACK_BARS = 30
 MIN_HISTORY = 10
@@ -52,6 +52,11 @@ class Series:
 BY_SYMBOL = Series(key=("symbol",), order="date")
 
 
+def has_columns(rows: DataFrame, names: Sequence[str]) -> bool:
+    """Whether the rows have all of the named columns."""
+    return set(names) <= set(rows.columns)
+
+
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     """Lower-case all column names, so that frames with `Close` and with `close` are alike."""
     names = [name.lower() for name in rows.columns]
@@ -72,14 +77,17 @@ def keyed(prices: DataFrame) -> DataFrame:
 
 
 def latest_bars(
-    prices: DataFrame, order: Sequence[str] = ("seq",), extra: Sequence[Column] = ()
+    prices: DataFrame, order: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
     """One bar per symbol and date: the row that is greatest in `order`, with finite prices.
 
-    Rows that tie in `order` must be copies. `extra` aggregates run over all rows of a bar.
+    By default that is the message sent last, or without such columns the greatest `seq`. Rows that
+    tie in `order` must be copies. `extra` aggregates run over all rows of a bar.
+
     Repeats are resolved within each task before the shuffle, so a flood of them makes no hot
     partition, and columns that nobody asks for are never read.
     """
+    order = order or (MESSAGE_ORDER if has_columns(prices, MESSAGE_ORDER) else ("seq",))
     arrival = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [name for name in BAR_VALUES if name in prices.columns]
     winners = (F.max_by(name, arrival).alias(name) for name in (*values, *order))

@@ -14,7 +14,7 @@ from marketbars.sources.inputs import Source, read_documents
 from marketbars.sources.tables import FolderTable, Table
 from marketbars.sources.topics import FolderTopic, Topic, header
 from marketbars.streaming.ingest import validating_writer
-from marketbars.streaming.runner import run_stream
+from marketbars.streaming.runner import run_stream, stream_folder
 
 
 def tag_symbol(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +72,7 @@ def history_to_trends(
     A message's headers name the download and line that it came from, and those decide which bar
     stands. So neither the order of arrival nor publishing twice changes the result.
     """
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "history_to_trends")
     topic = topic or FolderTopic(f"{folder}/topic")
     table = table or FolderTable(f"{folder}/prices")
     _publish(spark, source, folder, topic)

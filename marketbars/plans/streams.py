@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from marketbars.operators import bars, saved_models, summary, trends
 from marketbars.operators.summary import DEFAULT_PERIOD
 from marketbars.schemas import BAR_COLUMNS, BAR_KEY, MESSAGE_ORDER, load_message_schema
-from marketbars.session import output_folder
 from marketbars.sources import messages
-from marketbars.sources.inputs import Source, price_topic, read_bars, read_table, stream_table
+from marketbars.sources.inputs import (
+    Source,
+    price_topic,
+    read_bars,
+    read_table,
+    stream_prices,
+    stream_table,
+)
 from marketbars.sources.tables import FolderTable, KeyedTable, Table
 from marketbars.streaming import delivery, ingest, monitoring
 from marketbars.streaming.boards import SymbolBoard
 from marketbars.streaming.repeats import first_arrivals
-from marketbars.streaming.runner import BatchWriter, run_aggregation, run_stream
+from marketbars.streaming.runner import BatchWriter, run_aggregation, run_stream, stream_folder
 
 
 def topic_stream_source(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Copy the price topic's raw records to `records`, and list them with their sizes."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "topic_stream_source")
     table = FolderTable(f"{folder}/records")
     run_stream(price_topic(source).stream(spark), table.append, folder, follow)
     sizes = (F.octet_length(name).alias(f"{name}_bytes") for name in ("msg_key", "value"))
@@ -41,7 +47,7 @@ def stream_ingest_narrow(
     Nothing is refused; a broken message gives a row of nulls. The table, by default the folder
     `prices`, keeps the capitalised names of the wire. The result has them in lower case.
     """
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_ingest_narrow")
     table = table or FolderTable(f"{folder}/prices")
     run_stream(price_topic(source).stream(spark), ingest.narrow_writer(table), folder, follow)
     return bars.lower_case_columns(table.read(spark))
@@ -59,7 +65,7 @@ def stream_ingest_full(
 
     All others go to `rejected_messages`. A few rows of each micro-batch are logged.
     """
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_ingest_full")
     table = table or FolderTable(f"{folder}/prices")
     _ingest(spark, source, table.append, folder, schema_file, follow)
     return table.read(spark).drop("msg_time")
@@ -74,7 +80,7 @@ def stream_ingest_mixed(
     follow: bool = False,
 ) -> DataFrame:
     """The full ingest for a topic that old producers still write to: it also takes dict text."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_ingest_mixed")
     table = table or FolderTable(f"{folder}/prices")
     _ingest(spark, source, table.append, folder, schema_file, follow, messages.validate_mixed)
     return table.read(spark).drop("msg_time")
@@ -84,7 +90,7 @@ def batch_preview(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """A dry run of the full ingest: keep only five bars of each micro-batch, in `previews`."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "batch_preview")
     table = FolderTable(f"{folder}/previews")
 
     def keep_preview(accepted: DataFrame, label: str) -> None:
@@ -105,7 +111,7 @@ def stream_upsert_bars(
 
     The message sent last wins, whenever it arrives. Invalid ones go to `rejected_messages`.
     """
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_upsert_bars")
     target = KeyedTable(f"{folder}/bars", key=BAR_KEY, precedence=MESSAGE_ORDER)
     no_message = {
         "msg_time": F.lit(None).cast("timestamp"),
@@ -130,10 +136,10 @@ def stream_price_summary(
     follow: bool = False,
 ) -> DataFrame:
     """Keep every symbol's dashboard metrics current in `summary` as bars and corrections arrive."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, f"stream_price_summary-{period}")
     board = SymbolBoard(folder, "summary", depth=period)
     write = partial(board.update, derive=partial(summary.summarise, periods=[period]))
-    run_stream(stream_table(spark, source, "stock_prices"), write, folder, follow)
+    run_stream(stream_prices(spark, source), write, folder, follow)
     return board.read(spark).drop("period_bars")
 
 
@@ -141,10 +147,10 @@ def stream_trend_board(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep every symbol's current trend in `trend_board`, and flag fresh reversals."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_trend_board")
     board = SymbolBoard(folder, "trend_board", depth=trends.BARS_FOR_REVERSAL)
     write = partial(board.update, derive=trends.current_trends)
-    run_stream(stream_table(spark, source, "stock_prices"), write, folder, follow)
+    run_stream(stream_prices(spark, source), write, folder, follow)
     return board.read(spark)
 
 
@@ -152,7 +158,7 @@ def stream_feed_health(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Count every topic's traffic, bytes and unreadable messages by the hour, in `feed_health`."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_feed_health")
     table = KeyedTable(f"{folder}/feed_health", key=["topic", "hour_start"])
     hours = monitoring.hourly_health(stream_table(spark, source, "topic_messages"))
     run_aggregation(hours, table, folder, follow)
@@ -166,14 +172,14 @@ def stream_publish_sessions(
 
     A pause of more than five minutes ends a session. A late row may join two of them.
     """
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_publish_sessions")
     table = KeyedTable(f"{folder}/sessions", key=["symbol"])
 
     def merge(prices: DataFrame, label: str) -> None:
         known = table.with_current_rows(monitoring.single_row_sessions(prices))
         table.upsert(monitoring.merge_sessions(known), label)
 
-    run_stream(stream_table(spark, source, "stock_prices"), merge, folder, follow)
+    run_stream(stream_prices(spark, source), merge, folder, follow)
     return table.read(spark)
 
 
@@ -181,7 +187,7 @@ def stream_drop_repeats(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Append each distinct bar to `distinct_bars` once, while letting corrections through."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_drop_repeats")
     table = FolderTable(f"{folder}/distinct_bars")
     unseen = first_arrivals(_arriving_bars(spark, source).select(*BAR_COLUMNS))
     run_aggregation(unseen, table, folder, follow)
@@ -196,7 +202,7 @@ def stream_model_scoring(
     Bars pass through `arrivals`, which drops replays. The models are loaded anew for each
     micro-batch, so a new save takes effect without a restart.
     """
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_model_scoring")
     table = FolderTable(f"{folder}/scores")
 
     def score(prices: DataFrame, label: str) -> None:
@@ -213,17 +219,17 @@ def stream_request_delivery(
     spark: SparkSession, source: Source, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Match history requests with the rows sent within a minute of them, in `deliveries`."""
-    folder = output_folder(spark, out_dir)
+    folder = stream_folder(spark, out_dir, "stream_request_delivery")
     ledger = delivery.DeliveryLedger(folder)
     events = delivery.both_streams(
-        stream_table(spark, source, "history_requests"), stream_table(spark, source, "stock_prices")
+        stream_table(spark, source, "history_requests"), stream_prices(spark, source)
     )
     run_stream(events, ledger.update, folder, follow)
     return ledger.read(spark)
 
 
 def _arriving_bars(spark: SparkSession, source: Source) -> DataFrame:
-    return bars.finite_prices(bars.keyed(stream_table(spark, source, "stock_prices")))
+    return bars.finite_prices(bars.keyed(stream_prices(spark, source)))
 
 
 def _ingest(

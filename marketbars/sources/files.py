@@ -1,9 +1,11 @@
-"""Read-only access to folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OWNER_MARK = "_owner."
+
 
 class Folder:
     """A folder, which need not exist, seen through the session's Hadoop file system."""
@@ -22,6 +24,18 @@ class Folder:
             if self._files.exists(self._path_type(path, "_SUCCESS")):
                 yield path.getName()
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._path)
+
+    def claim(self, owner: str) -> None:
+        """Mark the folder as the owner's, refusing one that is already another's."""
+        for mark in self._files.globStatus(self._path_type(self._path, f"{_OWNER_MARK}*")) or []:
+            other = mark.getPath().getName().removeprefix(_OWNER_MARK)
+            if other != owner:
+                raise ValueError(f"{self._path} holds the state of {other}, not of {owner}")
+        self._files.createNewFile(self._path_type(self._path, _OWNER_MARK + owner))
+
     def size(self) -> int:
         """The bytes in all files under the folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators.bars import finite_prices, keyed, latest_bars
-from marketbars.schemas import INPUT_TABLES, MESSAGE_ORDER
+from marketbars.operators.bars import finite_prices, has_columns, keyed, latest_bars
+from marketbars.schemas import INPUT_TABLES, MESSAGE_ORDER, load_message_schema
 from marketbars.session import widened
-from marketbars.sources import daily_series
+from marketbars.sources import daily_series, messages
 from marketbars.sources.files import stream_parquet
 from marketbars.sources.tables import Readable
 from marketbars.sources.topics import FolderTopic, Topic
@@ -44,10 +44,7 @@ def _inputs(source: Source) -> Inputs:
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    inputs = _inputs(source)
-    if table == "stock_prices" and inputs.prices:
-        return inputs.prices.read(spark)
-    return spark.read.schema(INPUT_TABLES[table]).parquet(inputs.path(table))
+    return spark.read.schema(INPUT_TABLES[table]).parquet(_inputs(source).path(table))
 
 
 def read_documents(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -60,8 +57,6 @@ def stream_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     inputs = _inputs(source)
     if table == "topic_messages" and inputs.topic:
         return inputs.topic.stream(spark)
-    if table == "stock_prices" and inputs.prices:
-        raise ValueError("Only the price table in the input folder can be read as a stream")
     return stream_parquet(spark, inputs.path(table), INPUT_TABLES[table], inputs.files_per_batch)
 
 
@@ -85,17 +80,26 @@ def read_responses(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The price table as it is stored, with all its repeats and flaws."""
-    return read_table(spark, source, "stock_prices")
+    table = _inputs(source).prices
+    prices = table.read(spark) if table else read_table(spark, source, "stock_prices")
+    return messages.as_price_rows(prices) if has_columns(prices, MESSAGE_ORDER) else prices
+
+
+def stream_prices(spark: SparkSession, source: Source) -> DataFrame:
+    """Price rows as they arrive: a topic's valid messages if one is given, else the table's."""
+    inputs = _inputs(source)
+    if inputs.topic:
+        validated = messages.validate(inputs.topic.stream(spark), load_message_schema())
+        return messages.as_price_rows(messages.accepted(validated)).drop(*MESSAGE_ORDER)
+    if inputs.prices:
+        raise ValueError("Prices can be streamed from a topic or the input folder, not a table")
+    return stream_table(spark, inputs, "stock_prices")
 
 
 def read_bars(spark: SparkSession, source: Source) -> DataFrame:
     """The price table as clean bars: the newest row of every symbol and date.
 
-    Rows are ordered by `seq` or, in a table filled by the stream ingest, by their messages. A table
-    with neither, such as a merged one, must hold each bar once.
+    A table that records no order of arrival, such as a merged one, must hold each bar once.
     """
     prices = read_prices(spark, source)
-    for order in (("seq",), MESSAGE_ORDER):
-        if set(order) <= set(prices.columns):
-            return latest_bars(prices, order)
-    return finite_prices(keyed(prices))
+    return latest_bars(prices) if "seq" in prices.columns else finite_prices(keyed(prices))

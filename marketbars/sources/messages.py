@@ -24,6 +24,7 @@ from marketbars.schemas import (
 from marketbars.sources.legacy_messages import is_dict_text, recover
 from marketbars.sources.topics import Topic, header, make_headers
 
+_MAX_PARTITIONS = 2**20
 # What a string field holds when Spark was given a fraction or NaN, and when given any non-string.
 _RESPELT = r'\A(?:-?\d++\.|")'
 _PERHAPS_NO_TEXT = r'\A(?:[-\d.E]++\z|true\z|false\z|["{\[])'
@@ -122,6 +123,15 @@ def accepted(validated: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     return validated.where(F.col("reason").isNull()).select(*MESSAGE_ORDER, *BAR_COLUMNS, *extra)
 
 
+def as_price_rows(bars: DataFrame) -> DataFrame:
+    """Give accepted messages the `seq` and `sent_at` of price rows.
+
+    `seq` follows the offsets, which is the order of arrival wherever messages are keyed by symbol.
+    """
+    seq = F.col("msg_offset") * _MAX_PARTITIONS + F.col("msg_partition")
+    return bars.withColumns({"seq": seq, "sent_at": F.col("msg_time")})
+
+
 def rejected(validated: DataFrame) -> DataFrame:
     """The refused messages with their raw value and reason, for a quarantine table."""
     return validated.where(F.col("reason").isNotNull()).select(

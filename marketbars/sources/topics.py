@@ -4,7 +4,6 @@ Both yield *records* with the columns of the `topic_messages` table, and both pu
 with the columns `key`, `value` and `headers`.
 """
 
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.columns import index_of
 from marketbars.schemas import INPUT_TABLES
-from marketbars.sources.files import stream_parquet
+from marketbars.sources.files import Folder, stream_parquet
 
 PRICE_TOPIC = "stock_data"
 _RECORD_SCHEMA = INPUT_TABLES["topic_messages"]
@@ -98,19 +97,25 @@ class FolderTopic:
         return records.where(F.col("topic") == self.name)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages as a partition of their own, numbered by the time of the call."""
-        now = time.time_ns() // 1000
+        """Add the messages: each task's to a partition of its own, after all offsets so far."""
+        # Spark's running id holds the task's number above a row count of 33 bits.
+        place_in_task = F.monotonically_increasing_id() % 2**33
         records = messages.select(
-            F.monotonically_increasing_id().alias("msg_offset"),
-            F.lit(now).alias("msg_partition"),
+            (place_in_task + self._next_offset(messages.sparkSession)).alias("msg_offset"),
+            F.spark_partition_id().cast("bigint").alias("msg_partition"),
             F.lit(self.name).alias("topic"),
-            F.timestamp_micros(F.lit(now)).alias("msg_time"),
+            F.current_timestamp().alias("msg_time"),
             F.col("key").alias("msg_key"),
             "value",
             "headers",
         )
         records.write.mode("append").parquet(self.path)
 
+    def _next_offset(self, spark: SparkSession) -> int:
+        if not Folder(spark, self.path).exists():
+            return 0
+        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+
 
 def broker_records(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the names and types of `topic_messages`."""

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.session import output_folder
+from marketbars.sources.files import Folder
 from marketbars.sources.tables import FolderTable
 
 # Takes a micro-batch and its label, which is the same whenever that batch is replayed.
@@ -20,6 +22,17 @@ _STATE_SETTINGS = {
 }
 
 
+def stream_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The folder of a stream's tables and checkpoint.
+
+    Resuming from another job's checkpoint would skip rows unnoticed, so that is refused. `job`
+    must include every parameter that shapes the state.
+    """
+    folder = output_folder(spark, out_dir)
+    Folder(spark, folder).claim(job)
+    return folder
+
+
 def run_stream(stream: DataFrame, write: BatchWriter, folder: str, follow: bool = False) -> None:
     """Pass the stream to `write`, resuming from the checkpoint in `folder`.
 

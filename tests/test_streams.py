@@ -10,10 +10,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketbars.plans import histories, histories_sql, streams, streams_sql, trends, trends_sql
+from marketbars.plans import (
+    histories,
+    histories_sql,
+    prices,
+    quality,
+    streams,
+    streams_sql,
+    trends,
+    trends_sql,
+)
+from marketbars.sources import messages
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.tables import FolderTable
-from tests.helpers import assert_same, at, day, numbered, price, records, rows_of, run_sql
+from marketbars.sources.topics import FolderTopic
+from tests.helpers import assert_same, at, bars_of, day, numbered, price, records, rows_of, run_sql
 
 MESSAGE = '{"Date": "2024-01-04", "Close": 1.5, "symbol": "A"}'
 
@@ -149,3 +160,26 @@ def test_publishing_again_after_a_crash_gives_the_same_trends(
         histories.history_to_trends(spark, source, str(tmp_path))
     result = histories.history_to_trends(spark, source, str(tmp_path))
     assert_same(result, run_sql(histories_sql.HISTORY_TO_TRENDS, source))
+
+
+def test_a_stream_refuses_state_that_is_not_its_own(spark, inputs, tmp_path):
+    inputs.add("stock_prices", numbered([price("A", 0, 1.0)]))
+    streams.stream_price_summary(spark, inputs.path, str(tmp_path))
+    with pytest.raises(ValueError, match="state of stream_price_summary-30"):
+        streams.stream_price_summary(spark, inputs.path, str(tmp_path), period=90)
+    with pytest.raises(ValueError, match="state of stream_price_summary-30"):
+        streams.stream_trend_board(spark, inputs.path, str(tmp_path))
+
+
+def test_price_jobs_run_on_a_topic_and_on_the_ingested_table(spark, tmp_path):
+    topic, table = FolderTopic(f"{tmp_path}/topic"), FolderTable(f"{tmp_path}/prices")
+    for close in (1.0, 2.0):
+        messages.publish(bars_of(spark, [price("A", 0, close)]), topic)
+    board = streams.stream_trend_board(spark, Inputs(topic=topic))
+    assert rows_of(board, "symbol", "close") == [("A", 2.0)]
+
+    streams.stream_ingest_full(spark, Inputs(topic=topic), table=table)
+    versions = quality.bar_revisions(spark, Inputs(prices=table))
+    assert rows_of(versions, "version_no", "close") == [(1, 1.0), (2, 2.0)]
+    compacted = prices.price_table_compact(spark, Inputs(prices=table))
+    assert rows_of(compacted, "close", "versions") == [(2.0, 2)]

@@ -163,5 +163,5 @@ def history_status(is_enough: Column) -> Column:
 
 
 def clustered(bars: DataFrame) -> DataFrame:
-    """Arrange bars for writing: each symbol's together, oldest first, in files of even size."""
-    return bars.hint("rebalance", "symbol").sortWithinPartitions(*BAR_KEY)
+    """Arrange bars for writing: each symbol's together in one file, oldest first."""
+    return bars.repartition("symbol").sortWithinPartitions(*BAR_KEY)

@@ -4,6 +4,8 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 edges never grow in number, and a chain takes about as many steps as the logarithm of its length.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,31 +21,36 @@ def roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = cut_lineage(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
-    return edges
+    for step in cycle((_large_star, _small_star)):
+        are_stars, most_edges = _shape(edges)
+        if are_stars:
+            return edges
+        edges = cut_lineage(step(edges, most_edges))
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Move the lower end of every edge on to that end's own least neighbour."""
     onward = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = salted_join(edges, onward, ["root"], ["node"], "left")
+    moved = salted_join(edges, onward, ["root"], ["node"], "left", most_edges)
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Leave every node its least neighbour only, and tie its other lower neighbours to that."""
-    joined = salted_join(edges, _least_roots(edges), ["node"], ["root"])
+    joined = salted_join(edges, _least_roots(edges), ["node"], ["root"], largest_key=most_edges)
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root takes part in no other edge."""
+def _shape(edges: DataFrame) -> tuple[bool, int]:
+    """Whether the edges form stars around their roots, and the most edges at any node."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "node"))
-    points, count = F.bool_or(F.col("side") == 0), F.count("*")
-    return ends.groupBy("node").agg((points & (count > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(
+        F.bool_or(F.col("side") == 0).alias("has_root"), F.count("*").alias("edges")
+    )
+    unsettled = F.count_if(F.col("has_root") & (F.col("edges") > 1))
+    return tuple(nodes.agg(unsettled == 0, F.max("edges")).first())

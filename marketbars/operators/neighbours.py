@@ -96,9 +96,9 @@ def _cells(shapes: DataFrame, min_correlation: float, cell_size: int | None) ->
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, unsettled).drop("tree")
         if depth > 0:
-            settled.append(salted_join(unsettled, crowded, ["cell"], ["shape"], "anti"))
+            settled.append(salted_join(unsettled, crowded, ["cell"], ["shape"], "anti", total))
         unsettled = cut_lineage(
-            salted_join(unsettled, crowded, ["cell"], ["shape"])
+            salted_join(unsettled, crowded, ["cell"], ["shape"], largest_key=total)
             .withColumn("cell", F.xxhash64("cell", _sides(depth)))
             .drop("planes", "centre")
         )

@@ -27,18 +27,20 @@ _MAX_PIVOTS = 512
 def symbol_groups(bars: DataFrame, min_shared_days: int = MIN_SHARED_DAYS) -> DataFrame:
     """Every symbol with the size of its group and the member that has the newest bar."""
     last_dates = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    symbols = cut_lineage(_with_root(last_dates, _roots(bars, min_shared_days)))
+    histories = cut_lineage(_shared_prints(bars).where(F.size("prints") >= min_shared_days))
+    # No print, pivot or group has more members than there are symbols that share anything.
+    most = histories.count()
+    symbols = cut_lineage(_with_root(last_dates, _roots(histories, min_shared_days, most)))
     groups = symbols.groupBy("root").agg(
         F.min_by("symbol", F.struct(-F.unix_date("last_date"), "symbol")).alias("current_symbol"),
         F.count("*").alias("group_size"),
     )
-    members = salted_join(symbols, groups, ["root"], ["symbol"])
+    members = salted_join(symbols, groups, ["root"], ["symbol"], largest_key=most)
     return members.select("symbol", "current_symbol", "group_size")
 
 
-def _roots(bars: DataFrame, min_shared_days: int) -> DataFrame:
+def _roots(histories: DataFrame, min_shared_days: int, most: int) -> DataFrame:
     """The linked symbols as `node`, each with the first symbol of its group as `root`."""
-    histories = cut_lineage(_shared_prints(bars).where(F.size("prints") >= min_shared_days))
     # Whoever shares n prints with a symbol shares one that is not among its n - 1 commonest.
     telling = F.slice("prints", 1, F.size("prints") - (min_shared_days - 1))
     holders = histories.select(
@@ -46,10 +48,10 @@ def _roots(bars: DataFrame, min_shared_days: int) -> DataFrame:
     )
     roots, pivots = None, 1
     while True:
-        facing = cut_lineage(_facing_pivots(holders, pivots))
-        links = _confirmed_links(facing, histories, min_shared_days)
+        facing = cut_lineage(_facing_pivots(holders, pivots, most))
+        links = _confirmed_links(facing, histories, min_shared_days, most)
         roots = components.roots(links if roots is None else links.union(roots))
-        holders = cut_lineage(_still_open(facing, roots))
+        holders = cut_lineage(_still_open(facing, roots, most))
         if holders.isEmpty():
             return roots
         pivots = min(8 * pivots, _MAX_PIVOTS)
@@ -73,7 +75,7 @@ def _shared_prints(bars: DataFrame) -> DataFrame:
     )
 
 
-def _facing_pivots(holders: DataFrame, count: int) -> DataFrame:
+def _facing_pivots(holders: DataFrame, count: int, most: int) -> DataFrame:
     """Add to every holder of a print the print's first `count` holders, as `pivots`."""
     place = F.row_number().over(Window.partitionBy("print").orderBy("symbol"))
     pivots = (
@@ -82,10 +84,12 @@ def _facing_pivots(holders: DataFrame, count: int) -> DataFrame:
         .groupBy("print")
         .agg(F.collect_list(F.struct("symbol", "root")).alias("pivots"))
     )
-    return salted_join(holders, pivots, ["print"], ["symbol"])
+    return salted_join(holders, pivots, ["print"], ["symbol"], largest_key=most)
 
 
-def _confirmed_links(facing: DataFrame, histories: DataFrame, min_shared_days: int) -> DataFrame:
+def _confirmed_links(
+    facing: DataFrame, histories: DataFrame, min_shared_days: int, most: int
+) -> DataFrame:
     """The holders and pivots of different groups that do share enough prints."""
     candidates = (
         facing.select("symbol", "root", F.inline("pivots").alias("pivot", "pivot_root"))
@@ -94,19 +98,20 @@ def _confirmed_links(facing: DataFrame, histories: DataFrame, min_shared_days: i
         .distinct()
         .join(histories, "symbol")
     )
+    of_pivots = histories.toDF("pivot", "pivot_prints")
     return (
-        salted_join(candidates, histories.toDF("pivot", "pivot_prints"), ["pivot"], ["symbol"])
+        salted_join(candidates, of_pivots, ["pivot"], ["symbol"], largest_key=most)
         .where(F.size(F.array_intersect("prints", "pivot_prints")) >= min_shared_days)
         .select("symbol", "pivot")
     )
 
 
-def _still_open(facing: DataFrame, roots: DataFrame) -> DataFrame:
+def _still_open(facing: DataFrame, roots: DataFrame, most: int) -> DataFrame:
     """The holders that were no pivot, of the prints where they belong to several groups."""
     waiting = facing.where(F.col("symbol") > F.array_max("pivots.symbol"))
     holders = _with_root(waiting.select("symbol", "print"), roots)
-    settled = holders.groupBy("print").agg(is_constant(F.col("root")).alias("is_settled"))
-    return salted_join(holders, settled.where("NOT is_settled"), ["print"], ["symbol"], "semi")
+    prints = holders.groupBy("print").agg((~is_constant(F.col("root"))).alias("is_open"))
+    return salted_join(holders, prints.where("is_open"), ["print"], ["symbol"], "semi", most)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from marketbars.functions.columns import all_present
 from marketbars.session import shuffle_width
 
 SALT = "_salt"
-MIN_ROWS_PER_SALT = 100
+_MIN_ROWS_PER_SALT = 100
 _SHARES_PER_TASK = 4
+_EASY_FOR_ONE_TASK = 1000
 
 
 def salt_hot_keys(
@@ -28,7 +29,7 @@ def salt_hot_keys(
     """
     shares = _SHARES_PER_TASK * shuffle_width(many.sparkSession)
     counts = many.where(all_present(*key)).groupBy(*key).count()
-    share = F.greatest(counts.agg(F.sum("count")).scalar() / shares, F.lit(MIN_ROWS_PER_SALT))
+    share = F.greatest(counts.agg(F.sum("count")).scalar() / shares, F.lit(_MIN_ROWS_PER_SALT))
     salts_needed = F.ceil(F.col("count") / share).cast("int").alias("_salts")
     hot_keys = F.broadcast(counts.select(*key, salts_needed).where("_salts > 1"))
 
@@ -48,10 +49,16 @@ def salted_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    largest_key: int | None = None,
 ) -> DataFrame:
-    """The same rows as `many.join(few, key, how)`, with hot keys split over many tasks."""
+    """The same rows as `many.join(few, key, how)`, with hot keys split over many tasks.
+
+    A caller who knows that no key has more than `largest_key` rows may spare the search for them.
+    """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied side's unmatched rows")
+    if largest_key is not None and largest_key <= _EASY_FOR_ONE_TASK:
+        return many.join(few, [*key], how)
     many, few = salt_hot_keys(many, few, key, spread_by)
     return many.join(few, [*key, SALT], how).drop(SALT)
 

@@ -1,7 +1,6 @@
 """Each symbol's history in a few numbers: dashboard metrics, candles, breakouts and risk."""
 
-from collections.abc import Callable, Sequence
-from math import isqrt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from marketbars.operators.indicators import adjusted_prices
 # The periods that the dashboard offers, in bars.
 SHORTEST_PERIOD, DEFAULT_PERIOD, LONGEST_PERIOD = 7, 30, 365
 
+_EXTREMES = {"high": F.greatest, "low": F.least}
+
 
 def _close_at(recency: int) -> Column:
     """Aggregate: the close of the bar with the given recency, null if it has none."""
@@ -72,41 +73,44 @@ def breakouts(
 ) -> DataFrame:
     """The bars whose high or low passed the extreme of a full period of bars before them.
 
-    Spark recomputes a sliding frame for every row. So the extremes are taken over a short tile, and
-    a period is covered with such tiles: about 40 steps per bar instead of 365.
+    Spark recomputes a sliding frame for every row. Here the extremes of a span are found from those
+    of two spans half as long, which takes nine steps per bar instead of 365.
     """
-    tile = min(*periods, isqrt(max(periods)))
-    tiled = bars.withColumns(
-        {
-            "tile_high": F.max("high").over(BY_SYMBOL.last(tile)),
-            "tile_low": F.min("low").over(BY_SYMBOL.last(tile)),
-            "earlier_bars": F.row_number().over(BY_SYMBOL.oldest_first()) - 1,
-        }
-    )
-    levels = (
-        F.struct(
-            F.lit(period).alias("period_bars"),
-            F.lit(side).alias("side"),
-            F.col(side).alias("price"),
-            _extreme_before(f"tile_{side}", pick, period, tile).alias("previous_extreme"),
-        )
-        for period in dict.fromkeys(periods)
-        for side, pick in (("high", F.array_max), ("low", F.array_min))
-    )
+    history = BY_SYMBOL.oldest_first()
+    span, levels = 1, []
+    bars = bars.withColumns({f"{side}_1": F.lag(side).over(history) for side in _EXTREMES})
+    for period in sorted(set(periods)):
+        while span < period:
+            longer = min(2 * span, period)
+            bars, span = _with_longer_extremes(bars, span, longer), longer
+        levels += (_level(period, side) for side in _EXTREMES)
     price, level = F.col("price"), F.col("previous_extreme")
     is_broken = F.when(F.col("side") == "high", price > level).otherwise(price < level)
     return (
-        tiled.withColumn("levels", F.array(*levels))
-        .select("symbol", "date", "earlier_bars", F.inline("levels"))
+        bars.withColumn("earlier_bars", F.row_number().over(history) - 1)
+        .select("symbol", "date", "earlier_bars", F.inline(F.array(*levels)))
         .where((F.col("earlier_bars") >= F.col("period_bars")) & is_broken)
         .drop("earlier_bars")
     )
 
 
-def _extreme_before(tiles: str, pick: Callable[[Column], Column], period: int, tile: int) -> Column:
-    oldest_tile = period - tile + 1
-    tile_ends = sorted({*range(1, oldest_tile, tile), oldest_tile})
-    return pick(F.array(*(F.lag(tiles, back).over(BY_SYMBOL.oldest_first()) for back in tile_ends)))
+def _with_longer_extremes(bars: DataFrame, span: int, longer: int) -> DataFrame:
+    """From the extremes of the `span` bars before each bar to those of up to twice as many."""
+    extremes = {}
+    for side, pick in _EXTREMES.items():
+        recent = F.col(f"{side}_{span}")
+        older = F.lag(recent, longer - span).over(BY_SYMBOL.oldest_first())
+        extremes[f"{side}_{longer}"] = pick(recent, older)
+    return bars.withColumns(extremes)
+
+
+def _level(period: int, side: str) -> Column:
+    return F.struct(
+        F.lit(period).alias("period_bars"),
+        F.lit(side).alias("side"),
+        F.col(side).alias("price"),
+        F.col(f"{side}_{period}").alias("previous_extreme"),
+    )
 
 
 def risk_profile(bars: DataFrame) -> DataFrame:

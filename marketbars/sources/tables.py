@@ -76,7 +76,10 @@ class FolderTable:
         return next(self._commits(spark, label), None) is not None
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
-        """The commits that no new reader needs, for a retention job to expire."""
+        """The commits that no new reader needs, for a retention job to expire.
+
+        A commit's label goes with it, so spare any that a stopped stream may yet replay.
+        """
         live = self._live_commits(spark)
         return [commit.path for commit in self._commits(spark) if commit not in live]
 

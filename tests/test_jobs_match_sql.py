@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL gives exactly that result on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -13,7 +14,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, sample, request):
+    """The selected comparisons, running a few at a time since one small job leaves cores idle."""
+
+    def compare(name: str) -> None:
+        assert_same(all_jobs()[name](spark, sample), run_sql(STATEMENTS[name], sample))
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_job_matches_its_sql(spark, sample, name):
-    expected = run_sql(STATEMENTS[name], sample)
-    assert_same(all_jobs()[name](spark, sample), expected)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -85,9 +85,9 @@ def test_empty_groups_are_filled_as_far_as_there_are_distinct_profiles(spark):
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = np.random.default_rng(0).permutation(24).tolist()
-    links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 200))]
+    links = [*zip(chain, chain[1:]), *((1999, leaf) for leaf in range(100, 2000))]
     found = components.roots(spark.createDataFrame(links, "one long, other long"))
-    assert rows_of(found) == [(n, 0) for n in range(1, 24)] + [(n, 100) for n in range(101, 200)]
+    assert rows_of(found) == [(n, 0) for n in range(1, 24)] + [(n, 100) for n in range(101, 2000)]
 
 
 def test_renames_are_exact_where_many_symbols_share_some_bars(spark, inputs):

@@ -50,7 +50,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description, allow_abbrev=False
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            allow_abbrev=False,
         )
         for parameter in _own_parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -65,10 +69,12 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
         if name in arguments:
             arguments[name] = resolve(arguments[name], options)
     arguments["source"] = Inputs(
-        options.data_dir,
-        options.from_catalog or _table(options.from_table, options),
-        _topic(options.from_topic, options),
-        options.files_per_batch,
+        folder=options.data_dir,
+        prices=options.from_catalog or _table(options.from_table, options),
+        topic=_topic(options.from_topic, options),
+        files_per_batch=options.files_per_batch,
+        symbols=options.only_symbols,
+        dates=options.only_dates and tuple(options.only_dates),
     )
     return arguments
 
@@ -80,6 +86,14 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add("--from-catalog", type=CatalogTable, metavar="NAME", help="read prices from a Spark table")
     add("--from-topic", metavar="TOPIC", help=f"read messages from {_TOPIC_HELP}")
     add("--files-per-batch", type=int, metavar="N", help="most files in one micro-batch")
+    add("--only-symbols", nargs="+", default=(), metavar="SYMBOL", help="batch jobs: these symbols")
+    add(
+        "--only-dates",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("START", "END"),
+        help="batch jobs: stored prices from START until before END",
+    )
 
     add = command.add_argument_group("connections").add_argument
     add("--table-name", default="stock_prices", help="database table (default: %(default)s)")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _LINE_END = r"\r?\n|\r\z"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
+_QUOTED_THEN_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
 def split_lines(text: Column) -> Column:
@@ -33,5 +34,6 @@ def quoted_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_THEN_REST, part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import forest, requests, summary
+from marketbars.operators.bars import LOOKBACK_BARS
 from marketbars.operators.summary import DEFAULT_PERIOD, LONGEST_PERIOD, SHORTEST_PERIOD
 from marketbars.session import output_folder
 from marketbars.sources import daily_series
@@ -31,14 +32,14 @@ def dashboard_summary(
 
 
 def dashboard_forest_forecast(
-    spark: SparkSession, source: Source, trees: int = forest.TREES
+    spark: SparkSession, source: Source, lookback: int = LOOKBACK_BARS, trees: int = forest.TREES
 ) -> DataFrame:
     """From each symbol's latest good response to its own forest's estimate of the close.
 
     The estimate and its `accuracy` are in-sample; see `marketbars.operators.forest`.
     """
     bars = daily_series.to_bars(daily_series.latest(read_responses(spark, source)))
-    return forest.forecast(bars, tree_count=trees, keep=["response_id"]).drop("change_pct")
+    return forest.forecast(bars, lookback, trees, keep=["response_id"]).drop("change_pct")
 
 
 def price_summary(

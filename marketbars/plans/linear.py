@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.functions.display import money_text, score_text
+from marketbars.functions.display import money_text, percent_text, score_text
 from marketbars.functions.numbers import round_half_even
 from marketbars.operators import downloads, indicators, least_squares, linear, robust, saved_models
 from marketbars.operators.bars import newest_date
@@ -105,6 +105,7 @@ def round_outputs(spark: SparkSession, source: Source) -> DataFrame:
         round_half_even(prediction).alias("prediction"),
         round_half_even(score).alias("score"),
         money_text(prediction).alias("prediction_text"),
+        percent_text(round_half_even(F.col("change_pct"))).alias("change_pct_text"),
         score_text(score).alias("score_text"),
     )
 

@@ -106,6 +106,7 @@ ROUND_OUTPUTS = f"""
 SELECT symbol, round_even(f.prediction * 100, 0) / 100 AS prediction,
        round_even(f.score * 100, 0) / 100 AS score,
        '$' || {fixed_text("f.prediction")} AS prediction_text,
+       {fixed_text("round_even(change_pct * 100, 0) / 100")} || '%' AS change_pct_text,
        {fixed_text("f.score * 100", places=1)} || '%' AS score_text
 FROM ({_FITTED}) f
 """

@@ -1,10 +1,12 @@
 """Where a job finds its input."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators.bars import finite_prices, has_columns, keyed, latest_bars
+from marketbars.operators import bars
 from marketbars.schemas import INPUT_TABLES, MESSAGE_ORDER, load_message_schema
 from marketbars.session import widened
 from marketbars.sources import daily_series, messages
@@ -20,12 +22,17 @@ class Inputs:
     `prices` and `topic` take the place of `stock_prices` and `topic_messages`, so that the same
     jobs run on a database, on the table that the stream ingest fills, or on a broker.
     `files_per_batch` limits the micro-batches of tables that are read as streams.
+
+    `symbols` narrows a batch job to those symbols in every table that has a `symbol`, and `dates`
+    narrows its price table to a range, whose end is excluded. Both reach the scan or the database.
     """
 
     folder: str | None = None
     prices: Readable | None = None
     topic: Topic | None = None
     files_per_batch: int | None = None
+    symbols: Sequence[str] = ()
+    dates: tuple[date, date] | None = None
 
     def path(self, table: str) -> str:
         """The location of one input table."""
@@ -33,6 +40,11 @@ class Inputs:
             raise ValueError(f"This job reads {table}, but no input folder was given")
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen symbols; all rows if none are chosen or the rows name none."""
+        is_narrowed = self.symbols and "symbol" in rows.columns
+        return bars.filter_symbols(rows, self.symbols) if is_narrowed else rows
+
 
 # Every job takes either of these; a plain path is short for `Inputs(path)`.
 Source = str | Inputs
@@ -44,7 +56,8 @@ def _inputs(source: Source) -> Inputs:
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(_inputs(source).path(table))
+    inputs = _inputs(source)
+    return inputs.narrowed(spark.read.schema(INPUT_TABLES[table]).parquet(inputs.path(table)))
 
 
 def read_documents(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -80,9 +93,14 @@ def read_responses(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The price table as it is stored, with all its repeats and flaws."""
-    table = _inputs(source).prices
-    prices = table.read(spark) if table else read_table(spark, source, "stock_prices")
-    return messages.as_price_rows(prices) if has_columns(prices, MESSAGE_ORDER) else prices
+    inputs = _inputs(source)
+    if inputs.prices:
+        prices = inputs.narrowed(inputs.prices.read(spark))
+    else:
+        prices = read_table(spark, inputs, "stock_prices")
+    if inputs.dates:
+        prices = bars.filter_date_range(prices, *inputs.dates)
+    return messages.as_price_rows(prices) if bars.has_columns(prices, MESSAGE_ORDER) else prices
 
 
 def stream_prices(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,4 +120,6 @@ def read_bars(spark: SparkSession, source: Source) -> DataFrame:
     A table that records no order of arrival, such as a merged one, must hold each bar once.
     """
     prices = read_prices(spark, source)
-    return latest_bars(prices) if "seq" in prices.columns else finite_prices(keyed(prices))
+    if "seq" in prices.columns:
+        return bars.latest_bars(prices)
+    return bars.finite_prices(bars.keyed(prices))

@@ -58,10 +58,7 @@ class FolderTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
-        paths = [commit.path for commit in self._live_commits(spark)]
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return spark.read.parquet(*paths)
+        return spark.read.parquet(*self._live_paths(spark))
 
     def read_commit(self, spark: SparkSession, label: str) -> DataFrame:
         """The rows that were written under a label."""
@@ -99,6 +96,12 @@ class FolderTable:
                     break
         return live
 
+    def _live_paths(self, spark: SparkSession) -> list[str]:
+        paths = [commit.path for commit in self._live_commits(spark)]
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return paths
+
     def _write(
         self, rows: DataFrame, label: str | None = None, replaces_from: int | None = None
     ) -> str:
@@ -123,7 +126,8 @@ class KeyedTable(FolderTable):
     An upsert writes only its own rows, whatever the size of the table. Readers pick each key's
     winners, and commits are merged whenever there are more than `max_commits`.
 
-    With `precedence`, the row that is greatest in those columns wins, whenever it was written.
+    Keys must not be null. With `precedence`, each upsert holds one row per key, and the row that is
+    greatest in those columns wins, whenever it was written.
     """
 
     key: Sequence[str]
@@ -143,10 +147,7 @@ class KeyedTable(FolderTable):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of every key."""
-        stored = super().read(spark)
-        if len(self._live_commits(spark)) == 1 and not self.precedence:
-            return stored.drop(_COMMIT_COLUMN)
-        return self._winners(stored)
+        return self._resolve(spark, self._live_paths(spark))
 
     def with_current_rows(self, rows: DataFrame) -> DataFrame:
         """The given rows together with the table's current rows of the same keys."""
@@ -156,6 +157,19 @@ class KeyedTable(FolderTable):
         touched = super().read(spark).join(rows.select(*self.key).distinct(), [*self.key], "semi")
         return rows.unionByName(self._winners(touched).select(*rows.columns))
 
+    def _resolve(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The current rows of these commits. Keys that only the oldest holds are not ranked."""
+        *change_paths, base_path = paths
+        base = spark.read.parquet(base_path)
+        if not change_paths:
+            return base.drop(_COMMIT_COLUMN)
+        contested = spark.read.schema(base.schema).parquet(*change_paths)
+        changed = contested.select(*self.key).distinct()
+        if self.precedence:
+            contested = contested.unionByName(base.join(changed, [*self.key], "semi"))
+        untouched = base.join(changed, [*self.key], "anti").drop(_COMMIT_COLUMN)
+        return self._winners(contested).unionByName(untouched)
+
     def _winners(self, stored: DataFrame) -> DataFrame:
         order = [F.desc(name) for name in (*self.precedence, _COMMIT_COLUMN)]
         place = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
@@ -166,7 +180,7 @@ class KeyedTable(FolderTable):
         *change_sizes, base_size = (Folder(spark, commit.path).size() for commit in commits)
         if 2 * sum(change_sizes) < base_size:
             commits = commits[:-1]
-        merged = self._winners(spark.read.parquet(*(commit.path for commit in commits)))
+        merged = self._resolve(spark, [commit.path for commit in commits])
         self._write(merged, replaces_from=commits[-1].replaces_from)
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:

@@ -40,8 +40,8 @@ def validating_writer(
 
     def write(records: DataFrame, label: str) -> None:
         if_rejected = F.when(F.col("reason").isNotNull(), F.col("value"))
-        judged = validate(widened(records), schema).withColumn("value", if_rejected)
-        with cached(judged.drop("topic", "msg_key")) as validated:
+        checked = validate(widened(records), schema).withColumn("value", if_rejected)
+        with cached(checked.drop("topic", "msg_key")) as validated:
             bars = messages.accepted(validated, extra)
             quarantine.append(messages.rejected(validated), label)
             store(bars, label)

@@ -17,6 +17,8 @@ from marketbars.operators.bars import latest_bars
 from marketbars.schemas import INPUT_TABLES
 
 NAN, INF = float("nan"), float("inf")
+# The shortest series that the straight-line model accepts; its results are known by hand.
+CLOSES = [10.0, 11.0, 13.0, 12.0, 14.0, 15.0, 11.0, 16.0, 18.0, 17.0, 13.0, 19.0]
 
 
 def day(number: int) -> date:
@@ -57,6 +59,12 @@ def records(values: Iterable[str | bytes | None], start: int = 0, **changes) ->
     return numbered(({**common, "value": value} for value in encoded), "msg_offset", start)
 
 
+def responses(*bodies, id_column="response_id", start=1, **changes) -> list[dict]:
+    """A vendor's answers with rising ids."""
+    common = {"symbol": "A", "fetched_at": at(), "status": 200, **changes}
+    return numbered(({**common, "body": text} for text in bodies), id_column, start)
+
+
 def arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
     """Rows in the schema of an input table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table])))

@@ -7,9 +7,18 @@ from pytest import approx
 from marketbars.operators import bars, indicators, summary, trends
 from marketbars.plans import prices
 from marketbars.sources.tables import FolderTable
-from tests.helpers import INF, NAN, bars_of, column_of, day, numbered, price, rows_of, series
-
-CLOSES = [10.0, 11.0, 13.0, 12.0, 14.0, 15.0, 11.0, 16.0, 18.0, 17.0, 13.0, 19.0]
+from tests.helpers import (
+    CLOSES,
+    INF,
+    NAN,
+    bars_of,
+    column_of,
+    day,
+    numbered,
+    price,
+    rows_of,
+    series,
+)
 
 
 def test_the_newest_row_wins_whole_and_a_rerun_replaces_the_table(spark, inputs, tmp_path):

@@ -49,6 +49,7 @@ def test_broker_database_and_credentials_come_from_the_caller(tmp_path):
 
 def test_a_job_runs_and_saves_its_result(spark, inputs, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    inputs.add("stock_prices", numbered(series("A", range(9))))
-    cli.main(f"detect_trends --data-dir {inputs.path} --count 1 --save {tmp_path}/result".split())
+    inputs.add("stock_prices", numbered(series("A", range(12)) + series("B", range(12))))
+    chosen = f"--data-dir {inputs.path} --only-symbols A --only-dates {day(0)} {day(9)}"
+    cli.main(f"detect_trends {chosen} --count 1 --save {tmp_path}/result".split())
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("A", day(8), 8, "Up")]

@@ -8,8 +8,7 @@ from pytest import approx
 
 from marketbars.operators import forest, pooled, trees, tuning
 from marketbars.plans import daily_series_sql, dashboard, forests, forests_sql, trends_sql
-from tests.helpers import assert_same, bars_of, day, rows_of, run_sql, series
-from tests.test_bars import CLOSES
+from tests.helpers import CLOSES, assert_same, bars_of, day, rows_of, run_sql, series
 
 LATER_EXAMPLES = f"""
 SELECT *, lead(close) OVER history AS next_close, lag(close, 4) OVER history AS four_back,

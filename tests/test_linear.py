@@ -14,8 +14,7 @@ from marketbars.operators import least_squares, linear, robust, saved_models
 from marketbars.plans import linear as jobs
 from marketbars.plans import linear_sql, prices_sql
 from marketbars.sources.tables import KeyedTable
-from tests.helpers import bars_of, frame, numbered, rows_of, run_sql, series
-from tests.test_bars import CLOSES
+from tests.helpers import CLOSES, bars_of, frame, numbered, rows_of, run_sql, series
 
 MULTI_EXAMPLES = f"""
 SELECT open, high, low, close, volume::DOUBLE, label,

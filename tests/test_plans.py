@@ -10,7 +10,7 @@ from marketbars.registry import all_jobs
 from marketbars.session import shared_folder
 from marketbars.sources.catalog_tables import CatalogTable
 from marketbars.sources.inputs import Inputs
-from tests.helpers import assert_same, run_sql
+from tests.helpers import assert_same, day, run_sql
 
 
 @pytest.fixture
@@ -33,7 +33,9 @@ def test_trends_read_four_columns_and_resolve_repeats_before_the_shuffle(plan_of
     assert steps(plan, "WindowGroupLimit") == 2
 
 
-def test_chosen_symbols_reach_the_scan(plan_of):
+def test_chosen_symbols_and_dates_reach_the_scan(plan_of, sample):
+    plan = plan_of("linear_predict", Inputs(sample, symbols=["A"], dates=(day(0), day(1))))
+    assert "EqualTo(symbol,A)" in plan and "LessThan(date,2024-01-05)" in plan
     assert "In(symbol, [A,B])" in plan_of("latest_n_bars", symbols=["A", "B"])
 
 

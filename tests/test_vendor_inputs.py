@@ -11,7 +11,7 @@ from marketbars.plans import listings as listing_jobs
 from marketbars.sources import daily_series, frames, listings
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.tables import FolderTable, KeyedTable
-from tests.helpers import INF, NAN, at, column_of, day, frame, numbered, price, rows_of
+from tests.helpers import INF, NAN, at, column_of, day, frame, numbered, price, responses, rows_of
 
 ENTRY = {"1. open": "1.0", "2. high": "3.0", "3. low": "0.5", "4. close": "2.0", "5. volume": "7"}
 
@@ -26,11 +26,6 @@ def with_entry(**changes) -> str:
     return body({"2024-01-05": ENTRY, "2024-01-04": present})
 
 
-def responses(*bodies, id_column="response_id", start=1, **changes) -> list[dict]:
-    common = {"symbol": "A", "fetched_at": at(), "status": 200, **changes}
-    return numbered(({**common, "body": text} for text in bodies), id_column, start)
-
-
 def stored(spark, folder, name, *columns):
     return rows_of(FolderTable(f"{folder}/{name}").read(spark), *columns)
 

@@ -26,6 +26,7 @@ _PARAMETER_HELP = {
     "topic": f"the topic to publish to: {_TOPIC_HELP}",
     "schema_file": "the message schema as a JSON file",
     "register_as": "name of the bucketed table in Spark's catalog",
+    "model_dir": "a new folder to save the trained model in",
     "follow": "keep running until stopped",
 }
 

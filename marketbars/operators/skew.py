@@ -29,7 +29,7 @@ def salt_hot_keys(
     """
     shares = _SHARES_PER_TASK * shuffle_width(many.sparkSession)
     counts = many.where(all_present(*key)).groupBy(*key).count()
-    share = F.greatest(counts.agg(F.sum("count")).scalar() / shares, F.lit(_MIN_ROWS_PER_SALT))
+    share = F.greatest(many.agg(F.count("*")).scalar() / shares, F.lit(_MIN_ROWS_PER_SALT))
     salts_needed = F.ceil(F.col("count") / share).cast("int").alias("_salts")
     hot_keys = F.broadcast(counts.select(*key, salts_needed).where("_salts > 1"))
 

@@ -13,6 +13,7 @@ SETTINGS = {
     # Recording the Python call site of every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_TASKS_PER_SPLIT = 8
 
 
 def build_session(
@@ -70,9 +71,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def widened(scanned: DataFrame) -> DataFrame:
-    """Spread rows that are costly to parse over all cores, if the scan would leave most idle.
+    """Spread rows that are costly to parse over more cores, if the scan would leave most idle.
 
-    A large input has enough splits of its own and is not shuffled.
+    A large input has enough splits of its own and is not shuffled. A small one is split only a few
+    ways, so that a large cluster does not turn it into thousands of tiny files.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    splits = scanned.rdd.getNumPartitions()
+    tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * splits)
+    return scanned.repartition(tasks) if 0 < 2 * splits <= tasks else scanned

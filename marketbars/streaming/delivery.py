@@ -41,12 +41,13 @@ class DeliveryLedger:
 
     def update(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of `both_streams`."""
-        requests = batch.where(F.col("request_id").isNotNull()).select(*_REQUEST)
-        rows = batch.where(F.col("request_id").isNull()).select(*_ROW)
-        self._requests.append(requests, label)
-        self._rows.append(rows, label)
-        if self._outcomes.exists(batch.sparkSession):
-            affected, rows = self._logged_near(batch)
+        spark, is_request = batch.sparkSession, F.col("request_id").isNotNull()
+        self._requests.append(batch.where(is_request).select(*_REQUEST), label)
+        self._rows.append(batch.where(~is_request).select(*_ROW), label)
+        requests, rows = (log.read_commit(spark, label) for log in (self._requests, self._rows))
+        if self._outcomes.exists(spark):
+            arrived = requests.select(*_SLOT_KEY).union(rows.select(*_SLOT_KEY))
+            affected, rows = self._logged_near(arrived)
             requests = affected.unionByName(requests.where(F.col("symbol").isNull()))
         self._outcomes.upsert(deliveries(requests, rows), label)
 

@@ -12,6 +12,10 @@ from marketbars.sources.tables import FolderTable
 # Takes a micro-batch and its label, which is the same whenever that batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
 
+# How often a stream that keeps running starts a micro-batch, each of which adds commits.
+INTERVAL_SETTING = "spark.marketbars.streaming.interval"
+DEFAULT_INTERVAL = "30 seconds"
+
 # State that is never evicted must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,13 +52,16 @@ def run_stream(stream: DataFrame, write: BatchWriter, folder: str, follow: bool
         write(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
         has_written = True
 
+    interval = spark.conf.get(INTERVAL_SETTING, DEFAULT_INTERVAL)
+    trigger = {"processingTime": interval} if follow else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")
+        .trigger(**trigger)
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
     with _state_defaults(spark):
-        query = (writer if follow else writer.trigger(availableNow=True)).start()
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

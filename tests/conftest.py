@@ -36,6 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.marketbars.streaming.interval": "1 second",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

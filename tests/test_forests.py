@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pytest import approx
 
 from marketbars.operators import forest, pooled, trees, tuning
@@ -178,6 +179,12 @@ def test_a_classifier_that_saw_one_label_only_is_sure_of_it(spark):
     assert rows_of(chances, "p_up") == [(0.0,), (0.0,)]
 
 
+def test_a_pooled_model_can_be_saved_and_loaded(spark, tmp_path):
+    folder = f"{tmp_path}/model"
+    pooled.same_day_fit(bars_of(spark, *random_walks(2, 20)), tree_count=3, model_dir=folder)
+    assert RandomForestRegressionModel.load(folder).getNumTrees == 3
+
+
 def test_absurd_prices_fail_no_forest(spark):
     given = bars_of(spark, series("A", [1.7e308, 5e-324, 1.0] * 8), *random_walks(1, 24))
     assert ("S0", "ok") in rows_of(forest.forecast(given).toArrow(), "symbol", "status")

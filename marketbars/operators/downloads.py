@@ -5,11 +5,12 @@ It is therefore worked on in blocks of row numbers, and only a summary of each b
 together per download.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators import linear
 from marketbars.operators.bars import Series
+from marketbars.schemas import OHLCV
 from marketbars.session import cut_lineage
 from marketbars.sources import frames
 
@@ -34,29 +35,32 @@ def forecast(rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame
 def _with_neighbours(rows: DataFrame) -> DataFrame:
     """One bar per row and ticker, with the closes on either side and the download's `final` row."""
     blocks, in_block = Series(key=("download_id",), order="block"), _BLOCK.oldest_first()
-    # Wrapped in a struct, a row without cells still differs from no row at all.
-    row = F.struct(frames.close_cells().alias("cells"))
+    as_previous, as_next = _closes_as("prev_close"), _closes_as("target")
     surroundings = rows.groupBy(*_BLOCK.key).agg(
-        F.lag(F.max_by(row, "row_no")).over(blocks.oldest_first()).alias("before"),
-        F.lead(F.min_by(row, "row_no")).over(blocks.oldest_first()).alias("after"),
+        F.lag(F.max_by(as_previous, "row_no")).over(blocks.oldest_first()).alias("before"),
+        F.lead(F.min_by(as_next, "row_no")).over(blocks.oldest_first()).alias("after"),
         F.max(F.max(F.struct("row_no", "date"))).over(blocks.whole()).alias("final"),
     )
     neighbours = {
-        "before": F.coalesce(F.lag(row).over(in_block), "before"),
-        "after": F.coalesce(F.lead(row).over(in_block), "after"),
-    }
-    closes = {
-        "prev_close": frames.close_in(F.col("before.cells")),
-        "target": frames.close_in(F.col("after.cells")),
+        "before": F.coalesce(F.lag(as_previous).over(in_block), "before", F.array()),
+        "after": F.coalesce(F.lead(as_next).over(in_block), "after", F.array()),
     }
+    surrounded = rows.join(surroundings, [*_BLOCK.key]).withColumns(neighbours)
+    cells = F.concat(frames.labelled(F.col("cells")), "before", "after")
+    closes = ("prev_close", "target")
     return (
-        frames.per_ticker(rows.join(surroundings, [*_BLOCK.key]).withColumns(neighbours))
-        .withColumns(closes)
+        frames.per_ticker(surrounded, cells, (*OHLCV, *closes))
         .withColumn("is_pair", linear.is_pair())
         .select(*_TICKER_IN_BLOCK.key, "row_no", "close", *closes, "is_pair", "final")
     )
 
 
+def _closes_as(column: str) -> Column:
+    """A row's closes, labelled for the given column of a neighbouring row."""
+    closes = F.filter("cells", lambda cell: cell["field"] == "Close")
+    return frames.labelled(closes, {"Close": column})
+
+
 def _with_subsets(bars: DataFrame) -> DataFrame:
     """Split each series' pairs in time order, counting within blocks and then across them."""
     blocks, pairs = Series(key=_SERIES_KEY, order="block"), F.count_if("is_pair")

@@ -1,5 +1,7 @@
 """Downloads that came as frames with two-level `(field, ticker)` column labels."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,38 +12,49 @@ from marketbars.schemas import BAR_COLUMNS, BAR_VALUES, STORED_NAMES
 
 def flatten(frames: DataFrame) -> DataFrame:
     """One plain bar per frame row and ticker in that row. There is no shuffle."""
-    bars = per_ticker(frames).withColumn("volume", whole_number(F.col("volume")))
-    return bars.select("download_id", "row_no", *BAR_COLUMNS)
+    bars = per_ticker(frames, labelled(F.col("cells")), BAR_VALUES)
+    whole_shares = bars.withColumn("volume", whole_number(F.col("volume")))
+    return whole_shares.select("download_id", "row_no", *BAR_COLUMNS)
+
+
+def labelled(cells: Column, columns_by_field: Mapping[str, str] = STORED_NAMES) -> Column:
+    """The cells that name a ticker, each with the `column` for its field, if there is one."""
+    columns = F.create_map(*(F.lit(name) for pair in columns_by_field.items() for name in pair))
+    named = F.filter(F.coalesce(cells, F.array()), lambda cell: cell["ticker"].isNotNull())
+    return F.transform(
+        named,
+        lambda cell, place: F.struct(
+            cell["ticker"].alias("ticker"),
+            place.alias("place"),
+            columns[cell["field"]].alias("column"),
+            cell["value"].alias("value"),
+        ),
+    )
 
 
-def per_ticker(frames: DataFrame) -> DataFrame:
-    """Every row once per ticker in it, with that `symbol` and its six values as doubles."""
-    values = {
-        stored: _first_value(F.col("cells"), wire)
-        for wire, stored in STORED_NAMES.items()
-        if stored in BAR_VALUES
-    }
+def per_ticker(frames: DataFrame, cells: Column, columns: Sequence[str]) -> DataFrame:
+    """Every row once per ticker in its `labelled` cells, with its first cell per column."""
+    own = F.col("cells")
+    values = {name: finite(F.get(own, index_of(own["column"], name))["value"]) for name in columns}
     return (
-        frames.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("cells.ticker"))))
-        .withColumn("cells", _own_cells(F.col("cells")))
-        .withColumns(values)
+        frames.withColumn("cells", F.explode(let(F.sort_array(cells), _split_by_ticker)))
+        .withColumns({"symbol": own[0]["ticker"], **values})
         .drop("cells")
     )
 
 
-def close_cells() -> Column:
-    """The cells of a frame row that hold a close."""
-    return F.filter("cells", lambda cell: cell["field"] == "Close")
-
-
-def close_in(cells: Column) -> Column:
-    """The close of the row's `symbol` among the cells of some frame row."""
-    return let(_own_cells(cells), lambda own: _first_value(own, "Close"))
-
+def _split_by_ticker(ordered: Column) -> Column:
+    """Sorted cells as one list per ticker, without searching the whole row for each ticker."""
 
-def _own_cells(cells: Column) -> Column:
-    return F.filter(cells, lambda cell: cell["ticker"] == F.col("symbol"))
+    def start_of_ticker(cell: Column, place: Column) -> Column:
+        return F.when(~cell["ticker"].eqNullSafe(F.get(ordered, place - 1)["ticker"]), place)
 
+    def slices(starts: Column) -> Column:
+        return F.transform(
+            starts,
+            lambda start, number: F.slice(
+                ordered, start + 1, F.coalesce(F.get(starts, number + 1), F.size(ordered)) - start
+            ),
+        )
 
-def _first_value(cells: Column, field: str) -> Column:
-    return finite(F.get(cells, index_of(cells["field"], field))["value"])
+    return let(F.array_compact(F.transform(ordered, start_of_ticker)), slices)

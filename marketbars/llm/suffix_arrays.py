@@ -10,7 +10,8 @@ from marketbars.llm import arrays
 _BITS = 21
 MAX_BYTES = (1 << _BITS) - 1
 _FIRST_DEPTH = 5
-_SEARCHES_AT_ONCE = 1 << 14
+_SEARCHES_AT_ONCE = 1 << 11
+_SEARCH_STRIDES = (64, 8, 1)
 
 
 def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
@@ -91,6 +92,28 @@ def search(
     return places
 
 
+def locate(
+    data: bytes, order: np.ndarray, other: bytes, starts: np.ndarray, depth: int
+) -> np.ndarray:
+    """For each of the rising starts, an offset in `data` of its `depth` bytes of `other`, or -1.
+
+    If two overlapping strings are found at the same distance from each other, all strings between
+    them lie between those two places. A long match thus needs few searches.
+    """
+    found, is_open = np.full(len(starts), -1), np.ones(len(starts), bool)
+    for stride in _SEARCH_STRIDES:
+        picked = np.flatnonzero(is_open[::stride]) * stride
+        places = search(data, order, other, starts[picked], depth)
+        found[picked], is_open[picked] = np.where(places >= 0, order[places], -1), False
+
+        spans = np.diff(starts[::stride])
+        in_step = (found[::stride][:-1] >= 0) & (np.diff(found[::stride]) == spans)
+        between = np.flatnonzero(np.repeat(in_step & (spans <= depth), stride))
+        firsts = between - between % stride
+        found[between], is_open[between] = found[firsts] + starts[between] - starts[firsts], False
+    return found
+
+
 def _strings(data: bytes, depth: int) -> np.ndarray:
     """The string of `depth` bytes at every offset, as a view of a single copy."""
     return np.ndarray(len(data), f"S{depth}", data + bytes(depth), strides=(1,))

@@ -1,8 +1,9 @@
 """Exact removal of long repeated byte strings, with a suffix array for each shard of the corpus.
 
-A *window* is a string of the least length that counts as a repeat. Texts are packed into shards of
-a megabyte. Within a shard, equal windows are neighbours in the suffix array, with a long common
-prefix. Shards are merged by binary search: windows of one are looked up in another's array.
+A *window* is a string of the least length that counts as a repeat. Texts are packed into shards
+whose arrays fit in a processor's cache. Within a shard, equal windows are neighbours in the suffix
+array, with a long common prefix. Shards are merged by binary search: windows of one are looked up
+in another's array.
 
 Searching every shard in every other would be quadratic, so each window is sent to one shard only.
 Its *anchor* is the least hash among its substrings of a fixed length, which equal windows share.
@@ -37,7 +38,7 @@ _CUT = "n_removed long, spans array<struct<start: long, end: long>>, kept_bytes
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 20
+    docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 18
 ) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
 
@@ -66,7 +67,7 @@ def remove_repeated_bytes(
     return with_fields(noted, result).drop(spans)
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
     """The row keys of documents with repeats, and `spans` of bytes, which may overlap."""
     if not 2 <= length <= shard_bytes // 2 or shard_bytes > suffix_arrays.MAX_BYTES:
         raise ValueError("A shard must be under 2 MiB and hold two windows of two bytes or more")
@@ -206,17 +207,17 @@ def _match(shard: pa.Table, sent: pa.Table, length: int) -> Columns:
     """Find the repeats within a shard, and between it and the passages sent to it."""
     own, guests = _Passages.of_shard(shard, length), _Passages.of_rows(sent, length)
     order = suffix_arrays.sort_suffixes(own.data, length)
-    string_at = np.cumsum(suffix_arrays.common_prefixes(own.data, order, length) < length)
-    is_window = own.fits[order]
-    occurrences = np.bincount(string_at[is_window], minlength=string_at[-1] + 1)
+    # Equal strings are neighbours in the array. Number them, and note each offset's string.
+    string_at = np.empty(len(order), np.int32)
+    string_at[order] = np.cumsum(suffix_arrays.common_prefixes(own.data, order, length) < length)
+    occurrences = np.bincount(string_at[own.fits], minlength=len(order) + 1)
 
     starts = np.flatnonzero(guests.fits)
-    places = suffix_arrays.search(own.data, order, guests.data, starts, length)
-    is_found = (places >= 0) & (occurrences[string_at[places]] > 0)
-    occurrences[string_at[places[is_found]]] += 1
+    offsets = suffix_arrays.locate(own.data, order, guests.data, starts, length)
+    is_found = (offsets >= 0) & (occurrences[string_at[offsets]] > 0)
+    occurrences[string_at[offsets[is_found]]] += 1
 
-    repeated, found = np.zeros_like(own.fits), np.zeros_like(guests.fits)
-    repeated[order[is_window & (occurrences[string_at] > 1)]] = True
+    repeated, found = own.fits & (occurrences > 1)[string_at], np.zeros_like(guests.fits)
     found[starts[is_found]] = True
     rows = chain(
         own.rows(*arrays.true_runs(repeated), with_text=False),

@@ -34,6 +34,8 @@ def test_order_prefixes_and_search_equal_brute_force(data, other, depth):
     wanted = [head(other, start) for start in range(len(other))]
     places = suffix_arrays.search(data, order, other, np.arange(len(other)), depth)
     assert list(places) == [heads.index(own) if own in heads else -1 for own in wanted]
+    offsets = suffix_arrays.locate(data, order, other, np.arange(len(other)), depth)
+    assert [n >= 0 and head(data, n) for n in offsets] == [own in heads and own for own in wanted]
 
 
 def brute_force(rows, length):

@@ -11,7 +11,7 @@ pairs, in different tasks. Tasks give a spanning forest of the links they find,
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from marketbars.session import shuffle_width
 
 _SEED = 42
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little")
-_SHINGLES_AT_ONCE = 1 << 18
+_SHINGLES_AT_ONCE = 1 << 12
 
 
 def near_duplicate_groups(
@@ -87,7 +87,8 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
     hashes, digest = np.empty(len(firsts), "<u8"), xxhash.xxh64_intdigest
     for start in range(0, len(firsts), _SHINGLES_AT_ONCE):
         part = slice(start, start + _SHINGLES_AT_ONCE)
-        hashes[part] = [digest(own, _SEED) for own in words.windows(firsts[part], lengths[part])]
+        windows = words.windows(firsts[part], lengths[part])
+        hashes[part] = np.fromiter(map(digest, windows, repeat(_SEED)), np.uint64, len(windows))
 
     # Counting byte values per text takes 8 passes over the hashes, where counting bits takes 64.
     rows = np.repeat(np.arange(len(texts)) * 256, shingles)

@@ -5,6 +5,8 @@ string "NaN" for a number and the number 5 for a string. `parse_object` mends th
 others matter, fields are read as variants, which are slower but keep the type that was written.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
@@ -16,7 +18,6 @@ QUOTED_TEXT = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _NEXT_BARE_TOKEN = rf"""\G((?:{QUOTED_TEXT}|[\s{{}}\[\],:]++)*+)([^\s"'{{}}\[\],:]++)"""
 # A failing parse is slow, so text whose first entry is plainly no JSON never gets there.
 _OBJECT_START = rf"""\A\s*+\{{\s*+(?:\}}|{QUOTED_TEXT}\s*+:\s*+(?!\w++\())"""
-_END_MARK = "_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -36,15 +37,17 @@ def parse_object(text: Column, schema: StructType | MapType, strict: bool = Fals
     It is null too if a field does not fit the schema. Single quotes and the token NaN are allowed
     unless `strict` is set.
     """
-    # The end mark comes second in the list only if the text is exactly one value.
-    framed = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    # The end mark comes second in the list only if the text is exactly one value. It is drawn at
+    # random, so that no sender can supply it.
+    end_mark = f"_{secrets.token_hex(8)}"
+    framed = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{end_mark}":""}}]}}'))
     if isinstance(schema, StructType):
-        schema = StructType([*schema, StructField(_END_MARK, StringType())])
+        schema = StructType([*schema, StructField(end_mark, StringType())])
     frame = StructType().add("list", ArrayType(schema)).add("error", "string")
     options = {"columnNameOfCorruptRecord": "error", **(_STRICT if strict else {})}
 
     def sole_value(found: Column) -> Column:
-        is_whole = found["error"].isNull() & F.get(found["list"], 1)[_END_MARK].isNotNull()
+        is_whole = found["error"].isNull() & F.get(found["list"], 1)[end_mark].isNotNull()
         return F.when(is_whole, found["list"][0])
 
     return F.when(text.rlike(_OBJECT_START), let(F.from_json(framed, frame, options), sole_value))

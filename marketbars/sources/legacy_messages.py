@@ -1,7 +1,8 @@
 """Bars that the old producer sent as the text of a Python dict.
 
 Such a message reads `{'Date': Timestamp('2024-01-02 00:00:00'), 'Close': nan, ...}`, at times with
-keys like `('Close', 'ABC')`. One pattern picks out its entries; the text is never run as code.
+keys like `('Close', 'ABC')`. It is cut into tokens and never run as code. Brackets are counted, so
+that an unknown field is skipped whatever its key is and however deeply it nests.
 """
 
 import codecs
@@ -9,26 +10,18 @@ import codecs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.columns import evaluated_once, index_of
+from marketbars.functions.columns import evaluated_once, let
 from marketbars.functions.dates import leading_date
 from marketbars.functions.json_text import QUOTED_TEXT, utf8_text
 from marketbars.functions.numbers import parse_decimal, parse_integer, whole_number
 from marketbars.schemas import PRICES, STORED_NAMES
 
-_MAX_NESTING = 8
-_PLAIN = r"""[^'"()\[\]{},]++"""
-
-
-def _bracketed(depth: int) -> str:
-    """A pattern for text in brackets, such as a call's arguments, nested up to `depth` deep."""
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf"[(\[{{](?:{_PLAIN}|,|{QUOTED_TEXT}{inner})*+[)\]}}]"
-
-
-# Each entry must start where the last one ended, so text inside a value never passes for a key.
-_KEY = rf"\(?({QUOTED_TEXT})(?:\s*+,\s*+{QUOTED_TEXT})*+\)?"
-_VALUE = rf"((?:{_PLAIN}|{QUOTED_TEXT}|{_bracketed(_MAX_NESTING)})++)"
-_ENTRY = rf"\G[{{,]\s*+(?:{_KEY}|[^'\":]++)\s*+:\s*+{_VALUE}"
+_PLAIN = r"""[^'"\\()\[\]{},]++|\\."""
+# A token is a bracket, a comma, or the text between them. A pair of round brackets that holds no
+# others counts as text, which makes an ordinary entry a single token.
+_TEXT = rf"""(?:{_PLAIN}|{QUOTED_TEXT}|['"]|\((?:{_PLAIN}|{QUOTED_TEXT}|,)*+\))++"""
+_TOKEN = rf"(?s){_TEXT}|."
+_KEY = rf"\A\s*+\(?({QUOTED_TEXT})(?:\s*+,\s*+{QUOTED_TEXT})*+\)?\s*+:\s*+"
 
 # A string literal is made of plain text and of escapes, by a valid code point or by letter.
 _HEX = "[0-9a-fA-F]"
@@ -47,14 +40,13 @@ def recover(records: DataFrame) -> DataFrame:
     The reason is `no_symbol`, `bad_date` or null. A date is taken as written, whatever its zone.
     """
     text = utf8_text(F.col("value"))
-    keys, values = (F.reverse(F.regexp_extract_all(text, F.lit(_ENTRY), part)) for part in (1, 2))
-    names = F.transform(keys, _without_quotes)
-    entries = F.struct(names.alias("names"), values.alias("values"))
+    values = let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _known_values)
+    by_name = {name: F.col("_values")[place] for place, name in enumerate(STORED_NAMES.values())}
     written = (
         records.where(is_dict_text(text))
-        .withColumn("_entries", evaluated_once(entries))
-        .withColumns({stored: _last_value(wire) for wire, stored in STORED_NAMES.items()})
-        .drop("_entries")
+        .withColumn("_values", evaluated_once(values))
+        .withColumns(by_name)
+        .drop("_values")
     )
     bar = {name: parse_decimal(F.col(name)) for name in PRICES}
     bar["volume"] = _whole_number(F.col("volume"))
@@ -64,8 +56,36 @@ def recover(records: DataFrame) -> DataFrame:
     return written.withColumns(bar).withColumn("reason", reason)
 
 
-def _last_value(name: str) -> Column:
-    return F.trim(F.get("_entries.values", index_of(F.col("_entries.names"), name)))
+def _known_values(tokens: Column) -> Column:
+    """The text of each known field's last value, in the order of `STORED_NAMES`."""
+
+    def state(depth: Column, place: Column, start: Column, values: Column) -> Column:
+        named = {"depth": depth, "place": place, "start": start, "values": values}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
+
+    def step(before: Column, token: Column) -> Column:
+        depth, place, start, values = (before[n] for n in ("depth", "place", "start", "values"))
+        ends_entry = (depth == 1) & token.isin(",", "}")
+        entry = F.array_join(F.slice(tokens, start, place - start), "")
+        return state(
+            depth + token.isin(*"([{").cast("int") - token.isin(*")]}").cast("int"),
+            place + 1,
+            F.when(ends_entry, place + 1).otherwise(start),
+            F.when(ends_entry, _with_entry(values, entry)).otherwise(values),
+        )
+
+    no_values = F.array_repeat(F.lit(None).cast("string"), len(STORED_NAMES))
+    return F.aggregate(tokens, state(F.lit(0), F.lit(1), F.lit(2), no_values), step)["values"]
+
+
+def _with_entry(values: Column, entry: Column) -> Column:
+    """The values with that of one `key: value` entry put in its place, if its field is known."""
+    field = _without_quotes(F.regexp_extract(entry, _KEY, 1))
+    value = F.trim(F.regexp_extract(entry, f"(?s){_KEY}(.*)", 2))
+    return let(
+        F.array_position(F.lit(list(STORED_NAMES)), field) - 1,
+        lambda own: F.transform(values, lambda old, at: F.when(at == own, value).otherwise(old)),
+    )
 
 
 def _whole_number(literal: Column) -> Column:

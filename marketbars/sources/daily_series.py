@@ -41,14 +41,17 @@ def validate(responses: DataFrame) -> DataFrame:
     )
     document = F.col("_document")
     note = F.coalesce(document[NOTE_KEY], F.lit(DEFAULT_NOTE))
-    typed_days = F.transform(_last_entries(document[SERIES_KEY]), _typed_day)
+    reduced = F.when(answered & document.isNull(), _without_superseded(body))
+    series = F.coalesce(document[SERIES_KEY], _parse(F.col("_reduced"), _DAY)[SERIES_KEY])
+    typed_days = F.transform(let(series, _last_entries), _typed_day)
     return (
-        responses.withColumn("_document", evaluated_once(F.when(answered, _parse(_DAY))))
+        responses.withColumn("_document", evaluated_once(F.when(answered, _parse(body, _DAY))))
+        .withColumn("_reduced", evaluated_once(reduced))
         .withColumn("days", evaluated_once(typed_days))
         .withColumn("reason", reason)
         .withColumn("note", F.when(F.col("reason") == "no_series", note))
         .withColumn("body", F.when(F.col("reason").isNotNull(), body))
-        .drop("_document")
+        .drop("_document", "_reduced")
     )
 
 
@@ -78,15 +81,31 @@ def to_bars(validated: DataFrame) -> DataFrame:
     return days.select("response_id", "symbol", "date", *OHLCV, "fetched_at")
 
 
-def _parse(day: StructType) -> Column:
+def _parse(body: Column, day: StructType) -> Column:
     schema = StructType().add(SERIES_KEY, MapType(StringType(), day)).add(NOTE_KEY, "string")
-    return parse_object(F.col("body"), schema, strict=True)
+    return parse_object(body, schema, strict=True)
+
+
+def _without_superseded(body: Column) -> Column:
+    """A body with only the last series and each date's last entry.
+
+    The typed parse fails on a value that is no object, even one that a repeated key replaces. Here
+    values are read as text. Strings first lose their quotes, so that none can pass for an object.
+    """
+    plain = F.regexp_replace(body, r'\\[\\"]|\\u0022', "?")
+    series = parse_object(plain, StructType().add(SERIES_KEY, "string"), strict=True)[SERIES_KEY]
+    days = F.from_json(series, MapType(StringType(), StringType()), {"allowSingleQuotes": "false"})
+    entries = F.transform(
+        let(days, _last_entries), lambda day: F.format_string('"%s":%s', day["key"], day["value"])
+    )
+    return F.concat(F.lit(f'{{"{SERIES_KEY}":{{'), F.array_join(entries, ","), F.lit("}}"))
 
 
 def _has_unquoted_value() -> Column:
     """Whether some day's field is no string. Only a body that looks suspect is parsed again."""
-    days = F.map_values(_parse(variant_fields(*_FIELD_KEYS))[SERIES_KEY])
-    return F.col("body").rlike(_PERHAPS_UNQUOTED) & F.exists(
+    body = F.coalesce("_reduced", "body")
+    days = let(_parse(body, variant_fields(*_FIELD_KEYS))[SERIES_KEY], _last_entries)["value"]
+    return body.rlike(_PERHAPS_UNQUOTED) & F.exists(
         days, lambda day: any_of(is_given(day[key]) & ~is_text(day[key]) for key in _FIELD_KEYS)
     )
 

@@ -81,8 +81,7 @@ def _cells(shapes: DataFrame, min_correlation: float, cell_size: int | None) ->
     """Every shape once per tree, with the `cell` that it falls into there."""
     total, length = shapes.agg(F.count("*"), F.max(F.size("profile"))).first()
     cell_size = cell_size or int(np.clip(8 * math.sqrt(total), *_CELL_SIZES))
-    if total <= cell_size:
-        return shapes.withColumn("cell", F.lit(0).cast("bigint"))
+    centre = mean_vector(F.col("profile"), length or 1)
     trees = F.sequence(F.lit(1), F.lit(_trees_needed(total / cell_size, min_correlation)))
     unsettled = shapes.withColumn("tree", F.explode(trees)).withColumn("cell", F.xxhash64("tree"))
     settled = []
@@ -90,7 +89,7 @@ def _cells(shapes: DataFrame, min_correlation: float, cell_size: int | None) ->
         planes = F.ceil(F.log2(2 * F.count("*") / cell_size))
         crowded = cut_lineage(
             unsettled.groupBy("cell")
-            .agg(planes.alias("planes"), mean_vector(F.col("profile"), length).alias("centre"))
+            .agg(planes.alias("planes"), centre.alias("centre"))
             .where(F.col("planes") > 1)
         )
         if crowded.isEmpty():
@@ -107,8 +106,8 @@ def _cells(shapes: DataFrame, min_correlation: float, cell_size: int | None) ->
 def _trees_needed(cells: float, min_correlation: float) -> int:
     """Enough trees that two barely correlated profiles are unlikely to be parted in all."""
     same_side = 1 - math.acos(min(min_correlation, 0.99)) / math.pi
-    same_cell = same_side ** math.ceil(math.log2(2 * cells))
-    return math.ceil(math.log(_MISS_CHANCE) / math.log1p(-same_cell))
+    parted = 1 - same_side ** math.ceil(math.log2(2 * cells)) if cells > 1 else 0
+    return math.ceil(math.log(_MISS_CHANCE) / math.log(max(parted, _MISS_CHANCE)))
 
 
 def _sides(depth: int) -> Column:

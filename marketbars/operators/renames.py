@@ -3,8 +3,12 @@
 Two symbols are linked if enough of their bars have the same *print*: date, prices and volume. A
 print may be shared by a great many symbols, so its holders are never paired up with each other.
 They are compared with a few *pivots* among them, and a print is done with as soon as its other
-holders all belong to one group. Any number of copies of a history thus takes a single pass. Prints
-that stay open get further passes with more pivots, so the result is exact.
+holders all belong to one group. Any number of copies of a history thus takes a single pass. A
+second one with more pivots settles the prints that few symbols hold.
+
+The holders of a print that is still open are then split by each further print that they hold, into
+pairs of prints, then triples, and so on. Linked symbols stay together under their first common
+prints, so the result is exact. Whoever holds the same five prints is linked, which ends the passes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,8 +24,7 @@ from marketbars.session import cut_lineage
 MIN_SHARED_DAYS = 5
 
 _PRINT = ("date", *OHLCV)
-# Up to a rank of 1,000, Spark picks a group's first rows within each task before the shuffle.
-_MAX_PIVOTS = 512
+_PIVOTS = 16
 
 
 def symbol_groups(bars: DataFrame, min_shared_days: int = MIN_SHARED_DAYS) -> DataFrame:
@@ -44,17 +47,37 @@ def _roots(histories: DataFrame, min_shared_days: int, most: int) -> DataFrame:
     # Whoever shares n prints with a symbol shares one that is not among its n - 1 commonest.
     telling = F.slice("prints", 1, F.size("prints") - (min_shared_days - 1))
     holders = histories.select(
-        "symbol", F.explode(telling).alias("print"), F.col("symbol").alias("root")
+        "symbol", F.posexplode(telling).alias("place", "print"), F.col("symbol").alias("root")
     )
-    roots, pivots = None, 1
-    while True:
-        facing = cut_lineage(_facing_pivots(holders, pivots, most))
-        links = _confirmed_links(facing, histories, min_shared_days, most)
-        roots = components.roots(links if roots is None else links.union(roots))
+    roots = None
+    for passes in range(min_shared_days + 1):
+        if passes > 1:
+            holders = _with_further_print(holders, histories, min_shared_days - passes)
+        facing = cut_lineage(_facing_pivots(holders, _PIVOTS if passes else 1, most))
+        merged = components.roots(_confirmed_links(facing, histories, min_shared_days, most))
+        roots = merged if roots is None else cut_lineage(_after_merging(roots, merged, most))
         holders = cut_lineage(_still_open(facing, roots, most))
         if holders.isEmpty():
-            return roots
-        pivots = min(8 * pivots, _MAX_PIVOTS)
+            break
+    return roots
+
+
+def _with_further_print(holders: DataFrame, histories: DataFrame, to_spare: int) -> DataFrame:
+    """Each holder once for each of its later prints that has `to_spare` more after it."""
+    first, last = F.col("place") + 1, F.size("prints") - 1 - to_spare
+    return (
+        holders.join(histories, "symbol")
+        .withColumn("place", F.explode(F.sequence(first, last)))
+        .withColumn("print", F.concat_ws(", ", "print", F.get("prints", F.col("place"))))
+        .drop("prints")
+    )
+
+
+def _after_merging(roots: DataFrame, merged: DataFrame, most: int) -> DataFrame:
+    """The roots of all symbols, once the groups of some roots have been `merged` into others."""
+    onward = merged.toDF("root", "new_root")
+    moved = salted_join(roots, onward, ["root"], ["node"], "left", most)
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged)
 
 
 def _shared_prints(bars: DataFrame) -> DataFrame:
@@ -90,11 +113,10 @@ def _facing_pivots(holders: DataFrame, count: int, most: int) -> DataFrame:
 def _confirmed_links(
     facing: DataFrame, histories: DataFrame, min_shared_days: int, most: int
 ) -> DataFrame:
-    """The holders and pivots of different groups that do share enough prints."""
+    """The roots of the holders and pivots of different groups that do share enough prints."""
     candidates = (
         facing.select("symbol", "root", F.inline("pivots").alias("pivot", "pivot_root"))
         .where((F.col("pivot") < F.col("symbol")) & (F.col("pivot_root") != F.col("root")))
-        .select("symbol", "pivot")
         .distinct()
         .join(histories, "symbol")
     )
@@ -102,14 +124,14 @@ def _confirmed_links(
     return (
         salted_join(candidates, of_pivots, ["pivot"], ["symbol"], largest_key=most)
         .where(F.size(F.array_intersect("prints", "pivot_prints")) >= min_shared_days)
-        .select("symbol", "pivot")
+        .select("root", "pivot_root")
     )
 
 
 def _still_open(facing: DataFrame, roots: DataFrame, most: int) -> DataFrame:
     """The holders that were no pivot, of the prints where they belong to several groups."""
     waiting = facing.where(F.col("symbol") > F.array_max("pivots.symbol"))
-    holders = _with_root(waiting.select("symbol", "print"), roots)
+    holders = _with_root(waiting.select("symbol", "place", "print"), roots)
     prints = holders.groupBy("print").agg((~is_constant(F.col("root"))).alias("is_open"))
     return salted_join(holders, prints.where("is_open"), ["print"], ["symbol"], "semi", most)
 

@@ -1,6 +1,7 @@
 """Sketches, clusters, neighbours and renames, against brute force."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ def profile_frame(spark, vectors: np.ndarray):
     return symbols, spark.createDataFrame(pa.table(columns))
 
 
-@pytest.fixture(scope="module")
 def sample_profiles(sample):
     returns = run_sql(RETURNS, sample).to_pandas()
     table = returns.pivot(index="symbol", columns="date", values="daily_return").iloc[:, -30:]
@@ -50,8 +50,10 @@ def check_neighbours(found: list[tuple], symbols: list[str], profiles: np.ndarra
     return len(true & {row[:2] for row in found}) / len(true)
 
 
-def test_similar_symbols_on_the_sample(spark, sample, sample_profiles):
-    assert check_neighbours(rows_of(market.similar_symbols(spark, sample)), *sample_profiles) >= 0.8
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_similar_symbols_on_the_samples(spark, data_dir, size):
+    found = rows_of(market.similar_symbols(spark, str(data_dir / size)))
+    assert check_neighbours(found, *sample_profiles(str(data_dir / size))) >= 0.9
 
 
 def test_neighbours_are_found_among_copies_and_in_a_tight_crowd(spark):
@@ -64,8 +66,8 @@ def test_neighbours_are_found_among_copies_and_in_a_tight_crowd(spark):
     assert check_neighbours(rows_of(neighbours.nearest(rows)), symbols, profiles) >= 0.95
 
 
-def test_clusters_report_the_distance_to_their_true_means(spark, sample, sample_profiles):
-    symbols, profiles = sample_profiles
+def test_clusters_report_the_distance_to_their_true_means(spark, sample):
+    symbols, profiles = sample_profiles(sample)
     found = rows_of(market.symbol_clusters(spark, sample), "symbol", "cluster_id", "distance")
     assert [row[0] for row in found] == symbols
     own = np.array([row[1] for row in found])
@@ -103,6 +105,21 @@ def test_renames_are_exact_where_many_symbols_share_some_bars(spark, inputs):
     assert_same(market.renamed_symbol_groups(spark, inputs.path), expected)
 
 
+def test_thousands_of_unlinked_symbols_with_common_bars_take_few_passes(spark, inputs, monkeypatch):
+    # Two of these parabolas agree on two of their six days at most, yet 169 share each bar.
+    def closes(a, b, c):
+        return [10.0 + (a * x * x + b * x + c) % 13 for x in range(6)]
+
+    curves = product(range(13), repeat=3)
+    rows = [row for n, curve in enumerate(curves) for row in series(f"S{n:04d}", closes(*curve))]
+    inputs.add("stock_prices", numbered(rows + series("TWIN", [*closes(12, 12, 12)[:5], 1.0, 1.0])))
+    passes, roots = [], components.roots
+    monkeypatch.setattr(components, "roots", lambda links: passes.append(1) or roots(links))
+    groups = rows_of(market.renamed_symbol_groups(spark, inputs.path))
+    assert [row for row in groups if row[2] > 1] == [("S2196", "TWIN", 2), ("TWIN", "TWIN", 2)]
+    assert len(groups) == 2198 and len(passes) <= 3
+
+
 @pytest.mark.parametrize("extra_symbols", [0, 200])
 def test_correlation_with_a_short_or_long_watchlist(spark, inputs, extra_symbols):
     closes = np.random.default_rng(0).uniform(5, 9, (2, 12))

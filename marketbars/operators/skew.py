@@ -25,21 +25,28 @@ def salt_hot_keys(
     are copied to every salt. All other keys keep a single salt.
 
     There are fewer hot keys than shares, whatever the size of the data. That bounds both their
-    broadcast and the number of copies.
+    broadcast and the number of copies. They are found at once, so both sides use the same list.
     """
     shares = _SHARES_PER_TASK * shuffle_width(many.sparkSession)
     counts = many.where(all_present(*key)).groupBy(*key).count()
     share = F.greatest(many.agg(F.count("*")).scalar() / shares, F.lit(_MIN_ROWS_PER_SALT))
     salts_needed = F.ceil(F.col("count") / share).cast("int").alias("_salts")
-    hot_keys = F.broadcast(counts.select(*key, salts_needed).where("_salts > 1"))
+    hot = counts.select(*key, salts_needed).where("_salts > 1")
+    hot_keys = hot.toArrow()
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        if not len(hot_keys):
+            return rows.withColumn("_salts", F.lit(1))
+        listed = rows.sparkSession.createDataFrame(hot_keys, hot.schema)
+        return rows.join(F.broadcast(listed), [*key], "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     own_salt = F.pmod(F.hash(*spread_by), F.when(all_present(*key), salts).otherwise(shares))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        many.join(hot_keys, [*key], "left").withColumn(SALT, own_salt).drop("_salts"),
-        few.join(hot_keys, [*key], "left").withColumn(SALT, every_salt).drop("_salts"),
+        with_salts(many).withColumn(SALT, own_salt).drop("_salts"),
+        with_salts(few).withColumn(SALT, every_salt).drop("_salts"),
     )
 
 

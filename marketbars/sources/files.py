@@ -1,10 +1,12 @@
 """Folders on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 _OWNER_MARK = "_owner."
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 class Folder:
@@ -16,22 +18,33 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path.getFileSystem(settings)
 
-    def finished_outputs(self, pattern: str) -> Iterator[str]:
-        """Names of the matching subfolders that hold a success marker, in descending order."""
-        matches = self._files.globStatus(self._path_type(self._path, pattern))
-        for match in reversed(matches or []):
-            path = match.getPath()
-            if self._files.exists(self._path_type(path, "_SUCCESS")):
-                yield path.getName()
+    def names(self, pattern: str) -> list[str]:
+        """The matching paths below the folder, relative to it."""
+        matches = self._files.globStatus(self._path_type(self._path, pattern)) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def exists(self) -> bool:
-        """Whether there is anything at this path."""
-        return self._files.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        """Whether there is anything at this path, or at a name below it."""
+        return self._files.exists(self._path_type(self._path, name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path_type(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small new file appear all at once."""
+        draft = self._path_type(self._path, f"{name}.{uuid4().hex}.draft")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if self.exists(name) or not self._files.rename(draft, self._path_type(self._path, name)):
+            raise FileExistsError(f"Another writer has made {self._path}/{name}")
 
     def claim(self, owner: str) -> None:
         """Mark the folder as the owner's, refusing one that is already another's."""
-        for mark in self._files.globStatus(self._path_type(self._path, f"{_OWNER_MARK}*")) or []:
-            other = mark.getPath().getName().removeprefix(_OWNER_MARK)
+        for mark in self.names(f"{_OWNER_MARK}*"):
+            other = mark.removeprefix(_OWNER_MARK)
             if other != owner:
                 raise ValueError(f"{self._path} holds the state of {other}, not of {owner}")
         self._files.createNewFile(self._path_type(self._path, _OWNER_MARK + owner))
@@ -44,9 +57,15 @@ class Folder:
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder of them as they arrive."""
+    """Stream a Parquet file, or a folder of them as they arrive.
+
+    By default a backlog is worked off in micro-batches of about one split for each core.
+    """
     # Without the recursive lookup, a file stream refuses a path that is a single file.
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     return reader.parquet(path)

@@ -20,23 +20,33 @@ class JdbcTable:
     """A database table, reached through Spark's JDBC source.
 
     `options` are passed on unchanged, such as `user` and `password`. `numPartitions` is the number
-    of connections for reading and the most for writing.
+    of connections for reading and the most for writing. A reader that resolves repeated rows
+    itself should set `keep_repeats`, which spares it a shuffle of all columns.
     """
 
     url: str = field(repr=False)
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    keep_repeats: bool = False
+    _untried: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows; the first append creates the table.
 
         A labelled batch comes from a stream and may have been stored before, wholly or in part.
-        Only those of its messages are added that the table lacks.
+        Only those of its messages are added that the table lacks. Once a batch has been wholly new,
+        those that follow it without a failure in between are new too, and are not looked up.
         """
-        if label:
+        is_new = not label or label in self._untried
+        self._untried.discard(label)
+        if not is_new:
             self._write(rows.limit(0))
-            rows = rows.join(self._stored_ids(rows), [*MESSAGE_ID], "anti").select(*rows.columns)
-        self._write(rows)
+            stored = self._stored_ids(rows)
+            is_new = stored.isEmpty()
+        self._write(rows if is_new else rows.join(stored, [*MESSAGE_ID], "anti")[rows.columns])
+        stream, _, batch = (label or "").rpartition("-")
+        if is_new and batch.isdigit():
+            self._untried.add(f"{stream}-{int(batch) + 1}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, read in parallel. Filters and column choices reach the database.
@@ -44,7 +54,8 @@ class JdbcTable:
         A task that commits and is then lost runs again, so stored messages are read once each.
         """
         rows = self._scan(spark, **self._split_options(spark))
-        return rows.distinct() if set(MESSAGE_ID) <= set(rows.columns) else rows
+        holds_messages = set(MESSAGE_ID) <= set(rows.columns)
+        return rows.distinct() if holds_messages and not self.keep_repeats else rows
 
     def _stored_ids(self, batch: DataFrame) -> DataFrame:
         """The stored message ids within the batch's offsets, found by a few range conditions."""

@@ -4,7 +4,6 @@ The decoders take topic records, from a batch or a stream alike.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from marketbars.schemas import (
     load_message_schema,
 )
 from marketbars.sources.legacy_messages import is_dict_text, recover
-from marketbars.sources.topics import Topic, header, make_headers
+from marketbars.sources.topics import Topic, make_headers
 
 _MAX_PARTITIONS = 2**20
 # What a string field holds when Spark was given a fraction or NaN, and when given any non-string.
@@ -46,9 +45,7 @@ def publish(
     bars: DataFrame, topic: Topic, headers: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Send one message per bar, and return those records as the topic now holds them."""
-    publication = uuid4().hex
-    topic.publish(encode(bars, {"publication": F.lit(publication), **(headers or {})}))
-    return topic.read(bars.sparkSession).where(header("publication") == publication)
+    return topic.publish(encode(bars, headers))
 
 
 def with_bars(published: DataFrame) -> DataFrame:
@@ -126,7 +123,8 @@ def accepted(validated: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
 def as_price_rows(bars: DataFrame) -> DataFrame:
     """Give accepted messages the `seq` and `sent_at` of price rows.
 
-    `seq` follows the offsets, which is the order of arrival wherever messages are keyed by symbol.
+    `seq` identifies a message and rises within its partition. It says nothing across partitions,
+    so the rows keep `MESSAGE_ORDER`, which decides which of them is newest.
     """
     seq = F.col("msg_offset") * _MAX_PARTITIONS + F.col("msg_partition")
     return bars.withColumns({"seq": seq, "sent_at": F.col("msg_time")})

@@ -1,23 +1,28 @@
 """Parquet tables that jobs can write again and again without losing or doubling rows.
 
-Every write goes to a new numbered subfolder, a *commit*, which counts once Spark has put its
-success marker there. A write that dies half way is never read, a reader is never disturbed by a
-writer, and nothing is deleted or overwritten. A table has one writer at a time.
+Every write goes to a new subfolder, a *commit*, which counts once a small manifest of its number
+names it. A write that dies half way is never read, a reader is never disturbed by a writer, and
+nothing is deleted or overwritten. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
+from bisect import bisect
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.sources.files import Folder
 
 _LABEL = re.compile(r"[\w-]+")
-_COMMIT_COLUMN = "_commit"
+_MANIFEST = "_manifests/{}.json"
+_COMMITS_PER_MANIFEST = 100
+_HIDDEN = _COMMIT_COLUMN, _PART_COLUMN = "_commit", "_part"
+_PARTS = 4096
 
 
 class Readable(Protocol):
@@ -37,7 +42,7 @@ class Table(Readable, Protocol):
 class _Commit(NamedTuple):
     number: int
     replaces_from: int
-    path: str
+    name: str
 
 
 @dataclass(frozen=True)
@@ -62,42 +67,41 @@ class FolderTable:
 
     def read_commit(self, spark: SparkSession, label: str) -> DataFrame:
         """The rows that were written under a label."""
-        return spark.read.parquet(next(self._commits(spark, label)).path).drop(_COMMIT_COLUMN)
+        return spark.read.parquet(f"{self.path}/{self._labelled(spark, label)}").drop(*_HIDDEN)
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any write has succeeded."""
-        return next(self._commits(spark), None) is not None
+        return Folder(spark, self.path).exists(_MANIFEST.format(0))
 
     def holds(self, spark: SparkSession, label: str) -> bool:
         """Whether a write with this label has succeeded."""
-        return next(self._commits(spark, label), None) is not None
+        return self._labelled(spark, label) is not None
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
-        """The commits that no new reader needs, for a retention job to expire.
+        """The replaced and failed commits, which no new reader needs, for a retention job.
 
         A commit's label goes with it, so spare any that a stopped stream may yet replay.
         """
         live = self._live_commits(spark)
-        return [commit.path for commit in self._commits(spark) if commit not in live]
+        others = set(Folder(spark, self.path).names("commit*/*")) - {own.name for own in live}
+        return [f"{self.path}/{n}" for n in sorted(others) if live and _number(n) <= live[0].number]
 
-    def _commits(self, spark: SparkSession, label: str = "*") -> Iterator[_Commit]:
-        """Finished commits, newest first."""
-        for name in Folder(spark, self.path).finished_outputs(f"commit=*.*.{label}.*"):
-            number, replaces_from, *_ = name.removeprefix("commit=").split(".")
-            yield _Commit(int(number), int(replaces_from), f"{self.path}/{name}")
+    def _labelled(self, spark: SparkSession, label: str) -> str | None:
+        folder = Folder(spark, self.path)
+        tried = folder.names(f"commit-{label}/*")
+        finished = (own.name for name in tried for own in _manifest(folder, _number(name))[:1])
+        return next((name for name in finished if name in tried), None)
 
     def _live_commits(self, spark: SparkSession) -> list[_Commit]:
         """The commits that no later one has replaced, newest first."""
-        live = []
-        for commit in self._commits(spark):
-            if not live or commit.number < live[-1].replaces_from:
-                live.append(commit)
-                if commit.replaces_from == 0:
-                    break
+        folder = Folder(spark, self.path)
+        live = _manifest(folder, _commit_count(folder) - 1)
+        while live and live[-1].replaces_from:
+            live += _manifest(folder, live[-1].replaces_from - 1, must_exist=True)
         return live
 
     def _live_paths(self, spark: SparkSession) -> list[str]:
-        paths = [commit.path for commit in self._live_commits(spark)]
+        paths = [f"{self.path}/{commit.name}" for commit in self._live_commits(spark)]
         if not paths:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return paths
@@ -107,13 +111,14 @@ class FolderTable:
     ) -> str:
         if label and not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}")
-        newest = next(self._commits(rows.sparkSession), None)
-        number = newest.number + 1 if newest else 0
+        folder = Folder(rows.sparkSession, self.path)
+        number = _commit_count(folder)
         first = number if replaces_from is None else replaces_from
-        path = f"{self.path}/commit={number:010d}.{first}.{label or ''}.{uuid4().hex[:8]}"
-        writer = self._stored_form(rows, number).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return path
+        name = f"{f'commit-{label}' if label else 'commit'}/{number}.{uuid4().hex[:8]}"
+        self._stored_form(rows, number).write.parquet(f"{self.path}/{name}")
+        live = [_Commit(number, first, name), *_manifest(folder, first - 1)]
+        folder.write_text(_MANIFEST.format(number), json.dumps(live[:_COMMITS_PER_MANIFEST]))
+        return f"{self.path}/{name}"
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
@@ -150,11 +155,17 @@ class KeyedTable(FolderTable):
         return self._resolve(spark, self._live_paths(spark))
 
     def with_current_rows(self, rows: DataFrame) -> DataFrame:
-        """The given rows together with the table's current rows of the same keys."""
+        """The given rows together with the table's current rows of the same keys.
+
+        Files are sorted by a hash of the key, so the scan skips the parts that hold none of them.
+        """
         spark = rows.sparkSession
         if not self.exists(spark):
             return rows
-        touched = super().read(spark).join(rows.select(*self.key).distinct(), [*self.key], "semi")
+        parts = [row[0] for row in rows.select(self._part()).distinct().collect()]
+        reader = spark.read.schema(self._stored_form(rows, 0).schema)
+        near = reader.parquet(*self._live_paths(spark)).where(F.col(_PART_COLUMN).isin(parts))
+        touched = near.join(rows.select(*self.key).distinct(), [*self.key], "semi")
         return rows.unionByName(self._winners(touched).select(*rows.columns))
 
     def _resolve(self, spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -162,26 +173,49 @@ class KeyedTable(FolderTable):
         *change_paths, base_path = paths
         base = spark.read.parquet(base_path)
         if not change_paths:
-            return base.drop(_COMMIT_COLUMN)
+            return base.drop(*_HIDDEN)
         contested = spark.read.schema(base.schema).parquet(*change_paths)
         changed = contested.select(*self.key).distinct()
         if self.precedence:
             contested = contested.unionByName(base.join(changed, [*self.key], "semi"))
-        untouched = base.join(changed, [*self.key], "anti").drop(_COMMIT_COLUMN)
+        untouched = base.join(changed, [*self.key], "anti").drop(*_HIDDEN)
         return self._winners(contested).unionByName(untouched)
 
     def _winners(self, stored: DataFrame) -> DataFrame:
         order = [F.desc(name) for name in (*self.precedence, _COMMIT_COLUMN)]
         place = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
-        return stored.withColumn("_place", place).where("_place = 1").drop("_place", _COMMIT_COLUMN)
+        return stored.withColumn("_place", place).where("_place = 1").drop("_place", *_HIDDEN)
 
     def _merge(self, spark: SparkSession, commits: list[_Commit]) -> None:
         """Fold the changes into one commit; the oldest joins in once they reach half its size."""
-        *change_sizes, base_size = (Folder(spark, commit.path).size() for commit in commits)
-        if 2 * sum(change_sizes) < base_size:
-            commits = commits[:-1]
-        merged = self._resolve(spark, [commit.path for commit in commits])
-        self._write(merged, replaces_from=commits[-1].replaces_from)
+        paths = [f"{self.path}/{commit.name}" for commit in commits]
+        *change_sizes, base_size = (Folder(spark, path).size() for path in paths)
+        count = len(commits) - (2 * sum(change_sizes) < base_size)
+        merged = self._resolve(spark, paths[:count]).repartition(self._part())
+        self._write(merged, replaces_from=commits[count - 1].replaces_from)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(_PARTS))
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(_COMMIT_COLUMN, F.lit(number))
+        hidden = {_COMMIT_COLUMN: F.lit(number), _PART_COLUMN: self._part()}
+        return rows.withColumns(hidden).sortWithinPartitions(_PART_COLUMN)
+
+
+def _commit_count(folder: Folder) -> int:
+    """Manifests are numbered without gaps, so a few probes count them and nothing is listed."""
+    bound = 1
+    while folder.exists(_MANIFEST.format(bound)):
+        bound *= 2
+    return bisect(range(bound), False, key=lambda n: not folder.exists(_MANIFEST.format(n)))
+
+
+def _manifest(folder: Folder, number: int, must_exist: bool = False) -> list[_Commit]:
+    """The newest commits that were live when this one was made, starting with itself."""
+    name = _MANIFEST.format(number)
+    text = folder.read_text(name) if must_exist or folder.exists(name) else "[]"
+    return [_Commit(*commit) for commit in json.loads(text)]
+
+
+def _number(name: str) -> int:
+    return int(name.split("/")[1].split(".")[0])

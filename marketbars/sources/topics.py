@@ -4,9 +4,11 @@ Both yield *records* with the columns of the `topic_messages` table, and both pu
 with the columns `key`, `value` and `headers`.
 """
 
+import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from marketbars.sources.files import Folder, stream_parquet
 
 PRICE_TOPIC = "stock_data"
 _RECORD_SCHEMA = INPUT_TABLES["topic_messages"]
+_BATCH_RECORDS = 10_000_000
+_CLOCK_SKEW_SECONDS = 300
 
 
 class Topic(Protocol):
@@ -28,8 +32,8 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records as a stream, starting with the oldest."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the messages, returning once all are delivered."""
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Deliver the messages, and return their records without reading older ones."""
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,27 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records as a stream, starting with the oldest."""
-        reader = spark.readStream.format("kafka").options(**self.read_options())
-        return broker_records(reader.load())
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", _BATCH_RECORDS)
+        return broker_records(reader.options(**self.read_options()).load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the messages, returning once all replicas have them."""
-        writer = messages.select("key", "value", "headers").write.format("kafka")
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Send the messages to all replicas, and return their records.
+
+        Others may publish meanwhile, so a header tells these from the other recent records.
+        """
+        publication, recent = uuid4().hex, self.since(time.time() - _CLOCK_SKEW_SECONDS)
+        headers = F.concat("headers", make_headers({"publication": F.lit(publication)}))
+        writer = messages.select("key", "value", headers.alias("headers")).write.format("kafka")
         writer.options(**self.write_options()).mode("append").save()
+        return recent.read(messages.sparkSession).where(header("publication") == publication)
+
+    def since(self, epoch_seconds: float) -> "KafkaTopic":
+        """The same topic, read from an instant on. This takes precedence over starting offsets."""
+        start = {
+            "startingTimestamp": str(int(1000 * epoch_seconds)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return replace(self, options={**self.options, **start})
 
     def read_options(self) -> dict[str, str]:
         """The connector's settings for consuming."""
@@ -88,20 +106,24 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic holds now."""
-        records = spark.read.schema(_RECORD_SCHEMA).parquet(self.path)
-        return records.where(F.col("topic") == self.name)
+        reader = spark.read.schema(_RECORD_SCHEMA).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path).where(F.col("topic") == self.name)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records as a stream, starting with the oldest file."""
         records = stream_parquet(spark, self.path, _RECORD_SCHEMA, self.files_per_batch)
         return records.where(F.col("topic") == self.name)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add the messages: each task's to a partition of its own, after all offsets so far."""
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Add the messages in a subfolder named after their first offset, and return its records.
+
+        Each task's messages go to a partition of its own, after all offsets so far.
+        """
+        first_offset = self._next_offset(messages.sparkSession)
         # Spark's running id holds the task's number above a row count of 33 bits.
         place_in_task = F.monotonically_increasing_id() % 2**33
         records = messages.select(
-            (place_in_task + self._next_offset(messages.sparkSession)).alias("msg_offset"),
+            (place_in_task + first_offset).alias("msg_offset"),
             F.spark_partition_id().cast("bigint").alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("msg_time"),
@@ -109,12 +131,22 @@ class FolderTopic:
             "value",
             "headers",
         )
-        records.write.mode("append").parquet(self.path)
+        publication = self._publication(first_offset)
+        records.write.mode("append").parquet(publication.path)
+        return publication.read(messages.sparkSession)
+
+    def _publication(self, first_offset: int) -> "FolderTopic":
+        return FolderTopic(f"{self.path}/{self.name}@{first_offset}", self.name)
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not Folder(spark, self.path).exists():
+        """One more than the greatest offset, which the newest publication holds if there is any."""
+        folder = Folder(spark, self.path)
+        if not folder.exists():
             return 0
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        starts = [int(name.rpartition("@")[2]) for name in folder.names(f"{self.name}@*")]
+        newest = self._publication(max(starts)) if starts else self
+        following = newest.read(spark).agg(F.max("msg_offset") + 1).first()[0]
+        return following or max(starts, default=0)
 
 
 def broker_records(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from marketbars.schemas import (
 )
 from marketbars.sources import legacy_messages, messages
 from marketbars.sources.tables import FolderTable
-from tests.helpers import assert_same, column_of, frame, records, rows_of, run_sql
+from marketbars.sources.topics import FolderTopic
+from tests.helpers import assert_same, bars_of, column_of, frame, records, rows_of, run_sql, series
 
 KEYS = '"Date": "2024-01-02", "symbol": "A"'
 
@@ -61,6 +62,7 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
         f"{{{KEYS}}}{{}}": "malformed",
         f"{{{KEYS}}},{{}}": "malformed",
         f"{{{KEYS}}},null]}}": "malformed",
+        f'{{{KEYS}}},{{"_end_of_text":""}}]}} junk': "malformed",
         f"[{{{KEYS}}}]": "malformed",
         f'{{{KEYS}, "Close": [1, nan]}}': "malformed",
         '{"Date": "2024-01-02", "symbol": "A\\qB"}': "malformed",
@@ -124,6 +126,18 @@ def test_dict_text_is_recovered_without_being_run(spark):
     assert by_offset(recovered, *shown) == list(expected.values())
 
 
+def test_unknown_fields_are_skipped_whatever_their_keys_and_depth(spark):
+    unknown = [
+        "'deep': " + "[({'Close': " * 50 + "7" + "},)]" * 50,
+        "(1, 'a'): 7",
+        "b'Close': 7",
+        "(('Close', 1), 2): {'symbol': 'B', 'text': '}]),'}",
+    ]
+    texts = [f"{{'Date': '2024-01-02', {u}, 'symbol': 'A', 'Close': 1.5, {u}}}" for u in unknown]
+    recovered = legacy_messages.recover(topic(spark, texts))
+    assert by_offset(recovered, "symbol", "close", "reason") == [("A", 1.5, None)] * 4
+
+
 @few_examples
 @some_bars
 def test_any_bar_survives_encoding_and_validation(spark, bars):
@@ -182,4 +196,16 @@ def test_each_publication_of_histories_returns_one_message_per_line(spark, sampl
     lines = published.withColumn("symbol", F.col("msg_key"))
     expected = run_sql(histories_sql.FILTER_DATE_RANGE, sample)
     assert_same(lines.select(*expected.column_names), expected)
-    assert spark.read.parquet(f"{tmp_path}/topic").count() == 2 * expected.num_rows
+    assert FolderTopic(f"{tmp_path}/topic").read(spark).count() == 2 * expected.num_rows
+
+
+def test_a_publication_reads_back_only_its_own_files(spark, inputs):
+    inputs.add("topic_messages", records(["earlier"], start=7))
+    folder_topic = FolderTopic(f"{inputs.path}/topic_messages.parquet")
+    first, nothing, second = (
+        messages.publish(bars_of(spark, series("A", closes)).coalesce(1), folder_topic)
+        for closes in ([1.0, 2.0], [], [3.0])
+    )
+    assert second.inputFiles() and not {*first.inputFiles()} & {*second.inputFiles()}
+    assert (rows_of(first, "msg_offset"), rows_of(nothing)) == ([(8,), (9,)], [])
+    assert rows_of(messages.with_bars(second), "msg_offset", "close") == [(10, 3.0)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.plans import prices, prices_sql, streams, trends
 from marketbars.schemas import INPUT_TABLES
+from marketbars.sources.files import Folder
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.jdbc import JdbcTable
 from marketbars.sources.tables import FolderTable, KeyedTable
@@ -70,11 +71,39 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     table.upsert(values(spark, "('1', 9), ('2', 1)"))
     table.upsert(values(spark, "('1', 7), ('3', 6)"))
     superseded = table.superseded_folders(spark)
-    assert len(superseded) == 2 and not any(".base." in path for path in superseded)
+    assert len(superseded) == 2 and not any("commit-base/" in path for path in superseded)
     changed = table.read(spark).where("key IN ('1', '2', '3')")
     assert rows_of(changed) == [("1", 9), ("2", 5), ("3", 6)]
 
 
+def test_a_long_table_is_appended_to_and_read_without_listing_it(spark, tmp_path, monkeypatch):
+    patterns, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: patterns.append(args[1]) or names(*args))
+    monkeypatch.setattr("marketbars.sources.tables._COMMITS_PER_MANIFEST", 3)
+    table = FolderTable(str(tmp_path))
+    for number in range(8):
+        table.append(values(spark, f"('a', {number})"), f"batch-{number}")
+    assert rows_of(table.read(spark), "value") == [(number,) for number in range(8)]
+    assert patterns == [f"commit-batch-{number}/*" for number in range(8)]
+
+
+def test_looking_up_a_few_keys_reaches_the_scan(spark, tmp_path, capsys):
+    table = KeyedTable(str(tmp_path), ["id"])
+    table.upsert(spark.range(1000))
+    table.with_current_rows(spark.range(1)).explain("formatted")
+    assert "EqualTo(_part," in capsys.readouterr().out
+
+
+def test_a_database_is_searched_only_until_a_batch_is_new(spark, database, monkeypatch):
+    searches, search = [], JdbcTable._stored_ids
+    monkeypatch.setattr(JdbcTable, "_stored_ids", lambda *args: searches.append(1) or search(*args))
+    for number in (0, 1, 2, 2):
+        batch = spark.range(1).selectExpr(f"{number}L AS msg_offset", "0L AS msg_partition")
+        database.append(batch.coalesce(1), f"stream-{number}")
+    assert len(searches) == 2
+    assert spark.read.jdbc(database.url, database.name).count() == 3
+
+
 def test_a_database_keeps_every_appended_row(spark, inputs, database):
     row = price(" é'x ", 0, NAN, volume=2**63 - 1, seq=1)
     late = price(None, 0, 0.1, date=None, sent_at=at(40 * 86400))
@@ -113,6 +142,7 @@ def test_connection_settings_come_from_the_caller_and_are_never_shown():
     common = {"kafka.bootstrap.servers": topic.servers, "kafka.ssl.key.password": "made-up"}
     assert topic.read_options().items() >= {**common, "subscribe": "bars"}.items()
     assert topic.write_options().items() >= {**common, "topic": "bars"}.items()
+    assert topic.since(1.5).read_options()["startingTimestamp"] == "1500"
     assert "made-up" not in f"{topic} {table}"
 
 

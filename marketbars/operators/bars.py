@@ -76,6 +76,19 @@ def keyed(prices: DataFrame) -> DataFrame:
     return prices.where(all_present(*BAR_KEY))
 
 
+def arrival_order(prices: DataFrame) -> tuple[str, ...]:
+    """The columns by which price rows supersede each other: those of their message, or `seq`.
+
+    There are none in a table that holds each bar once and records no order.
+    """
+    return next((own for own in (MESSAGE_ORDER, ("seq",)) if has_columns(prices, own)), ())
+
+
+def order_key(order: Sequence[str]) -> Column:
+    """One value that compares as the columns do. A lone column is left plain, which is faster."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def latest_bars(
     prices: DataFrame, order: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -87,13 +100,22 @@ def latest_bars(
     Repeats are resolved within each task before the shuffle, so a flood of them makes no hot
     partition, and columns that nobody asks for are never read.
     """
-    order = order or (MESSAGE_ORDER if has_columns(prices, MESSAGE_ORDER) else ("seq",))
-    arrival = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    order = order or arrival_order(prices)
+    if not order:
+        raise ValueError("The rows have no seq; name the columns that say which is newest")
+    arrival = order_key(order)
     values = [name for name in BAR_VALUES if name in prices.columns]
     winners = (F.max_by(name, arrival).alias(name) for name in (*values, *order))
     return finite_prices(keyed(prices).groupBy(*BAR_KEY).agg(*winners, *extra))
 
 
+def latest_closes(prices: DataFrame) -> DataFrame:
+    """Each symbol's newest date and its close, straight from the price rows in one shuffle."""
+    close = F.max_by("close", order_key(["date", *arrival_order(prices)]))
+    newest = F.max("date").alias("last_date"), finite(close).alias("last_close")
+    return keyed(prices).groupBy("symbol").agg(*newest)
+
+
 def stored_days(prices: DataFrame) -> DataFrame:
     """The distinct symbols and dates of the rows, whatever their prices."""
     return keyed(prices).select(*BAR_KEY).distinct()

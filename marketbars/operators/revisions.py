@@ -1,27 +1,28 @@
 """The change history of republished bars.
 
 Nothing bounds how often one bar is sent, so its deliveries never meet in one task. They are cut
-into blocks by `seq`, and each block is reduced to *runs* of equal values. Only the first and last
+into blocks by arrival, and each block is reduced to *runs* of equal values. Only the first and last
 run of a block can continue in another, so only those are brought together per bar.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.bars import Series, finite_prices, keyed
+from marketbars.operators.bars import Series, arrival_order, finite_prices, keyed, order_key
 from marketbars.schemas import BAR_KEY, BAR_VALUES
 from marketbars.session import cut_lineage
 
 SEQS_PER_BLOCK = 2**18
 
-_BLOCK = Series(key=(*BAR_KEY, "block"), order="from_seq")
-_BORDER_RUNS = Series(key=(*BAR_KEY, "inner_block"), order="from_seq")
+_BLOCK = Series(key=(*BAR_KEY, "block"), order="arrival")
+_BORDER_RUNS = Series(key=(*BAR_KEY, "inner_block"), order="arrival")
 
 
 def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFrame:
     """One row per version of every bar that has had at least two.
 
-    A version holds from `from_seq` until `to_seq`, which is null for the current one.
+    A version holds from `from_seq` until `to_seq`, which is null for the current one. Rows from
+    a topic follow the order of their messages, and a millisecond of it counts as one `seq`.
     """
     is_revised = F.col("is_inner") | (F.max("version_no").over(_BORDER_RUNS.whole()) > 1)
     numbered = _number_border_runs(_runs(prices, seqs_per_block))
@@ -30,8 +31,8 @@ def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFra
         runs.where(~F.col("is_inner"))
         .groupBy(*BAR_KEY, "version_no", "values")
         .agg(
-            F.min("from_seq").alias("from_seq"),
-            F.max_by("to_seq", "from_seq").alias("to_seq"),
+            F.min_by("from_seq", "arrival").alias("from_seq"),
+            F.max_by("to_seq", "arrival").alias("to_seq"),
             F.sum("deliveries").alias("deliveries"),
         )
     )
@@ -49,10 +50,14 @@ def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFra
 
 def _runs(prices: DataFrame, seqs_per_block: int) -> DataFrame:
     """The runs of each block, numbered in `run_no`. A block's last run has no `to_seq` yet."""
-    deliveries = finite_prices(keyed(prices)).select(*BAR_KEY, "seq", *BAR_VALUES).distinct()
+    order = arrival_order(prices)
+    clock = "unix_millis(msg_time)" if "msg_time" in order else "seq"
+    columns = dict.fromkeys([*BAR_KEY, "seq", *order, *BAR_VALUES])
+    deliveries = finite_prices(keyed(prices)).select(*columns).distinct()
     blocks = deliveries.select(
         *BAR_KEY,
-        F.expr(f"seq div {seqs_per_block}").alias("block"),
+        F.expr(f"{clock} div {seqs_per_block}").alias("block"),
+        order_key(order).alias("arrival"),
         F.col("seq").alias("from_seq"),
         F.struct(*BAR_VALUES).alias("values"),
     )

@@ -170,17 +170,19 @@ def stream_publish_sessions(
 ) -> DataFrame:
     """Group each symbol's incoming rows into bursts of publishing, kept in `sessions`.
 
-    A pause of more than five minutes ends a session. A late row may join two of them.
+    A pause of more than five minutes ends a session. A late row may join two of them. The table
+    holds them by symbol and UTC day, so a micro-batch rewrites only the days that it brings rows
+    for. The result joins those that run across midnight.
     """
     folder = stream_folder(spark, out_dir, "stream_publish_sessions")
-    table = KeyedTable(f"{folder}/sessions", key=["symbol"])
+    table = KeyedTable(f"{folder}/sessions", key=["symbol", "day"])
 
     def merge(prices: DataFrame, label: str) -> None:
         known = table.with_current_rows(monitoring.single_row_sessions(prices))
-        table.upsert(monitoring.merge_sessions(known), label)
+        table.upsert(monitoring.merge_sessions(known, table.key), label)
 
     run_stream(stream_prices(spark, source), merge, folder, follow)
-    return table.read(spark)
+    return monitoring.across_midnight(table.read(spark))
 
 
 def stream_drop_repeats(

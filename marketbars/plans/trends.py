@@ -16,6 +16,7 @@ from marketbars.schemas import BAR_KEY
 from marketbars.session import output_folder
 from marketbars.sources.inputs import Source, read_bars, read_prices
 from marketbars.streaming.boards import SymbolBoard
+from marketbars.streaming.progress import Unseen
 
 REFRESH_CUTOFFS = (date(2024, 11, 1), date(2024, 12, 15))
 
@@ -35,17 +36,20 @@ def incremental_trend_refresh(
 ) -> DataFrame:
     """Bring the stored table `trends` up to date, recomputing only symbols with new rows.
 
-    One run takes in the rows sent before each cutoff, and a last one the rest. A run that has
-    reached its cutoff is not repeated; the last is never final, so a later call does it again.
-    `refreshed_in` numbers the run that last touched a symbol. Rows that turn up after their cutoff
-    has been passed call for `stream_trend_board` instead.
+    One run takes in the rows sent before each cutoff, and a last one the rest. Each run keeps in
+    `progress` how far it has read, so a later call takes just the rows that have arrived since,
+    however long ago they were sent. `refreshed_in` numbers the run that last touched a symbol.
     """
-    board = SymbolBoard(output_folder(spark, out_dir), "trends", TREND_BARS + AVERAGE_BARS)
-    labels = [*(f"before-{day}" for day in sorted(cutoffs)), f"rest-{uuid4().hex}"]
-    runs = zip(labels, split_by_sending(read_prices(spark, source), cutoffs))
-    for number, (label, arrived) in enumerate(runs, start=1):
-        if not board.has_finished(spark, label):
-            board.update(arrived, label, partial(_trends_of_run, number))
+    folder = output_folder(spark, out_dir)
+    board = SymbolBoard(folder, "trends", TREND_BARS + AVERAGE_BARS)
+    spans = [*(f"before-{day}" for day in sorted(cutoffs)), "rest"]
+    runs = zip(spans, split_by_sending(read_prices(spark, source), cutoffs))
+    for number, (span, sent) in enumerate(runs, start=1):
+        # Marks hold only for the same span, so they are named after both of its ends.
+        unseen = Unseen(sent, f"{folder}/progress/{'-then-'.join(spans[:number][-2:])}")
+        if not unseen.is_empty or not board.exists(spark):
+            board.update(unseen.rows, f"{uuid4().hex}-{span}", partial(_trends_of_run, number))
+            unseen.mark_as_seen()
     return board.read(spark)
 
 

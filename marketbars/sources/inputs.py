@@ -1,7 +1,7 @@
 """Where a job finds its input."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from marketbars.schemas import INPUT_TABLES, MESSAGE_ORDER, load_message_schema
 from marketbars.session import widened
 from marketbars.sources import daily_series, messages
 from marketbars.sources.files import stream_parquet
+from marketbars.sources.jdbc import JdbcTable
 from marketbars.sources.tables import Readable
 from marketbars.sources.topics import FolderTopic, Topic
 
@@ -21,7 +22,7 @@ class Inputs:
 
     `prices` and `topic` take the place of `stock_prices` and `topic_messages`, so that the same
     jobs run on a database, on the table that the stream ingest fills, or on a broker.
-    `files_per_batch` limits the micro-batches of tables that are read as streams.
+    `files_per_batch` limits the micro-batches of streamed tables, in place of their default size.
 
     `symbols` narrows a batch job to those symbols in every table that has a `symbol`, and `dates`
     narrows its price table to a range, whose end is excluded. Both reach the scan or the database.
@@ -108,7 +109,7 @@ def stream_prices(spark: SparkSession, source: Source) -> DataFrame:
     inputs = _inputs(source)
     if inputs.topic:
         validated = messages.validate(inputs.topic.stream(spark), load_message_schema())
-        return messages.as_price_rows(messages.accepted(validated)).drop(*MESSAGE_ORDER)
+        return messages.as_price_rows(messages.accepted(validated))
     if inputs.prices:
         raise ValueError("Prices can be streamed from a topic or the input folder, not a table")
     return stream_table(spark, inputs, "stock_prices")
@@ -119,7 +120,10 @@ def read_bars(spark: SparkSession, source: Source) -> DataFrame:
 
     A table that records no order of arrival, such as a merged one, must hold each bar once.
     """
-    prices = read_prices(spark, source)
-    if "seq" in prices.columns:
+    inputs = _inputs(source)
+    if isinstance(inputs.prices, JdbcTable):
+        inputs = replace(inputs, prices=replace(inputs.prices, keep_repeats=True))
+    prices = read_prices(spark, inputs)
+    if bars.arrival_order(prices):
         return bars.latest_bars(prices)
     return bars.finite_prices(bars.keyed(prices))

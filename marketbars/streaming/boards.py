@@ -4,19 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators.bars import keyed, latest_bars, newest_bars
+from marketbars.operators.bars import arrival_order, keyed, latest_bars, newest_bars
 from marketbars.schemas import BAR_KEY
 from marketbars.sources.tables import KeyedTable
 
-_REMEMBERED = (*BAR_KEY, "seq", "high", "low", "close")
+_REMEMBERED = (*BAR_KEY, "high", "low", "close")
 
 
 class SymbolBoard:
     """Rows per symbol that depend only on its newest `depth` bars.
 
     Beside the board, just those bars are kept. A bar that has dropped out can never matter again,
-    and a correction finds its bar by date and wins by `seq`. So the board equals a recomputation
-    from all history in whatever order rows arrive, and only symbols with new rows are rewritten.
+    and a correction finds its bar by date and wins if it is newer. So the board equals a
+    recomputation from all history in whatever order rows arrive, and only symbols with new rows are
+    rewritten.
     """
 
     def __init__(self, folder: str, name: str, depth: int):
@@ -28,13 +29,14 @@ class SymbolBoard:
         self, prices: DataFrame, label: str, derive: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Take in new price rows, and replace their symbols' rows by `derive` of their bars."""
-        known = self._recent.with_current_rows(keyed(prices).select(*_REMEMBERED))
+        arrived = keyed(prices).select(*_REMEMBERED, *arrival_order(prices))
+        known = self._recent.with_current_rows(arrived)
         self._recent.upsert(newest_bars(latest_bars(known), self._depth).drop("recency"), label)
         self._board.upsert(derive(self._recent.read_commit(prices.sparkSession, label)), label)
 
-    def has_finished(self, spark: SparkSession, label: str) -> bool:
-        """Whether the update with this label is complete."""
-        return self._board.holds(spark, label)
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any update is complete."""
+        return self._board.exists(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The board as it is now."""

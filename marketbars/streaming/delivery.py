@@ -2,29 +2,40 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import micros, time_slot
 from marketbars.operators.bars import filter_date_range, keyed
-from marketbars.operators.skew import expanding_join
+from marketbars.operators.skew import SALT, expanding_join, salt_hot_keys
+from marketbars.session import cut_lineage
 from marketbars.sources.tables import FolderTable, KeyedTable
 
 ANSWER_TIME = timedelta(seconds=60)
 
+_SLOTS_PER_DAY = timedelta(days=1) // ANSWER_TIME
+_BLOCK_MICROS = 100_000
+_ALL_BLOCKS = -1
 _SLOT_KEY = ["symbol", "slot"]
-_REQUEST = ("request_id", *_SLOT_KEY, "start_date", "end_date", "requested_at")
-_ROW = ("seq", *_SLOT_KEY, "date", "sent_at")
+_TIMELINE_KEY = [*_SLOT_KEY, "date", "block"]
+_REQUEST = ("request_id", *_SLOT_KEY, "day", "start_date", "end_date", "requested_at")
+_ROW = ("seq", *_SLOT_KEY, "day", "date", "sent_at")
+_TOTALS = {
+    "delivered": (F.sum, "row_count"),
+    "first_sent_at": (F.min, "sent_at"),
+    "last_sent_at": (F.max, "sent_at"),
+}
 
 
 def both_streams(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Requests and price rows in one stream, so that one checkpoint covers both.
 
-    Time is cut into slots of `ANSWER_TIME`, and each request and row gets its `slot`.
+    Time is cut into slots of `ANSWER_TIME`, and each request and row gets its `slot` and `day`.
     """
     events = requests.unionByName(keyed(prices), allowMissingColumns=True)
     slot = time_slot(F.coalesce("requested_at", "sent_at"), ANSWER_TIME)
-    return events.withColumn("slot", slot).select(*dict.fromkeys(_REQUEST + _ROW))
+    slotted = events.withColumns({"slot": slot, "day": _day_of(slot)})
+    return slotted.select(*dict.fromkeys(_REQUEST + _ROW))
 
 
 class DeliveryLedger:
@@ -42,6 +53,7 @@ class DeliveryLedger:
     def update(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of `both_streams`."""
         spark, is_request = batch.sparkSession, F.col("request_id").isNotNull()
+        batch = batch.sortWithinPartitions("day")
         self._requests.append(batch.where(is_request).select(*_REQUEST), label)
         self._rows.append(batch.where(~is_request).select(*_ROW), label)
         requests, rows = (log.read_commit(spark, label) for log in (self._requests, self._rows))
@@ -57,10 +69,11 @@ class DeliveryLedger:
 
     def _logged_near(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The requests that the batch may affect, and all rows that may answer those."""
-        first, last = batch.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        # The batch's span of time lets the scans skip all older files.
+        near = F.explode(F.array(*(_day_of(F.col("slot") + step) for step in (-1, 1))))
+        # The scans skip the files of all other days, even of those between a late row and today.
+        days = [row[0] for row in batch.select(near).distinct().collect()]
         requests, rows = (
-            log.read(batch.sparkSession).where(F.col("slot").between(first, last))
+            log.read(batch.sparkSession).where(F.col("day").isin(days))
             for log in (self._requests, self._rows)
         )
         requests = requests.join(_slots_and_next(batch, -1), _SLOT_KEY, "semi")
@@ -71,56 +84,67 @@ def deliveries(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Per request, the rows of its symbol and range that were sent within `ANSWER_TIME` of it.
 
     A busy symbol has many requests and many rows in any minute, so the two are never paired. A
-    request takes in the rest of its own slot and the start of the next. For each date in its
-    range, it reads off two running totals of those slots.
+    request takes in the rest of its own slot and the start of the next, and reads them off running
+    totals for each date in its range. A slot has one timeline of its blocks, and one of the
+    microseconds in each block. Either is short enough to be copied to many tasks, over which a
+    flood of requests is then spread.
     """
     row_count = F.countDistinct("seq").alias("row_count")
-    sent = rows.groupBy(*_SLOT_KEY, "date", "sent_at").agg(row_count)
-    timeline = _readings(requests, rows).unionByName(
-        sent.withColumn("instant", F.unix_micros("sent_at")), allowMissingColumns=True
+    instants = rows.groupBy(*_SLOT_KEY, "date", "sent_at").agg(row_count)
+    sent = (
+        instants.select("*", _ticks("sent_at", F.lit(0)))
+        .groupBy(*_TIMELINE_KEY, "tick")
+        .agg(*(total(column).alias(name) for name, (total, column) in _TOTALS.items()))
     )
-    one_date = Window.partitionBy(*_SLOT_KEY, "date")
-    until_now, from_now = one_date.orderBy("instant"), one_date.orderBy(F.desc("instant"))
-    totals = {
-        "delivered": (F.sum, "row_count"),
-        "first_sent_at": (F.min, "sent_at"),
-        "last_sent_at": (F.max, "sent_at"),
-    }
+    asked = cut_lineage(_readings(requests, rows))
+    asked, sent = salt_hot_keys(asked, sent, _TIMELINE_KEY, ["request_id"])
+    timeline = Window.partitionBy(*_TIMELINE_KEY, SALT)
+    until_now, from_now = timeline.orderBy("tick"), timeline.orderBy(F.desc("tick"))
     readings = {
-        name: F.when(F.col("is_start"), total(column).over(from_now)).otherwise(
-            total(column).over(until_now)
+        name: F.when(F.col("is_start"), total(name).over(from_now)).otherwise(
+            total(name).over(until_now)
         )
-        for name, (total, column) in totals.items()
+        for name, (total, _) in _TOTALS.items()
     }
     answers = (
-        timeline.withColumns(readings)
+        asked.unionByName(sent, allowMissingColumns=True)
+        .withColumns(readings)
         .where(F.col("request_id").isNotNull())
-        .select("request_id", "symbol", *totals)
+        .select("request_id", "symbol", *_TOTALS)
     )
     return (
         answers.unionByName(requests.select("request_id", "symbol"), allowMissingColumns=True)
         .groupBy("request_id", "symbol")
-        .agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
+        .agg(*(total(name).alias(name) for name, (total, _) in _TOTALS.items()))
         .fillna({"delivered": 0})
     )
 
 
 def _readings(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Both ends of each request's wait, once per date in its range that their slots hold."""
+    """Both ends of each request's wait, on both timelines of each date that their slots hold."""
     step = F.when(F.col("is_start"), 0).otherwise(1)
-    ends = requests.withColumn("is_start", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "slot": F.col("slot") + step,
-            "instant": F.unix_micros("requested_at") + step * micros(ANSWER_TIME),
-        }
-    )
+    ends = requests.withColumn("is_start", F.explode(F.lit([True, False])))
+    ends = ends.withColumn("slot", F.col("slot") + step)
     dates = rows.select(*_SLOT_KEY, "date").distinct()
     dated = expanding_join(ends, dates, _SLOT_KEY, ["request_id"])
+    # The whole blocks of a wait lie after its first block and before its last.
     return filter_date_range(dated, F.col("start_date"), F.col("end_date")).select(
-        "request_id", *_SLOT_KEY, "date", "instant", "is_start"
+        "request_id", *_SLOT_KEY, "date", "is_start", _ticks("requested_at", 1 - 2 * step)
     )
 
 
+def _ticks(instant: str, blocks_onward: Column) -> Column:
+    """An instant's `block` and `tick` on two timelines: that of its block, and that of its slot."""
+    in_slot = F.pmod(F.unix_micros(instant), F.lit(micros(ANSWER_TIME)))
+    block = F.floor(in_slot / _BLOCK_MICROS)
+    places = (block, in_slot), (F.lit(_ALL_BLOCKS), block + blocks_onward)
+    return F.inline(F.array(*(F.struct(b.alias("block"), t.alias("tick")) for b, t in places)))
+
+
+def _day_of(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_DAY)
+
+
 def _slots_and_next(rows: DataFrame, direction: int) -> DataFrame:
     """The distinct symbols and slots of the rows, and the adjoining slots on one side."""
     slots = F.array("slot", F.col("slot") + direction)

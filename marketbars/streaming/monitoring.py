@@ -1,18 +1,18 @@
 """Watching the feed: hourly health, and bursts of publishing."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.dates import micros, time_slot
+from marketbars.functions.dates import micros, time_slot, utc_day
 from marketbars.operators.bars import Series
 from marketbars.sources import messages
 
 SESSION_PAUSE = timedelta(minutes=5)
 
 _HOUR = timedelta(hours=1)
-_SESSIONS = Series(key=("symbol",), order="session_start")
 
 
 def hourly_health(records: DataFrame) -> DataFrame:
@@ -30,6 +30,7 @@ def single_row_sessions(prices: DataFrame) -> DataFrame:
     """Every price row that has a symbol as a session of its own, ready to be merged."""
     return prices.where(F.col("symbol").isNotNull()).select(
         "symbol",
+        utc_day(F.col("sent_at")).alias("day"),
         F.col("sent_at").alias("session_start"),
         F.col("sent_at").alias("session_end"),
         F.lit(1).cast("bigint").alias("row_count"),
@@ -38,8 +39,18 @@ def single_row_sessions(prices: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
-    """Join a symbol's sessions wherever no more than `pause` lies between them.
+def across_midnight(sessions: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
+    """Whole sessions from those merged within each `day`. Only two a day can go on in another."""
+    earlier, later = F.col("session_start") - pause, F.col("session_end") + pause
+    is_inner = utc_day(earlier) == utc_day(later)
+    joined = merge_sessions(sessions.where(~is_inner), ["symbol"], pause)
+    return joined.unionByName(sessions.where(is_inner).drop("day"))
+
+
+def merge_sessions(
+    sessions: DataFrame, key: Sequence[str], pause: timedelta = SESSION_PAUSE
+) -> DataFrame:
+    """Join the sessions of each key wherever no more than `pause` lies between them.
 
     Sessions that start within one slot of that length always join. They are merged before the
     shuffle, which leaves even the busiest symbol one row per slot to be put in order.
@@ -51,14 +62,15 @@ def merge_sessions(sessions: DataFrame, pause: timedelta = SESSION_PAUSE) -> Dat
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
-    last_seen = F.max("session_end").over(_SESSIONS.earlier())
+    in_order = Series(key=tuple(key), order="session_start")
+    last_seen = F.max("session_end").over(in_order.earlier())
     silence = F.unix_micros("session_start") - F.unix_micros(last_seen)
     return (
-        sessions.groupBy("symbol", time_slot(F.col("session_start"), pause))
+        sessions.groupBy(*key, time_slot(F.col("session_start"), pause))
         .agg(*totals)
         .withColumn("follows_pause", silence > micros(pause))
-        .withColumn("session_no", F.count_if("follows_pause").over(_SESSIONS.so_far()))
-        .groupBy("symbol", "session_no")
+        .withColumn("session_no", F.count_if("follows_pause").over(in_order.so_far()))
+        .groupBy(*key, "session_no")
         .agg(*totals)
         .drop("session_no")
     )

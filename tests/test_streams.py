@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketbars.operators.skew import SALT, salt_hot_keys
 from marketbars.plans import (
     histories,
     histories_sql,
@@ -23,8 +24,20 @@ from marketbars.plans import (
 from marketbars.sources import messages
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.tables import FolderTable
+from marketbars.streaming import delivery
 from marketbars.sources.topics import FolderTopic
-from tests.helpers import assert_same, at, bars_of, day, numbered, price, records, rows_of, run_sql
+from tests.helpers import (
+    assert_same,
+    at,
+    bars_of,
+    day,
+    numbered,
+    price,
+    records,
+    rows_of,
+    run_sql,
+    series,
+)
 
 MESSAGE = '{"Date": "2024-01-04", "Close": 1.5, "symbol": "A"}'
 
@@ -183,3 +196,65 @@ def test_price_jobs_run_on_a_topic_and_on_the_ingested_table(spark, tmp_path):
     assert rows_of(versions, "version_no", "close") == [(1, 1.0), (2, 2.0)]
     compacted = prices.price_table_compact(spark, Inputs(prices=table))
     assert rows_of(compacted, "close", "versions") == [(2.0, 2)]
+
+
+def test_all_jobs_take_a_correction_at_a_lower_offset_elsewhere(spark, inputs, tmp_path):
+    inputs.add("topic_messages", records([MESSAGE], start=50))
+    correction = MESSAGE.replace("1.5", "2.0")
+    inputs.add("topic_messages", records([correction], msg_partition=1, msg_time=at(900)))
+    topic = Inputs(topic=FolderTopic(f"{inputs.path}/topic_messages.parquet", files_per_batch=1))
+    assert rows_of(streams.stream_trend_board(spark, topic), "close") == [(2.0,)]
+    assert rows_of(streams.stream_price_summary(spark, topic), "last_close") == [(2.0,)]
+
+    table = Inputs(prices=FolderTable(f"{tmp_path}/prices"))
+    streams.stream_ingest_full(spark, inputs.path, table=table.prices)
+    assert rows_of(trends.detect_trends(spark, table), "close") == [(2.0,)]
+    assert rows_of(trends.incremental_trend_refresh(spark, table), "close") == [(2.0,)]
+    versions = quality.bar_revisions(spark, table)
+    assert rows_of(versions, "version_no", "close", "to_seq") == [(1, 1.5, 1), (2, 2.0, None)]
+
+
+def test_a_refresh_takes_late_rows_and_else_writes_nothing(spark, inputs, tmp_path):
+    folder = tmp_path / "trends"
+    inputs.add("stock_prices", numbered(series("A", range(1, 8))))
+    trends.incremental_trend_refresh(spark, inputs.path, str(folder))
+    inputs.add("stock_prices", numbered([price("A", 6, 0.5), price("NEW", 0, 1.0)], start=8))
+    refreshed = trends.incremental_trend_refresh(spark, inputs.path, str(folder))
+    expected = rows_of(trends.detect_trends(spark, inputs.path))
+    assert rows_of(refreshed.drop("refreshed_in")) == expected
+    assert expected[-2:] == [("A", day(6), 0.5, "Down"), ("NEW", day(0), 1.0, "Down")]
+
+    files = set(folder.rglob("*"))
+    trends.incremental_trend_refresh(spark, inputs.path, str(folder))
+    assert set(folder.rglob("*")) == files
+
+
+def test_a_new_row_rewrites_only_the_sessions_of_its_day(spark, inputs, tmp_path):
+    hourly = (price("A", 0, 1.0, sent_at=at(3600 * hour)) for hour in range(5000))
+    inputs.add("stock_prices", numbered(hourly))
+    inputs.add("stock_prices", [price("A", 0, 1.0, sent_at=at(86_400 - 300), seq=0)])
+    source = Inputs(inputs.path, files_per_batch=1)
+    sessions = streams.stream_publish_sessions(spark, source, str(tmp_path))
+    found = rows_of(sessions, "session_start", "session_end", "row_count")
+    assert len(found) == 5000 and found[24] == (at(86_400 - 300), at(86_400), 2)
+    (second_batch,) = tmp_path.glob("sessions/commit-*-1/*")
+    assert spark.read.parquet(str(second_batch)).count() == 25
+
+
+def test_a_flood_of_requests_for_one_instant_is_spread_over_tasks(spark, inputs, monkeypatch):
+    largest_groups = []
+
+    def salt_and_measure(many, few, key, spread_by):
+        many, few = salt_hot_keys(many, few, key, spread_by)
+        largest_groups.append(max(rows_of(many.groupBy(*key, SALT).count(), "count"))[0])
+        return many, few
+
+    monkeypatch.setattr(delivery, "salt_hot_keys", salt_and_measure)
+    sent = (price("A", 0, 1.0, sent_at=at(n / 50)) for n in range(6000))
+    inputs.add("stock_prices", numbered(sent))
+    asked = {"symbol": "A", "requested_at": at(30.05), "start_date": day(0), "end_date": day(1)}
+    inputs.add("history_requests", numbered([asked] * 5000, "request_id"))
+    found = rows_of(streams.stream_request_delivery(spark, inputs.path).drop("request_id"))
+    assert found == [("A", 3000, at(30.06), at(90.04))] * 5000
+    # Four timelines get 5,000 readings each, and an even share of them is 625.
+    assert max(largest_groups) < 750

@@ -32,6 +32,21 @@ def trading_days_before(dates: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(prices: DataFrame) -> DataFrame:
+    """Each symbol and trading day between its first and last date on which it has no row."""
+    number = F.row_number().over(Window.orderBy("date"))
+    calendar = F.broadcast(trading_days(prices).withColumn("day_no", number))
+    return (
+        stored_days(prices)
+        .join(calendar, "date")
+        .withColumn("next_no", F.lead("day_no").over(BY_SYMBOL.oldest_first()))
+        .where("next_no > day_no + 1")
+        .selectExpr("symbol", "explode(sequence(day_no + 1, next_no - 1)) AS day_no")
+        .join(calendar, "day_no")
+        .drop("day_no")
+    )
+
+
 def gaps(prices: DataFrame) -> DataFrame:
     """The runs of trading days that are missing between two dates of a symbol."""
     in_order = Window.orderBy("date")

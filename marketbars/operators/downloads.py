@@ -1,4 +1,4 @@
-"""Training pairs for every ticker of every downloaded frame.
+"""Price lines and training pairs for every ticker of every downloaded frame.
 
 Unlike a symbol's clean bars, a download's rows may repeat dates, so no calendar bounds its length.
 It is therefore worked on in blocks of row numbers, and only a summary of each block is brought
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import linear
 from marketbars.operators.bars import Series
+from marketbars.operators.skew import salted_join
 from marketbars.schemas import OHLCV
 from marketbars.session import cut_lineage
 from marketbars.sources import frames
@@ -21,6 +22,31 @@ _BLOCK = Series(key=("download_id", "block"), order="row_no")
 _TICKER_IN_BLOCK = Series(key=(*_BLOCK.key, "symbol"), order="row_no")
 
 
+def price_bases(rows: DataFrame) -> DataFrame:
+    """Each download's tickers, with the `basis` of their line: `adj_close` if any cell has it."""
+    cells = rows.select("download_id", F.inline("cells")).where(F.col("ticker").isNotNull())
+    basis = F.when(F.bool_or(F.col("field") == "Adj Close"), "adj_close").otherwise("close")
+    return cells.groupBy("download_id", F.col("ticker").alias("symbol")).agg(basis.alias("basis"))
+
+
+def price_lines(rows: DataFrame, bases: DataFrame) -> DataFrame:
+    """Every row's `price` for each ticker of its download, on that ticker's one `basis`."""
+    # A ticker's basis joins the row as one more cell, so the ticker is there even in an empty row.
+    is_adjusted = (F.col("basis") == "adj_close").cast("double").alias("value")
+    cell = F.struct(F.lit("basis").alias("field"), F.col("symbol").alias("ticker"), is_adjusted)
+    per_download = bases.groupBy("download_id").agg(F.collect_list(cell).alias("bases"))
+    joined = salted_join(rows, per_download, ["download_id"], ["row_no"])
+    cells = F.concat(
+        frames.labelled(F.col("cells")), frames.labelled(F.col("bases"), {"basis": "is_adjusted"})
+    )
+    adjusted = F.col("is_adjusted") == 1
+    return frames.per_ticker(joined, cells, ("close", "adj_close", "is_adjusted")).select(
+        *("download_id", "row_no", "symbol", "date"),
+        F.when(adjusted, F.col("adj_close")).otherwise(F.col("close")).alias("price"),
+        F.when(adjusted, "adj_close").otherwise("close").alias("basis"),
+    )
+
+
 def forecast(rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Like `linear.forecast`, per download and ticker. A row without the ticker is a gap."""
     blocks = rows.withColumn("block", F.expr(f"row_no div {rows_per_block}"))

@@ -17,7 +17,7 @@ from marketbars.functions.dates import next_forecast_date
 from marketbars.functions.numbers import forecast_change_pct, growth
 from marketbars.functions.regression import fitted_line, line_score
 from marketbars.operators import indicators
-from marketbars.operators.bars import BY_SYMBOL, MIN_HISTORY, history_status, is_complete
+from marketbars.operators.bars import BY_SYMBOL, MIN_HISTORY, Series, history_status, is_complete
 
 TRAIN, TEST = "train", "test"
 TEST_PERCENT = 20
@@ -28,9 +28,10 @@ def is_pair() -> Column:
     return is_complete() & all_present("prev_close", "target")
 
 
-def with_pairs(bars: DataFrame) -> DataFrame:
+def with_pairs(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add `prev_close`, `target` and `is_pair` to every bar."""
-    neighbours = {"prev_close": indicators.previous_close(), "target": indicators.next_close()}
+    shifts = {"prev_close": F.lag("close"), "target": F.lead("close")}
+    neighbours = {name: shift.over(series.oldest_first()) for name, shift in shifts.items()}
     return bars.withColumns(neighbours).withColumn("is_pair", is_pair())
 
 
@@ -49,11 +50,11 @@ def _subset(place: Column, total: Column, test_percent: int) -> Column:
     return F.when(place <= total - F.ceil(total * test_percent / 100), TRAIN).otherwise(TEST)
 
 
-def with_subsets(bars: DataFrame) -> DataFrame:
+def with_subsets(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Like `with_pairs`, plus each pair's `subset`."""
     pairs = F.count_if("is_pair")
-    subset = subset_of_pair(pairs.over(BY_SYMBOL.so_far()), pairs.over(BY_SYMBOL.whole()))
-    return with_pairs(bars).withColumn("subset", subset)
+    subset = subset_of_pair(pairs.over(series.so_far()), pairs.over(series.whole()))
+    return with_pairs(bars, series).withColumn("subset", subset)
 
 
 def training_set(bars: DataFrame) -> DataFrame:
@@ -80,13 +81,15 @@ def _points(subset: str) -> tuple[Column, Column]:
     return F.when(is_member, F.col("prev_close")), F.when(is_member, F.col("target"))
 
 
-def forecast(bars: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per symbol: its line, test score and forecast, and any `extra` aggregates.
+def forecast(
+    bars: DataFrame, extra: Sequence[Column] = (), series: Series = BY_SYMBOL
+) -> DataFrame:
+    """One row per series: its line, test score and forecast, and any `extra` aggregates.
 
-    A symbol with too few pairs has only its `pairs`, `status`, `last_date` and `last_close`.
+    A series with too few pairs has only its `pairs`, `status`, `last_date` and `last_close`.
     """
     newest = (F.max_by("close", "date").alias("last_close"), F.max("date").alias("last_date"))
-    return forecast_from_subsets(with_subsets(bars), ["symbol"], "date", [*newest, *extra])
+    return forecast_from_subsets(with_subsets(bars, series), series.key, "date", [*newest, *extra])
 
 
 def forecast_from_subsets(

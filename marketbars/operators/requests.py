@@ -6,9 +6,12 @@ Users ask for a few symbols far more often than for the rest, so every join here
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.display import money_text, percent_text
+from marketbars.functions.display import money_text, percent_text, score_text
 from marketbars.functions.numbers import growth
+from marketbars.operators import forest, linear
 from marketbars.operators.bars import (
+    LOOKBACK_BARS,
+    Series,
     filter_date_range,
     in_date_range,
     keyed,
@@ -20,6 +23,8 @@ from marketbars.operators.skew import SALT, expanding_join, salted_join
 from marketbars.operators.summary import DEFAULT_PERIOD, LONGEST_PERIOD, SHORTEST_PERIOD
 from marketbars.schemas import BAR_COLUMNS, OHLC, OHLCV
 
+_RANGE = ("symbol", "start_date", "end_date")
+
 
 def serve_history(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's bars, numbered from the oldest in `bar_no`."""
@@ -31,6 +36,22 @@ def serve_history(requests: DataFrame, bars: DataFrame) -> DataFrame:
     return served.select("request_id", bar_no.alias("bar_no"), *BAR_COLUMNS)
 
 
+def range_forecasts(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request beside the `linear.forecast` of the bars in its range, or `no_data`.
+
+    A range is fitted once, however often it was asked for.
+    """
+    ranges = requests.where(_is_valid()).select(*_RANGE).distinct()
+    offered = expanding_join(ranges, bars, ["symbol"], ["start_date", "end_date"])
+    in_range = filter_date_range(offered, F.col("start_date"), F.col("end_date"))
+    forecasts = linear.forecast(in_range, series=Series(key=(*_RANGE, SALT), order="date"))
+    return (
+        salted_join(requests, forecasts.drop(SALT), _RANGE, ["request_id"], "left")
+        .withColumn("last_close", F.when(F.col("status") == "ok", F.col("last_close")))
+        .fillna({"pairs": 0, "status": "no_data"})
+    )
+
+
 def unserved(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The requests without data: `invalid_request`, `unknown_symbol` or `no_bars_in_range`."""
     dates = keyed(prices).groupBy("symbol").agg(F.collect_set("date").alias("dates"))
@@ -90,14 +111,31 @@ def _ranges_with_stored_days(requests: DataFrame, prices: DataFrame) -> DataFram
 
 
 def dashboard_views(requests: DataFrame) -> DataFrame:
-    """Each view of a symbol once, with its `period` and `show_volume` defaulted and in range."""
+    """Each view once, with its `period` and `show_volume` defaulted and in range."""
     asked = F.coalesce("days_to_show", F.lit(DEFAULT_PERIOD))
     period = F.least(F.greatest(asked, F.lit(SHORTEST_PERIOD)), F.lit(LONGEST_PERIOD))
     show_volume = F.coalesce("show_volume", F.lit(True))
+    settings = period.alias("period"), show_volume.alias("show_volume")
+    return requests.select("view_id", "symbol", *settings).distinct()
+
+
+def forecast_tiles(views: DataFrame, bars: DataFrame, tree_count: int = forest.TREES) -> DataFrame:
+    """Each view's forest estimate, from the bars that it shows but no more than `LOOKBACK_BARS`.
+
+    One forest serves all views of the same symbol and period.
+    """
+    views = views.withColumn("period", F.least("period", F.lit(LOOKBACK_BARS)))
+    forecasts = forest.forecast_by_period(bars, views, tree_count)
+    predicted = F.col("predicted_close")
     return (
-        requests.where(F.col("symbol").isNotNull())
-        .select("view_id", "symbol", period.alias("period"), show_volume.alias("show_volume"))
-        .distinct()
+        salted_join(views, forecasts, ["symbol", "period"], ["view_id"], "left")
+        .fillna({"train_rows": 0, "status": "no_data"})
+        .select(
+            *("view_id", "symbol", "train_rows", "status", "last_close", predicted, "accuracy"),
+            money_text(predicted).alias("predicted_text"),
+            percent_text(growth(predicted, F.col("last_close")) * 100).alias("change_pct_text"),
+            score_text(F.col("accuracy")).alias("accuracy_text"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import forest, requests, summary
-from marketbars.operators.bars import LOOKBACK_BARS
+from marketbars.operators.bars import LOOKBACK_BARS, latest_closes
 from marketbars.operators.summary import DEFAULT_PERIOD, LONGEST_PERIOD, SHORTEST_PERIOD
 from marketbars.session import output_folder
 from marketbars.sources import daily_series
@@ -42,6 +42,17 @@ def dashboard_forest_forecast(
     return forest.forecast(bars, lookback, trees, keep=["response_id"]).drop("change_pct")
 
 
+def view_forest_forecast(
+    spark: SparkSession, source: Source, trees: int = forest.TREES
+) -> DataFrame:
+    """The forecast tiles of every dashboard request, from a forest on the bars that it shows.
+
+    A view of fewer than ten bars gets `insufficient_history`, and one of an unknown symbol
+    `no_data`. The estimate and its `accuracy` are in-sample.
+    """
+    return requests.forecast_tiles(_views(spark, source), read_bars(spark, source), trees)
+
+
 def price_summary(
     spark: SparkSession,
     source: Source,
@@ -53,7 +64,7 @@ def price_summary(
 
 def latest_close(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored symbol's newest date and close."""
-    return price_summary(spark, source, [1]).select("symbol", "last_date", "last_close")
+    return latest_closes(read_prices(spark, source))
 
 
 def one_day_change(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import bars, trends
+from marketbars.operators import bars, calendar, downloads, repairs, trends
 from marketbars.schemas import BAR_COLUMNS, BAR_VALUES, MESSAGE_ORDER, load_message_schema
 from marketbars.session import output_folder
 from marketbars.sources import frames, history_files, messages
 from marketbars.sources.history_files import LINE_ORDER
-from marketbars.sources.inputs import Source, read_documents
-from marketbars.sources.tables import FolderTable, Table
+from marketbars.sources.inputs import Source, read_bars, read_documents, read_prices, read_table
+from marketbars.sources.tables import FolderTable, KeyedTable, Table
 from marketbars.sources.topics import FolderTopic, Topic, header
 from marketbars.streaming.ingest import validating_writer
 from marketbars.streaming.runner import run_stream, stream_folder
@@ -54,7 +54,9 @@ def history_publish(
     `files_without_bars`. Returns the published messages beside what they decode to.
     """
     folder = output_folder(spark, out_dir)
-    published = _publish(spark, source, folder, topic or FolderTopic(f"{folder}/topic"))
+    files = read_documents(spark, source, "history_files")
+    FolderTable(f"{folder}/files_without_bars").replace(history_files.without_bars(files))
+    published = _publish(files, topic or FolderTopic(f"{folder}/topic"))
     return messages.with_bars(published).select(
         _origin("file_id"), _origin("line_no"), "msg_key", "value", "date", *BAR_VALUES
     )
@@ -70,12 +72,13 @@ def history_to_trends(
     """The whole chain: publish the downloads, stream them into the price table, detect trends.
 
     A message's headers name the download and line that it came from, and those decide which bar
-    stands. So neither the order of arrival nor publishing twice changes the result.
+    stands. So neither the order of arrival nor publishing twice changes the result. Files
+    that have been sent are listed in `published_files`, and a restart sends only the others.
     """
     folder = stream_folder(spark, out_dir, "history_to_trends")
     topic = topic or FolderTopic(f"{folder}/topic")
     table = table or FolderTable(f"{folder}/prices")
-    _publish(spark, source, folder, topic)
+    _publish_new_files(read_documents(spark, source, "history_files"), folder, topic)
     quarantine = FolderTable(f"{folder}/rejected_messages")
     origin = [_origin(name) for name in LINE_ORDER]
     # Every symbol that a file was downloaded for counts, whatever it looks like.
@@ -90,9 +93,64 @@ def flatten_ticker_columns(spark: SparkSession, source: Source) -> DataFrame:
     return frames.flatten(read_documents(spark, source, "ticker_frames"))
 
 
-def _publish(spark: SparkSession, source: Source, folder: str, topic: Topic) -> DataFrame:
-    files = read_documents(spark, source, "history_files")
-    FolderTable(f"{folder}/files_without_bars").replace(history_files.without_bars(files))
+def download_price_line(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """The chart line of every download and ticker: adjusted closes if it has any, else plain ones.
+
+    A line never mixes the two. Those that fall back to plain closes are listed in `plain_lines`.
+    """
+    rows = read_table(spark, source, "ticker_frames")
+    bases = downloads.price_bases(rows)
+    plain = bases.where(F.col("basis") == "close").drop("basis")
+    FolderTable(f"{output_folder(spark, out_dir)}/plain_lines").replace(plain)
+    return downloads.price_lines(rows, bases)
+
+
+def frame_publish(
+    spark: SparkSession, source: Source, out_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Publish one JSON message per ticker and row of the downloaded frames, keyed by symbol.
+
+    Messages go to `topic`, or to the folder of that name. Downloads that yield none are reported
+    in `downloads_without_bars`. Returns the published messages beside what they decode to.
+    """
+    folder, rows = output_folder(spark, out_dir), read_documents(spark, source, "ticker_frames")
+    FolderTable(f"{folder}/downloads_without_bars").replace(frames.without_tickers(rows))
+    origin = {name: F.col(name) for name in ("download_id", "row_no")}
+    topic = topic or FolderTopic(f"{folder}/topic")
+    published = messages.with_bars(messages.publish(frames.flatten(rows), topic, origin))
+    decoded = "symbol", "msg_key", "value", "date", *BAR_VALUES
+    return published.select(*map(_origin, origin), *decoded)
+
+
+def repair_price_gaps(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Fill the trading days missing inside each stored history, from downloads or the last close.
+
+    Writes `repaired_bars`, and unusable files to `rejected_files`; a rerun replaces both. The price
+    table stays as it is.
+    """
+    folder, files = output_folder(spark, out_dir), read_documents(spark, source, "history_files")
+    FolderTable(f"{folder}/rejected_files").replace(history_files.rejected(files))
+    repaired = repairs.fill_gaps(
+        read_bars(spark, source),
+        calendar.missing_days(read_prices(spark, source)),
+        bars.latest_bars(history_files.lines(files), LINE_ORDER),
+    )
+    return FolderTable(f"{folder}/repaired_bars").replace(repaired)
+
+
+def _publish_new_files(files: DataFrame, folder: str, topic: Topic) -> None:
+    spark, sent = files.sparkSession, FolderTable(f"{folder}/published_files")
+    if sent.exists(spark):
+        files = files.join(sent.read(spark), "file_id", "anti")
+    barren = KeyedTable(f"{folder}/files_without_bars", key=["file_id"])
+    barren.upsert(history_files.without_bars(files))
+    _publish(files, topic)
+    sent.append(files.select("file_id"))
+
+
+def _publish(files: DataFrame, topic: Topic) -> DataFrame:
     origin = {name: F.col(name) for name in LINE_ORDER}
     origin["fetched_at"] = F.unix_micros("fetched_at")
     return messages.publish(history_files.requested_bars(files), topic, origin)

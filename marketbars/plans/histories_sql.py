@@ -1,7 +1,7 @@
 """The results of `histories` in DuckDB's SQL."""
 
 from marketbars.plans.messages_sql import valid_date
-from marketbars.plans.prices_sql import BAR_COLUMNS, finite
+from marketbars.plans.prices_sql import BAR_COLUMNS, BARS, finite
 from marketbars.plans.trends_sql import with_trend
 
 
@@ -70,3 +70,36 @@ FLATTEN_TICKER_COLUMNS = f"""
 SELECT * REPLACE (if(volume = floor(volume), try_cast(volume AS BIGINT), NULL) AS volume)
 FROM (SELECT download_id, row_no, symbol, date, {FRAME_VALUES} FROM ({ROW_TICKERS}))
 """
+
+DOWNLOAD_PRICE_LINE = f"""
+WITH bases AS (
+    SELECT download_id, cell.ticker AS symbol,
+           if(bool_or(cell.field = 'Adj Close'), 'adj_close', 'close') AS basis
+    FROM (SELECT download_id, unnest(cells) AS cell FROM ticker_frames)
+    WHERE symbol IS NOT NULL GROUP BY ALL
+)
+SELECT download_id, row_no, symbol, date,
+       if(basis = 'close', {_first_cell("Close")}, {_first_cell("Adj Close")}) AS price, basis
+FROM ticker_frames JOIN bases USING (download_id)
+"""
+
+REPAIR_PRICE_GAPS = f"""
+WITH stored AS ({BARS}), days AS (
+    SELECT symbol, date
+    FROM (SELECT symbol, min(date) AS oldest, max(date) AS newest FROM stored GROUP BY symbol)
+    JOIN (SELECT DISTINCT date FROM stored) ON date BETWEEN oldest AND newest
+), known AS (
+    SELECT {BAR_COLUMNS}, 'stored' AS origin FROM stored
+    UNION ALL
+    SELECT {BAR_COLUMNS}, 'download' FROM ({HISTORY_SCAN}) ANTI JOIN stored USING (symbol, date)
+), filled AS (
+    SELECT *, last_value(close IGNORE NULLS) OVER so_far AS last_close,
+           last_value(adj_close IGNORE NULLS) OVER so_far AS last_adjusted
+    FROM days LEFT JOIN known USING (symbol, date)
+    WINDOW so_far AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT {BAR_COLUMNS}, origin FROM filled WHERE origin IS NOT NULL
+UNION ALL
+SELECT symbol, date, last_close, last_close, last_close, last_close, last_adjusted, 0, 'carried'
+FROM filled WHERE origin IS NULL
+"""

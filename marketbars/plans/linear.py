@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketbars.functions.display import money_text, percent_text, score_text
 from marketbars.functions.numbers import round_half_even
 from marketbars.operators import downloads, indicators, least_squares, linear, robust, saved_models
-from marketbars.operators.bars import newest_date
+from marketbars.operators.bars import newest_date, order_key
+from marketbars.operators.requests import range_forecasts
 from marketbars.schemas import BAR_KEY, OHLCV
 from marketbars.session import output_folder
 from marketbars.sources.inputs import Source, read_bars, read_prices, read_table
@@ -37,11 +38,28 @@ def download_forecast(spark: SparkSession, source: Source, out_dir: str | None =
     folder = output_folder(spark, out_dir)
     forecasts = downloads.forecast(read_table(spark, source, "ticker_frames"))
     forecasts = FolderTable(f"{folder}/forecasts").replace(forecasts)
-    latest = (F.max_by(name, "download_id").alias(name) for name in ("slope", "intercept"))
-    _save_models(linear.fitted_only(forecasts).groupBy("symbol").agg(*latest), folder)
+    _save_latest_models(linear.fitted_only(forecasts), folder, ["download_id"])
     return forecasts.select("download_id", "symbol", "pairs", "status", *_OUTCOME)
 
 
+def requested_forecast(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """For every history request, fit a line to just the range asked for, score it and forecast.
+
+    Writes `forecasts`, and saves to `models` each symbol's line from its latest request that had
+    enough history. A request without bars, or an invalid one, gets the status `no_data`.
+    """
+    folder, asked = output_folder(spark, out_dir), read_table(spark, source, "history_requests")
+    forecasts = range_forecasts(asked, read_bars(spark, source))
+    forecasts = FolderTable(f"{folder}/forecasts").replace(forecasts)
+    _save_latest_models(linear.fitted_only(forecasts), folder, ["requested_at", "request_id"])
+    return forecasts.select(
+        *("request_id", "symbol", "pairs", "status", "prediction", "score"),
+        *("last_close", "change_pct", "forecast_date"),
+    )
+
+
 def model_store(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Fit every stored symbol's line, save it to `models`, and return all that this table holds."""
     return _save_models(linear_fit(spark, source), output_folder(spark, out_dir)).read(spark)
@@ -105,7 +123,7 @@ def round_outputs(spark: SparkSession, source: Source) -> DataFrame:
         round_half_even(prediction).alias("prediction"),
         round_half_even(score).alias("score"),
         money_text(prediction).alias("prediction_text"),
-        percent_text(round_half_even(F.col("change_pct"))).alias("change_pct_text"),
+        percent_text(F.col("change_pct")).alias("change_pct_text"),
         score_text(score).alias("score_text"),
     )
 
@@ -170,3 +188,11 @@ def _save_models(lines: DataFrame, folder: str) -> KeyedTable:
     store = KeyedTable(f"{folder}/models", key=["symbol"])
     store.upsert(lines.select("symbol", "slope", "intercept"))
     return store
+
+
+def _save_latest_models(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Save each symbol's line that is greatest in `order`, unless an earlier run's is greater."""
+    store, columns = KeyedTable(f"{folder}/models", key=["symbol"]), ["slope", "intercept", *order]
+    known = store.with_current_rows(lines.select("symbol", *columns))
+    latest = (F.max_by(name, order_key(order)).alias(name) for name in columns)
+    store.upsert(known.groupBy("symbol").agg(*latest))

@@ -72,6 +72,19 @@ SELECT download_id, symbol, pairs, status, prediction, score, change_pct, foreca
 FROM ({_forecasts(_DOWNLOADED_BARS, "download_id, symbol", "row_no")})
 """
 
+_REQUESTED_BARS = f"""
+SELECT request_id, bars.* FROM history_requests JOIN ({BARS}) bars USING (symbol)
+WHERE start_date <= date AND date < end_date
+"""
+
+REQUESTED_FORECAST = f"""
+SELECT request_id, symbol, coalesce(pairs, 0) AS pairs, coalesce(status, 'no_data') AS status,
+       prediction, score, if(status = 'ok', last_close, NULL) AS last_close, change_pct,
+       forecast_date
+FROM history_requests
+LEFT JOIN ({_forecasts(_REQUESTED_BARS, "request_id", "date")}) USING (request_id)
+"""
+
 LINEAR_FIT = f"SELECT symbol, slope, intercept FROM ({_FITTED})"
 
 MODEL_STORE = LINEAR_FIT
@@ -106,7 +119,7 @@ ROUND_OUTPUTS = f"""
 SELECT symbol, round_even(f.prediction * 100, 0) / 100 AS prediction,
        round_even(f.score * 100, 0) / 100 AS score,
        '$' || {fixed_text("f.prediction")} AS prediction_text,
-       {fixed_text("round_even(change_pct * 100, 0) / 100")} || '%' AS change_pct_text,
+       {fixed_text("change_pct")} || '%' AS change_pct_text,
        {fixed_text("f.score * 100", places=1)} || '%' AS score_text
 FROM ({_FITTED}) f
 """

@@ -17,6 +17,13 @@ def flatten(frames: DataFrame) -> DataFrame:
     return whole_shares.select("download_id", "row_no", *BAR_COLUMNS)
 
 
+def without_tickers(frames: DataFrame) -> DataFrame:
+    """The downloads that give no bar at all, with their number of rows."""
+    has_ticker = F.exists("cells", lambda cell: cell["ticker"].isNotNull())
+    counts = F.count("*").alias("frame_rows"), F.count_if(has_ticker).alias("usable_rows")
+    return frames.groupBy("download_id").agg(*counts).where("usable_rows = 0").drop("usable_rows")
+
+
 def labelled(cells: Column, columns_by_field: Mapping[str, str] = STORED_NAMES) -> Column:
     """The cells that name a ticker, each with the `column` for its field, if there is one."""
     columns = F.create_map(*(F.lit(name) for pair in columns_by_field.items() for name in pair))

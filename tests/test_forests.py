@@ -9,7 +9,7 @@ from pytest import approx
 
 from marketbars.operators import forest, pooled, trees, tuning
 from marketbars.plans import daily_series_sql, dashboard, forests, forests_sql, trends_sql
-from tests.helpers import CLOSES, assert_same, bars_of, day, rows_of, run_sql, series
+from tests.helpers import CLOSES, assert_same, bars_of, day, numbered, rows_of, run_sql, series
 
 LATER_EXAMPLES = f"""
 SELECT *, lead(close) OVER history AS next_close, lag(close, 4) OVER history AS four_back,
@@ -182,10 +182,33 @@ def test_a_classifier_that_saw_one_label_only_is_sure_of_it(spark):
 def test_a_pooled_model_can_be_saved_and_loaded(spark, tmp_path):
     folder = f"{tmp_path}/model"
     pooled.same_day_fit(bars_of(spark, *random_walks(2, 20)), tree_count=3, model_dir=folder)
-    assert RandomForestRegressionModel.load(folder).getNumTrees == 3
+    model = RandomForestRegressionModel.load(folder)
+    assert model.getNumTrees == 3
+    assert (model.getMaxDepth(), model.getFeatureSubsetStrategy()) == (10, "all")
 
 
 def test_absurd_prices_fail_no_forest(spark):
     given = bars_of(spark, series("A", [1.7e308, 5e-324, 1.0] * 8), *random_walks(1, 24))
     assert ("S0", "ok") in rows_of(forest.forecast(given).toArrow(), "symbol", "status")
     assert len(rows_of(pooled.next_day_holdout(given, day(20), tree_count=3))) == 6
+
+
+def test_the_next_day_forest_follows_a_steep_rise(spark):
+    rising = bars_of(spark, series("A", [10 * 1.3**n for n in range(40)]))
+    tested = rows_of(pooled.next_day_holdout(rising, day(30), 5), "close", "predicted_close")
+    assert [predicted / close for close, predicted in tested] == approx([1.3] * 9)
+
+
+def test_each_view_gets_the_forest_of_the_bars_that_it_shows(spark, inputs):
+    inputs.add("stock_prices", numbered(random_walks(1, 40)[0] + series("FLAT", [1234.5] * 10)))
+    asked = [("S0", 9), ("S0", 12), ("S0", 365), ("FLAT", None), ("OTHER", 30), (None, 30)]
+    views = numbered(({"symbol": name, "days_to_show": days} for name, days in asked), "view_id")
+    inputs.add("dashboard_requests", 2 * views)
+    tiles = [row[2:] for row in rows_of(dashboard.view_forest_forecast(spark, inputs.path))]
+    short, twelve, long, flat, unknown, nameless = tiles
+    assert short == (5, "insufficient_history", *[None] * 6)
+    assert flat == (6, "ok", 1234.5, 1234.5, 1.0, "$1234.50", "0.00%", "100.0%")
+    assert unknown == nameless == (0, "no_data", *[None] * 6)
+    for view, lookback in ((twelve, 12), (long, 30)):
+        alone = forests.forest_forecast(spark, inputs.path, lookback).where("symbol = 'S0'")
+        assert view[:5] == rows_of(alone)[0][1:6] and view[0] == lookback - 4

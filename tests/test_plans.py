@@ -33,6 +33,15 @@ def test_trends_read_four_columns_and_resolve_repeats_before_the_shuffle(plan_of
     assert steps(plan, "WindowGroupLimit") == 2
 
 
+def test_the_latest_close_takes_one_shuffle(plan_of):
+    assert steps(plan_of("latest_close"), "Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["requested_history", "chart_series"])
+def test_salting_adds_no_scans_to_the_plan(plan_of, name):
+    assert steps(plan_of(name), "Scan parquet ?") == 2
+
+
 def test_chosen_symbols_and_dates_reach_the_scan(plan_of, sample):
     plan = plan_of("linear_predict", Inputs(sample, symbols=["A"], dates=(day(0), day(1))))
     assert "EqualTo(symbol,A)" in plan and "LessThan(date,2024-01-05)" in plan

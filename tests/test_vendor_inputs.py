@@ -11,7 +11,19 @@ from marketbars.plans import listings as listing_jobs
 from marketbars.sources import daily_series, frames, listings
 from marketbars.sources.inputs import Inputs
 from marketbars.sources.tables import FolderTable, KeyedTable
-from tests.helpers import INF, NAN, at, column_of, day, frame, numbered, price, responses, rows_of
+from tests.helpers import (
+    INF,
+    NAN,
+    InputFolder,
+    at,
+    column_of,
+    day,
+    frame,
+    numbered,
+    price,
+    responses,
+    rows_of,
+)
 
 ENTRY = {"1. open": "1.0", "2. high": "3.0", "3. low": "0.5", "4. close": "2.0", "5. volume": "7"}
 
@@ -68,6 +80,28 @@ def test_one_bad_entry_rejects_a_whole_response(spark):
     ]
 
 
+def test_of_a_repeated_key_only_the_last_value_must_be_sound(spark):
+    def repeated(key, *values):
+        return "{" + ", ".join(f'"{key}": {value}' for value in values) + "}"
+
+    entry, unquoted = json.dumps(ENTRY), json.dumps({**ENTRY, "3. low": 0.5})
+    sound = repeated("2024-01-05", entry)
+    outcomes = {
+        (repeated("2024-01-05", '"closed"', entry),): None,
+        (repeated("2024-01-05", unquoted, entry),): None,
+        ("[1]", '"soon"', sound): None,
+        (repeated("2024-01-05", entry, '"closed"'),): "bad_series",
+        (repeated("2024-01-05", '"closed"', unquoted),): "bad_series",
+        (repeated("2024-01-05", json.dumps(entry)),): "bad_series",
+        (json.dumps(sound),): "bad_series",
+        (sound, "7"): "bad_series",
+    }
+    bodies = (repeated(daily_series.SERIES_KEY, *values) for values in outcomes)
+    validated = daily_series.validate(frame(spark, "daily_responses", responses(*bodies)))
+    assert column_of(validated, "reason", "response_id") == list(outcomes.values())
+    assert rows_of(daily_series.to_bars(validated), "date", "close") == [(day(1), 2.0)] * 3
+
+
 def test_dashboard_takes_the_latest_good_response_and_reports_the_rest(spark, inputs, tmp_path):
     inputs.add(
         "daily_responses",
@@ -199,8 +233,66 @@ def test_a_row_without_the_ticker_is_a_gap_in_its_download(spark, inputs, tmp_pa
     inputs.add("ticker_frames", rows)
     forecasts = linear.download_forecast(spark, inputs.path, str(tmp_path))
     assert column_of(forecasts, "pairs", "download_id") == [10, 10, 9]
-    models = KeyedTable(f"{tmp_path}/models", ["symbol"]).read(spark)
-    assert rows_of(models) == [("A", pytest.approx(1.0), pytest.approx(5.0))]
+    models = KeyedTable(f"{tmp_path}/models", ["symbol"])
+    assert rows_of(models.read(spark)) == [("A", pytest.approx(1.0), pytest.approx(5.0), 2)]
+
+    older = InputFolder(tmp_path / "older")
+    older.add("ticker_frames", download(0, 12, 9.0))
+    linear.download_forecast(spark, older.path, str(tmp_path))
+    assert rows_of(models.read(spark)) == [("A", pytest.approx(1.0), pytest.approx(5.0), 2)]
+
+
+@pytest.fixture
+def two_downloads(inputs):
+    lists = [
+        cells(("Close", "A", 1.0), ("Close", "B", 0.1 + 0.2), ("Volume", "B", 10.0)),
+        None,
+        cells(("Adj Close", "A", 3.0), ("Adj Close", "A", 4.0), ("Close", "B", INF)),
+    ]
+    rows = [{"download_id": 1, "date": day(n), "cells": row} for n, row in enumerate(lists)]
+    rows.append({"download_id": 2, "date": day(0), "cells": cells(("Close", None, 1.0))})
+    inputs.add("ticker_frames", numbered(rows, "row_no"))
+    return inputs.path
+
+
+def test_a_price_line_never_mixes_adjusted_and_plain_closes(spark, two_downloads, tmp_path):
+    lines = histories.download_price_line(spark, two_downloads, str(tmp_path))
+    assert rows_of(lines, "symbol", "row_no", "price", "basis") == [
+        *(("A", n, value, "adj_close") for n, value in enumerate([None, None, 3.0], 1)),
+        *(("B", n, value, "close") for n, value in enumerate([0.1 + 0.2, None, None], 1)),
+    ]
+    assert stored(spark, tmp_path, "plain_lines") == [(1, "B")]
+
+
+def test_frames_are_published_with_plain_keys(spark, two_downloads, tmp_path):
+    published = histories.frame_publish(spark, two_downloads, str(tmp_path))
+    assert rows_of(published, "row_no", "msg_key", "value") == [
+        (1, "A", '{"Date":"2024-01-04","Close":1.0,"symbol":"A"}'),
+        (1, "B", '{"Date":"2024-01-04","Close":0.30000000000000004,"Volume":10,"symbol":"B"}'),
+        (3, "A", '{"Date":"2024-01-08","Adj Close":3.0,"symbol":"A"}'),
+        (3, "B", '{"Date":"2024-01-08","symbol":"B"}'),
+    ]
+    flat = histories.flatten_ticker_columns(spark, two_downloads)
+    assert rows_of(published, *flat.columns) == rows_of(flat)
+    assert stored(spark, tmp_path, "downloads_without_bars") == [(2, 1)]
+
+
+def test_gaps_are_filled_from_downloads_or_else_the_last_close(spark, inputs, tmp_path):
+    market = [price("MARKET", n, 1.0) for n in (-1, 0, 1, 2, 3, 5, 6)]
+    ends = [price("A", 0, 7.0, adj_close=3.5), price("A", 5, None)]
+    inputs.add("stock_prices", numbered(market + ends))
+    contents = [f"Date,Close\n{day(0)},1\n{day(2)},1", f"Date,Close\n{day(2)},8\n{day(6)},1", "x"]
+    files = ({"symbol": "A", "fetched_at": at(), "content": text} for text in contents)
+    inputs.add("history_files", numbered(files, "file_id"))
+    repaired = histories.repair_price_gaps(spark, inputs.path, str(tmp_path)).where("symbol = 'A'")
+    assert rows_of(repaired, "date", "low", "close", "adj_close", "volume", "origin") == [
+        (day(0), 6.0, 7.0, 3.5, 100, "stored"),
+        (day(1), 7.0, 7.0, 3.5, 0, "carried"),
+        (day(2), None, 8.0, None, None, "download"),
+        (day(3), 8.0, 8.0, 3.5, 0, "carried"),
+        (day(5), 9.0, None, None, 100, "stored"),
+    ]
+    assert stored(spark, tmp_path, "rejected_files", "file_id") == [(3,)]
 
 
 def test_any_file_symbol_reaches_the_trends(spark, inputs):

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.batches import Columns, chunks, per_partition, per_text, transposed
+from marketbars.llm.scratch import Scratch
 from marketbars.llm.segmentation import MAX_WORD, Segmenter
 
 # Words that mark hosts for gambling, pornography, pill selling, advertising and spam.
@@ -139,13 +140,24 @@ def fit_segmenter(
     in_url = F.regexp_extract_all(F.col("url").cast("string"), F.lit(hyphenated), 0)
     words = pages.select(F.explode(F.flatten(F.array_compact(F.array(in_text, in_url)))).alias("w"))
     counts = words.where(F.length("w") <= MAX_WORD).groupBy(F.lower("w").alias("word")).count()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-
-    known = dict(zip(*frequent.to_pydict().values()))
+    with Scratch(pages.sparkSession) as scratch:
+        known = _most_frequent(scratch.store(counts), vocabulary_size)
     least = max(1, _SEED_SHARE * sum(known.values()))
     return Segmenter.of(known | {seed: max(known.get(seed, 0), least) for seed in seeds})
 
 
+def _most_frequent(counts: DataFrame, size: int) -> dict[str, int]:
+    """The top words. A histogram first rules out rare ones, or every task would send its own."""
+    magnitude = F.floor(F.log2("count"))
+    least = words = 0
+    for least, more in sorted(counts.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
+        words += more
+        if words >= size:
+            break
+    top = counts.where(magnitude >= least).orderBy(F.desc("count"), "word").limit(size)
+    return dict(zip(*top.toArrow().to_pydict().values()))
+
+
 def _url_parts() -> dict[str, Column]:
     url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

@@ -18,9 +18,9 @@ from marketbars.llm import arrays
 from marketbars.llm.batches import Columns, chunks, per_partition
 from marketbars.llm.hilbert import hilbert_keys
 from marketbars.llm.ranges import Ranges
-from marketbars.llm.rows import ROW_KEY, row_key, text_bytes
+from marketbars.llm.rows import ROW_KEY
 from marketbars.llm.scratch import stored
-from marketbars.llm.tokens import Encoder, Vocabulary, id_column
+from marketbars.llm.tokens import ENCODED_AT_ONCE, Encoder, Vocabulary, id_column, texts_to_encode
 
 _TOKENIZED = "id long, tag long, doc_id long, curve_key long, doc_tokens long, ids binary"
 _PIECES = (
@@ -53,9 +53,8 @@ def pack(
     vocabulary.check(end_id)
     if sequence_length < 1 or not 2 <= dimensions <= 31:
         raise ValueError("Sequences need a positive length, and the curve 2 to 31 dimensions")
-    texts = docs.select(*row_key(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
     tokenize = partial(_tokenize, vocabulary=vocabulary, end_id=end_id, dimensions=dimensions)
-    tokenized = stored(per_partition(texts, tokenize, _TOKENIZED))
+    tokenized = stored(per_partition(texts_to_encode(docs), tokenize, _TOKENIZED))
 
     size = F.col("doc_tokens")
     ranges = Ranges.of(tokenized, ["curve_key", *ROW_KEY], size, shard_tokens)
@@ -91,17 +90,15 @@ def sequences(pieces: DataFrame, sequence_length: int = 4096, pad_id: int = 0) -
 def _tokenize(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, dimensions: int
 ) -> Iterator[Columns]:
-    encoder, id_type = Encoder(vocabulary, end_id), vocabulary.id_type
+    encoder = Encoder(vocabulary, end_id)
     directions = _directions(vocabulary.size, dimensions)
-    for chunk in chunks(batches, "text"):
-        encoded = encoder.encode(chunk["text"].to_pylist())
-        lengths = np.array([len(ids) // id_type.itemsize for ids in encoded])
-        points = _points(np.frombuffer(b"".join(encoded), id_type), lengths, directions)
+    for chunk in chunks(batches, "text", ENCODED_AT_ONCE):
+        ids, lengths = encoder.encode(chunk["text"])
         yield {
             **{name: chunk[name] for name in (*ROW_KEY, "doc_id")},
-            "curve_key": _curve_keys(points),
+            "curve_key": _curve_keys(_points(ids, lengths, directions)),
             "doc_tokens": lengths,
-            "ids": encoded,
+            "ids": id_column(ids, lengths, vocabulary.id_type),
         }
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from marketbars.llm import arrays, shard_files, stream_vbyte
 from marketbars.llm.batches import Columns, chunks, per_partition
 from marketbars.llm.ranges import Ranges
-from marketbars.llm.rows import ROW_KEY, row_key, text_bytes
+from marketbars.llm.rows import ROW_KEY
 from marketbars.llm.scratch import Scratch
-from marketbars.llm.tokens import Encoder, Vocabulary, id_column
+from marketbars.llm.tokens import ENCODED_AT_ONCE, Encoder, Vocabulary, id_column, texts_to_encode
 
 _MAGIC = b"TOKSVB01"
 _BLOCK_HEAD = "<QIIII"
@@ -54,8 +54,8 @@ def write_token_files(
     """
     vocabulary.check(end_id)
     spark = docs.sparkSession
-    texts = docs.select(*row_key(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    ranges = Ranges.of(texts, ROW_KEY, F.length("text") + 1, shard_bytes)
+    texts = texts_to_encode(docs)
+    ranges = Ranges.of(texts, ROW_KEY, F.octet_length("text") + 1, shard_bytes)
     with Scratch(spark) as scratch:
         tokenize = partial(_tokenize_shard, vocabulary=vocabulary, end_id=end_id)
         blocks = scratch.store(per_partition(ranges.sort(texts), tokenize, _BLOCKS))
@@ -90,18 +90,17 @@ def _tokenize_shard(
 ) -> Iterator[Columns]:
     """Blocks of plain ids, each with its start within the shard."""
     encoder, start = Encoder(vocabulary, end_id), 0
-    for chunk in chunks(batches, "text"):
-        encoded = encoder.encode(chunk["text"].to_pylist())
-        lengths = [len(ids) // vocabulary.id_type.itemsize for ids in encoded]
+    for chunk in chunks(batches, "text", ENCODED_AT_ONCE):
+        ids, lengths = encoder.encode(chunk["text"])
         yield {
             "shard": chunk["shard"][:1],
             "start": [start],
-            "tokens": [sum(lengths)],
+            "tokens": [len(ids)],
             "doc_ids": [chunk["doc_id"].to_pylist()],
             "lengths": [lengths],
-            "ids": [b"".join(encoded)],
+            "ids": [ids.tobytes()],
         }
-        start += sum(lengths)
+        start += len(ids)
 
 
 def _ids_by_frequency(blocks: DataFrame, vocabulary: Vocabulary) -> np.ndarray:

@@ -1,22 +1,31 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from marketbars.llm import arrays
+from marketbars.llm.rows import row_key, text_bytes
+
+ENCODED_AT_ONCE = 4 << 20
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_MAX_CACHED_WORDS = 750_000
-_MAX_CACHED_LENGTH = 64
-_SPACING_PROBE = " It's  two\tlines,\r\n\x0b 42 \u0301words.\x0c\n"
+_MAX_KNOWN_BYTES = 32 << 20
+_WORDS_PER_CALL = 512
+_CLOSING_MARKS = ".,:;!?)\"#$%&*"
+# Latin, Greek and Cyrillic letters that stay letters when normalised, which a dotted I does not.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я]+$"
+_PROBE = " It's  TWO\tlines,\r\n\x0b 42. \u0301Words?! Éa... (x)\x0c\n"
 
 
 @dataclass(frozen=True)
@@ -25,14 +34,18 @@ class Vocabulary:
 
     definition: Broadcast
     size: int
+    ends_word: np.ndarray
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
         """Read a tokenizer file, by default `word_bpe_49k.json` in the folder `TOKENIZER_DIR`."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
         definition = file.read_text("utf-8")
-        size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast(definition), size)
+        tokenizer = Tokenizer.from_str(definition)
+        ids, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        ends_word = np.zeros(max(ids.values()) + 1, bool)
+        ends_word[[own for token, own in ids.items() if suffix and token.endswith(suffix)]] = True
+        return cls(spark.sparkContext.broadcast(definition), len(ends_word), ends_word)
 
     @property
     def id_type(self) -> np.dtype:
@@ -45,55 +58,104 @@ class Vocabulary:
             raise ValueError(f"The vocabulary has ids from 0 to {self.size - 1}, not {token_id}")
 
 
+def texts_to_encode(docs: DataFrame) -> DataFrame:
+    """Each document's row key, `doc_id` and `text`. Null is empty; invalid bytes are replaced."""
+    text = F.make_valid_utf8(text_bytes().cast("string")).alias("text")
+    return docs.select(*row_key(), F.col("doc_id").cast("long"), text)
+
+
 class Encoder:
-    """One task's tokenizer. It gives each text's ids and an end id, as bytes of the `id_type`.
+    """One task's tokenizer.
 
-    A tokenizer that marks word ends and drops white space encodes each word on its own. Words are
-    then encoded once and remembered, which is several times faster and gives the same ids.
+    A tokenizer that drops white space and case, and parts words from punctuation, encodes each word
+    on its own. If a probe shows that this one does, the library encodes each distinct word once and
+    the task remembers it. That gives the same ids many times faster. Any other gets whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary, end_id: int):
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._known = _KnownWords(tokenizer, vocabulary.id_type)
-        self._end = np.array([end_id], vocabulary.id_type).tobytes()
-        probe = _SPACING_PROBE.encode()
-        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._by_words = marks_ends and self._word_by_word(probe) == self._known.encode(probe)
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of whole UTF-8 texts. Invalid bytes count as replacement characters."""
-        encode = self._word_by_word if self._by_words else self._known.encode
-        return [encode(text) + self._end for text in texts]
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._known.__getitem__, text.split()))
-
-
-class _KnownWords(dict):
-    """The ids of recent words, in bounded memory."""
-
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
-        self._tokenizer, self._id_type = tokenizer, id_type
-
-    def encode(self, text: bytes) -> bytes:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        ids = self.encode(word)
-        if len(word) <= _MAX_CACHED_LENGTH:
-            self[word] = ids
-        return ids
-
-
-def id_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of ids as binary values of little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer(4 * arrays.offsets(lengths)), pa.py_buffer(ids.astype("<u4"))]
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # Words of the letters a-z need no normalising, and go straight to the tokenizer's model.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+        self._id_type, self._ends_word = vocabulary.id_type, vocabulary.ends_word
+        self._end_id = end_id
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        probe = pa.array([_PROBE])
+        self._by_words = self._ends_word.any() and self._word_by_word(probe) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, each followed by the end id, and how many each text has."""
+        encoded = self._word_by_word(texts) if self._by_words else self._whole(texts)
+        ids = np.frombuffer(b"".join(encoded.to_pylist()), self._id_type)
+        lengths = pc.binary_length(encoded).to_numpy().astype(np.int64) // self._id_type.itemsize
+        return np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
+
+    def _ids(self, text: str, tokenizer: Tokenizer) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encoded = [self._ids(text, self._tokenizer).tobytes() for text in texts.to_pylist()]
+        return pa.array(encoded, pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, _CLOSING_MARKS)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems), words.dictionary)
+        both = pa.concat_arrays([heads, _after(words.dictionary, heads)]).dictionary_encode()
+        ids = self._recall(both.dictionary).take(both.indices)
+        word_ids = pc.binary_join_element_wise(ids[: len(heads)], ids[len(heads) :], b"")
+        per_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(words.indices))
+        return pc.binary_join(per_text, b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, encoding those that are new. A full memory starts anew."""
+        known = self._known if self._known.nbytes <= _MAX_KNOWN_BYTES else self._known.slice(0, 0)
+        asked_as = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+
+        quickest_first = (
+            (pc.match_substring_regex(words, "^[a-z]+$"), partial(self._together, self._bare)),
+            (pc.utf8_is_alpha(words), partial(self._together, self._tokenizer)),
+            (True, self._whole),
+        )
+        for applies, encode in quickest_first:
+            places = np.flatnonzero(np.asarray(applies) & (rows < 0))
+            new, rows[places] = words.take(places), len(known) + np.arange(len(places))
+            calls = range(0, len(new), _WORDS_PER_CALL)
+            ids = [encode(new.slice(first, _WORDS_PER_CALL)) for first in calls]
+            learnt = pa.table({"word": new, "ids": pa.chunked_array(ids, pa.binary())})
+            known = pa.concat_tables([known, learnt])
+        self._known = known.combine_chunks()
+        return self._known["ids"].take(rows).combine_chunks()
+
+    def _together(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """The ids of words of letters, from one call whose result is cut after each word's end."""
+        ids = self._ids(" ".join(words.to_numpy(zero_copy_only=False)), tokenizer)
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        is_one_each = len(lengths) == len(words)
+        return id_column(ids, lengths, self._id_type) if is_one_each else self._whole(words)
+
+
+def _after(words: pa.Array, heads: pa.Array) -> pa.Array:
+    """What follows in each word after as many bytes as its head has."""
+    bounds = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)
+    halves = np.repeat(bounds, 2)[:-1]
+    halves[1::2] += pc.binary_length(heads).to_numpy()
+    buffers = [None, pa.py_buffer(halves), words.buffers()[2]]
+    second_halves = np.arange(1, 2 * len(words), 2)
+    return pa.Array.from_buffers(pa.string(), 2 * len(words), buffers).take(second_halves)
+
+
+def id_column(ids: np.ndarray, lengths: np.ndarray, id_type: np.dtype | str = "<u4") -> pa.Array:
+    """Consecutive runs of ids as binary values, by default of little-endian 32-bit integers."""
+    ids = ids.astype(id_type)
+    buffers = [None, pa.py_buffer(ids.itemsize * arrays.offsets(lengths)), pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())

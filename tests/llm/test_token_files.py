@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +16,7 @@ from marketbars.llm.token_files import read_blocks, read_token_files, write_toke
 from marketbars.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import documents, in_order, odd_documents, prose
 
-AWKWARD = [*" \n\x0b\x1c\x85\u2003\u0301'Σİ", "'s", "<|endoftext|>"]
+AWKWARD = [*" \n\x0b\x1c\x85\u2003\u0301'Σİ.,!IJab\u030c", "'s", "<|endoftext|>"]
 
 
 @given(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
@@ -35,11 +35,12 @@ def test_the_encoder_equals_the_library_on_any_text(spark, name):
     path = str(Path(os.environ["TOKENIZER_DIR"], name))
     library, encoder = Tokenizer.from_file(path), Encoder(Vocabulary.load(spark, path), 7)
 
-    @settings(deadline=None, max_examples=300)
+    @settings(deadline=None, max_examples=1000)
+    @example(" ".join(f"A{chr(code)}." for code in range(0x3000)))
     @given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)).map("".join))
     def check(text):
-        ids = np.frombuffer(encoder.encode([text.encode()])[0], "<u2").tolist()
-        assert ids == [*library.encode(text, add_special_tokens=False).ids, 7]
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 7]
 
     check()
 

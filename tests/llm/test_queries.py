@@ -1,9 +1,12 @@
 """The reports on the sample tables, against their SQL or the brute-force versions."""
 
 import re
+import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 
 from marketbars.llm import queries, queries_sql
@@ -15,7 +18,9 @@ from tests.llm.corpora import in_order
 def database(sample):
     with duckdb.connect() as connection:
         for table in ("documents", "pages", "benchmark", "labels"):
-            connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
+            path = Path(sample, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         yield connection
 
 
@@ -72,3 +77,47 @@ def test_secret_digests_equal_a_plain_search(spark, sample, texts):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_removed_bytes_equal_a_count_of_all_windows(spark, sample, texts):
+    encoded = {n: text.encode() for n, text in texts.items()}
+    windows = (hash(t[n : n + 200]) for t in encoded.values() for n in range(len(t) - 199))
+    hashes = np.fromiter(windows, np.int64)
+    order, repeats = np.argsort(hashes), np.zeros(len(hashes), bool)
+    twice = np.flatnonzero(np.diff(hashes[order]) == 0)
+    repeats[order[twice]] = repeats[order[twice + 1]] = True
+
+    expected, ends = [], np.cumsum([max(len(text) - 199, 0) for text in encoded.values()])
+    for (doc_id, text), own in zip(encoded.items(), np.split(repeats, ends)):
+        so_far = np.cumsum(np.pad(own, (200, len(text) - len(own))))
+        removed = so_far[200:] > so_far[: len(text)]
+        digest = sha256(np.frombuffer(text, np.uint8)[~removed]).hexdigest()
+        spans = np.diff(removed, prepend=False, append=False).sum() // 2
+        expected.append((doc_id, len(text), int(removed.sum()), int(spans), digest))
+    assert in_order(queries.suffix_array_dedup(spark, sample).collect()) == in_order(expected)
+
+
+def test_checksums_are_those_of_the_tokenizers_ids(spark, sample, texts, tokenizer):
+    encodings = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
+    ids = {n: encoding.ids for n, encoding in zip(texts, encodings)}
+
+    expected, start = [], 0
+    for n in sorted(ids):
+        expected.append((n, start, len(ids[n]) + 1, zlib.crc32(np.array([*ids[n], 1], "<u4"))))
+        start += len(ids[n]) + 1
+    assert in_order(queries.token_file_round_trip(spark, sample).collect()) == in_order(expected)
+
+    pieces = queries.hilbert_packing(spark, sample).collect()
+    assert sum(piece.length for piece in pieces) == start
+    for piece in pieces:
+        own = np.array([*ids[piece.doc_id], 2], "<u4")[piece.start :][: piece.length]
+        assert piece.ids_crc32 == zlib.crc32(own)
+
+
+def test_the_classifier_blocks_just_the_shady_hosts(spark, sample):
+    rows = queries.url_filter(spark, sample).where("rule IS NULL").collect()
+    shady = re.compile("casino|bets|pills|adult|spam|ads-")
+    assert {(bool(shady.search(row.host)), row.verdict) for row in rows} == {
+        (True, "block"),
+        (False, "allow"),
+    }

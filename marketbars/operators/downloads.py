@@ -8,11 +8,12 @@ together per download.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.numbers import is_constant
 from marketbars.operators import linear
 from marketbars.operators.bars import Series
 from marketbars.operators.skew import salted_join
 from marketbars.schemas import OHLCV
-from marketbars.session import cut_lineage
+from marketbars.session import cut_lineage, shuffle_width
 from marketbars.sources import frames
 
 ROWS_PER_BLOCK = 2**14
@@ -48,34 +49,62 @@ def price_lines(rows: DataFrame, bases: DataFrame) -> DataFrame:
 
 
 def forecast(rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Like `linear.forecast`, per download and ticker. A row without the ticker is a gap."""
-    blocks = rows.withColumn("block", F.expr(f"row_no div {rows_per_block}"))
-    bars = cut_lineage(_with_neighbours(blocks))
+    """Like `linear.forecast`, per download and ticker. A row without the ticker is a gap.
+
+    An ordinary download is a single block. It needs no summaries, and takes one shuffle in all.
+    """
+    rows = rows.withColumn("block", F.expr(f"row_no div {rows_per_block}"))
+    spread = rows.groupBy("download_id").agg(is_constant(F.col("block")).alias("is_one_block"))
+    long = spread.where("NOT is_one_block")
+    if long.isEmpty():
+        return _fit(_within_one_block(rows))
+    ordinary, others = (rows.join(long, "download_id", how) for how in ("anti", "semi"))
+    across_blocks = _with_subsets(cut_lineage(_with_neighbours(_with_surroundings(others))))
+    return _fit(_within_one_block(ordinary)).unionByName(_fit(across_blocks))
+
+
+def _fit(bars: DataFrame) -> DataFrame:
     newest = (
         F.max(F.when(F.col("row_no") == F.col("final.row_no"), F.col("close"))).alias("last_close"),
         F.max("final.date").alias("last_date"),
     )
-    return linear.forecast_from_subsets(_with_subsets(bars), _SERIES_KEY, "row_no", newest)
+    return linear.forecast_from_subsets(bars, _SERIES_KEY, "row_no", newest)
+
 
+def _within_one_block(rows: DataFrame) -> DataFrame:
+    """The bars, with their subsets, of downloads that have nothing before or after their block."""
+    final = F.max(F.struct("row_no", "date")).over(_BLOCK.whole())
+    alone = {"before": F.lit(None), "after": F.lit(None), "final": final}
+    together = rows.repartition(shuffle_width(rows.sparkSession), "download_id")
+    frames_of_pairs = _TICKER_IN_BLOCK.so_far(), _TICKER_IN_BLOCK.whole()
+    subset = linear.subset_of_pair(*map(F.count_if("is_pair").over, frames_of_pairs))
+    return _with_neighbours(together.withColumns(alone)).withColumn("subset", subset)
 
-def _with_neighbours(rows: DataFrame) -> DataFrame:
-    """One bar per row and ticker, with the closes on either side and the download's `final` row."""
-    blocks, in_block = Series(key=("download_id",), order="block"), _BLOCK.oldest_first()
+
+def _with_surroundings(rows: DataFrame) -> DataFrame:
+    """Add the closes `before` and `after` each row's block, and the download's `final` row."""
+    blocks = Series(key=("download_id",), order="block")
     as_previous, as_next = _closes_as("prev_close"), _closes_as("target")
     surroundings = rows.groupBy(*_BLOCK.key).agg(
         F.lag(F.max_by(as_previous, "row_no")).over(blocks.oldest_first()).alias("before"),
         F.lead(F.min_by(as_next, "row_no")).over(blocks.oldest_first()).alias("after"),
         F.max(F.max(F.struct("row_no", "date"))).over(blocks.whole()).alias("final"),
     )
+    return rows.join(surroundings, [*_BLOCK.key])
+
+
+def _with_neighbours(surrounded: DataFrame) -> DataFrame:
+    """One bar per row and ticker, with the closes on either side."""
+    in_block = _BLOCK.oldest_first()
+    as_previous, as_next = _closes_as("prev_close"), _closes_as("target")
     neighbours = {
         "before": F.coalesce(F.lag(as_previous).over(in_block), "before", F.array()),
         "after": F.coalesce(F.lead(as_next).over(in_block), "after", F.array()),
     }
-    surrounded = rows.join(surroundings, [*_BLOCK.key]).withColumns(neighbours)
     cells = F.concat(frames.labelled(F.col("cells")), "before", "after")
     closes = ("prev_close", "target")
     return (
-        frames.per_ticker(surrounded, cells, (*OHLCV, *closes))
+        frames.per_ticker(surrounded.withColumns(neighbours), cells, (*OHLCV, *closes))
         .withColumn("is_pair", linear.is_pair())
         .select(*_TICKER_IN_BLOCK.key, "row_no", "close", *closes, "is_pair", "final")
     )

@@ -71,7 +71,7 @@ def test_requests_that_crowd_on_one_symbol(spark, inputs, name):
     assert_same(getattr(dashboard, name)(spark, inputs.path), expected)
 
 
-@pytest.mark.parametrize("rows_per_block", [1, 16])
+@pytest.mark.parametrize("rows_per_block", [1, 16, 1000])
 def test_download_forecasts_do_not_depend_on_block_borders(spark, inputs, rows_per_block):
     random = np.random.default_rng(0)
     rows = []
@@ -81,7 +81,8 @@ def test_download_forecasts_do_not_depend_on_block_borders(spark, inputs, rows_p
         cells = [{"field": f, "ticker": t, "value": random.uniform(5, 9)} for f, t in labels]
         row = {"download_id": 1, "row_no": row_no, "date": day(row_no // 7)}
         rows.append({**row, "cells": cells if row_no % 32 else None})
-    inputs.add("ticker_frames", rows)
+    short = [{**row, "download_id": 2, "row_no": n} for n, row in enumerate(rows[20:35])]
+    inputs.add("ticker_frames", rows + short)
     found = downloads.forecast(read_table(spark, inputs.path, "ticker_frames"), rows_per_block)
     expected = run_sql(linear_sql.DOWNLOAD_FORECAST, inputs.path)
     assert_same(found.select(*expected.column_names), expected)

@@ -1,21 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of the input
-tables. Its result is written as Parquet and read again, so a lost executor costs one stage at most.
+tables. Its result is written as Parquet and read again, so any failure costs one stage at most.
 
 All stages but the last return `DOCUMENT_COLUMNS` and drop any others. Each accepts nulls in any
 column, texts of any length, repeated rows and an empty table; its docstring says what comes of
 them.
 """
 
+import argparse
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm import decontamination, packing, quality, secret_scan, simhash
 from marketbars.llm.queries import read_table
-from marketbars.llm.scratch import Scratch, stored
 from marketbars.llm.tokens import Vocabulary
-from marketbars.session import widened
+from marketbars.session import build_session, output_folder, widened
+from marketbars.sources.files import Folder
+from marketbars.sources.tables import FolderTable
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,11 +68,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. The result is kept until the session ends."""
-    *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.store(stage(spark, widened(docs), sf_dir))
-        return stored(last(spark, widened(docs), sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`, and return the last one's result.
+
+    Each result is a table in `out_dir`, named after its stage. A run that was stopped resumes after
+    its last finished stage, so changed documents need a new folder.
+    """
+    folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
+    Folder(spark, folder).claim(f"corpus-{zlib.crc32(str(sf_dir).encode()):08x}")
+    for name, stage in STAGES:
+        table = FolderTable(f"{folder}/{name}")
+        if not table.exists(spark):
+            table.replace(stage(spark, widened(docs), sf_dir))
+        docs = table.read(spark)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.out_dir)

@@ -18,7 +18,7 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_only_clean_documents_reach_the_sequences(spark, folder, tokenizer):
+def test_only_clean_documents_reach_the_sequences(spark, folder, tokenizer, tmp_path):
     texts = {
         1: prose(1, 2000),
         2: prose(1, 2000) + " and one more",
@@ -31,12 +31,15 @@ def test_only_clean_documents_reach_the_sequences(spark, folder, tokenizer):
     rows = [(n, text, "en", "site", len(text)) for n, text in texts.items()]
     frame(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
 
-    packed = {}
-    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+    packed, pieces = {}, corpus_pipeline.run(spark, folder, str(tmp_path))
+    for piece in pieces.orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     kept = {1: texts[1], 5: f"{prose(5, 40)} password = [SECRET]", 6: texts[6]}
     assert packed == {n: [*tokenizer.encode(text).ids, 2] for n, text in kept.items()}
 
+    resumed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert set(resumed.inputFiles()) == set(pieces.inputFiles())
+
 
 @pytest.mark.parametrize(
     "name, dropped",

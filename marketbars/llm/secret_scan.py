@@ -10,17 +10,19 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm import arrays, automata
 from marketbars.llm.batches import Columns, chunks, per_partition, per_text, transposed
 from marketbars.llm.rows import text_bytes, with_fields
+from marketbars.session import cached
 
 # For each kind, a pattern whose group is the credential, and that group's least length.
 _PATTERNS = {
@@ -128,10 +130,7 @@ def learn_formats(
     """
     labelled = labelled_credentials(docs) if labelled is None else labelled
     usable = F.length("value").between(*example_lengths) & F.col("value").rlike(r"^[\w+/.=-]+\z")
-    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    distinct = labelled.where(usable).select("kind", "value").distinct()
-    sample = distinct.withColumn("place", F.row_number().over(by_hash))
-    values = {row.value for row in sample.where(F.col("place") <= examples_per_kind).collect()}
+    values = _sample(labelled.where(usable), examples_per_kind)
 
     by_format = defaultdict(list)
     for value in sorted(values):
@@ -140,6 +139,19 @@ def learn_formats(
     return Formats([(min(map(len, own)), automata.infer(own)) for own in formats], _pair_bits(docs))
 
 
+def _sample(labelled: DataFrame, size: int) -> set[str]:
+    """Of each kind, the distinct values with the least hash. About twice as many are fetched."""
+    draw = (F.pmod(F.xxhash64("value"), F.lit(2**53)) / 2**53).alias("draw")
+    kind = F.coalesce(F.col("kind").cast("string"), F.lit("")).alias("kind")
+    by_kind = defaultdict(list)
+    with cached(labelled.select(draw, kind, "value").distinct()) as distinct:
+        counts = chain(*distinct.groupBy("kind").count().collect())
+        of_kind = F.create_map(*map(F.lit, counts)).cast("map<string, bigint>")[F.col("kind")]
+        for row in sorted(distinct.where(F.col("draw") * of_kind < 2 * size).collect()):
+            by_kind[row.kind].append(row.value)
+    return {value for values in by_kind.values() for value in values[:size]}
+
+
 def _repertoire(value: str) -> tuple[bool, ...]:
     return tuple(bool(re.search(own, value)) for own in ("[a-z]", "[A-Z]", "[g-zG-Z]", "[_.-]"))
 

@@ -14,7 +14,7 @@ from marketbars.operators.indicators import AVERAGE_BARS
 from marketbars.operators.trends import SWEEP_LENGTHS, TREND_BARS
 from marketbars.schemas import BAR_KEY
 from marketbars.session import output_folder
-from marketbars.sources.inputs import Source, read_bars, read_prices
+from marketbars.sources.inputs import Source, read_bars, read_prices, selection_name
 from marketbars.streaming.boards import SymbolBoard
 from marketbars.streaming.progress import Unseen
 
@@ -42,11 +42,12 @@ def incremental_trend_refresh(
     """
     folder = output_folder(spark, out_dir)
     board = SymbolBoard(folder, "trends", TREND_BARS + AVERAGE_BARS)
+    progress = f"{folder}/progress/{selection_name(source)}"
     spans = [*(f"before-{day}" for day in sorted(cutoffs)), "rest"]
     runs = zip(spans, split_by_sending(read_prices(spark, source), cutoffs))
     for number, (span, sent) in enumerate(runs, start=1):
         # Marks hold only for the same span, so they are named after both of its ends.
-        unseen = Unseen(sent, f"{folder}/progress/{'-then-'.join(spans[:number][-2:])}")
+        unseen = Unseen(sent, f"{progress}/{'-then-'.join(spans[:number][-2:])}")
         if not unseen.is_empty or not board.exists(spark):
             board.update(unseen.rows, f"{uuid4().hex}-{span}", partial(_trends_of_run, number))
             unseen.mark_as_seen()

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,13 @@ def _inputs(source: Source) -> Inputs:
     return source if isinstance(source, Inputs) else Inputs(str(source))
 
 
+def selection_name(source: Source) -> str:
+    """A folder name for the chosen symbols and dates, for state that holds only for those."""
+    inputs = _inputs(source)
+    chosen = sorted(inputs.symbols), inputs.dates
+    return sha256(repr(chosen).encode()).hexdigest()[:16] if any(chosen) else "all"
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table, read with its declared schema."""
     inputs = _inputs(source)

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from marketbars.operators import downloads
 from marketbars.plans import prices, trends, trends_sql
 from marketbars.registry import all_jobs
 from marketbars.session import shared_folder
 from marketbars.sources.catalog_tables import CatalogTable
-from marketbars.sources.inputs import Inputs
+from marketbars.sources.inputs import Inputs, read_table
 from tests.helpers import assert_same, day, run_sql
 
 
@@ -33,6 +34,11 @@ def test_trends_read_four_columns_and_resolve_repeats_before_the_shuffle(plan_of
     assert steps(plan, "WindowGroupLimit") == 2
 
 
+def test_ordinary_downloads_take_one_shuffle(spark, sample, capsys):
+    downloads.forecast(read_table(spark, sample, "ticker_frames")).explain("formatted")
+    assert steps(capsys.readouterr().out, "Exchange") == 1
+
+
 def test_the_latest_close_takes_one_shuffle(plan_of):
     assert steps(plan_of("latest_close"), "Exchange") == 1
 

@@ -164,7 +164,7 @@ def test_a_stopped_refresh_is_repeated_to_the_same_table(spark, data_dir, tmp_pa
     assert_same(result, run_sql(trends_sql.INCREMENTAL_TREND_REFRESH, source))
 
 
-def test_publishing_again_after_a_crash_gives_the_same_trends(
+def test_a_restarted_chain_gives_the_same_trends_without_sending_again(
     spark, data_dir, tmp_path, crash_after
 ):
     source = str(data_dir / "sf0.001")
@@ -173,6 +173,23 @@ def test_publishing_again_after_a_crash_gives_the_same_trends(
         histories.history_to_trends(spark, source, str(tmp_path))
     result = histories.history_to_trends(spark, source, str(tmp_path))
     assert_same(result, run_sql(histories_sql.HISTORY_TO_TRENDS, source))
+    sent = FolderTopic(f"{tmp_path}/topic").read(spark)
+    assert sent.count() == run_sql(histories_sql.FILTER_DATE_RANGE, source).num_rows
+
+
+def test_publishing_twice_gives_the_same_trends(spark, data_dir, tmp_path):
+    source, topic = str(data_dir / "sf0.001"), FolderTopic(str(tmp_path))
+    histories.history_publish(spark, source, topic=topic)
+    result = histories.history_to_trends(spark, source, topic=topic)
+    assert_same(result, run_sql(histories_sql.HISTORY_TO_TRENDS, source))
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketbars.sources.files._BATCH_BYTES_PER_CORE", 1)
+    for start in range(3):
+        inputs.add("topic_messages", records([MESSAGE], start))
+    assert streams.topic_stream_source(spark, inputs.path, str(tmp_path)).count() == 3
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
 
 
 def test_a_stream_refuses_state_that_is_not_its_own(spark, inputs, tmp_path):
@@ -219,6 +236,8 @@ def test_a_refresh_takes_late_rows_and_else_writes_nothing(spark, inputs, tmp_pa
     inputs.add("stock_prices", numbered(series("A", range(1, 8))))
     trends.incremental_trend_refresh(spark, inputs.path, str(folder))
     inputs.add("stock_prices", numbered([price("A", 6, 0.5), price("NEW", 0, 1.0)], start=8))
+    # A run on one symbol must not mark the other's rows as seen.
+    trends.incremental_trend_refresh(spark, Inputs(inputs.path, symbols=["NEW"]), str(folder))
     refreshed = trends.incremental_trend_refresh(spark, inputs.path, str(folder))
     expected = rows_of(trends.detect_trends(spark, inputs.path))
     assert rows_of(refreshed.drop("refreshed_in")) == expected

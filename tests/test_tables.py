@@ -127,11 +127,13 @@ def test_a_half_stored_batch_is_completed_not_doubled(spark, database):
     assert rows_of(spark.read.jdbc(database.url, database.name)) == rows_of(batch)
 
 
-def test_from_the_topic_through_a_database_to_trends(spark, inputs, database):
+def test_from_the_topic_through_a_database_to_trends(spark, inputs, database, capsys):
     bar = '{{"Date": "2024-01-04", "Close": {}, "symbol": "A"}}'.format
     inputs.add("topic_messages", records([bar(2)], msg_time=at(9)) + records([bar(1)], start=1))
     assert streams.stream_ingest_full(spark, inputs.path, table=database).count() == 2
     found = trends.detect_trends(spark, Inputs(prices=database))
+    found.explain()
+    assert "volume" not in capsys.readouterr().out
     assert rows_of(found) == [("A", day(0), 2, "Down")]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm import arrays
 from marketbars.llm.batches import Columns, per_key
+from marketbars.llm.scratch import stored
 
 BUNDLE_SCHEMA = "bundle long, data binary, lengths array<int>"
 
@@ -42,22 +43,21 @@ def serve(
     call_weight: int,
     kernel: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
-    unrequested: bool = False,
 ) -> DataFrame:
-    """Call the kernel with each bundle and the requests that name it in their column `bundle`.
+    """Call the kernel with each bundle and any requests that name it in their column `bundle`.
 
     A bundle that holds popular passages may be asked for by a large share of the corpus. It is
-    copied, so that each call gets requests of about `call_weight`. `unrequested` also makes calls
-    for the bundles that nobody asks for. The requests are read twice and should be stored.
+    copied, so that each call gets requests of about `call_weight`. The requests are read twice and
+    should be stored.
     """
-    copies = requests.groupBy("bundle").agg(F.ceil(F.sum(weight) / call_weight).alias("copies"))
-    own_salt = F.pmod(F.xxhash64(*requests.columns), F.col("copies"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1))
-    hosts = bundles.join(copies, "bundle", "left" if unrequested else "inner")
-    return per_key(
-        hosts.withColumn("salt", every_salt).drop("copies"),
-        requests.join(copies, "bundle").withColumn("salt", own_salt).drop("copies"),
-        ["bundle", "salt"],
-        kernel,
-        schema,
-    )
+    needed = F.ceil(F.sum(weight) / call_weight).alias("copies")
+    # Spark knows the size of a stored table, and broadcasts it instead of shuffling if it is small.
+    popular = stored(requests.groupBy("bundle").agg(needed).where("copies > 1").hint("rebalance"))
+    copies = F.coalesce("copies", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(popular, "bundle", "left").withColumn("salt", salt).drop("copies")
+
+    every_copy = salted(bundles, F.explode(F.sequence(F.lit(0), copies - 1)))
+    dealt = salted(requests, F.pmod(F.xxhash64(*requests.columns), copies))
+    return per_key(every_copy, dealt, ["bundle", "salt"], kernel, schema)

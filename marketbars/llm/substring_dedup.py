@@ -17,7 +17,7 @@ also says which of two words is earlier. Probes travel in arrays, at about five
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
 from itertools import groupby, pairwise
@@ -42,17 +42,22 @@ _WORD_BITS = 30
 _WORD_MASK = (1 << _WORD_BITS) - 1
 _BUNDLE_BITS = 63 - _WORD_BITS - SHARD_BITS
 _BUNDLES_PER_RANGE = 8
-_BUNDLES_PER_BUCKET = 4
-_ENTRIES = "bucket int, is_probe boolean, bundle long, entries binary"
+_BUNDLES_PER_BUCKET = 8
+_MAX_FAN_OUT = 256
+_REDEALT_BYTES = 4 << 20
+_ENTRIES = "bucket int, is_probe boolean, hashes binary, gaps binary"
+_ENTRY_ORDER = ("bucket", "is_probe")
 _HITS = "bundle long, probes array<int>, blocks array<long>"
 _CHAINS = "prober long, bundle long, first int, size int, probes array<int>"
 _EXCERPTS = "bundle long, size int, probes array<int>, before binary, core binary, after binary"
 _WINDOWS = "id long, tag long, start int, end int, position long, high long, low long"
 _CUT = "n_words long, n_removed long, spans array<struct<start: int, end: int>>, text binary"
 
+_Deal = Callable[[bool, np.ndarray, np.ndarray], Columns]
+
 
 def remove_repeated_words(
-    docs: DataFrame, window: int = 20, bundle_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 20, bundle_bytes: int = 2 << 20
 ) -> DataFrame:
     """Remove every word covered by a run of `window` words that also starts earlier.
 
@@ -84,16 +89,17 @@ def remove_repeated_words(
     return with_fields(noted, F.col(note).withField("text", text)).drop(note)
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, bundle_bytes: int = 4 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, bundle_bytes: int = 2 << 20) -> DataFrame:
     """The row keys of documents with repeats, and `spans` of words, which may overlap."""
     if window < 2:
         raise ValueError("A window needs at least two words")
     block = (window + 1) // 2
     with Scratch(docs.sparkSession) as scratch:
         bundles = scratch.store(_bundles_in_order(docs, bundle_bytes))
-        chains = scratch.store(_chains(_hits(bundles, block), block))
+        chains = scratch.store(_chains(_hits(bundles, block, scratch), block))
         fetch = partial(_fetch_excerpts, margin=window - block)
-        excerpts = serve(bundles, chains, F.col("size") + window, bundle_bytes, fetch, _EXCERPTS)
+        words, per_call = F.col("size") + window, bundle_bytes // 16
+        excerpts = scratch.store(serve(bundles, chains, words, per_call, fetch, _EXCERPTS))
         extend = partial(_extend_chains, window=window, block=block)
         found = scratch.store(per_key(bundles, excerpts, ["bundle"], extend, _WINDOWS))
 
@@ -101,7 +107,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, bundle_bytes: int = 4 << 2
         firsts = undecided.groupBy("high", "low").agg(
             F.min("position").alias("first"), F.count("*").alias("occurrences")
         )
-        later = undecided.join(firsts.where("occurrences > 1"), ["high", "low"])
+        # Between two stored tables, adaptive execution can split a digest that every bundle has.
+        later = undecided.join(scratch.store(firsts.where("occurrences > 1")), ["high", "low"])
         later = later.where("position > first").select(found.columns)
         repeats = found.where(F.col("position").isNull()).union(later)
         spans = F.collect_list(F.struct("start", "end")).alias("spans")
@@ -126,70 +133,105 @@ def _bundles_in_order(docs: DataFrame, bundle_bytes: int) -> DataFrame:
     return per_partition(once, kernel, f"{BUNDLE_SCHEMA}, id array<long>, tag array<long>")
 
 
-def _hits(bundles: DataFrame, block: int) -> DataFrame:
-    """Per bundle and bucket, the probes that hit an earlier block, and those blocks' positions."""
-    needed = math.ceil(bundles.count() / _BUNDLES_PER_BUCKET)
-    buckets = max(needed, shuffle_width(bundles.sparkSession))
-    entries = per_partition(bundles, partial(_deal_hashes, block=block, buckets=buckets), _ENTRIES)
-    blocks_first = entries.repartitionById(buckets, "bucket").sortWithinPartitions("is_probe")
-    return per_partition(blocks_first, _probe_bucket, _HITS)
-
+def _hits(bundles: DataFrame, block: int, scratch: Scratch) -> DataFrame:
+    """Per bundle and bucket, the probes that hit an earlier block, and those blocks' positions.
 
-def _deal_hashes(batches: Iterator[pa.RecordBatch], block: int, buckets: int) -> Iterator[Columns]:
-    """The upper half of a hash picks its bucket, and only the lower half is sent there."""
+    A bucket's index must fit in memory, so buckets grow in number with the corpus. Dealing a bundle
+    to very many would leave a row for every probe. They are therefore reached in steps, each of
+    which splits a bucket a few hundred ways: one step for 4 GB of text, and three for 250 TB.
+    """
+    least = min(shuffle_width(bundles.sparkSession), _MAX_FAN_OUT)
+    needed = max(math.ceil(bundles.count() / _BUNDLES_PER_BUCKET), least, 2)
+    steps = math.ceil(math.log(needed, _MAX_FAN_OUT))
+    ways = math.ceil(needed ** (1 / steps))
+    tasks = min(ways**steps, 1 << SHARD_BITS)
+
+    deal = partial(_deal, buckets=ways, is_last=steps == 1)
+    entries = per_partition(bundles, partial(_deal_bundles, block=block, deal=deal), _ENTRIES)
+    for step in range(2, steps + 1):
+        share = F.pmod(F.xxhash64("gaps"), F.lit(math.ceil(tasks / ways ** (step - 1))))
+        gathered = entries.repartition(tasks, "bucket", share).sortWithinPartitions(*_ENTRY_ORDER)
+        deal = partial(_deal, buckets=ways**step, is_last=step == steps)
+        entries = scratch.store(per_partition(gathered, partial(_deal_again, deal=deal), _ENTRIES))
+    blocks_first = entries.repartitionById(tasks, "bucket").sortWithinPartitions(*_ENTRY_ORDER)
+    return per_partition(blocks_first, _probe_buckets, _HITS)
+
+
+def _deal_bundles(batches: Iterator[pa.RecordBatch], block: int, deal: _Deal) -> Iterator[Columns]:
     for bundle in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        words, number = Words(texts_of(bundle)), bundle["bundle"][0].as_py()
-        hashes = arrays.rolling_hashes(words.hashes(), block)
+        words, first = Words(texts_of(bundle)), bundle["bundle"][0].as_py() << _WORD_BITS
+        hashes, probes = arrays.rolling_hashes(words.hashes(), block), words.fits(block)
         in_text = np.arange(len(words)) - np.repeat(words.bounds[:-1], words.counts())
-        fits, rows = words.fits(block), []
-        for is_probe, chosen in ((False, fits & (in_text % block == 0)), (True, fits)):
-            places = np.flatnonzero(chosen)
-            own_buckets = ((hashes[places] >> 32) * buckets >> 32).astype(np.int64)
-            dealt = np.sort(own_buckets << _WORD_BITS | places)
-            own_buckets, places = dealt >> _WORD_BITS, dealt & _WORD_MASK
-            for start, end in pairwise(arrays.run_bounds(own_buckets).tolist()):
-                entries = _pack(hashes[places[start:end]], places[start:end])
-                rows.append((int(own_buckets[start]), is_probe, number, entries))
-        yield transposed(rows, ["bucket", "is_probe", "bundle", "entries"])
-
-
-def _pack(hashes: np.ndarray, places: np.ndarray) -> bytes:
-    """Hashes and rising word numbers. The gaps are stored byte plane by plane, which packs best."""
-    planes = np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    count = len(places).to_bytes(4, "little")
-    return count + hashes.astype("<u4").tobytes() + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions in a row of entries."""
-    entries = row["entries"]
-    hashes = np.frombuffer(entries, "<u4", int.from_bytes(entries[:4], "little"), offset=4)
-    planes = np.frombuffer(zstandard.decompress(entries[4 + hashes.nbytes :]), np.uint8)
-    gaps = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<u4")
-    return hashes, (row["bundle"] << _WORD_BITS) + np.cumsum(gaps, dtype=np.int64)
-
-
-def _probe_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Index a bucket's blocks, then stream its probes past them."""
-    rows = (row for chunk in chunks(batches, "entries") for row in chunk.to_pylist())
-    known = earliest = None
-    for is_probe, group in groupby(rows, itemgetter("is_probe")):
+        for is_probe, chosen in ((False, probes & (in_text % block == 0)), (True, probes)):
+            yield deal(is_probe, hashes[chosen], first + np.flatnonzero(chosen))
+
+
+def _deal_again(batches: Iterator[pa.RecordBatch], deal: _Deal) -> Iterator[Columns]:
+    for chunk in chunks(batches, "hashes", _REDEALT_BYTES):
+        for (_, is_probe), rows in groupby(chunk.to_pylist(), itemgetter(*_ENTRY_ORDER)):
+            yield deal(is_probe, *_unpack(rows))
+
+
+def _deal(
+    is_probe: bool, hashes: np.ndarray, positions: np.ndarray, buckets: int, is_last: bool
+) -> Columns:
+    """A row per bucket. A hash's upper half picks the bucket, and is dropped in the last step.
+
+    Positions are sent as the gaps between them, byte plane by plane, which compresses best.
+    """
+    own_buckets = ((hashes >> 32) * buckets >> 32).astype(np.int64)
+    dealt = np.sort(own_buckets << _WORD_BITS | np.arange(len(hashes)))
+    own_buckets, order = dealt >> _WORD_BITS, dealt & _WORD_MASK
+    hashes, positions = hashes[order].astype("<u4" if is_last else "<u8"), positions[order]
+    rows = []
+    for start, end in pairwise(arrays.run_bounds(own_buckets).tolist()):
+        planes = np.diff(positions[start:end], prepend=0).view(np.uint8).reshape(-1, 8).T
+        gaps = zstandard.compress(planes.tobytes(), 1)
+        rows.append((int(own_buckets[start]), is_probe, hashes[start:end].tobytes(), gaps))
+    return transposed(rows, [*_ENTRY_ORDER, "hashes", "gaps"])
+
+
+def _unpack(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and positions in some rows of `_deal`."""
+    hashes, positions = [], []
+    for row in rows:
+        planes = np.frombuffer(zstandard.decompress(row["gaps"]), np.uint8).reshape(8, -1)
+        positions.append(np.cumsum(np.frombuffer(planes.T.tobytes(), np.int64)))
+        hashes.append(np.frombuffer(row["hashes"], f"<u{len(row['hashes']) // planes.shape[1]}"))
+    return np.concatenate(hashes), np.concatenate(positions)
+
+
+def _probe_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Index each bucket's blocks, then stream its probes past them."""
+    rows = (row for chunk in chunks(batches, "hashes") for row in chunk.to_pylist())
+    indexed = None
+    for (bucket, is_probe), group in groupby(rows, itemgetter(*_ENTRY_ORDER)):
         if not is_probe:
-            hashes, positions = map(np.concatenate, zip(*map(_unpack, group)))
-            order = np.argsort(hashes)
-            starts = arrays.run_bounds(hashes[order])[:-1]
-            known, earliest = hashes[order[starts]], np.minimum.reduceat(positions[order], starts)
-        elif known is not None:
-            for row in group:
-                hashes, positions = _unpack(row)
-                order = np.argsort(hashes)
-                hashes, positions = hashes[order], positions[order]
-                slots = np.searchsorted(known, hashes).clip(max=len(known) - 1)
-                hit = (known[slots] == hashes) & (earliest[slots] < positions)
-                if hit.any():
-                    probes = (positions[hit] & _WORD_MASK).astype(np.int32)
-                    blocks = earliest[slots[hit]]
-                    yield {"bundle": [row["bundle"]], "probes": [probes], "blocks": [blocks]}
+            indexed, index = bucket, _earliest_blocks(*_unpack(group))
+        elif bucket == indexed:
+            yield from (_probe(*index, *_unpack([row])) for row in group)
+
+
+def _earliest_blocks(hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the least position of each."""
+    order = np.argsort(hashes)
+    starts = arrays.run_bounds(hashes[order])[:-1]
+    return hashes[order[starts]], np.minimum.reduceat(positions[order], starts)
+
+
+def _probe(
+    known: np.ndarray, earliest: np.ndarray, hashes: np.ndarray, positions: np.ndarray
+) -> Columns:
+    order, slots = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    slots[order] = np.searchsorted(known, hashes[order]).clip(max=len(known) - 1)
+    hit = (known[slots] == hashes) & (earliest[slots] < positions)
+    probers, probes = positions[hit] >> _WORD_BITS, positions[hit] & _WORD_MASK
+    bounds = arrays.run_bounds(probers)
+    return {
+        "bundle": probers[bounds[:-1]],
+        "probes": pa.ListArray.from_arrays(bounds, probes.astype(np.int32)),
+        "blocks": pa.ListArray.from_arrays(bounds, earliest[slots[hit]]),
+    }
 
 
 def _chains(hits: DataFrame, block: int) -> DataFrame:

@@ -96,15 +96,16 @@ def _one_pass(
         holders = anchors.groupBy("anchor").agg(
             F.min("bundle").alias("owner"), F.count("*").alias("shards")
         )
-        routes = anchors.join(holders.where("shards > 1"), "anchor").where("bundle != owner")
+        # Between two stored tables, adaptive execution can split an anchor that every shard has.
+        shared = scratch.store(holders.where("shards > 1").drop("shards"))
+        routes = anchors.join(shared, "anchor").where("bundle != owner")
         routes = scratch.store(routes.select("bundle", "anchor", "owner"))
 
         shards = shards.drop("anchors")
         send = partial(_passages_for_owners, length=length, anchor=anchor)
         sent = scratch.store(per_key(shards, routes, ["bundle"], send, f"bundle long, {_PASSAGES}"))
         match, size = partial(_match, length=length), F.col("end") - F.col("start")
-        found = serve(shards, sent, size, 2 * shard_bytes, match, _PASSAGES, unrequested=True)
-        return results.store(found)
+        return results.store(serve(shards, sent, size, 2 * shard_bytes, match, _PASSAGES))
 
 
 class _Passages:

@@ -55,5 +55,11 @@ def test_random_texts_whose_blocks_all_repeat(spark, window, vocabulary):
     assert_exact(spark, [(n, prose(n, n % 50, vocabulary)) for n in range(150)], window, 512)
 
 
+def test_buckets_that_are_reached_in_three_steps(spark, monkeypatch):
+    monkeypatch.setattr("marketbars.llm.substring_dedup._MAX_FAN_OUT", 2)
+    rows = [(n, f"{prose(n, n % 13)} {prose(n % 20, 30, stem='v')}") for n in range(100)]
+    assert_exact(spark, rows, 20, 1024)
+
+
 def test_empty_table(spark):
     assert remove_repeated_words(documents(spark, [])).isEmpty()

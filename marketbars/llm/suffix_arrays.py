@@ -9,7 +9,6 @@ from marketbars.llm import arrays
 
 _BITS = 21
 MAX_BYTES = (1 << _BITS) - 1
-_FIRST_DEPTH = 5
 _SEARCHES_AT_ONCE = 1 << 11
 _SEARCH_STRIDES = (64, 8, 1)
 
@@ -25,12 +24,10 @@ def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
         raise ValueError(f"A suffix array holds at most {MAX_BYTES} bytes")
     places = np.arange(len(data))
     order, groups = np.empty_like(places), np.zeros(len(data) + depth, np.int32)
-    heads = arrays.eight_bytes(data, byte_order=">") >> (64 - 8 * _FIRST_DEPTH)
-    keys, known = heads.astype(np.int64) << _BITS | places, _FIRST_DEPTH
+    heads = arrays.eight_bytes(data, byte_order=">").astype(np.uint64)
+    suffixes = np.argsort(heads)
+    keys, known = heads[suffixes], 8
     while len(keys):
-        keys.sort()
-        suffixes = keys & MAX_BYTES
-        keys >>= _BITS
         opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         numbers = np.maximum.accumulate(places * opens[:-1]) + 1
         order[places], groups[suffixes] = suffixes, numbers
@@ -39,7 +36,8 @@ def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
         unsorted = np.flatnonzero(~(opens[:-1] & opens[1:]))
         places, suffixes = places[unsorted], suffixes[unsorted]
         keys = (numbers[unsorted] << _BITS | groups[suffixes + known]) << _BITS | suffixes
-        known *= 2
+        keys.sort()
+        suffixes, keys, known = keys & MAX_BYTES, keys >> _BITS, 2 * known
     return order
 
 

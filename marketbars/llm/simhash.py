@@ -130,12 +130,14 @@ def spanning_links(distinct: DataFrame, max_distance: int = 4, block_size: int =
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
     cell = F.xxhash64("wildcard", "variant", F.least(own, other), F.greatest(own, other))
+    # Fingerprints are small and their variants many, so the splits of a scan would be too coarse.
+    width = shuffle_width(distinct.sparkSession)
     entries = (
-        _variants(cut)
+        _variants(cut.repartition(width, "fingerprint"))
         .join(crowded, ["wildcard", "variant"], "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(cell.alias("cell"), "fingerprint")
-        .repartition(shuffle_width(distinct.sparkSession), "cell")
+        .repartition(width, "cell")
         .sortWithinPartitions("cell")
     )
 

@@ -7,7 +7,8 @@ distance is verified there. No link is missed, and the keys are almost twice as
 the usual k + 1 exact segments, which makes chance meetings far rarer.
 
 Copies share a fingerprint and are indexed once. A crowded variant is cut into blocks that meet in
-pairs, in different tasks. Tasks give a spanning forest of the links they find, never the pairs.
+pairs, in different tasks. Fingerprints that meet are compared only if they also agree in a part of
+their other bits. Tasks give a spanning forest of the links they find, never the pairs.
 """
 
 from collections.abc import Iterator
@@ -31,10 +32,12 @@ from marketbars.session import shuffle_width
 _SEED = 42
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little")
 _SHINGLES_AT_ONCE = 1 << 12
+# Chance alone fills a variant this far only at some thirty billion distinct fingerprints.
+_BLOCK_SIZE = 1 << 15
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 4, max_distance: int = 4, block_size: int = 1024
+    docs: DataFrame, shingle: int = 4, max_distance: int = 4, block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """One row per document: `doc_id`, its `fingerprint` as a signed long, and `component_id`.
 
@@ -52,7 +55,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle: int = 4, max_distance: int = 4, block_size: int = 1024
+    docs: DataFrame, shingle: int = 4, max_distance: int = 4, block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`.
 
@@ -115,7 +118,9 @@ def _members(docs: DataFrame, shingle: int, max_distance: int, block_size: int)
         return stored(members.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
-def spanning_links(distinct: DataFrame, max_distance: int = 4, block_size: int = 1024) -> DataFrame:
+def spanning_links(
+    distinct: DataFrame, max_distance: int = 4, block_size: int = _BLOCK_SIZE
+) -> DataFrame:
     """Links among distinct values of `fingerprint` that connect what all close pairs connect."""
     cuts = np.linspace(0, 64, max_distance // 2 + 2).astype(int).tolist()
     segments = F.array(*(_segment(start, end) for start, end in pairwise(cuts)))
@@ -171,27 +176,42 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _verified_forest(cells: np.ndarray, prints: np.ndarray, max_distance: int) -> Columns:
-    """Join the entries of each cell with one another, and link those that are close.
+    """Link the close entries of each cell, without comparing all of its pairs.
 
-    With the largest cells first, all pairs at one gap are compared as two slices of one array.
-    Neighbours from different cells get compared too; if they are close, that is a true link.
+    With the bits dealt into `max_distance` + 1 parts, close fingerprints agree in a whole part.
+    A cell is thus joined with itself on each part in turn. Entries of different cells may get the
+    same key by chance; if they are close, that is a true link.
     """
     sizes = np.diff(arrays.run_bounds(cells))
-    sizes = np.repeat(sizes, sizes)
-    shared = np.flatnonzero(sizes > 1)
-    order = shared[np.argsort(-sizes[shared], kind="stable")]
-    nodes, node_of = np.unique(prints[order], return_inverse=True)
-    bits, parents = prints[order].view(np.uint64), np.arange(len(nodes))
-
-    gaps = np.arange(1, sizes.max(initial=1))
-    for gap, reach in zip(gaps.tolist(), np.searchsorted(-sizes[order], -gaps).tolist()):
-        distances = np.bitwise_count(bits[: reach - gap] ^ bits[gap:reach])
-        close = np.flatnonzero(distances <= max_distance)
-        _unite(parents, node_of[close], node_of[close + gap])
+    shared = np.repeat(sizes > 1, sizes)
+    nodes, node_of = np.unique(prints[shared], return_inverse=True)
+    cells, bits = cells[shared].view(np.uint64), prints[shared].view(np.uint64)
+    parents = np.arange(len(nodes))
+    for part in range(max_distance + 1):
+        keys = cells ^ (bits & sum(1 << bit for bit in range(part, 64, max_distance + 1)))
+        order = np.lexsort([-parents[node_of], keys])
+        members, own = node_of[order], bits[order]
+        for left, right in _candidates(keys[order], parents[members]):
+            close = np.bitwise_count(own[left] ^ own[right]) <= max_distance
+            _unite(parents, members[left[close]], members[right[close]])
     linked = nodes != nodes[parents]
     return {"fingerprint": nodes[linked], "other": nodes[parents[linked]]}
 
 
+def _candidates(keys: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places with equal keys, one gap at a time, but none within a key's last group.
+
+    Entries are sorted by key and then by falling root. A large group of near copies is likeliest to
+    have the least root, so once it is connected its members are not compared again.
+    """
+    bounds = arrays.run_bounds(keys)
+    lasts = np.repeat(bounds[1:] - 1, np.diff(bounds))
+    left, gap = np.flatnonzero(groups != groups[lasts]), 1
+    while len(left):
+        yield left, left + gap
+        left, gap = left[left + gap < lasts[left]], gap + 1
+
+
 def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each pair of nodes, leaving every node pointing at its set's least."""
     while (apart := parents[left] != parents[right]).any():

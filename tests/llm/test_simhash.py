@@ -83,5 +83,14 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, block_size)
     assert components(prints, links) == components(prints, close_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("distance, free_bits", [(0, 12), (1, 14), (4, 26)])
+def test_no_link_is_lost_among_fingerprints_that_share_a_segment(spark, distance, free_bits):
+    generator = random.Random(distance)
+    prints = [*{generator.getrandbits(free_bits) - 2**63 for _ in range(1500)}]
+    rows = frame(spark, [(own,) for own in prints], "fingerprint long")
+    links = spanning_links(rows, distance).collect()
+    assert components(prints, links) == components(prints, close_pairs(prints, distance))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

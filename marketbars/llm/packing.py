@@ -18,11 +18,19 @@ from marketbars.llm import arrays
 from marketbars.llm.batches import Columns, chunks, per_partition
 from marketbars.llm.hilbert import hilbert_keys
 from marketbars.llm.ranges import Ranges
-from marketbars.llm.rows import ROW_KEY
 from marketbars.llm.scratch import stored
-from marketbars.llm.tokens import ENCODED_AT_ONCE, Encoder, Vocabulary, id_column, texts_to_encode
+from marketbars.llm.tokens import (
+    ENCODED_AT_ONCE,
+    TEXT_KEY,
+    Encoder,
+    Vocabulary,
+    id_column,
+    texts_to_encode,
+)
 
-_TOKENIZED = "id long, tag long, doc_id long, curve_key long, doc_tokens long, ids binary"
+_TOKENIZED = (
+    "id long, tag long, split long, doc_id long, curve_key long, doc_tokens long, ids binary"
+)
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -47,8 +55,8 @@ def pack(
 
     A null or empty text is just the end id. A long one runs through as many sequences as it needs.
     Documents at the same point of the curve, such as copies, are ordered by id, null last, and may
-    spread over many shards. Repeated rows are all packed. Other columns are ignored. An empty table
-    gives an empty one.
+    spread over many shards. So may repeated rows, which are all packed. Other columns are ignored.
+    An empty table gives an empty one.
     """
     vocabulary.check(end_id)
     if sequence_length < 1 or not 2 <= dimensions <= 31:
@@ -57,7 +65,7 @@ def pack(
     tokenized = stored(per_partition(texts_to_encode(docs), tokenize, _TOKENIZED))
 
     size = F.col("doc_tokens")
-    ranges = Ranges.of(tokenized, ["curve_key", *ROW_KEY], size, shard_tokens)
+    ranges = Ranges.of(tokenized, ["curve_key", *TEXT_KEY], size, shard_tokens)
     cut = partial(
         _cut_shard,
         id_type=vocabulary.id_type,
@@ -95,7 +103,7 @@ def _tokenize(
     for chunk in chunks(batches, "text", ENCODED_AT_ONCE):
         ids, lengths = encoder.encode(chunk["text"])
         yield {
-            **{name: chunk[name] for name in (*ROW_KEY, "doc_id")},
+            **{name: chunk[name] for name in (*TEXT_KEY, "doc_id")},
             "curve_key": _curve_keys(_points(ids, lengths, directions)),
             "doc_tokens": lengths,
             "ids": id_column(ids, lengths, vocabulary.id_type),

@@ -32,16 +32,15 @@ class Ranges:
     def of(cls, rows: DataFrame, key: Sequence[str], weight: Column, shard_weight: int) -> "Ranges":
         """Ranges of about `shard_weight` each, but aiming at 8 to 32,768 of them.
 
-        Splitters are quantiles of a sample that picks keys by their hash, in proportion to their
-        weight. It has about 32 keys per range, whatever the number of rows.
+        Splitters are quantiles of a sample that picks keys by their hash, in proportion to the
+        weight of all their rows. It has about 32 keys per range, whatever the number of rows.
         """
-        with cached(rows.select(*key, weight.cast("long").alias("weight"))) as weights:
+        with cached(rows.groupBy(*key).agg(F.sum(weight).alias("weight"))) as weights:
             total = weights.agg(F.sum("weight")).first()[0] or 0
             shards = min(max(math.ceil(total / shard_weight), _MIN_SHARDS), 1 << SHARD_BITS)
             step = F.lit(max(1, total // (shards * _SAMPLES_PER_SHARD)))
             picked = weights.where(F.pmod(F.xxhash64(*key), step) < F.col("weight"))
-            stands_for = F.sum(F.greatest("weight", step)).alias("weight")
-            sample = picked.groupBy(*key).agg(stands_for).toArrow()
+            sample = picked.withColumn("weight", F.greatest("weight", step)).toArrow()
         if not len(sample):
             return cls(key, [])
         sample = sample.sort_by([(name, "ascending") for name in key])

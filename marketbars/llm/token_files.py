@@ -24,9 +24,15 @@ from pyspark.sql import functions as F
 from marketbars.llm import arrays, shard_files, stream_vbyte
 from marketbars.llm.batches import Columns, chunks, per_partition
 from marketbars.llm.ranges import Ranges
-from marketbars.llm.rows import ROW_KEY
 from marketbars.llm.scratch import Scratch
-from marketbars.llm.tokens import ENCODED_AT_ONCE, Encoder, Vocabulary, id_column, texts_to_encode
+from marketbars.llm.tokens import (
+    ENCODED_AT_ONCE,
+    TEXT_KEY,
+    Encoder,
+    Vocabulary,
+    id_column,
+    texts_to_encode,
+)
 
 _MAGIC = b"TOKSVB01"
 _BLOCK_HEAD = "<QIIII"
@@ -55,7 +61,7 @@ def write_token_files(
     vocabulary.check(end_id)
     spark = docs.sparkSession
     texts = texts_to_encode(docs)
-    ranges = Ranges.of(texts, ROW_KEY, F.octet_length("text") + 1, shard_bytes)
+    ranges = Ranges.of(texts, TEXT_KEY, F.octet_length("text") + 1, shard_bytes)
     with Scratch(spark) as scratch:
         tokenize = partial(_tokenize_shard, vocabulary=vocabulary, end_id=end_id)
         blocks = scratch.store(per_partition(ranges.sort(texts), tokenize, _BLOCKS))

@@ -15,9 +15,10 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from marketbars.llm import arrays
-from marketbars.llm.rows import row_key, text_bytes
+from marketbars.llm.rows import ROW_KEY, row_key, text_bytes
 
 ENCODED_AT_ONCE = 4 << 20
+TEXT_KEY = [*ROW_KEY, "split"]
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _MAX_KNOWN_BYTES = 32 << 20
@@ -59,9 +60,14 @@ class Vocabulary:
 
 
 def texts_to_encode(docs: DataFrame) -> DataFrame:
-    """Each document's row key, `doc_id` and `text`. Null is empty; invalid bytes are replaced."""
+    """Each document's `TEXT_KEY`, `doc_id` and `text`. Null is empty; invalid bytes are replaced.
+
+    The key ends with the row's input split, so that a range sort can part a flood of repeated rows.
+    It orders only rows that are equal, and thus changes no result.
+    """
     text = F.make_valid_utf8(text_bytes().cast("string")).alias("text")
-    return docs.select(*row_key(), F.col("doc_id").cast("long"), text)
+    split = F.spark_partition_id().cast("long").alias("split")
+    return docs.select(*row_key(), split, F.col("doc_id").cast("long"), text)
 
 
 class Encoder:

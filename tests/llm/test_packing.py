@@ -56,6 +56,15 @@ def test_pieces_rebuild_every_document_and_fill_the_sequences(spark, tokenizer,
     assert in_order(rebuilt) == in_order(expected)
 
 
+def test_a_flood_of_one_row_is_packed_by_many_tasks(spark, vocabulary):
+    row = F.lit(None).cast("long").alias("doc_id"), F.lit("river " * 9).alias("text")
+    pieces = pack(spark.range(4096, numPartitions=8).select(*row), vocabulary)
+    loads = pieces.groupBy(F.spark_partition_id()).agg(F.sum("length")).collect()
+    assert max(tokens for _, tokens in loads) <= 40_960 / 4
+    filled = pieces.groupBy("sequence_id").agg(F.sum("length")).collect()
+    assert dict(filled) == dict.fromkeys(range(10), 4096)
+
+
 def test_neighbours_mostly_share_a_topic(spark, vocabulary):
     generator = random.Random(0)
     rows = [(n, " ".join(generator.choices(TOPICS[n % 4].split(), k=80))) for n in range(200)]

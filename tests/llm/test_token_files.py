@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketbars.llm import stream_vbyte
@@ -68,6 +69,15 @@ def test_round_trip_in_order_of_ids(spark, tmp_path, tokenizer, vocabulary):
         list(read_blocks(pa.BufferReader(content[:-1])))
 
 
+def test_a_flood_of_one_row_is_written_by_many_tasks(spark, tmp_path, vocabulary):
+    row = F.lit(None).cast("long").alias("doc_id"), F.lit("river " * 9).alias("text")
+    docs = spark.range(4000, numPartitions=8).select(*row)
+    manifest = write_token_files(docs, str(tmp_path), vocabulary)
+    assert max(entry.tokens for entry in manifest.collect()) <= 40_000 / 4
+    read = read_token_files(spark, str(tmp_path)).collect()
+    assert sorted(own.start for own in read) == list(range(0, 40_000, 10))
+
+
 def test_empty_table(spark, tmp_path, vocabulary):
     assert write_token_files(documents(spark, []), str(tmp_path), vocabulary).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()

@@ -50,7 +50,7 @@ def near_duplicate_groups(
     """
     members = _members(docs, shingle, max_distance, block_size)
     names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = salted_join(members, names, ["root"], ROW_KEY)
+    named = salted_join(members, names, ["root"], ["place"])
     return named.select("doc_id", "fingerprint", "component_id")
 
 
@@ -109,12 +109,14 @@ def _members(docs: DataFrame, shingle: int, max_distance: int, block_size: int)
     if shingle < 1 or not 0 <= max_distance < 64:
         raise ValueError("A shingle needs a word, and the distance must be from 0 to 63 bits")
     own = fingerprint(text_bytes(), shingle).alias("fingerprint")
+    # Salting by place rather than by key spreads repeated rows too.
+    place = F.monotonically_increasing_id().alias("place")
     with Scratch(docs.sparkSession) as scratch:
-        prints = scratch.store(docs.select(*row_key(), F.col("doc_id").cast("long"), own))
+        prints = scratch.store(docs.select(*row_key(), F.col("doc_id").cast("long"), own, place))
         distinct = scratch.store(prints.select("fingerprint").distinct())
         linked = roots(spanning_links(distinct, max_distance, block_size))
         linked = linked.withColumnRenamed("node", "fingerprint")
-        members = salted_join(prints, linked, ["fingerprint"], ROW_KEY, "left")
+        members = salted_join(prints, linked, ["fingerprint"], ["place"], "left")
         return stored(members.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from marketbars.llm import arrays
 from marketbars.llm.batches import Columns, chunks, per_key, per_partition, per_text, transposed
 from marketbars.llm.bundles import BUNDLE_SCHEMA, bundled, serve, texts_of
+from marketbars.llm.floods import Floods
 from marketbars.llm.ranges import SHARD_BITS, Ranges
 from marketbars.llm.rows import ROW_KEY, row_key, text_bytes, with_fields, with_note
 from marketbars.llm.scratch import Scratch, stored
@@ -95,7 +96,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, bundle_bytes: int = 2 << 2
         raise ValueError("A window needs at least two words")
     block = (window + 1) // 2
     with Scratch(docs.sparkSession) as scratch:
-        bundles = scratch.store(_bundles_in_order(docs, bundle_bytes))
+        bundles = scratch.store(_bundles_in_order(docs, bundle_bytes, scratch))
         chains = scratch.store(_chains(_hits(bundles, block, scratch), block))
         fetch = partial(_fetch_excerpts, margin=window - block)
         words, per_call = F.col("size") + window, bundle_bytes // 16
@@ -115,10 +116,13 @@ def repeated_spans(docs: DataFrame, window: int = 20, bundle_bytes: int = 2 << 2
         return stored(repeats.groupBy(*ROW_KEY).agg(spans))
 
 
-def _bundles_in_order(docs: DataFrame, bundle_bytes: int) -> DataFrame:
+def _bundles_in_order(docs: DataFrame, bundle_bytes: int, scratch: Scratch) -> DataFrame:
     """Each distinct document once, in bundles whose numbers rise with the row keys."""
     texts = docs.select(*row_key(), text_bytes().alias("text"))
-    ranges = Ranges.of(texts, ROW_KEY, F.length("text") + 1, _BUNDLES_PER_RANGE * bundle_bytes)
+    sizes = scratch.store(texts.select(*ROW_KEY, F.length("text").alias("size")))
+    floods = Floods.of(sizes)
+    texts, sizes = floods.thinned(texts), floods.thinned(sizes)
+    ranges = Ranges.of(sizes, ROW_KEY, F.col("size") + 1, _BUNDLES_PER_RANGE * bundle_bytes)
     repeat = F.row_number().over(Window.partitionBy(*ROW_KEY, "shard").orderBy("shard"))
     once = ranges.sort(texts, "shard").withColumn("repeat", repeat).where("repeat = 1")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm import shard_files, warc_records
 from marketbars.llm.batches import CHUNK_BYTES, Columns, chunks, per_partition, transposed
+from marketbars.llm.floods import NUMBERED_KEY, Floods
 from marketbars.llm.ranges import Ranges
 from marketbars.llm.rows import ROW_KEY, row_key, text_bytes
 from marketbars.llm.scratch import Scratch
@@ -64,7 +65,9 @@ def write_archives(
     with Scratch(spark) as scratch:
         summary = {"size": F.length("payload"), "digest": F.unhex(F.sha2("payload", 256))}
         digests = scratch.store(records.withColumns(summary).drop("payload"))
-        ranges = Ranges.of(digests, ROW_KEY, F.col("size") + _HEADER_BYTES, shard_bytes)
+        floods = Floods.of(digests)
+        records, digests = floods.numbered(records), floods.numbered(digests)
+        ranges = Ranges.of(digests, NUMBERED_KEY, F.col("size") + _HEADER_BYTES, shard_bytes)
         # Each note sorts just before its page, which spares the payloads a shuffle for a join.
         notes = _revisit_notes(digests.where(F.col("size") >= min_revisit_bytes))
         rows = records.unionByName(notes, allowMissingColumns=True)
@@ -82,20 +85,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _revisit_notes(digests: DataFrame) -> DataFrame:
-    """The row key of each page that is a revisit, with its `original`."""
+    """The key of each page that is a revisit, with its `original`."""
     page = F.struct("page_id", "tag", "url")
     originals = digests.groupBy("digest").agg(
         F.max(page).alias("original"), F.count("*").alias("n")
     )
-    shared = salted_join(digests, originals.where("n > 1"), ["digest"], ROW_KEY)
-    return shared.where(page != F.col("original")).select(*ROW_KEY, "original")
+    shared = salted_join(digests, originals.where("n > 1"), ["digest"], NUMBERED_KEY)
+    return shared.where(page != F.col("original")).select(*NUMBERED_KEY, "original")
 
 
 def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[dict, bytes]]:
     """Each page's row and compressed record."""
     rows = (row for chunk in chunks(batches, "payload") for row in chunk.to_pylist())
-    for _, same_key in groupby(rows, itemgetter(*ROW_KEY)):
-        original, repeat = None, 0
+    for (*_, repeat), same_key in groupby(rows, itemgetter(*NUMBERED_KEY)):
+        original = None
         for row in same_key:
             if row["original"]:
                 original = Page(**row["original"])

@@ -7,7 +7,8 @@ a repeat at any alignment:
 1. Probes and blocks meet in buckets of their hash. A probe hits the earliest block with its hash,
    so a passage that a million documents share gives one hit per probe, not a million.
 2. Hits on consecutive blocks form a chain. The words of its blocks and some more on either side are
-   fetched, compared with the probing text, and extended to both sides as far as they agree.
+   fetched, compared with the probing text, and extended to both sides as far as they agree. If
+   a chain differs anywhere, each of its blocks is compared and extended on its own.
 3. A common phrase has many contexts, and the earliest need not be the one that a window repeats.
    If so, that window and its first occurrence both hold a hit that did not extend over them. These
    few windows are compared with one another directly, by a 128-bit BLAKE2 digest.
@@ -55,6 +56,7 @@ _WINDOWS = "id long, tag long, start int, end int, position long, high long, low
 _CUT = "n_words long, n_removed long, spans array<struct<start: int, end: int>>, text binary"
 
 _Deal = Callable[[bool, np.ndarray, np.ndarray], Columns]
+_Excerpt = tuple[bytes, bytes, bytes]
 
 
 def remove_repeated_words(
@@ -164,7 +166,7 @@ def _hits(bundles: DataFrame, block: int, scratch: Scratch) -> DataFrame:
 def _deal_bundles(batches: Iterator[pa.RecordBatch], block: int, deal: _Deal) -> Iterator[Columns]:
     for bundle in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         words, first = Words(texts_of(bundle)), bundle["bundle"][0].as_py() << _WORD_BITS
-        hashes, probes = arrays.rolling_hashes(words.hashes(), block), words.fits(block)
+        hashes, probes = arrays.rolling_hashes(words.full_hashes(), block), words.fits(block)
         in_text = np.arange(len(words)) - np.repeat(words.bounds[:-1], words.counts())
         for is_probe, chosen in ((False, probes & (in_text % block == 0)), (True, probes)):
             yield deal(is_probe, hashes[chosen], first + np.flatnonzero(chosen))
@@ -265,8 +267,8 @@ def _chain_hits(prober: int, probes: np.ndarray, blocks: np.ndarray, block: int)
 
 
 def _excerpts(
-    words: Words, firsts: np.ndarray, sizes: np.ndarray, margin: int
-) -> Iterator[tuple[bytes, bytes, bytes]]:
+    words: Words, firsts: np.ndarray, sizes: int | np.ndarray, margin: int
+) -> Iterator[_Excerpt]:
     """Runs of words, between up to `margin` words of the same text on either side."""
     ends, data = firsts + sizes, words.data
     lows = np.maximum(firsts - margin, words.bounds[words.text_of(firsts)])
@@ -290,7 +292,7 @@ def _extend_chains(bundle: pa.Table, excerpts: pa.Table, window: int, block: int
     """A bundle's verified repeats, and with position and digest the windows left undecided."""
     words = Words(texts_of(bundle))
     fits = words.fits(window)
-    firsts, ends, match_starts, match_ends = _matches(words, excerpts, window - block)
+    firsts, ends, match_starts, match_ends = _matches(words, excerpts, block, window - block)
     repeated = fits & arrays.covered(match_starts, match_ends - window + 1, len(words))
     holds_hit = fits & arrays.covered(firsts - block + 1, ends - block + 1, len(words))
 
@@ -315,22 +317,32 @@ def _extend_chains(bundle: pa.Table, excerpts: pa.Table, window: int, block: int
     }
 
 
-def _matches(words: Words, excerpts: pa.Table, margin: int) -> tuple[np.ndarray, ...]:
-    """The ranges of words that hit, and the ranges to which those that really match extend."""
+def _matches(words: Words, excerpts: pa.Table, block: int, margin: int) -> tuple[np.ndarray, ...]:
+    """The ranges of words that hit, and the ranges to which the parts that really match extend."""
     probes = excerpts["probes"].combine_chunks()
     firsts, own = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
     sizes = excerpts["size"].to_numpy()[own]
-    befores, cores, afters = (excerpts[name].to_pylist() for name in ("before", "core", "after"))
-
-    starts, ends = firsts.copy(), firsts + sizes
-    for n, (before, core, after) in enumerate(_excerpts(words, firsts, sizes, margin)):
-        row = own[n]
-        if core == cores[row]:
-            starts[n] -= _agreeing(before.split()[::-1], befores[row].split()[::-1])
-            ends[n] += _agreeing(after.split(), afters[row].split())
-        else:
-            ends[n] = starts[n]
-    return firsts, firsts + sizes, starts, ends
+    fetched = list(zip(*(excerpts[name].to_pylist() for name in ("before", "core", "after"))))
+
+    matches, probing = [], _excerpts(words, firsts, sizes, margin)
+    for first, size, row, chain in zip(firsts.tolist(), sizes.tolist(), own.tolist(), probing):
+        pairs = [(chain, fetched[row])]
+        if size > block and chain[1] != fetched[row][1]:
+            pairs = zip(*(_blocks_of(side, size, block, margin) for side in pairs[0]))
+            size = block
+        for n, ((before, core, after), earlier) in enumerate(pairs):
+            if core == earlier[1]:
+                left = _agreeing(before.split()[::-1], earlier[0].split()[::-1])
+                right = _agreeing(after.split(), earlier[2].split())
+                matches.append((first + n * size - left, first + (n + 1) * size + right))
+    return firsts, firsts + sizes, *np.array(matches, np.int64).reshape(-1, 2).T
+
+
+def _blocks_of(chain: _Excerpt, size: int, block: int, margin: int) -> Iterator[_Excerpt]:
+    """An excerpt for each block of a chain, which may run through several texts."""
+    before, core, after = chain
+    words = Words((before + core + b" " + after).split(b"\n"))
+    return _excerpts(words, len(before.split()) + np.arange(0, size, block), block, margin)
 
 
 def _agreeing(left: list[bytes], right: list[bytes]) -> int:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import xxhash
 
 from marketbars.llm import arrays
 
@@ -69,6 +70,12 @@ class Words:
         hashes[long] = arrays.mixed(middles + numbers[starts + rest])
         return hashes + lengths.astype(np.uint64)
 
+    def full_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every byte of each word. The quick one reads all of up to 24 bytes."""
+        hashes, long = self.hashes(), np.flatnonzero(np.diff(self.starts) - 1 > 24)
+        hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.windows(long, 1)), np.uint64)
+        return hashes
+
     def without(self, flags: np.ndarray) -> list[bytes]:
         """The texts with each run of flagged words cut out. All else stays as it was given."""
         texts = list(self._texts)

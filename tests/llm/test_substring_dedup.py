@@ -3,6 +3,7 @@
 import pytest
 
 from marketbars.llm.substring_dedup import remove_repeated_words
+from marketbars.llm.words import Words
 from tests.llm.corpora import documents, in_order, odd_documents, prose
 
 
@@ -50,6 +51,33 @@ def test_passages_at_every_alignment_and_odd_rows(spark):
     assert result[9001].text is None
 
 
+def test_every_byte_of_a_word_changes_its_hash():
+    words = [b"a" * at + b"b" + b"a" * rest for at in range(40) for rest in range(40)]
+    assert len(set(Words(words).full_hashes().tolist())) == len(words)
+
+
+@pytest.mark.parametrize("collide", [False, True])
+def test_shared_words_on_both_sides_of_twin_words(spark, monkeypatch, collide):
+    if collide:
+        monkeypatch.setattr(Words, "full_hashes", Words.hashes)
+    # The addresses are made up for the test.
+    twins = [f"https://example.com/2023/{day}/index.html" for day in ("07/11", "08/12")]
+    rows = [
+        (2 * left + n, f"{prose(left, left)} {twin} {prose(-left, 199 - left)}")
+        for left in range(95, 105)
+        for n, twin in enumerate(twins)
+    ]
+    result = assert_exact(spark, rows, 20, 2048)
+    assert (result[200].spans, result[201].spans) == ([], [(0, 100), (101, 200)])
+
+
+def test_a_chain_that_crosses_the_end_of_a_text_on_one_side(spark):
+    a, b, c, d, e, f = (prose(n, size) for n, size in enumerate([30, 30, 30, 30, 10, 10]))
+    texts = [a, b, f"{a} {b}", f"{c} {d}", c, d, e, f, f"{e} {f}"]
+    result = assert_exact(spark, [(0, prose("first", 9000)), *enumerate(texts, 1)], 20, 1 << 20)
+    assert [result[n].n_removed for n in range(1, 10)] == [0, 0, 60, 0, 30, 30, 0, 0, 0]
+
+
 @pytest.mark.parametrize("window, vocabulary", [(7, 3), (12, 2)])
 def test_random_texts_whose_blocks_all_repeat(spark, window, vocabulary):
     assert_exact(spark, [(n, prose(n, n % 50, vocabulary)) for n in range(150)], window, 512)

@@ -10,6 +10,17 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _UNKNOWN_LETTER_COST = math.log(10)
 
 
+def letter_runs(name: str) -> list[str]:
+    """A name's runs of letters, in lower case."""
+    return _LETTERS.findall(name.lower())
+
+
+def possible_words(letters: str) -> set[str]:
+    """Every part of a run of letters that splitting it may take for a word."""
+    sizes = range(1, min(len(letters), MAX_WORD) + 1)
+    return {letters[at : at + size] for size in sizes for at in range(len(letters) - size + 1)}
+
+
 @dataclass(frozen=True)
 class Segmenter:
     """A unigram model: each word's negative log probability, and that of an unknown word.
@@ -21,16 +32,16 @@ class Segmenter:
     unknown_cost: float
 
     @classmethod
-    def of(cls, counts: Mapping[str, float]) -> "Segmenter":
-        """The model of some word counts."""
-        log_total = math.log(sum(counts.values()) + 1)
+    def of(cls, counts: Mapping[str, float], total: float | None = None) -> "Segmenter":
+        """The model of some word counts, which may be part of a larger `total`."""
+        log_total = math.log((sum(counts.values()) if total is None else total) + 1)
         return cls({word: log_total - math.log(n) for word, n in counts.items()}, log_total)
 
     def words(self, name: str) -> list[str]:
         """The lower-case words in all runs of letters."""
-        return [word for run in _LETTERS.findall(name.lower()) for word in self._viterbi(run)]
+        return [word for run in letter_runs(name) for word in self.viterbi(run)]
 
-    def _viterbi(self, letters: str) -> list[str]:
+    def viterbi(self, letters: str) -> list[str]:
         """For each prefix, the least cost and where its last word starts; then the way back."""
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):

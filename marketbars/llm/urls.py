@@ -11,7 +11,6 @@ import string
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.batches import Columns, chunks, per_partition, per_text, transposed
-from marketbars.llm.scratch import Scratch
-from marketbars.llm.segmentation import MAX_WORD, Segmenter
+from marketbars.llm.rows import spare_name
+from marketbars.llm.scratch import stored
+from marketbars.llm.segmentation import MAX_WORD
+from marketbars.llm.word_counts import CorpusSegmenter
 
 # Words that mark hosts for gambling, pornography, pill selling, advertising and spam.
 SEED_WORDS = (
@@ -34,7 +35,6 @@ _SEED_SHARE = 1e-4
 _FEATURES = 1 << 18
 _HOST_COUNT = _FEATURES
 _POOLED_SHARE = 0.05
-_CACHED_NAMES = 1 << 14
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Letters that stand alone in running text, which leaves out tag names, attributes and addresses.
 _TEXT_WORD = r"[\s>](\p{L}++)(?=[.,;:!?]*+(?:[\s<]|\z))"
@@ -52,19 +52,24 @@ class Rule(NamedTuple):
 class UrlModel:
     """A segmenter, and naive Bayes as log odds of blocking: a prior and one per hashed word."""
 
-    segmenter: Segmenter
+    segmenter: CorpusSegmenter
     prior: float
     weights: np.ndarray
 
-    def scores(self, paths: list[str], hosts: list[str]) -> Columns:
-        """As `score`, the log odds that each URL should be blocked."""
+    def score(self, host_words: Column, path_words: Column) -> Column:
+        """The log odds that a URL with these words should be blocked."""
+        prior, weights = self.prior, self.weights
 
-        @lru_cache(_CACHED_NAMES)
-        def evidence(part: str, name: str) -> float:
-            return self.weights[_features(self.segmenter, part, name)].sum()
+        def evidence(part: str, words: str) -> float:
+            return weights[_features(part, words.split())].sum()
 
-        both = (evidence("host", host) + evidence("path", path) for host, path in zip(hosts, paths))
-        return {"score": [self.prior + own for own in both]}
+        def kernel(paths: list[str], hosts: list[str]) -> Columns:
+            urls = zip(hosts, paths)
+            both = (evidence("host", host) + evidence("path", path) for host, path in urls)
+            return {"score": [prior + own for own in both]}
+
+        spaced = (F.array_join(words, " ") for words in (path_words, host_words))
+        return per_text(kernel, "score double", *spaced)["score"]
 
 
 def judge_urls(
@@ -82,46 +87,61 @@ def judge_urls(
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is either allow or block")
-    model = model or fit_model(pages)
-    host, path = F.col("host"), F.col("path")
-    score = per_text(model.scores, "score double", path, host)["score"]
-    scored = pages.withColumns(_url_parts()).withColumn("block_score", score)
-
-    rule = _deciding_rule(rules, host, path)
+    segmenter = model.segmenter if model else fit_segmenter(pages)
+    split = _split_urls(segmenter, pages)
+    model = model or _fit_bayes(segmenter, _seeded(split, SEED_WORDS))
+    score = model.score(F.col("host_words"), F.col("path_words"))
+
+    host, path, own_score = (spare_name(pages, name) for name in ("host", "path", "score"))
+    scores = stored(split.select("host", "path", score).toDF(host, path, own_score))
+    same_url = (F.col("host") == F.col(host)) & (F.col("path") == F.col(path))
+    scored = pages.withColumns(_url_parts()).join(scores, same_url, "left")
+    scored = scored.withColumn("block_score", F.col(own_score)).drop(host, path, own_score)
+
+    rule = _deciding_rule(rules, F.col("host"), F.col("path"))
     by_score = F.when(F.col("block_score") > 0, "block").otherwise("allow")
     verdict = F.coalesce(rule["verdict"], by_score)
     return scored.withColumns({"rule": rule["name"], "verdict": verdict})
 
 
 def fit_model(
-    pages: DataFrame,
-    labelled: DataFrame | None = None,
-    seeds: Sequence[str] = SEED_WORDS,
-    vocabulary_size: int = 100_000,
+    pages: DataFrame, labelled: DataFrame | None = None, seeds: Sequence[str] = SEED_WORDS
 ) -> UrlModel:
     """Fit the segmenter on all `pages`, and naive Bayes on all `labelled` URLs or else all pages.
 
     `labelled` has the columns `url` and `blocked`; rows with a null label teach nothing. A word
-    counts once per host, so that a host with very many pages weighs no more than another.
+    counts once per host, so that a host with very many pages weighs no more than another. The
+    model's word counts lie in the shared folder until the session ends.
     """
-    segmenter = fit_segmenter(pages, seeds, vocabulary_size)
+    segmenter = fit_segmenter(pages, seeds)
     if labelled is None:
-        examples = pages.select("url", F.lit(None).cast("boolean").alias("blocked"))
-    else:
-        examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna(subset="blocked")
+        return _fit_bayes(segmenter, _seeded(_split_urls(segmenter, pages), seeds))
+
+    labelled = labelled.select("url", F.col("blocked").cast("boolean")).dropna(subset="blocked")
+    labels = labelled.withColumns(_url_parts()).select("host", "path", "blocked").distinct()
+    return _fit_bayes(segmenter, labels.join(_split_urls(segmenter, labelled), ["host", "path"]))
+
+
+def _split_urls(segmenter: CorpusSegmenter, urls: DataFrame) -> DataFrame:
+    """Each distinct `host` and `path`, with `host_words` and `path_words`."""
+    return segmenter.split(urls.withColumns(_url_parts()).select("host", "path"))
 
+
+def _seeded(split: DataFrame, seeds: Sequence[str]) -> DataFrame:
+    return split.withColumn("blocked", F.exists("host_words", lambda word: word.isin(*seeds)))
+
+
+def _fit_bayes(segmenter: CorpusSegmenter, examples: DataFrame) -> UrlModel:
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        features = lru_cache(_CACHED_NAMES)(lambda part, name: _features(segmenter, part, name))
-        is_seeded = lru_cache(_CACHED_NAMES)(lambda host: bool({*seeds} & {*segmenter.words(host)}))
         for chunk in chunks(batches, "path"):
             rows = {
-                (host, is_seeded(host) if blocked is None else blocked, feature)
-                for host, path, blocked in zip(*chunk.to_pydict().values())
-                for feature in (*features("host", host), *features("path", path), _HOST_COUNT)
+                (url["host"], url["blocked"], feature)
+                for url in chunk.to_pylist()
+                for part in ("host", "path")
+                for feature in (*_features(part, url[f"{part}_words"]), _HOST_COUNT)
             }
             yield transposed(rows, ["host", "blocked", "feature"])
 
-    examples = examples.withColumns(_url_parts()).select("host", "path", "blocked")
     seen = per_partition(examples, kernel, "host string, blocked boolean, feature int").distinct()
     counts = np.zeros((2, _FEATURES + 1))
     for blocked, feature, count in seen.groupBy("blocked", "feature").count().collect():
@@ -131,31 +151,21 @@ def fit_model(
     return UrlModel(segmenter, prior, _log_odds(counts[:, :_FEATURES]))
 
 
-def fit_segmenter(
-    pages: DataFrame, seeds: Sequence[str] = SEED_WORDS, vocabulary_size: int = 100_000
-) -> Segmenter:
-    """Count the words in all `html` and in hyphenated parts of URLs, and keep the most frequent."""
+def fit_segmenter(pages: DataFrame, seeds: Sequence[str] = SEED_WORDS) -> CorpusSegmenter:
+    """Count every word in all `html` and in hyphenated parts of URLs. Seeds get a least count."""
     in_text = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_TEXT_WORD))
     hyphenated = r"(?<=-)\p{L}++|(?<!\p{L})\p{L}++(?=-)"
     in_url = F.regexp_extract_all(F.col("url").cast("string"), F.lit(hyphenated), 0)
     words = pages.select(F.explode(F.flatten(F.array_compact(F.array(in_text, in_url)))).alias("w"))
-    counts = words.where(F.length("w") <= MAX_WORD).groupBy(F.lower("w").alias("word")).count()
-    with Scratch(pages.sparkSession) as scratch:
-        known = _most_frequent(scratch.store(counts), vocabulary_size)
-    least = max(1, _SEED_SHARE * sum(known.values()))
-    return Segmenter.of(known | {seed: max(known.get(seed, 0), least) for seed in seeds})
-
+    # Words too long to be split off count only in the total, under a null that nothing joins.
+    word = F.when(F.length("w") <= MAX_WORD, F.lower("w")).alias("word")
+    counts = stored(words.groupBy(word).count())
 
-def _most_frequent(counts: DataFrame, size: int) -> dict[str, int]:
-    """The top words. A histogram first rules out rare ones, or every task would send its own."""
-    magnitude = F.floor(F.log2("count"))
-    least = words = 0
-    for least, more in sorted(counts.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
-        words += more
-        if words >= size:
-            break
-    top = counts.where(magnitude >= least).orderBy(F.desc("count"), "word").limit(size)
-    return dict(zip(*top.toArrow().to_pydict().values()))
+    seed_or_null = F.when(F.col("word").isin(*seeds), F.col("word"))
+    sums = dict(counts.groupBy(seed_or_null).sum("count").collect())
+    least = max(1, _SEED_SHARE * sum(sums.values()))
+    raised = {seed: max(sums.get(seed, 0), least) for seed in seeds}
+    return CorpusSegmenter(counts, raised, sum((sums | raised).values()))
 
 
 def _url_parts() -> dict[str, Column]:
@@ -178,8 +188,8 @@ def _deciding_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*outcomes, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _features(segmenter: Segmenter, part: str, name: str) -> list[int]:
-    return [zlib.crc32(f"{part}:{word}".encode()) % _FEATURES for word in segmenter.words(name)]
+def _features(part: str, words: Sequence[str]) -> list[int]:
+    return [zlib.crc32(f"{part}:{word}".encode()) % _FEATURES for word in words]
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

@@ -1,11 +1,12 @@
 """URL rules on hand-made cases, and the classifier on hosts that it has not seen."""
 
 import random
-from itertools import permutations
+from collections import Counter
+from itertools import permutations, product
 
 from marketbars.llm.queries import URL_RULES
 from marketbars.llm.segmentation import Segmenter
-from marketbars.llm.urls import fit_model, judge_urls
+from marketbars.llm.urls import fit_model, fit_segmenter, judge_urls
 from tests.llm.corpora import frame, in_order, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -79,5 +80,28 @@ def test_seed_words_stand_in_for_labels_and_match_only_whole_words(spark):
     assert accuracy(spark, model, unseeded) == 1
 
 
+def test_the_rarest_words_of_a_large_vocabulary_still_split_names(spark):
+    common = ["".join(letters) for letters in product("bdfghjmqvwx", repeat=5)]
+    html = f"<p>{' '.join(common * 2)} lucky roads</p>"
+    segmenter = fit_segmenter(frame(spark, [(1, None, html)], PAGES), seeds=())
+    assert segmenter.words("luckyroads") == ["lucky", "roads"]
+    assert segmenter.total == 2 * len(common) + 2
+
+
+def test_names_split_as_with_all_counts_in_memory(spark):
+    generator = random.Random(1)
+
+    def letters(alphabet, most):
+        return "".join(generator.choices(alphabet, k=generator.randint(1, most)))
+
+    words = [*(letters("abcé", 7) for _ in range(3000)), "x" * 24, "y" * 25]
+    names = [(letters("abcéB.-", 30), letters("abcéqz/1", 60)) for _ in range(200)]
+    names += [("", "1"), ("a" + "x" * 24, "y" * 25)]
+    pages = frame(spark, [(1, None, f"<p>{' '.join(words)}</p>")], PAGES)
+    split = fit_segmenter(pages, ["qz"]).split(frame(spark, names * 2, "host string, path string"))
+    whole = Segmenter.of(Counter([*words, "qz"]))
+    assert in_order(split.collect()) == in_order((*own, *map(whole.words, own)) for own in {*names})
+
+
 def test_empty_table(spark):
     assert judge_urls(frame(spark, [], PAGES), URL_RULES).isEmpty()

@@ -8,9 +8,11 @@ themselves, which lets it learn a fixed prefix.
 
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import cached_property
+
+import numpy as np
 
 END = " "
 _CLASSES = (
@@ -27,21 +29,42 @@ _CLASSES = (
 )
 CLASS_OF = {character: members for members in _CLASSES for character in members}
 _PSEUDO_COUNT = 0.5
+_FEW_STRINGS = 32
 
 # For each state, the bits that a character costs and the state it leads to. The start is state 0.
 Automaton = list[dict[str, tuple[float, int]]]
 
 
-@dataclass(eq=False)
 class _State:
-    classes: Counter = field(default_factory=Counter)
-    characters: Counter = field(default_factory=Counter)
-    following: dict[str, "_State"] = field(default_factory=dict)
+    """The state that some examples reach after `depth` characters.
+
+    The tree below it unfolds only when asked for, so a long example is not kept state by state.
+    """
+
+    def __init__(self, examples: Sequence[str] = (), depth: int = 0):
+        self.characters = Counter(example[depth] for example in examples)
+        self.classes = Counter(CLASS_OF[example[depth]] for example in examples)
+        self._examples, self._depth = examples, depth
+
+    @cached_property
+    def following(self) -> dict[str, "_State"]:
+        """The next states, which are kept from now on and may be changed."""
+        return self.peek()
+
+    def peek(self) -> dict[str, "_State"]:
+        """The next states, for reading only."""
+        if "following" in vars(self):
+            return self.following
+        by_symbol = defaultdict(list)
+        for example in self._examples:
+            by_symbol[CLASS_OF[example[self._depth]]].append(example)
+        by_symbol.pop(END, None)
+        return {symbol: _State(own, self._depth + 1) for symbol, own in by_symbol.items()}
 
 
 def infer(examples: Sequence[str], significance: float = 0.05) -> Automaton:
     """The automaton of some strings over the characters of `CLASS_OF`."""
-    states, pooled = [_prefix_tree(examples)], _State()
+    states, pooled = [_State([example + END for example in examples])], _State()
     for example in examples:
         pooled.characters.update(example + END)
         pooled.classes.update(map(CLASS_OF.get, example + END))
@@ -73,19 +96,37 @@ def cost(automaton: Automaton, text: str) -> float:
     return bits
 
 
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for character in example + END:
-            symbol = CLASS_OF[character]
-            state.classes[symbol] += 1
-            state.characters[character] += 1
-            if character != END:
-                if symbol not in state.following:
-                    state.following[symbol] = _State()
-                state = state.following[symbol]
-    return root
+def least_costs(automata: Sequence[Automaton], texts: Sequence[str]) -> np.ndarray:
+    """Each string's least `cost` in any of the automata. All strings take their steps together."""
+    codes = np.frombuffer(END.join([*texts, ""]).encode("ascii", "replace"), np.uint8)
+    sizes = np.fromiter(map(len, texts), np.int64) + 1
+    longest, order = np.split(np.argsort(-sizes), [_FEW_STRINGS])
+    starts = (np.cumsum(sizes) - sizes)[order]
+    unfinished = len(order) - np.cumsum(np.bincount(sizes[order]))
+    steps = [codes[starts[:count] + step] for step, count in enumerate(unfinished)]
+
+    least = np.full(len(texts), np.inf)
+    for automaton in automata:
+        bits, targets = _tables(automaton)
+        sums, states = np.zeros(len(order)), np.zeros(len(order), np.int64)
+        for step in steps:
+            moves = states[: len(step)] + step
+            sums[: len(step)] += bits[moves]
+            states = targets[moves]
+        least[order] = np.minimum(least[order], sums)
+        # Steps that only a few strings take are quicker one string at a time.
+        least[longest] = np.minimum(least[longest], [cost(automaton, texts[n]) for n in longest])
+    return least
+
+
+def _tables(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
+    """At 128 times a state plus an ASCII code, the move's bits and 128 times its target."""
+    bits, targets = np.full(128 * len(automaton), np.inf), np.zeros(128 * len(automaton), np.int64)
+    for state, moves in enumerate(automaton):
+        for character, (own, target) in moves.items():
+            move = 128 * state + ord(character)
+            bits[move], targets[move] = own, 128 * target
+    return bits, targets
 
 
 def _busiest_open_edge(states: list[_State]) -> tuple[_State, str] | None:
@@ -109,8 +150,8 @@ def _compatible(kept: _State, new: _State, tolerance: float) -> bool:
         bound = tolerance * (m**-0.5 + n**-0.5)
         if any(abs(left.classes[own] / m - right.classes[own] / n) > bound for own in _CLASSES):
             return False
-        shared = left.following.keys() & right.following.keys()
-        pairs.extend((left.following[symbol], right.following[symbol]) for symbol in shared)
+        lefts, rights = left.peek(), right.peek()
+        pairs.extend((lefts[symbol], rights[symbol]) for symbol in lefts.keys() & rights.keys())
     return True
 
 
@@ -120,7 +161,7 @@ def _fold(tree: _State, into: _State) -> None:
         source, target = pairs.pop()
         target.classes.update(source.classes)
         target.characters.update(source.characters)
-        for symbol, child in source.following.items():
+        for symbol, child in source.peek().items():
             if target.following.setdefault(symbol, child) is not child:
                 pairs.append((child, target.following[symbol]))
 

@@ -1,9 +1,9 @@
 """Finding and masking credentials, by fixed patterns and by the formats that those reveal.
 
 The patterns find a credential only beside a keyword or in a well-known shape. What they find serves
-as labelled examples, from which an automaton is inferred for each format. Every other long string
-in the corpus is then scored: it is a secret too if some format explains it far better than the
-corpus's ordinary text does.
+as labelled examples, from which an automaton is inferred for each format. Every other string of six
+or more characters in the corpus is then scored by all formats: it is a secret too if one of them
+explains it far better than the corpus's ordinary text does.
 """
 
 import re
@@ -24,15 +24,20 @@ from marketbars.llm.batches import Columns, chunks, per_partition, per_text, tra
 from marketbars.llm.rows import text_bytes, with_fields
 from marketbars.session import cached
 
+_SHORTEST = 6
 # For each kind, a pattern whose group is the credential, and that group's least length.
 _PATTERNS = {
     "assign": (
         r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        6,
+        _SHORTEST,
     ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
+# A run of credential characters without dots at its ends, and with any padding of base 64.
+_CANDIDATE = re.compile(
+    rf"(?<![\w+/-])(?=[\w+/.=-]{{{_SHORTEST}}})[\w+/-][\w+/.-]*(?<!\.)=*", re.ASCII
+)
 INFERRED = "format"
 _KINDS = [*_PATTERNS, INFERRED]
 _MIN_EXAMPLES = 3
@@ -54,9 +59,9 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Formats:
-    """Each format's shortest length and automaton, and the bits of character pairs in all text."""
+    """Each format's automaton, and the bits of character pairs in all text."""
 
-    automata: Sequence[tuple[int, automata.Automaton]]
+    automata: Sequence[automata.Automaton]
     pair_bits: np.ndarray
 
     def evidence(self, candidates: Sequence[str]) -> np.ndarray:
@@ -66,11 +71,7 @@ class Formats:
         codes = _numbered([candidate.encode() for candidate in candidates])
         starts = arrays.offsets([len(candidate) + 1 for candidate in candidates])[:-1]
         as_text = np.add.reduceat(self.pair_bits[codes[:-1], codes[1:]], starts)
-        return as_text - [self._least_cost(candidate) for candidate in candidates]
-
-    def _least_cost(self, candidate: str) -> float:
-        fitting = (automaton for shortest, automaton in self.automata if len(candidate) >= shortest)
-        return min((automata.cost(automaton, candidate) for automaton in fitting), default=np.inf)
+        return as_text - automata.least_costs(self.automata, candidates)
 
 
 def find_secrets(
@@ -117,26 +118,23 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
 
 
 def learn_formats(
-    docs: DataFrame,
-    labelled: DataFrame | None = None,
-    examples_per_kind: int = 1000,
-    example_lengths: tuple[int, int] = (16, 256),
+    docs: DataFrame, labelled: DataFrame | None = None, examples_per_kind: int = 1000
 ) -> Formats:
     """Infer formats from `labelled` credentials, by default those that the patterns find in `docs`.
 
     The automata are fitted on a sample: of each kind, the `examples_per_kind` distinct values with
-    the least hash, among those within `example_lengths`. Shorter strings carry too little evidence.
+    the least hash, among all that have six or more characters, as any credential does.
     Values that draw on the same characters form one format. Ordinary text is counted in all `docs`.
     """
     labelled = labelled_credentials(docs) if labelled is None else labelled
-    usable = F.length("value").between(*example_lengths) & F.col("value").rlike(r"^[\w+/.=-]+\z")
+    usable = (F.length("value") >= _SHORTEST) & F.col("value").rlike(r"^[\w+/.=-]+\z")
     values = _sample(labelled.where(usable), examples_per_kind)
 
     by_format = defaultdict(list)
     for value in sorted(values):
         by_format[_repertoire(value)].append(value)
     formats = [own for own in by_format.values() if len(own) >= _MIN_EXAMPLES]
-    return Formats([(min(map(len, own)), automata.infer(own)) for own in formats], _pair_bits(docs))
+    return Formats([automata.infer(own) for own in formats], _pair_bits(docs))
 
 
 def _sample(labelled: DataFrame, size: int) -> set[str]:
@@ -196,23 +194,21 @@ def _pattern_spans(texts: list[str]) -> list[list[Span]]:
 def _add_inferred_spans(
     texts: list[str], found: list[list[Span]], formats: Formats, min_bits: float
 ) -> None:
-    """Score every run of credential characters that is long enough and not already covered."""
+    """Score each distinct candidate, and add those with enough evidence unless already covered."""
     if not formats.automata:
         return
-    shortest = min(length for length, _ in formats.automata)
-    # Up to two characters of a credential may be the padding of base 64.
-    inner = max(shortest - 4, 0)
-    pattern = re.compile(rf"(?<![\w+/-])[\w+/-][\w+/.-]{{{inner},}}[\w+/-]=*", re.ASCII)
-    matches = [(n, match) for n, text in enumerate(texts) for match in pattern.finditer(text)]
-    evidence = formats.evidence([match[0] for _, match in matches])
-
-    known = {}
-    for number, match in (matches[place] for place in np.flatnonzero(evidence >= min_bits)):
-        if number not in known:
-            _, starts, ends = transposed(found[number], Span._fields).values()
-            known[number] = arrays.covered(starts, ends, len(texts[number]))
-        if not known[number][match.start() : match.end()].all():
-            found[number].append(Span(INFERRED, *match.span()))
+    of_texts = [_CANDIDATE.findall(text) for text in texts]
+    candidates = [own for own in set().union(*of_texts) if len(own) >= _SHORTEST]
+    secrets = {candidates[n] for n in np.flatnonzero(formats.evidence(candidates) >= min_bits)}
+
+    for text, own, spans in zip(texts, of_texts, found):
+        if secrets.isdisjoint(own):
+            continue
+        _, starts, ends = transposed(spans, Span._fields).values()
+        known = arrays.covered(starts, ends, len(text))
+        for match in _CANDIDATE.finditer(text):
+            if match[0] in secrets and not known[match.start() : match.end()].all():
+                spans.append(Span(INFERRED, *match.span()))
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str | None:

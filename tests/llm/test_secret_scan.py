@@ -8,6 +8,8 @@ import random
 import string
 from itertools import product
 
+import pytest
+
 from marketbars.llm import automata
 from marketbars.llm.secret_scan import find_secrets, learn_formats
 from tests.llm.corpora import documents, frame, in_order, odd_documents
@@ -65,6 +67,33 @@ def test_formats_seen_beside_keywords_are_found_without_them(spark):
     assert results == {(0, ("assign", 8, 40)), (1,), (2, ("format", 4, 36))}
 
 
+@pytest.mark.parametrize("taught, bare", [(6, 6), (12, 12), (40, 32), (300, 300)])
+def test_keys_of_any_length_are_learned_and_scored(spark, taught, bare):
+    generator = random.Random(3)
+
+    # These keys are made up for the test.
+    def key(length):
+        return "Zq_" + "".join(generator.choices(string.ascii_uppercase, k=length - 3))
+
+    labelled = [(0, f"token = {key(taught)}") for _ in range(40)]
+    ordinary = [(1, " ".join(long_word(generator)[:n] for n in range(2, 30)) * 9)] * 200
+    rows = labelled + ordinary + [(2, f"use {key(bare)}.") for _ in range(10)]
+    found = find_secrets(documents(spark, rows)).collect()
+    results = {(row.doc_id, *map(tuple, row.secrets)) for row in found}
+    assert results == {(0, ("assign", 8, 8 + taught)), (1,), (2, ("format", 4, 4 + bare))}
+    assert {row.masked_text for row in found if row.doc_id == 2} == {"use [SECRET]."}
+
+
+@pytest.mark.parametrize("count", [0, 5, 200])
+def test_strings_cost_the_same_together_as_alone(count):
+    generator = random.Random(4)
+    makers = made_up_key, long_word
+    formats = [automata.infer([make(generator) for _ in range(50)]) for make in makers]
+    texts = [makers[n % 2](generator)[: n % 41] + "é" * (n % 17 == 3) for n in range(count)]
+    alone = [min(automata.cost(automaton, text) for automaton in formats) for text in texts]
+    assert automata.least_costs(formats, texts).tolist() == alone
+
+
 def test_a_caller_may_bring_the_labelled_credentials(spark):
     generator = random.Random(2)
     examples = [("vendor", made_up_key(generator)) for _ in range(30)]

@@ -21,19 +21,22 @@ from marketbars.operators.skew import salted_join
 
 _SYMBOLS = b"#*$%&|<>"
 _NO_WORD_CHARACTER = WHITE_SPACE + bytes(range(0x80, 0xC0))
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = (
+    "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
+    "n_repeat_words long"
+)
 _MIN_PRIOR_DOCUMENTS, _MAX_PRIOR_DOCUMENTS = 2.0, 1000.0
 _BYTES_PER_HOST = 64
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits for documents, in words and per hundred words, and for a host's failure rate."""
+    """Limits for documents, in words or per hundred words or lines, and for hosts' failures."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_symbol_percent: int = 25
-    max_dup_line_percent: int = 10
+    max_dup_line_percent: int = 30
     max_host_failure_rate: float = 0.5
 
     def base_failed(self) -> Column:
@@ -46,40 +49,40 @@ class Rules:
         return (
             self.base_failed()
             | _exceeds("n_symbols", self.max_symbol_percent)
-            | _exceeds("n_dup_lines", self.max_dup_line_percent)
+            | _exceeds("n_dup_lines", self.max_dup_line_percent, of="n_lines")
         )
 
 
-def _exceeds(measure: str, percent: int) -> Column:
-    return 100 * F.col(measure) > percent * F.col("n_words")
+def _exceeds(measure: str, percent: int, of: str = "n_words") -> Column:
+    return 100 * F.col(measure) > percent * F.col(of)
 
 
 def with_measures(docs: DataFrame, window: int = 8) -> DataFrame:
     """Add the counts that the rules look at, replacing any columns of their names.
 
     Words stand between ASCII white space. The counts are `n_words`; `word_chars`, their code
-    points; `n_symbols`, the characters of `#*$%&|<>`; `n_dup_lines`, the lines with a word that
-    equal an earlier line; and `n_repeat_words`, the words in any run of `window` words that the
-    text holds twice or more. All are zero for a null or empty text. Texts of any length are counted
-    whole.
+    points; `n_symbols`, the characters of `#*$%&|<>`; `n_lines`, the lines with a word;
+    `n_dup_lines`, those of them that equal an earlier line; and `n_repeat_words`, the words in any
+    run of `window` words that the text holds twice or more. All are zero for a null or empty text.
+    Texts of any length are counted whole.
     """
 
     def kernel(texts: list[bytes]) -> Columns:
-        words = Words(texts)
+        words, lines = Words(texts), [_lines(text) for text in texts]
         return {
             "n_words": words.counts(),
             "word_chars": [len(text.translate(None, _NO_WORD_CHARACTER)) for text in texts],
             "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
-            "n_dup_lines": [_repeated_lines(text) for text in texts],
+            "n_lines": [len(own) for own in lines],
+            "n_dup_lines": [len(own) - len(set(own)) for own in lines],
             "n_repeat_words": words.counts(_in_repeated_windows(words, window)),
         }
 
     return with_fields(docs, per_text(kernel, _MEASURES, text_bytes()))
 
 
-def _repeated_lines(text: bytes) -> int:
-    lines = [line for line in text.split(b"\n") if line.strip(WHITE_SPACE)]
-    return len(lines) - len(set(lines))
+def _lines(text: bytes) -> list[bytes]:
+    return [line for line in text.split(b"\n") if line.strip(WHITE_SPACE)]
 
 
 def _in_repeated_windows(words: Words, window: int) -> np.ndarray:

@@ -76,6 +76,18 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_is_spared(spark, br
     }
 
 
+def test_repeated_lines_are_measured_against_the_lines_with_a_word(spark):
+    def text(distinct, repeats):
+        lines = [prose(n, 30) for n in range(distinct - 1)] + ["read more"] * (repeats + 1)
+        return "\n \n\n".join(lines)
+
+    rows = [(1, text(6, 4), "a"), (2, text(7, 3), "b"), (3, text(10, 0), "b")]
+    judged = with_verdicts(with_measures(frame(spark, rows, SCHEMA))).orderBy("doc_id").collect()
+    assert [row.kept for row in judged] == [False, True, True]
+    assert {(row.n_lines, row.base_failed) for row in judged} == {(10, False)}
+    assert judged[0].host_failure_rate > judged[1].host_failure_rate
+
+
 def test_shrunk_rates_are_closer_to_the_true_ones_than_raw_rates(spark):
     generator = np.random.default_rng(0)
     true_rates = generator.beta(2, 8, 400)

@@ -116,21 +116,22 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials. The credentials themselves are not shown."""
+    """Where each document holds credentials, with their keywords. Their values are not shown."""
+    matches = F.col("secret_matches")
 
     def described(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
     def count(kind: str) -> Column:
-        spans = F.filter("secrets", lambda span: span["kind"] == kind)
+        spans = F.filter(matches, lambda span: span["kind"] == kind)
         return F.size(spans).cast("long").alias(f"n_{kind}")
 
-    by_patterns = F.filter("secrets", lambda span: span["kind"] != secret_scan.INFERRED)
+    by_patterns = F.filter(matches, lambda span: span["kind"] != secret_scan.INFERRED)
     return secret_scan.find_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         _joined_sha256(described(by_patterns)).alias("base_sha256"),
-        F.array_join(described(F.col("secrets")), ",").alias("spans"),
+        F.array_join(described(matches), ",").alias("spans"),
     )
 
 

@@ -46,7 +46,8 @@ _ALPHABET = "".join(automata.CLASS_OF)
 _NUMBERED = bytes(
     _ALPHABET.index(own if own in _ALPHABET else automata.END) for own in map(chr, range(256))
 )
-_RESULT = "secrets array<struct<kind: string, start: long, end: long>>, masked_text string"
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_RESULT = f"secrets {_SPANS}, masked_text string, secret_matches {_SPANS}"
 
 
 class Span(NamedTuple):
@@ -77,9 +78,10 @@ class Formats:
 def find_secrets(
     docs: DataFrame, formats: Formats | None = None, min_bits: float = 20.0, mask: str = "[SECRET]"
 ) -> DataFrame:
-    """Add `secrets`, the spans found, and `masked_text`, replacing any columns of those names.
+    """Add `secrets`, `masked_text` and `secret_matches`, replacing any columns of those names.
 
-    A span covers the credential itself, not its keyword. The kinds `assign`, `access` and `hex`
+    A span in `secrets` covers the credential itself, which is what gets masked. In `secret_matches`
+    it covers the whole match, with any keyword before it. The kinds `assign`, `access` and `hex`
     come from the patterns and may overlap one another. The kind `format` marks further strings that
     an inferred format makes at least 2 ** `min_bits` times as likely as ordinary text does. Spans
     are ordered by start, then kind. The formats are learned from these documents unless given.
@@ -92,12 +94,14 @@ def find_secrets(
 
     def kernel(texts: list[bytes]) -> Columns:
         decoded = [text.decode(errors="replace") for text in texts]
-        found = _pattern_spans(decoded)
+        found, matched = _pattern_spans(decoded)
         _add_inferred_spans(decoded, found, formats, min_bits)
-        for spans in found:
+        for spans, matches in zip(found, matched):
+            matches += (span for span in spans if span.kind == INFERRED)
+        for spans in chain(found, matched):
             spans.sort(key=lambda span: (span.start, _KINDS.index(span.kind)))
         masked = [_masked(text, spans, mask) for text, spans in zip(decoded, found)]
-        return {"secrets": found, "masked_text": masked}
+        return {"secrets": found, "masked_text": masked, "secret_matches": matched}
 
     scanned = with_fields(docs, per_text(kernel, _RESULT, text_bytes()))
     return scanned.withColumn("masked_text", F.coalesce("masked_text", "text"))
@@ -109,7 +113,7 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text"):
             texts = [text.decode(errors="replace") for text in chunk["text"].to_pylist()]
-            found = zip(texts, _pattern_spans(texts))
+            found = zip(texts, _pattern_spans(texts)[0])
             rows = ((kind, text[start:end]) for text, spans in found for kind, start, end in spans)
             yield transposed(rows, ["kind", "value"])
 
@@ -180,15 +184,20 @@ def _pair_bits(docs: DataFrame) -> np.ndarray:
     return -np.log2(counts / counts.sum(axis=1, keepdims=True))
 
 
-def _pattern_spans(texts: list[str]) -> list[list[Span]]:
-    """Arrow's much faster engine tells which texts match, and Python's then tells where."""
-    found, column = [[] for _ in texts], pa.array(texts, pa.large_string())
+def _pattern_spans(texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
+    """The spans of each text's credentials, and those of the whole matches that hold them.
+
+    Arrow's much faster engine tells which texts match, and Python's then tells where.
+    """
+    found, matched = [[] for _ in texts], [[] for _ in texts]
+    column = pa.array(texts, pa.large_string())
     for kind, (pattern, shortest) in _PATTERNS.items():
         for number in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            matches = re.finditer(pattern, texts[number], re.ASCII)
-            long_enough = (match for match in matches if len(match[1]) >= shortest)
-            found[number] += (Span(kind, *match.span(1)) for match in long_enough)
-    return found
+            for match in re.finditer(pattern, texts[number], re.ASCII):
+                if len(match[1]) >= shortest:
+                    found[number].append(Span(kind, *match.span(1)))
+                    matched[number].append(Span(kind, *match.span()))
+    return found, matched
 
 
 def _add_inferred_spans(

@@ -68,7 +68,7 @@ def test_secret_digests_equal_a_plain_search(spark, sample, texts):
     assert len(rows) == len(texts)
     for row in rows:
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in kinds
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least

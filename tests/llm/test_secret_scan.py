@@ -6,11 +6,12 @@ Every credential here is made up for the test, most by a seeded random generator
 import math
 import random
 import string
+from hashlib import sha256
 from itertools import product
 
 import pytest
 
-from marketbars.llm import automata
+from marketbars.llm import automata, queries
 from marketbars.llm.secret_scan import find_secrets, learn_formats
 from tests.llm.corpora import documents, frame, in_order, odd_documents
 
@@ -67,6 +68,27 @@ def test_formats_seen_beside_keywords_are_found_without_them(spark):
     assert results == {(0, ("assign", 8, 40)), (1,), (2, ("format", 4, 36))}
 
 
+def test_the_report_gives_whole_matches_beside_inferred_spans(spark, tmp_path):
+    # These credentials are made up for the test.
+    generator, digits = random.Random(5), "0123456789abcdef01234567"
+    cases = [
+        ("😀 PassWord' :  \"abc123\" é", "", "assign:2:22"),
+        (f"api_key={digits}X.", "", "assign:0:34,hex:8:32"),
+        (f"{digits}apikey=AKIA{'MADEUP12' * 2}", "", "hex:0:25,assign:24:51,access:31:51"),
+        (f"{made_up_key(generator)} secret:abcdef", "format:0:32,", "assign:33:46"),
+        ("password=abcde", "", ""),
+        (None, "", ""),
+        (" ".join(long_word(generator) for _ in range(4000)), "", ""),
+        *((f"token = {made_up_key(generator)}", "", "assign:0:40") for _ in range(40)),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, tmp_path).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (inferred + base, sha256(base.encode()).hexdigest()) for _, inferred, base in cases
+    ]
+
+
 @pytest.mark.parametrize("taught, bare", [(6, 6), (12, 12), (40, 32), (300, 300)])
 def test_keys_of_any_length_are_learned_and_scored(spark, taught, bare):
     generator = random.Random(3)

@@ -1,7 +1,8 @@
 """Running a numpy function on each symbol's rows, for the few fits that Spark has no means for."""
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ import marketbars
 from marketbars.session import shuffle_width
 
 Kernel = Callable[[np.ndarray, np.random.Generator], np.ndarray]
+BatchKernel = Callable[[list[np.ndarray], list[np.random.Generator]], Iterable[np.ndarray]]
 
 
 def ship_with_tasks() -> None:
@@ -36,18 +38,21 @@ def apply_kernel(kernel: Kernel, rows: Column, columns: Sequence[str]) -> Column
     Null rows give null. The kernel's random numbers depend on the symbol alone, so a result is the
     same on every run, after every retry, and whichever other symbols there are.
     """
+    return apply_batch_kernel(partial(map, kernel), rows, columns)
+
+
+def apply_batch_kernel(kernel: BatchKernel, rows: Column, columns: Sequence[str]) -> Column:
+    """Like `apply_kernel`, for a kernel that takes many symbols and gives a result for each."""
     ship_with_tasks()
     width = len(columns)
 
-    def run(symbol: str, cells: np.ndarray | None) -> np.ndarray | None:
-        if cells is None:
-            return None
-        random = np.random.default_rng(zlib.crc32(symbol.encode()))
-        return np.ravel(kernel(cells.reshape(-1, width), random))
-
     @F.pandas_udf("array<double>")
-    def run_batch(symbols: pd.Series, matrices: pd.Series) -> pd.Series:
-        return pd.Series(list(map(run, symbols, matrices)), dtype=object)
+    def run_batch(symbols: pd.Series, cells: pd.Series) -> pd.Series:
+        given = cells.notna()
+        matrices = [own.reshape(-1, width) for own in cells[given]]
+        randoms = [np.random.default_rng(zlib.crc32(symbol.encode())) for symbol in symbols[given]]
+        results = map(np.ravel, kernel(matrices, randoms))
+        return pd.Series([next(results) if is_given else None for is_given in given], dtype=object)
 
     matrix = F.transform(rows, lambda row: F.array(*(row[name].cast("double") for name in columns)))
     return run_batch("symbol", F.flatten(matrix))

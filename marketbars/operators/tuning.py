@@ -1,7 +1,9 @@
 """Choosing the settings of the per-symbol forests by validation on successive periods."""
 
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import accumulate, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 from marketbars.operators import forest, trees
 from marketbars.operators.bars import LOOKBACK_BARS, MIN_HISTORY
 from marketbars.operators.forest import TREES, WARM_UP_BARS
-from marketbars.operators.kernels import apply_kernel, by_symbol_on_all_cores, dated_rows
+from marketbars.operators.kernels import apply_batch_kernel, by_symbol_on_all_cores, dated_rows
 
 _COLUMNS = ("recency", *forest.FEATURES_AND_LABEL)
 _SETTINGS = ("lookback", "max_depth", "trees")
+# Forests that grow together draw about so many rows, which keeps their arrays in a core's cache.
+_DRAWS_TOGETHER = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ def tune(bars: DataFrame, grid: Grid = Grid()) -> DataFrame:
         for values in product(grid.lookbacks, grid.depths, grid.tree_counts)
     )
     span = max(grid.lookbacks) + grid.periods * grid.period_bars
-    errors = apply_kernel(lambda rows, random: _errors(rows, grid, random), F.col("rows"), _COLUMNS)
+    errors = apply_batch_kernel(partial(_errors, grid), F.col("rows"), _COLUMNS)
     checked = F.element_at("errors", -1).cast("bigint")
     return (
         forest.recent_with_features(by_symbol_on_all_cores(bars), span)
@@ -60,27 +64,53 @@ def tune(bars: DataFrame, grid: Grid = Grid()) -> DataFrame:
     )
 
 
-def _errors(rows: np.ndarray, grid: Grid, random: np.random.Generator) -> np.ndarray:
-    """One symbol's summed error per candidate, followed by the number of rows checked.
+def _errors(grid: Grid, series: list[np.ndarray], randoms: list[np.random.Generator]) -> np.ndarray:
+    """For each symbol, its summed error per candidate, followed by the number of rows checked.
 
     Smaller and shallower forests are parts of the largest one, so one is grown per lookback.
     """
-    recency, x, y = rows[:, 0], rows[:, 1:-1], rows[:, -1]
-    counts = np.array(grid.tree_counts)
-    errors = np.zeros((len(grid.lookbacks), len(grid.depths), len(counts)))
-    checked = 0
+    errors = np.zeros((len(series), len(grid.lookbacks), len(grid.depths) * len(grid.tree_counts)))
+    checked = np.zeros(len(series))
     for period in range(1, grid.periods + 1):
-        age = recency - period * grid.period_bars
-        held_out = (age <= 0) & (age > -grid.period_bars)
-        known = [(age > 0) & (age <= lookback - WARM_UP_BARS) for lookback in grid.lookbacks]
-        if not held_out.any() or min(map(np.sum, known)) < MIN_HISTORY - WARM_UP_BARS:
-            continue
-        checked += held_out.sum()
-        for lookback_no, train in enumerate(known):
-            grown = trees.grow(x[train], y[train], counts.max(), random)
-            for depth_no, depth in enumerate(grid.depths):
-                votes = trees.estimates(grown, x[held_out], depth).cumsum(axis=0)
-                guess, close = votes[counts - 1] / counts[:, None], y[held_out]
-                scale = np.maximum(abs(guess) + abs(close), np.finfo(float).tiny)
-                errors[lookback_no, depth_no] += (2 * abs(guess - close) / scale).sum(axis=1)
-    return np.append(errors, checked)
+        folds = [_fold(rows, grid, period) for rows in series]
+        usable = [number for number, fold in enumerate(folds) if fold]
+        checked[usable] += [len(folds[number].held_out) for number in usable]
+        for lookback_no, lookback in enumerate(grid.lookbacks):
+            together = 1 + _DRAWS_TOGETHER // max(1, max(grid.tree_counts) * lookback)
+            for first in range(0, len(usable), together):
+                group = usable[first : first + together]
+                known = ((folds[n].known[lookback_no], randoms[n]) for n in group)
+                examples = [trees.Examples(own[:, :-1], own[:, -1], rng) for own, rng in known]
+                held_out = [folds[number].held_out for number in group]
+                errors[group, lookback_no] += _held_out_errors(examples, held_out, grid)
+    return np.column_stack([*errors.swapaxes(0, 1), checked])
+
+
+class _Fold(NamedTuple):
+    """The features and labels of one period, and of the bars before it for each lookback."""
+
+    held_out: np.ndarray
+    known: list[np.ndarray]
+
+
+def _fold(rows: np.ndarray, grid: Grid, period: int) -> _Fold | None:
+    """None if the period is empty, or any lookback has too little to learn from."""
+    age, values = rows[:, 0] - period * grid.period_bars, rows[:, 1:]
+    held_out = values[(age <= 0) & (age > -grid.period_bars)]
+    known = [values[(age > 0) & (age <= lookback - WARM_UP_BARS)] for lookback in grid.lookbacks]
+    is_usable = len(held_out) and min(map(len, known)) >= MIN_HISTORY - WARM_UP_BARS
+    return _Fold(held_out, known) if is_usable else None
+
+
+def _held_out_errors(
+    examples: list[trees.Examples], held_out: list[np.ndarray], grid: Grid
+) -> list[np.ndarray]:
+    """Grow a forest for each symbol, and sum its errors for every depth and tree count."""
+    counts, sizes = np.array(grid.tree_counts), [len(own) for own in held_out]
+    grown, rows = trees.grow_together(examples, counts.max()), np.concatenate(held_out)
+    own_trees = grown[0].tree.reshape(len(examples), -1).T.repeat(sizes, axis=1)
+    votes = trees.estimates_by_depth(grown, rows[:, :-1], own_trees, grid.depths).cumsum(axis=1)
+    guess, close = votes[:, counts - 1] / counts[:, None], rows[:, -1]
+    scale = np.maximum(abs(guess) + abs(close), np.finfo(float).tiny)
+    misses = (2 * abs(guess - close) / scale).reshape(-1, len(rows))
+    return [misses[:, first:last].sum(axis=1) for first, last in pairwise([0, *accumulate(sizes)])]

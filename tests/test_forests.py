@@ -45,6 +45,38 @@ def test_trees_grown_together_equal_trees_grown_one_by_one(depth):
         assert tree[drawn] == approx(recursive_tree(x[drawn], y[drawn], depth))
 
 
+def test_forests_grown_together_equal_forests_grown_alone_even_in_their_ties():
+    random = np.random.default_rng(3)
+    tables = [random.integers(4, size=(rows, 4)) / 10 for rows in (26, 1, 300, 2, 11)]
+    given = [(own[:, 1:], own[:, 0], np.random.default_rng(n)) for n, own in enumerate(tables)]
+    together = trees.grow_together([trees.Examples(*own) for own in given], 30)
+    alone = [trees.grow(x, y, 30, np.random.default_rng(n)) for n, (x, y, _) in enumerate(given)]
+    unseen = random.random((20, 3)) * 0.3
+    for depth in (0, 2, None):
+        expected = np.vstack([trees.estimates(own, unseen, depth) for own in alone])
+        assert np.array_equal(trees.estimates(together, unseen, depth), expected)
+
+
+def test_tuning_shares_its_passes_among_symbols_without_mixing_them(monkeypatch):
+    random, grow, sizes = np.random.default_rng(4), trees.grow_together, []
+    lengths = [56] * 5 + [0, 8, 40]
+    given = [np.c_[np.arange(n, 0, -1), random.integers(90, 99, (n, 6)) / 10] for n in lengths]
+
+    def errors(numbers):
+        randoms = [np.random.default_rng(n) for n in numbers]
+        return tuning._errors(tuning.Grid(), [given[n] for n in numbers], randoms)
+
+    def recording_grow(examples, tree_count):
+        sizes.append(len(examples))
+        return grow(examples, tree_count)
+
+    alone = np.vstack([errors([n]) for n in range(len(given))])
+    monkeypatch.setattr(trees, "grow_together", recording_grow)
+    assert np.array_equal(errors(range(len(given))), alone)
+    assert alone[:, -1].tolist() == [15] * 5 + [0, 0, 15]
+    assert sum(sizes) == 6 * 9 and len(sizes) <= sum(sizes) / 3
+
+
 def test_importance_goes_to_the_telling_feature_and_is_shared_among_equals():
     random = np.random.default_rng(1)
     signal, noise = random.normal(size=(2, 26))

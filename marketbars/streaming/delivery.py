stream_request_delivery: join quiet minutes directly

Symptom: On 0.05 GB of input the job wrote and read 582 MB of shuffle.
Evidence: Every price row went through the timelines that only crowded minutes need: three aggregations and a window, whose shuffle alone moved 9.4 million rows (242 MB) for 2.4 million prices.
Fix: Count requests and rows per symbol and minute first. Quiet minutes drop copies and join in one shuffle; crowded ones keep the salted timelines, so pairs and groups stay bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1479 -> 346 s, shuffle 7.44 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.55 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 5920 -> 1578 s, shuffle 40.39 -> 3.97 GB, spill 3.81 -> 0.00 GB, read 4.42 -> 6.63 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 3123 -> 1246 MB; with hot keys, at 1 GB of input CPU 1081 -> 406 s, shuffle 6.85 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.60 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 772 -> 302 MB.

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from marketbars.functions.dates import micros, time_slot
 from marketbars.operators.bars import filter_date_range, keyed
 from marketbars.operators.skew import SALT, expanding_join, salt_hot_keys
-from marketbars.session import cut_lineage
+from marketbars.session import cut_lineage, shuffle_width
 from marketbars.sources.tables import FolderTable, KeyedTable
 
 ANSWER_TIME = timedelta(seconds=60)
+# A symbol's slot is crowded if more requests wait in it, or more rows were sent in it, than this.
+MAX_PAIRED_REQUESTS = 100
+MAX_PAIRED_ROWS = 50_000
 
+_SLOT_BUCKETS = 2**16
 _SLOTS_PER_DAY = timedelta(days=1) // ANSWER_TIME
 _BLOCK_MICROS = 100_000
 _ALL_BLOCKS = -1
@@ -57,18 +61,20 @@ class DeliveryLedger:
         self._requests.append(batch.where(is_request).select(*_REQUEST), label)
         self._rows.append(batch.where(~is_request).select(*_ROW), label)
         requests, rows = (log.read_commit(spark, label) for log in (self._requests, self._rows))
+        logged = rows
         if self._outcomes.exists(spark):
             arrived = requests.select(*_SLOT_KEY).union(rows.select(*_SLOT_KEY))
-            affected, rows = self._logged_near(arrived)
+            affected, logged = self._logged_near(arrived)
+            rows = logged.join(_slots_and_next(affected, +1), _SLOT_KEY, "semi")
             requests = affected.unionByName(requests.where(F.col("symbol").isNull()))
-        self._outcomes.upsert(deliveries(requests, rows), label)
+        self._outcomes.upsert(deliveries(requests, rows, logged), label)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every request with the number and times of the rows that answered it."""
         return self._outcomes.read(spark)
 
     def _logged_near(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The requests that the batch may affect, and all rows that may answer those."""
+        """The requests that the batch may affect, and all rows of the days around them."""
         near = F.explode(F.array(*(_day_of(F.col("slot") + step) for step in (-1, 1))))
         # The scans skip the files of all other days, even of those between a late row and today.
         days = [row[0] for row in batch.select(near).distinct().collect()]
@@ -76,18 +82,71 @@ class DeliveryLedger:
             log.read(batch.sparkSession).where(F.col("day").isin(days))
             for log in (self._requests, self._rows)
         )
-        requests = requests.join(_slots_and_next(batch, -1), _SLOT_KEY, "semi")
-        return requests, rows.join(_slots_and_next(requests, +1), _SLOT_KEY, "semi")
+        return requests.join(_slots_and_next(batch, -1), _SLOT_KEY, "semi"), rows
 
 
-def deliveries(requests: DataFrame, rows: DataFrame) -> DataFrame:
+def deliveries(requests: DataFrame, rows: DataFrame, logged: DataFrame | None = None) -> DataFrame:
     """Per request, the rows of its symbol and range that were sent within `ANSWER_TIME` of it.
 
-    A busy symbol has many requests and many rows in any minute, so the two are never paired. A
-    request takes in the rest of its own slot and the start of the next, and reads them off running
-    totals for each date in its range. A slot has one timeline of its blocks, and one of the
-    microseconds in each block. Either is short enough to be copied to many tasks, over which a
-    flood of requests is then spread.
+    A request takes in the rest of its own slot and the start of the next. In a quiet slot it is
+    paired with the rows. In a crowded one the pairs would be too many for a task, and grow with the
+    square of the traffic, so there it reads its answer off timelines.
+
+    If a join picked `rows` out of `logged`, slots are counted there, which shuffles only counts.
+    """
+    ends = _ends(requests)
+    is_crowded = _is_crowded(ends, rows if logged is None else logged)
+    quiet = _paired_answers(ends.where(~is_crowded), rows.where(~is_crowded))
+    crowded = _timeline_answers(ends.where(is_crowded), rows.where(is_crowded))
+    return (
+        quiet.unionByName(crowded)
+        .unionByName(requests.select("request_id", "symbol"), allowMissingColumns=True)
+        .groupBy("request_id", "symbol")
+        .agg(*(total(name).alias(name) for name, (total, _) in _TOTALS.items()))
+        .fillna({"delivered": 0})
+    )
+
+
+def _ends(requests: DataFrame) -> DataFrame:
+    """Each request twice: in the slot where its wait starts, and in the next, where it ends."""
+    ends = requests.withColumn("is_start", F.explode(F.lit([True, False])))
+    return ends.withColumn("slot", F.col("slot") + F.when(F.col("is_start"), 0).otherwise(1))
+
+
+def _is_crowded(ends: DataFrame, rows: DataFrame) -> Column:
+    """Whether a symbol's slot is crowded, or shares its hash bucket with one that is.
+
+    Listing buckets instead of slots bounds the list, whatever the size of the data. A quiet slot
+    that is taken for crowded gets the same answers.
+    """
+    asked, sent = (
+        side.groupBy(*_SLOT_KEY).count().where(F.col("count") > most)
+        for side, most in ((ends, MAX_PAIRED_REQUESTS), (rows, MAX_PAIRED_ROWS))
+    )
+    bucket = F.pmod(F.xxhash64(*_SLOT_KEY), F.lit(_SLOT_BUCKETS))
+    return bucket.isin([row[0] for row in asked.union(sent).select(bucket).distinct().collect()])
+
+
+def _paired_answers(ends: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each request beside each row that answers it. One shuffle serves to drop copies and join."""
+    width = shuffle_width(rows.sparkSession)
+    sent = rows.select("seq", *_SLOT_KEY, "date", "sent_at").repartition(width, *_SLOT_KEY)
+    pairs = sent.distinct().join(ends, _SLOT_KEY)
+    wait = F.unix_micros("sent_at") - F.unix_micros("requested_at")
+    return (
+        filter_date_range(pairs, F.col("start_date"), F.col("end_date"))
+        .where(wait.between(0, micros(ANSWER_TIME)))
+        .withColumn("row_count", F.col("seq").isNotNull().cast("bigint"))
+        .withColumns({name: F.col(column) for name, (_, column) in _TOTALS.items()})
+        .select("request_id", "symbol", *_TOTALS)
+    )
+
+
+def _timeline_answers(ends: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each request's totals in parts, read off running totals for each date in its range.
+
+    A slot has one timeline of its blocks, and one of the microseconds in each block. Either is
+    short enough to be copied to many tasks, over which a flood of requests is then spread.
     """
     row_count = F.countDistinct("seq").alias("row_count")
     instants = rows.groupBy(*_SLOT_KEY, "date", "sent_at").agg(row_count)
@@ -96,7 +155,7 @@ def deliveries(requests: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy(*_TIMELINE_KEY, "tick")
         .agg(*(total(column).alias(name) for name, (total, column) in _TOTALS.items()))
     )
-    asked = cut_lineage(_readings(requests, rows))
+    asked = cut_lineage(_readings(ends, rows))
     asked, sent = salt_hot_keys(asked, sent, _TIMELINE_KEY, ["request_id"])
     timeline = Window.partitionBy(*_TIMELINE_KEY, SALT)
     until_now, from_now = timeline.orderBy("tick"), timeline.orderBy(F.desc("tick"))
@@ -106,25 +165,17 @@ def deliveries(requests: DataFrame, rows: DataFrame) -> DataFrame:
         )
         for name, (total, _) in _TOTALS.items()
     }
-    answers = (
+    return (
         asked.unionByName(sent, allowMissingColumns=True)
         .withColumns(readings)
         .where(F.col("request_id").isNotNull())
         .select("request_id", "symbol", *_TOTALS)
     )
-    return (
-        answers.unionByName(requests.select("request_id", "symbol"), allowMissingColumns=True)
-        .groupBy("request_id", "symbol")
-        .agg(*(total(name).alias(name) for name, (total, _) in _TOTALS.items()))
-        .fillna({"delivered": 0})
-    )
 
 
-def _readings(requests: DataFrame, rows: DataFrame) -> DataFrame:
+def _readings(ends: DataFrame, rows: DataFrame) -> DataFrame:
     """Both ends of each request's wait, on both timelines of each date that their slots hold."""
     step = F.when(F.col("is_start"), 0).otherwise(1)
-    ends = requests.withColumn("is_start", F.explode(F.lit([True, False])))
-    ends = ends.withColumn("slot", F.col("slot") + step)
     dates = rows.select(*_SLOT_KEY, "date").distinct()
     dated = expanding_join(ends, dates, _SLOT_KEY, ["request_id"])
     # The whole blocks of a wait lie after its first block and before its last.

@@ -11,7 +11,8 @@ from marketbars.registry import all_jobs
 from marketbars.session import shared_folder
 from marketbars.sources.catalog_tables import CatalogTable
 from marketbars.sources.inputs import Inputs, read_table
-from tests.helpers import assert_same, day, run_sql
+from marketbars.streaming import delivery
+from tests.helpers import assert_same, at, day, frame, numbered, run_sql, series
 
 
 @pytest.fixture
@@ -27,6 +28,10 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}$", plan, flags=re.MULTILINE))
 
 
+def shuffles_of(plan: str, column: str) -> int:
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", plan, flags=re.MULTILINE))
+
+
 def test_trends_read_four_columns_and_resolve_repeats_before_the_shuffle(plan_of):
     plan = plan_of("detect_trends")
     assert "ReadSchema: struct<seq:bigint,symbol:string,date:date,close:double>" in plan
@@ -39,6 +44,18 @@ def test_ordinary_downloads_take_one_shuffle(spark, sample, capsys):
     assert steps(capsys.readouterr().out, "Exchange") == 1
 
 
+def test_the_rows_of_quiet_minutes_take_one_shuffle(spark, capsys):
+    asked = {"symbol": "A", "requested_at": at(), "start_date": day(0), "end_date": day(9)}
+    events = delivery.both_streams(
+        frame(spark, "history_requests", numbered([asked] * 3, "request_id")),
+        frame(spark, "stock_prices", numbered(series("A", range(20)))),
+    )
+    requests = events.where("seq IS NULL").drop("seq", "date", "sent_at")
+    rows = events.where("seq IS NOT NULL").select("seq", "symbol", "slot", "date", "sent_at")
+    delivery.deliveries(requests, rows).explain("formatted")
+    assert shuffles_of(capsys.readouterr().out, "sent_at") == 1
+
+
 def test_the_latest_close_takes_one_shuffle(plan_of):
     assert steps(plan_of("latest_close"), "Exchange") == 1
 

@@ -277,3 +277,78 @@ def test_a_flood_of_requests_for_one_instant_is_spread_over_tasks(spark, inputs,
     assert found == [("A", 3000, at(30.06), at(90.04))] * 5000
     # Four timelines get 5,000 readings each, and an even share of them is 625.
     assert max(largest_groups) < 750
+
+
+@pytest.mark.parametrize("most_requests, most_rows", [(0, 0), (4, 1000), (1000, 20), (1000, 1000)])
+def test_odd_rows_get_the_same_answers_in_quiet_and_crowded_minutes(
+    spark, inputs, monkeypatch, most_requests, most_rows
+):
+    monkeypatch.setattr(delivery, "MAX_PAIRED_REQUESTS", most_requests)
+    monkeypatch.setattr(delivery, "MAX_PAIRED_ROWS", most_rows)
+    seconds = [29.999999, 30, 60, 90, 90.000001, 120, 120.000001]
+    rows = [price("A", n, 1.0, sent_at=at(s)) for s in seconds for n in (-1, 0, 1, 2)]
+    rows += [price(None, 0, 1.0, sent_at=at(45)), price("A", 0, 1.0, sent_at=at(45), date=None)]
+    rows += [price("B", 0, 1.0, sent_at=None), price("B", 0, 1.0, sent_at=at(45), seq=None)]
+    inputs.add("stock_prices", 2 * numbered(rows))
+    usual = {"symbol": "A", "requested_at": at(30), "start_date": day(0), "end_date": day(1)}
+    changes = [
+        {},
+        {"requested_at": at(60)},
+        {"symbol": "B"},
+        {"symbol": None},
+        {"requested_at": None},
+        {"start_date": None},
+        {"start_date": day(2)},
+        {},
+        {"request_id": 8},
+    ]
+    inputs.add("history_requests", numbered(({**usual, **own} for own in changes), "request_id"))
+    assert rows_of(streams.stream_request_delivery(spark, inputs.path)) == [
+        (1, "A", 3, at(30), at(90)),
+        (2, "A", 4, at(60), at(120)),
+        (3, "B", 0, at(45), at(45)),
+        (4, None, 0, None, None),
+        *((request_id, "A", 0, None, None) for request_id in (5, 6, 7)),
+        (8, "A", 6, at(30), at(90)),
+    ]
+
+
+@pytest.mark.parametrize("limit", ["MAX_PAIRED_REQUESTS", "MAX_PAIRED_ROWS"])
+def test_only_crowded_minutes_get_timelines(spark, inputs, monkeypatch, limit):
+    on_timelines = set()
+
+    def salt_and_record(many, few, key, spread_by):
+        on_timelines.update(rows_of(many, "symbol") + rows_of(few, "symbol"))
+        return salt_hot_keys(many, few, key, spread_by)
+
+    monkeypatch.setattr(delivery, "salt_hot_keys", salt_and_record)
+    monkeypatch.setattr(delivery, limit, 2)
+    symbols = ["COLD"] * 2 + ["HOT"] * 3
+    inputs.add("stock_prices", numbered(price(symbol, 0, 1.0) for symbol in symbols))
+    usual = {"requested_at": at(), "start_date": day(0), "end_date": day(1)}
+    asked = ({**usual, "symbol": symbol} for symbol in symbols)
+    inputs.add("history_requests", numbered(asked, "request_id"))
+    found = rows_of(streams.stream_request_delivery(spark, inputs.path), "symbol", "delivered")
+    assert found == [("COLD", 2)] * 2 + [("HOT", 3)] * 3
+    assert on_timelines == {("HOT",)}
+
+
+def test_a_minute_that_gets_crowded_later_is_counted_without_a_join(
+    spark, inputs, monkeypatch, capsys
+):
+    is_crowded = delivery._is_crowded
+
+    def explain_and_count(ends, rows):
+        rows.explain()
+        return is_crowded(ends, rows)
+
+    monkeypatch.setattr(delivery, "_is_crowded", explain_and_count)
+    monkeypatch.setattr(delivery, "MAX_PAIRED_ROWS", 2)
+    for start in (1, 3):
+        inputs.add("stock_prices", numbered(2 * [price("A", 0, 1.0)], start=start))
+    asked = {"symbol": "A", "requested_at": at(), "start_date": day(0), "end_date": day(1)}
+    inputs.add("history_requests", numbered([asked], "request_id"))
+    found = streams.stream_request_delivery(spark, Inputs(inputs.path, files_per_batch=1))
+    assert rows_of(found) == [(1, "A", 4, at(), at())]
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Join" not in plans

bar_revisions: shuffle ordinary bars only once

Symptom: On 0.05 GB of input the job wrote 373 MB of shuffle and read 367 MB.
Evidence: Nearly all 2.4 million rows crossed three shuffles with their values, to drop copies (105 MB), find runs per block (133 MB) and chain the blocks (120 MB), though only hot bars need blocks.
Fix: Find hot bars with a scan of symbol and date. All others drop copies and find their versions in one shuffle and one sort; hot ones are still cut into blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 540 -> 360 s, shuffle 4.11 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 38 MB; at 6 GB of input CPU 2256 -> 945 s, shuffle 24.84 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.57 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 584 -> 442 s, shuffle 4.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.86 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 369 -> 42 MB.

@@ -1,19 +1,23 @@
 """The change history of republished bars.
 
-Nothing bounds how often one bar is sent, so its deliveries never meet in one task. They are cut
-into blocks by arrival, and each block is reduced to *runs* of equal values. Only the first and last
-run of a block can continue in another, so only those are brought together per bar.
+An ordinary bar's deliveries meet in one task, where each *run* of equal values is a version. But
+nothing bounds how often one bar is sent, so those of a hot bar are cut into blocks by arrival, and
+each block is reduced to its runs. Only the first and last run of a block can continue in another,
+so only those are brought together per bar.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.bars import Series, arrival_order, finite_prices, keyed, order_key
-from marketbars.schemas import BAR_KEY, BAR_VALUES
-from marketbars.session import cut_lineage
+from marketbars.operators.skew import in_hot_share
+from marketbars.schemas import BAR_KEY, BAR_VALUES, PRICES
+from marketbars.session import cut_lineage, shuffle_width
 
 SEQS_PER_BLOCK = 2**18
 
+_VERSION = (*BAR_KEY, "version_no", "values.*", "from_seq", "to_seq", "deliveries")
+_BAR = Series(key=BAR_KEY, order="arrival")
 _BLOCK = Series(key=(*BAR_KEY, "block"), order="arrival")
 _BORDER_RUNS = Series(key=(*BAR_KEY, "inner_block"), order="arrival")
 
@@ -24,8 +28,38 @@ def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFra
     A version holds from `from_seq` until `to_seq`, which is null for the current one. Rows from
     a topic follow the order of their messages, and a millisecond of it counts as one `seq`.
     """
+    columns = dict.fromkeys([*BAR_KEY, "seq", *arrival_order(prices), *BAR_VALUES])
+    rows = finite_prices(keyed(prices)).select(*columns)
+    # Only blocks keep rows without a seq apart from the others. File statistics usually show none.
+    has_seqs = rows.where(F.col("seq").isNull()).isEmpty()
+    needs_blocks = in_hot_share(rows, BAR_KEY) if has_seqs else F.lit(True)
+    ordinary = _versions_of_whole_bars(rows.where(~needs_blocks))
+    return ordinary.unionByName(_versions_from_blocks(rows.where(needs_blocks), seqs_per_block))
+
+
+def _versions_of_whole_bars(rows: DataFrame) -> DataFrame:
+    """One shuffle and one sort serve both to drop copies and to find the runs."""
+    # Adding zero turns -0.0 into 0.0, as `distinct` does for hot bars.
+    rows = rows.withColumns({name: F.col(name) + 0.0 for name in PRICES})
+    copies_adjacent = Window.partitionBy(*BAR_KEY).orderBy("arrival", "values")
+    same_arrival, same_values = (
+        F.col(name).eqNullSafe(F.lag(name).over(copies_adjacent)) for name in ("arrival", "values")
+    )
+    deliveries = _deliveries(rows, _BAR).withColumn("is_copy", same_arrival & same_values)
+    return (
+        _runs(deliveries.where(~F.col("is_copy")), _BAR)
+        .where((F.col("run_no") > 1) | F.col("to_seq").isNotNull())
+        .withColumn("version_no", F.col("run_no").cast("bigint"))
+        .select(*_VERSION)
+    )
+
+
+def _versions_from_blocks(rows: DataFrame, seqs_per_block: int) -> DataFrame:
+    """Copies are dropped before they are shuffled, and then the runs of each block are chained."""
+    clock = "unix_millis(msg_time)" if "msg_time" in arrival_order(rows) else "seq"
+    blocks = rows.distinct().withColumn("block", F.expr(f"{clock} div {seqs_per_block}"))
     is_revised = F.col("is_inner") | (F.max("version_no").over(_BORDER_RUNS.whole()) > 1)
-    numbered = _number_border_runs(_runs(prices, seqs_per_block))
+    numbered = _number_border_runs(_runs(_deliveries(blocks, _BLOCK), _BLOCK))
     runs = cut_lineage(numbered.withColumn("is_revised", is_revised).where("is_revised"))
     across_blocks = (
         runs.where(~F.col("is_inner"))
@@ -43,36 +77,33 @@ def versions(prices: DataFrame, seqs_per_block: int = SEQS_PER_BLOCK) -> DataFra
         .join(block_starts, [*_BLOCK.key])
         .withColumn("version_no", F.col("version_no") + F.col("run_no") - 1)
     )
-    return across_blocks.unionByName(within_blocks.select(*across_blocks.columns)).select(
-        *BAR_KEY, "version_no", "values.*", "from_seq", "to_seq", "deliveries"
-    )
+    return across_blocks.select(*_VERSION).unionByName(within_blocks.select(*_VERSION))
 
 
-def _runs(prices: DataFrame, seqs_per_block: int) -> DataFrame:
-    """The runs of each block, numbered in `run_no`. A block's last run has no `to_seq` yet."""
-    order = arrival_order(prices)
-    clock = "unix_millis(msg_time)" if "msg_time" in order else "seq"
-    columns = dict.fromkeys([*BAR_KEY, "seq", *order, *BAR_VALUES])
-    deliveries = finite_prices(keyed(prices)).select(*columns).distinct()
-    blocks = deliveries.select(
-        *BAR_KEY,
-        F.expr(f"{clock} div {seqs_per_block}").alias("block"),
-        order_key(order).alias("arrival"),
+def _deliveries(rows: DataFrame, series: Series) -> DataFrame:
+    """The rows of each series in one task. They get their added columns only after the shuffle."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *series.key).select(
+        *series.key,
+        order_key(arrival_order(rows)).alias("arrival"),
         F.col("seq").alias("from_seq"),
         F.struct(*BAR_VALUES).alias("values"),
     )
-    in_order = _BLOCK.oldest_first()
+
+
+def _runs(deliveries: DataFrame, series: Series) -> DataFrame:
+    """The runs of each bar or block, numbered in `run_no`. Its last run has no `to_seq`."""
+    in_order = series.oldest_first()
     places = {
         "is_change": ~F.col("values").eqNullSafe(F.lag("values").over(in_order)),
         "place": F.row_number().over(in_order),
-        "block_end": F.count("*").over(_BLOCK.whole()) + 1,
+        "block_end": F.count("*").over(series.whole()) + 1,
     }
     spans = {
         "run_no": F.row_number().over(in_order),
         "to_seq": F.lead("from_seq").over(in_order),
         "deliveries": F.coalesce(F.lead("place").over(in_order), "block_end") - F.col("place"),
     }
-    return blocks.withColumns(places).where("is_change").withColumns(spans).drop(*places)
+    return deliveries.withColumns(places).where("is_change").withColumns(spans).drop(*places)
 
 
 def _number_border_runs(runs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Joins in which a few keys may hold most rows of one side."""
+"""Joins and groups in which a few keys may hold most rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import all_present
@@ -81,3 +81,17 @@ def expanding_join(
     sides = salt_hot_keys(many, few, key, spread_by)
     many, few = (side.repartition(width, *key, SALT) for side in sides)
     return many.join(few, [*key, SALT])
+
+
+def in_hot_share(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key may have too many rows to be worked on in one task.
+
+    Keys are hashed into a few shares per shuffle task, and a share is hot if it holds over twice
+    its even part of the rows. Counting shares instead of keys shuffles next to nothing, and bounds
+    what is collected. The other keys of a hot key's share are taken for hot as well.
+    """
+    shares = _SHARES_PER_TASK * shuffle_width(rows.sparkSession)
+    share = F.pmod(F.hash(*key), F.lit(shares))
+    sizes = dict(rows.groupBy(share).count().collect())
+    even_part = max(sum(sizes.values()) / shares, _MIN_ROWS_PER_SALT)
+    return share.isin([number for number, size in sizes.items() if size > 2 * even_part])

@@ -24,6 +24,7 @@ from marketbars.schemas import INPUT_TABLES
         "similar_symbols",
         "renamed_symbol_groups",
         "watchlist_correlation",
+        "bar_revisions",
         "stream_price_summary",
         "stream_feed_health",
         "stream_request_delivery",

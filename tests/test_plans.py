@@ -56,6 +56,11 @@ def test_the_rows_of_quiet_minutes_take_one_shuffle(spark, capsys):
     assert shuffles_of(capsys.readouterr().out, "sent_at") == 1
 
 
+def test_the_revisions_of_ordinary_bars_take_one_shuffle(plan_of):
+    plan = plan_of("bar_revisions")
+    assert shuffles_of(plan, "close") == 1 and steps(plan, "Scan parquet ?") == 1
+
+
 def test_the_latest_close_takes_one_shuffle(plan_of):
     assert steps(plan_of("latest_close"), "Exchange") == 1
 

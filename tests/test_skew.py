@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators import downloads, revisions
-from marketbars.operators.skew import SALT, salt_hot_keys, salted_join
+from marketbars.operators.skew import SALT, in_hot_share, salt_hot_keys, salted_join
 from marketbars.plans import dashboard, dashboard_sql, linear_sql, quality_sql
 from marketbars.sources.inputs import read_prices, read_table
-from tests.helpers import NAN, assert_same, at, day, numbered, price, rows_of, run_sql, series
+from tests.helpers import INF, NAN, assert_same, at, day, numbered, price, rows_of, run_sql, series
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,53 @@ def test_only_the_hot_key_is_split_and_copied(sides):
     assert rows_of(few.groupBy(F.col("key") == 0).count()) == [(False, 58), (True, 2 * 20)]
 
 
+def test_only_the_share_of_the_hot_key_is_hot(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, 0, id) AS key")
+    hot = rows.where(in_hot_share(rows, ["key"]))
+    assert hot.where("key = 0").count() == 4000 and hot.count() < 5000
+    even = rows.where("key > 0")
+    assert even.where(in_hot_share(even, ["key"])).isEmpty()
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_odd_rows_give_the_same_versions_in_ordinary_and_hot_bars(
+    spark, inputs, monkeypatch, is_hot
+):
+    monkeypatch.setattr(revisions, "in_hot_share", lambda rows, key: F.lit(is_hot))
+    rows = [price("A", 0, close) for close in (NAN, None, INF, -0.0, 0.0, None)]
+    rows += [price("STEADY", 0, 1.0)] * 5 + [price("ONCE", 0, 1.0)]
+    for close in (1.0, 2.0):
+        rows += [price("", 0, close), price(None, 0, close), price("A", 0, close, date=None)]
+    inputs.add("stock_prices", 2 * numbered(rows))
+    prices = read_prices(spark, inputs.path)
+    columns = "symbol", "version_no", "close", "from_seq", "to_seq", "deliveries"
+    found = rows_of(revisions.versions(prices, seqs_per_block=2), *columns)
+    assert found == [
+        ("", 1, 1.0, 13, 16, 1),
+        ("", 2, 2.0, 16, None, 1),
+        ("A", 1, None, 1, 4, 3),
+        ("A", 2, 0.0, 4, 6, 2),
+        ("A", 3, None, 6, None, 1),
+    ]
+    assert "-0.0" not in repr(found)
+
+    sent_backwards = prices.where("symbol = ''").selectExpr(
+        "*", "timestamp_seconds(100 - seq) AS msg_time", "0 AS msg_partition", "seq AS msg_offset"
+    )
+    found = rows_of(revisions.versions(sent_backwards, seqs_per_block=2), *columns)
+    assert found == [("", 1, 2.0, 16, 13, 1), ("", 2, 1.0, 13, None, 1)]
+
+
+def test_a_row_without_a_seq_counts_but_starts_no_span(spark, inputs):
+    rows = [price("A", 0, close, seq=seq) for seq, close in [(None, 1.0), (1, 1.0), (2, 2.0)]]
+    inputs.add("stock_prices", 2 * rows)
+    found = revisions.versions(read_prices(spark, inputs.path))
+    assert rows_of(found, "version_no", "from_seq", "to_seq", "deliveries") == [
+        (1, 1, 2, 2),
+        (2, 2, None, 1),
+    ]
+
+
 @pytest.mark.parametrize("seqs_per_block", [1, 7, 1000])
 def test_versions_do_not_depend_on_block_borders(spark, inputs, seqs_per_block):
     random = np.random.default_rng(0)

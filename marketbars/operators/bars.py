@@ -126,19 +126,21 @@ def newest_date(prices: DataFrame) -> Column:
     return keyed(prices).agg(F.max("date")).scalar()
 
 
-def with_recency(bars: DataFrame) -> DataFrame:
+def with_recency(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add `recency`: 1 for a symbol's newest bar, rising with age."""
-    return bars.withColumn("recency", F.row_number().over(BY_SYMBOL.newest_first()))
+    return bars.withColumn("recency", F.row_number().over(series.newest_first()))
 
 
-def newest_bars(bars: DataFrame, count: int = LOOKBACK_BARS) -> DataFrame:
+def newest_bars(
+    bars: DataFrame, count: int = LOOKBACK_BARS, series: Series = BY_SYMBOL
+) -> DataFrame:
     """Each symbol's newest `count` bars, with their `recency`.
 
     Spark applies the limit within each task before it shuffles.
     """
     if count < 1:
         raise ValueError(f"The number of bars must be positive, not {count}")
-    return with_recency(bars).where(F.col("recency") <= count)
+    return with_recency(bars, series).where(F.col("recency") <= count)
 
 
 def as_list_if_short(symbols: DataFrame) -> list[str] | DataFrame:

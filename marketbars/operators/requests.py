@@ -3,6 +3,8 @@
 Users ask for a few symbols far more often than for the rest, so every join here is salted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from marketbars.operators.summary import DEFAULT_PERIOD, LONGEST_PERIOD, SHORTES
 from marketbars.schemas import BAR_COLUMNS, OHLC, OHLCV
 
 _RANGE = ("symbol", "start_date", "end_date")
+_SALTED = Series(key=("symbol", SALT), order="date")
 
 
 def serve_history(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -141,38 +144,50 @@ def forecast_tiles(views: DataFrame, bars: DataFrame, tree_count: int = forest.T
 
 def chart_points(views: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars of each view's period, numbered from the oldest in `point_no`."""
-    points = _with_period_bars(views, bars, OHLCV).select(
-        "view_id", "symbol", "show_volume", F.posexplode(F.reverse("shown")).alias("place", "bar")
-    )
-    return points.select(
-        "view_id",
-        (F.col("place") + 1).cast("bigint").alias("point_no"),
-        "symbol",
-        *(f"bar.{name}" for name in ("date", *OHLC)),
-        F.when(F.col("show_volume"), F.col("bar.volume")).alias("volume"),
+    return _with_period_bars(views, bars, ("date", *OHLCV)).select(
+        *("view_id", "point_no", "symbol", "date", *OHLC),
+        F.when(F.col("show_volume"), F.col("volume")).alias("volume"),
     )
 
 
 def metric_tiles(views: DataFrame, bars: DataFrame) -> DataFrame:
     """Each view's price, one-day change and period high and low as display text."""
-    last, previous = (F.get("shown", place)["close"] for place in (0, 1))
-    return _with_period_bars(views, bars, ("high", "low", "close")).select(
+    from_here_on = _SALTED.newest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    metrics = (
+        F.first("close").over(from_here_on).alias("last"),
+        F.nth_value("close", 2).over(from_here_on).alias("previous"),
+        F.max("high").over(from_here_on).alias("period_high"),
+        F.min("low").over(from_here_on).alias("period_low"),
+    )
+    period_starts = _with_period_bars(views, bars, metrics).where(F.col("point_no") == 1)
+    last, previous = F.col("last"), F.col("previous")
+    return period_starts.select(
         "view_id",
         "symbol",
         money_text(last).alias("price_text"),
         money_text(last - previous).alias("change_text"),
         percent_text(growth(last, previous) * 100).alias("change_pct_text"),
-        money_text(F.array_max("shown.high")).alias("high_text"),
-        money_text(F.array_min("shown.low")).alias("low_text"),
+        money_text(F.col("period_high")).alias("high_text"),
+        money_text(F.col("period_low")).alias("low_text"),
     )
 
 
-def _with_period_bars(views: DataFrame, bars: DataFrame, values: tuple[str, ...]) -> DataFrame:
-    """Add `shown` to the views of symbols that have bars: the period's bars, newest first."""
-    newest_first = F.sort_array(F.collect_list(F.struct("date", *values)), asc=False)
-    recent = newest_bars(bars, LONGEST_PERIOD).groupBy("symbol").agg(newest_first.alias("shown"))
-    joined = expanding_join(views, recent, ["symbol"], ["view_id"])
-    return joined.withColumn("shown", F.slice("shown", 1, F.col("period")))
+def _with_period_bars(
+    views: DataFrame, bars: DataFrame, values: Sequence[str | Column]
+) -> DataFrame:
+    """Each view beside the `values` of each bar in its period; the oldest has `point_no` 1.
+
+    The bars are salted before they are ranked, so ranking and join share a shuffle and a sort.
+    """
+
+    def recent(salted: DataFrame) -> DataFrame:
+        bar_count = F.count("*").over(Window.partitionBy(*_SALTED.key)).alias("bar_count")
+        newest = newest_bars(salted, LONGEST_PERIOD, _SALTED)
+        return newest.select(*_SALTED.key, "recency", bar_count, *values)
+
+    joined = expanding_join(views, bars, ["symbol"], ["view_id"], prepare=recent)
+    point_no = F.least("period", "bar_count") - F.col("recency") + 1
+    return joined.where(F.col("recency") <= F.col("period")).withColumn("point_no", point_no)
 
 
 def _is_valid() -> Column:

@@ -1,6 +1,6 @@
 """Joins and groups in which a few keys may hold most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,16 +71,21 @@ def salted_join(
 
 
 def expanding_join(
-    many: DataFrame, few: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+    many: DataFrame,
+    few: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """A salted inner join whose output is far larger than its input, so it must use every task.
 
-    The result keeps its `SALT`, and stays partitioned by key and salt.
+    The result keeps its `SALT`, and stays partitioned by key and salt. `prepare` is applied to
+    `few` just before the join, where work per key and salt needs no shuffle of its own.
     """
     width = shuffle_width(many.sparkSession)
     sides = salt_hot_keys(many, few, key, spread_by)
     many, few = (side.repartition(width, *key, SALT) for side in sides)
-    return many.join(few, [*key, SALT])
+    return many.join(prepare(few) if prepare else few, [*key, SALT])
 
 
 def in_hot_share(rows: DataFrame, key: Sequence[str]) -> Column:

@@ -25,6 +25,8 @@ from marketbars.schemas import INPUT_TABLES
         "renamed_symbol_groups",
         "watchlist_correlation",
         "bar_revisions",
+        "chart_series",
+        "format_metrics",
         "stream_price_summary",
         "stream_feed_health",
         "stream_request_delivery",

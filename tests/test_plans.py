@@ -70,6 +70,13 @@ def test_salting_adds_no_scans_to_the_plan(plan_of, name):
     assert steps(plan_of(name), "Scan parquet ?") == 2
 
 
+@pytest.mark.parametrize("name", ["chart_series", "format_metrics"])
+def test_ranking_bars_and_joining_views_share_a_shuffle(plan_of, name):
+    plan = plan_of(name)
+    # Each side takes one shuffle to drop its repeats, and one for the join.
+    assert steps(plan, "Exchange") == 4 and steps(plan, "Sort") <= 2
+
+
 def test_chosen_symbols_and_dates_reach_the_scan(plan_of, sample):
     plan = plan_of("linear_predict", Inputs(sample, symbols=["A"], dates=(day(0), day(1))))
     assert "EqualTo(symbol,A)" in plan and "LessThan(date,2024-01-05)" in plan

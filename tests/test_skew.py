@@ -118,6 +118,20 @@ def test_requests_that_crowd_on_one_symbol(spark, inputs, name):
     assert_same(getattr(dashboard, name)(spark, inputs.path), expected)
 
 
+@pytest.mark.parametrize("name", ["chart_series", "format_metrics"])
+def test_every_salt_ranks_the_whole_of_a_long_and_odd_history(spark, inputs, name):
+    views = [{"symbol": "HOT", "days_to_show": 400 if n % 20 == 0 else 7} for n in range(400)]
+    views += [{"symbol": symbol} for symbol in ("ONCE", "NULLS", "UNKNOWN", "", None)]
+    views += [{"symbol": "HOT", "days_to_show": 364, "show_volume": False}]
+    inputs.add("dashboard_requests", 2 * numbered(views, "view_id"))
+    prices = series("HOT", range(400, 0, -1)) + series("UNSEEN", [1, 2]) + series("", [1, 2])
+    prices += series("ONCE", [5]) + series("NULLS", [NAN, None]) + [price("HOT", 398, INF)]
+    prices += [price(None, 0, 1.0), price("HOT", 0, 1.0, date=None)]
+    inputs.add("stock_prices", 2 * numbered(prices))
+    expected = run_sql(getattr(dashboard_sql, name.upper()), inputs.path)
+    assert_same(getattr(dashboard, name)(spark, inputs.path), expected)
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 16, 1000])
 def test_download_forecasts_do_not_depend_on_block_borders(spark, inputs, rows_per_block):
     random = np.random.default_rng(0)
